@@ -1,0 +1,33 @@
+"""Read-only tables kept side by side in one folder, each as `<name>.parquet`."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scorebox.schemas import TABLES
+
+# By default a file stream silently skips files a week older than the newest it has seen.
+NEVER_TOO_OLD = "36500d"
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where table `name` lies: one Parquet file or a folder of them."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table `name` with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
+    return [read_table(spark, folder, name) for name in names]
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Table `name` as a stream: the files it has now, then those added later."""
+    reader = spark.readStream.schema(TABLES[name]).option("basePath", str(folder))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(table_path(folder, name))
