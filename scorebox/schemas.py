@@ -46,7 +46,7 @@ STG_MATCH_INFO = schema(
 )
 
 # What happened on one ball; the same in the staging and warehouse layers.
-_BALL = {
+BALL_DETAILS = {
     "batter": TEXT,
     "bowler": TEXT,
     "non_striker": TEXT,
@@ -64,7 +64,7 @@ STG_MATCH_INNINGS = schema(
     over_no=INT,
     batting_team=TEXT,
     ball_in_over=INT,
-    **_BALL,
+    **BALL_DETAILS,
     powerplays_start_over=DOUBLE,
     powerplays_end_over=DOUBLE,
     is_powerplay=INT,
@@ -100,7 +100,7 @@ DW_MATCH_INNINGS = schema(
     over_no=INT,
     batting_team_id=LONG,
     ball_in_over=INT,
-    **_BALL,
+    **BALL_DETAILS,
     is_powerplay=INT,
 )
 

@@ -27,7 +27,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Table `name` as a stream: the files it has now, then those added later."""
-    reader = spark.readStream.schema(TABLES[name]).option("basePath", str(folder))
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(table_path(folder, name))
+    # A stream takes a plain path for a folder, but a glob may also match a single file.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import opponent_of
-from scorebox.schemas import INNINGS
+from scorebox.schemas import BALL_DETAILS, INNINGS
 from scorebox.warehouse.dimensions import with_team_names
 
 _OUTLINE = """innings array<struct<
@@ -46,24 +46,19 @@ def match_documents(deliveries: DataFrame, matches: DataFrame, teams: DataFrame)
 
     A document holds its match whole, so the deliveries of one match must fit in one task.
     """
-    over = F.struct(
-        (F.col("over_no").cast("long") - 1).alias("over"),
-        _in_order([F.col("ball_in_over")], _delivery()).alias("deliveries"),
-    )
+    ball = F.struct("ball_in_over", *BALL_DETAILS)
+    over = F.struct(F.isnull("over_no"), "over_no", "balls")
     innings = (
         deliveries.repartition(*INNINGS)
         .groupBy(*INNINGS, "over_no")
-        .agg(F.min("batting_team_id").alias("team_id"), over.alias("over"))
+        .agg(F.min("batting_team_id").alias("team_id"), _in_order(ball).alias("balls"))
         .groupBy(*INNINGS)
-        .agg(
-            F.min("team_id").alias("team_id"),
-            _in_order([F.isnull("over_no"), F.col("over_no")], F.col("over")).alias("overs"),
-        )
+        .agg(F.min("team_id").alias("team_id"), _in_order(over).alias("overs"))
     )
     played = (
         with_team_names(innings, teams, team="team_id")
         .groupBy("match_id")
-        .agg(_in_order([F.col("inning_id")], F.struct("team", "overs")).alias("innings"))
+        .agg(F.transform(_in_order(F.struct("inning_id", "team", "overs")), _innings).alias("innings"))
     )
     named = with_team_names(matches, teams, team1="team1_id", team2="team2_id")
     info = F.struct("match_type", "gender", F.array("team1", "team2").alias("teams"))
@@ -100,24 +95,28 @@ def with_document_totals(documents: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(order: list[Column], item: Column) -> Column:
-    """Aggregate `item` into an array sorted by `order`."""
-    entries = F.sort_array(F.collect_list(F.struct(*order, item.alias("item"))))
-    return entries["item"]
+def _in_order(item: Column) -> Column:
+    return F.sort_array(F.collect_list(item))
 
 
-def _delivery() -> Column:
-    dismissed = F.col("dismissal_kind").isNotNull() | F.col("out_player").isNotNull()
-    wicket = F.struct(
-        F.col("dismissal_kind").alias("kind"), F.col("out_player").alias("player_out")
-    )
-    runs = F.struct(*(F.col(f"runs_{part}").alias(part) for part in ("batter", "extras", "total")))
-    extras = F.when(F.col("extra_type").isNotNull(), F.create_map("extra_type", "runs_extras"))
+def _innings(innings: Column) -> Column:
+    overs = F.transform(innings["overs"], _over)
+    return F.struct(innings["team"].alias("team"), overs.alias("overs"))
+
+
+def _over(over: Column) -> Column:
+    number, balls = over["over_no"].cast("long") - 1, F.transform(over["balls"], _delivery)
+    return F.struct(number.alias("over"), balls.alias("deliveries"))
+
+
+def _delivery(ball: Column) -> Column:
+    runs = F.struct(*(ball[f"runs_{part}"].alias(part) for part in ("batter", "extras", "total")))
+    extras = F.create_map(ball["extra_type"], ball["runs_extras"])
+    wicket = F.struct(ball["dismissal_kind"].alias("kind"), ball["out_player"].alias("player_out"))
+    dismissed = ball["dismissal_kind"].isNotNull() | ball["out_player"].isNotNull()
     return F.struct(
-        "batter",
-        "bowler",
-        "non_striker",
+        *(ball[role].alias(role) for role in ("batter", "bowler", "non_striker")),
         runs.alias("runs"),
-        extras.alias("extras"),
+        F.when(ball["extra_type"].isNotNull(), extras).alias("extras"),
         F.when(dismissed, F.array(wicket)).alias("wickets"),
     )
