@@ -21,7 +21,7 @@ def continuous_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     The rows of a landing table lie in no order, so its backlog is taken as one batch.
     """
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     uploads = stream_table(spark, folder, "landing_files")
     feeds.ingest_raw(store, uploads, schedule).awaitTermination()
     venue = variant.text("raw_file", "$.info.venue").alias("venue")
@@ -30,14 +30,14 @@ def continuous_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_stage_match_info(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the uploads into the staged matches; returns all rows ever staged."""
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     feeds.stage_matches(store, _stream(spark, folder, "landing_files"), schedule).awaitTermination()
     return store["stg_match_info"].history().drop("commit_no")
 
 
 def stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the uploads into the staged deliveries; returns all rows ever staged."""
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     uploads = _stream(spark, folder, "landing_files")
     powerplays = read_table(spark, folder, "default_powerplays")
     feeds.stage_deliveries(store, uploads, powerplays, schedule).awaitTermination()
@@ -46,7 +46,7 @@ def stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries into every player's totals, and return those."""
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     deliveries = _stream(spark, folder, "stg_match_innings")
     live.keep_player_totals(store, deliveries, schedule).awaitTermination()
     return store["live_player_totals"].read()
@@ -54,7 +54,7 @@ def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_innings_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries into the scoreboard, and return it."""
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     deliveries = _stream(spark, folder, "stg_match_innings")
     live.keep_scoreboard(store, deliveries, schedule).awaitTermination()
     return store["live_scoreboard"].read()
@@ -62,7 +62,7 @@ def stream_innings_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_event_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries and matches into each event's top three, and return those."""
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     deliveries = _stream(spark, folder, "stg_match_innings")
     matches = _stream(spark, folder, "stg_match_info")
     live.keep_event_leaders(store, deliveries, matches, schedule).awaitTermination()
@@ -71,13 +71,13 @@ def stream_event_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the uploads into the hourly feed monitor, and return it."""
-    store, schedule = catch_up(spark)
+    store, schedule = _catch_up(spark)
     uploads = _stream(spark, folder, "landing_files")
     live.keep_ingest_monitor(store, uploads, schedule).awaitTermination()
     return store["live_ingest_monitor"].read()
 
 
-def catch_up(spark: SparkSession) -> tuple[Store, Schedule]:
+def _catch_up(spark: SparkSession) -> tuple[Store, Schedule]:
     """An empty scratch store, and a schedule that ends once the backlog is done."""
     store = Store.scratch(spark)
     return store, Schedule(store.path("progress"), interval=None)
