@@ -79,17 +79,19 @@ def season_rollup(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     # A match lies in one group at every level, so one extra row each counts matches by a sum.
     played = deliveries.select("match_id").distinct().withColumn("matches", F.lit(1))
     sums = [total(name).alias(name) for name in ("matches", *counts)]
-    return (
+    careers = (
         batting.unionByName(played, allowMissingColumns=True)
         .join(matches.withColumn("format", scoring.match_format()), "match_id")
         .groupBy(*dimensions, "batter")
         .agg(*sums)
-        .rollup(*dimensions)
-        .agg(
-            (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
-            F.count_distinct("batter").alias("batters"),
-            *sums,
-        )
+    )
+    figures = [F.count_distinct("batter").alias("batters"), *sums]
+    level = (len(dimensions) - F.bit_count(F.grouping_id())).alias("level")
+    # Spark's own rollup has no grand total when there are no rows.
+    subtotals = careers.groupingSets([dimensions, dimensions[:2], dimensions[:1]], *dimensions)
+    return (
+        subtotals.agg(level, *figures)
+        .unionByName(careers.agg(F.lit(0).alias("level"), *figures), allowMissingColumns=True)
         .select(
             "level",
             *dimensions,

@@ -15,6 +15,8 @@ from scorebox.schemas import INNINGS, POSITION
 
 HAT_TRICK = 3
 
+_OVERS_PER_BLOCK = 10
+
 
 def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """Everyone who came to the crease: their position, their figures and how they got out."""
@@ -126,33 +128,14 @@ def progress(deliveries: DataFrame) -> DataFrame:
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """Every stand between two falls of wicket, with its players and the score at its end."""
-    balls = deliveries.dropna(subset="over_no").withColumn("at", _ball_order())
-    falls = (
-        balls.where(scoring.is_wicket()).groupBy(*INNINGS).agg(F.collect_set("at").alias("falls"))
-    )
-    fallen = F.zeroifnull(F.array_size(F.filter("falls", lambda fall: fall < F.col("at"))))
-    pairs = (
-        lookup(balls, falls, INNINGS, "left")
-        .withColumn("wicket_no", fallen + 1)
-        .groupBy(*INNINGS, "wicket_no", "batter", "non_striker")
-        .agg(
-            total("runs_total").alias("runs"),
-            F.count_if(scoring.is_ball_faced()).alias("balls"),
-            F.bool_or(scoring.is_wicket()).alias("broken"),
-        )
-    )
+    innings = Window.partitionBy(*INNINGS)
+    earlier_parts = innings.orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pairs.groupBy(*INNINGS, "wicket_no")
-        .agg(
-            F.min(F.least("batter", "non_striker")).alias("player_a"),
-            F.max(F.greatest("batter", "non_striker")).alias("player_b"),
-            F.sum("runs").alias("runs"),
-            F.sum("balls").alias("balls"),
-            F.bool_or("broken").alias("broken"),
-        )
-        .withColumn(
-            "score_at_end", F.sum("runs").over(Window.partitionBy(*INNINGS).orderBy("wicket_no"))
-        )
+        _stand_parts(deliveries.dropna(subset="over_no"))
+        .withColumn("wicket_no", F.count_if("broken").over(earlier_parts).cast("int") + 1)
+        .groupBy(*INNINGS, "wicket_no")
+        .agg(*_stand_totals())
+        .withColumn("score_at_end", F.sum("runs").over(innings.orderBy("wicket_no")))
     )
 
 
@@ -175,6 +158,45 @@ def hat_tricks(deliveries: DataFrame, min_wickets: int = HAT_TRICK) -> DataFrame
     )
 
 
+def _stand_parts(deliveries: DataFrame) -> DataFrame:
+    """Each `block` of overs, cut at its falls of wicket into numbered `part`s.
+
+    A ball finds its part from the few falls of its block, so the balls are never put in order.
+    """
+    block = [*INNINGS, "block"]
+    balls = deliveries.withColumns(
+        {"block": F.ceil(F.col("over_no") / _OVERS_PER_BLOCK), "at": _ball_order()}
+    )
+    falls = balls.where(scoring.is_wicket()).groupBy(block).agg(F.collect_set("at").alias("falls"))
+    part = F.array_position(F.sort_array(F.concat("falls", F.array("at"))), F.col("at"))
+    return (
+        lookup(balls, falls, block, "left")
+        .groupBy(
+            *block,
+            F.coalesce(part, F.lit(1)).alias("part"),
+            F.least("batter", "non_striker").alias("player_a"),
+            F.greatest("batter", "non_striker").alias("player_b"),
+        )
+        .agg(
+            total("runs_total").alias("runs"),
+            F.count_if(scoring.is_ball_faced()).alias("balls"),
+            F.bool_or(scoring.is_wicket()).alias("broken"),
+        )
+        .groupBy(*block, "part")
+        .agg(*_stand_totals())
+    )
+
+
+def _stand_totals() -> list[Column]:
+    return [
+        F.min("player_a").alias("player_a"),
+        F.max("player_b").alias("player_b"),
+        F.sum("runs").alias("runs"),
+        F.sum("balls").alias("balls"),
+        F.bool_or("broken").alias("broken"),
+    ]
+
+
 def _ball_order() -> Column:
     """A ball's position as one number that sorts by over, unknown last, then by ball.
 

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from scorebox.analytics import centuries, conditions, estimates, innings, leaders, players, teams
 from scorebox.functions.scoring import is_format, is_womens_odi
-from scorebox.sources.parquet import read_table, read_tables
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, read_table, read_tables
 
 
 def player_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Typed access to JSON documents held as `VARIANT`.
+"""Typed access to JSON held in a `VARIANT` column.
 
 Nothing here raises on bad data: a missing path, a JSON null and a value of the wrong shape
 all come out as SQL null.
@@ -10,54 +10,44 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
-def parse_object(content: Column) -> Column:
-    """`content` as a variant if it is exactly one JSON object, else null.
+def text(column: str, path: str = "$") -> Column:
+    """The scalar at `path` as text: the number 2019 gives '2019', a list or object null."""
+    return F.expr(text_sql(column, path))
 
-    Spark's parser stops after the first value and would accept `{...} junk` or two documents
-    glued together. Parsing `[content, checksum]` proves that the object used up the text.
-    """
-    checksum = F.xxhash64(content)
-    pair = F.try_parse_json(
-        F.concat(F.lit("["), content, F.lit(","), checksum.cast("string"), F.lit("]"))
-    )
-    return _with_value(
-        pair,
-        lambda parsed: F.when(
-            content.rlike(r"\A\s*\{") & (F.try_variant_get(parsed, "$[1]", "long") == checksum),
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
 
+def texts(column: str, path: str = "$") -> Column:
+    """The scalars of the list at `path` as text, in order, without nulls."""
+    return F.expr(_texts_sql(column, path))
 
-def text(value: Column | str, path: str = "$") -> Column:
-    """The scalar at `path` as text: the number 2019 gives '2019', a list or object null."""
-    # Only JSON strings convert to binary, which settles nearly every value in one step.
-    string = F.try_variant_get(value, path, "binary").cast("string")
-    number_or_flag = F.try_variant_get(value, path, "double").isNotNull()
-    return F.coalesce(string, F.when(number_or_flag, F.try_variant_get(value, path, "string")))
 
+def text_lists(column: str, path: str) -> Column:
+    """The object at `path` as a map from each key to the `texts` of its value."""
+    lists = f"try_variant_get({column}, '{path}', 'map<string, variant>')"
+    return F.expr(f"transform_values({lists}, (_, member) -> {_texts_sql('member')})")
 
-def date(value: Column | str, path: str) -> Column:
-    """The date at `path`, if it is a real day written YYYY-MM-DD."""
-    written = F.try_variant_get(value, path, "string")
-    return F.when(written.rlike(_ISO_DATE), written.try_cast("date"))
 
+def keys(column: str) -> Column:
+    """The sorted keys of an object."""
+    return F.sort_array(F.map_keys(F.try_variant_get(column, "$", "map<string, variant>")))
 
-def elements(value: Column | str, path: str = "$") -> Column:
-    """The list at `path` as an array of variants."""
-    return F.try_variant_get(value, path, "array<variant>")
 
+def date(column: str, path: str) -> Column:
+    """The date at `path`, if it is a real day written YYYY-MM-DD."""
+    written = F.try_variant_get(column, path, "string")
+    return F.when(written.rlike(_ISO_DATE), written.try_cast("date"))
 
-def members(value: Column | str, path: str = "$") -> Column:
-    """The object at `path` as a map from key to variant."""
-    return F.try_variant_get(value, path, "map<string, variant>")
 
+def text_sql(value: str, path: str = "$") -> str:
+    """`text` as SQL, for use within a larger expression."""
 
-def texts(value: Column | str, path: str = "$") -> Column:
-    """The scalars of the list at `path` as text, in order, without nulls."""
-    return F.array_compact(F.transform(elements(value, path), lambda element: text(element)))
+    def read_as(kind: str) -> str:
+        return f"try_variant_get({value}, '{path}', '{kind}')"
+
+    # Only strings convert to binary, and of the rest only numbers and flags to double.
+    number_or_flag = f"if({read_as('double')} IS NULL, NULL, {read_as('string')})"
+    return f"coalesce(string({read_as('binary')}), {number_or_flag})"
 
 
-def _with_value(value: Column, use) -> Column:
-    """Evaluate `value` once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _texts_sql(value: str, path: str = "$") -> str:
+    elements = f"try_variant_get({value}, '{path}', 'array<variant>')"
+    return f"array_compact(transform({elements}, element -> {text_sql('element')}))"

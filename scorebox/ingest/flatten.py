@@ -1,38 +1,35 @@
-"""The innings of a document as typed arrays, and as one row per delivery.
+"""The innings of a document as typed arrays, and as one row per delivery."""
 
-Every lookup in a variant searches its keys, so the innings are converted in a single walk, and
-only the delivery fields that the caller names. Names stay variants until `variant.text` reads
-them, so that a list or object in place of a name becomes null.
-"""
-
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scorebox.functions.json_text import typed_field
+from scorebox.schemas import DOUBLE, INT, TEXT, schema
+
+Fields = Mapping[str, T.DataType]
 
-from scorebox.functions import variant
-
-DELIVERY_FIELDS = {
-    "batter": "variant",
-    "bowler": "variant",
-    "non_striker": "variant",
-    "runs": "struct<batter: int, extras: int, total: int>",
-    "extras": "map<string, double>",
-    "wickets": "array<variant>",
-    "powerplay_start": "double",
-    "powerplay_end": "double",
+# The fields of a delivery in a match file, in groups. A reader parses only those it names.
+PEOPLE = {"batter": TEXT, "bowler": TEXT, "non_striker": TEXT}
+RUNS = {"runs": schema(batter=INT, extras=INT, total=INT)}
+EXTRAS = {"extras": T.MapType(TEXT, DOUBLE)}
+WICKETS = {"wickets": T.ArrayType(schema(kind=TEXT, player_out=TEXT))}
+FIELDED_WICKETS = {
+    "wickets": T.ArrayType(
+        schema(kind=TEXT, player_out=TEXT, fielders=T.ArrayType(schema(name=TEXT)))
+    )
 }
+POWERPLAY = {"powerplay_start": DOUBLE, "powerplay_end": DOUBLE}
 
 
-def typed_innings(fields: Iterable[str] = DELIVERY_FIELDS) -> Column:
-    """The innings of `raw_file`, each with its team, powerplays and overs."""
-    delivery = ", ".join(f"{name}: {DELIVERY_FIELDS[name]}" for name in fields)
-    shape = f"""array<struct<
-        team: variant,
-        powerplays: array<struct<`from`: double, `to`: double>>,
-        overs: array<struct<`over`: int, deliveries: array<struct<{delivery}>>>>
-    >>"""
-    return F.try_variant_get("raw_file", "$.innings", shape)
+def typed_innings(fields: Fields) -> Column:
+    """The innings in `content`, each with its team, powerplays and overs of deliveries."""
+    over = schema(over=INT, deliveries=T.ArrayType(schema(**fields)))
+    powerplay = schema(**{"from": DOUBLE, "to": DOUBLE})
+    innings = schema(team=TEXT, powerplays=T.ArrayType(powerplay), overs=T.ArrayType(over))
+    return typed_field("content", "innings", T.ArrayType(innings))
 
 
 def over_number(over: Column) -> Column:
@@ -40,9 +37,7 @@ def over_number(over: Column) -> Column:
     return F.try_add(over["over"], F.lit(1))
 
 
-def flatten_deliveries(
-    raw: DataFrame, fields: Iterable[str] = DELIVERY_FIELDS, keep: Sequence[str] = ()
-) -> DataFrame:
+def flatten_deliveries(raw: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:
     """One row per delivery, without a shuffle.
 
     Returns `filename`, the columns in `keep`, `inning_id`, `batting_team`, the innings' first
@@ -52,7 +47,7 @@ def flatten_deliveries(
     innings_columns = [*match_columns, "inning_id", "batting_team", "powerplay"]
     innings = _numbered(raw, match_columns, typed_innings(fields), "inning_id", "innings")
     innings = innings.withColumns(
-        {"batting_team": variant.text("innings.team"), "powerplay": F.get("innings.powerplays", 0)}
+        {"batting_team": F.col("innings.team"), "powerplay": F.get("innings.powerplays", 0)}
     )
     overs = innings.select(*innings_columns, F.explode("innings.overs").alias("over"))
     overs = overs.withColumn("over_no", over_number(F.col("over")))
@@ -61,29 +56,29 @@ def flatten_deliveries(
     )
 
 
-def all_dismissals(raw: DataFrame) -> DataFrame:
-    """Every dismissal with its fielders, including the second on one ball."""
-    balls = flatten_deliveries(raw, ["bowler", "wickets"])
-    position = ["filename", "inning_id", "over_no", "ball_in_over"]
+def flatten_wickets(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per dismissal, also the second on one ball, with the array of its `fielders`."""
+    balls = flatten_deliveries(raw, {"bowler": TEXT} | FIELDED_WICKETS, keep)
+    position = ["filename", *keep, "inning_id", "over_no", "ball_in_over"]
     wickets = _numbered(
         balls, [*position, "ball.bowler"], F.col("ball.wickets"), "wicket_no", "wicket"
     )
-    fielders = F.array_compact(
-        F.transform(
-            variant.elements("wicket", "$.fielders"),
-            lambda fielder: variant.text(fielder, "$.name"),
-        )
-    )
     return wickets.select(
         *position,
         "wicket_no",
-        variant.text("bowler").alias("bowler"),
-        variant.text("wicket", "$.kind").alias("dismissal_kind"),
-        variant.text("wicket", "$.player_out").alias("out_player"),
-        F.when(F.array_size(fielders) > 0, F.array_join(fielders, "; ")).alias("fielders"),
+        "bowler",
+        F.col("wicket.kind").alias("dismissal_kind"),
+        F.col("wicket.player_out").alias("out_player"),
+        F.array_compact("wicket.fielders.name").alias("fielders"),
     )
 
 
+def all_dismissals(raw: DataFrame) -> DataFrame:
+    """`flatten_wickets` with the fielders as one text, null if there are none."""
+    named = F.when(F.array_size("fielders") > 0, F.array_join("fielders", "; "))
+    return flatten_wickets(raw).withColumn("fielders", named)
+
+
 def _numbered(
     rows: DataFrame, keep: Sequence[str], array: Column, number: str, element: str
 ) -> DataFrame:

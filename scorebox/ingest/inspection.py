@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import variant
-from scorebox.ingest.flatten import over_number, typed_innings
+from scorebox.ingest.flatten import EXTRAS, PEOPLE, POWERPLAY, over_number, typed_innings
 from scorebox.ingest.raw import is_match_file, parse_uploads
 from scorebox.ingest.rules import (
     BATCH_RULES,
@@ -31,12 +31,10 @@ def records_per_file(raw: DataFrame) -> DataFrame:
 
 def info_objects(raw: DataFrame) -> DataFrame:
     """The `info` part of every document as JSON text, and its sorted keys."""
-    info = F.try_variant_get("raw_file", "$.info", "variant")
-    keys = F.sort_array(F.map_keys(variant.members("raw_file", "$.info")))
     return raw.select(
         "filename",
-        F.when(~F.is_variant_null(info), F.to_json(info)).alias("match_info"),
-        F.array_join(keys, ",").alias("info_keys"),
+        F.when(~F.is_variant_null("info"), F.to_json("info")).alias("match_info"),
+        F.array_join(variant.keys("info"), ",").alias("info_keys"),
     )
 
 
@@ -47,7 +45,7 @@ def pending_files(uploads: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("filename")
         .agg(
             F.count("*").alias("uploads"),
-            F.count("raw_file").alias("readable_uploads"),
+            F.count_if("readable").alias("readable_uploads"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
         )
@@ -72,7 +70,7 @@ def rule_differences(raw: DataFrame, default_powerplays: DataFrame) -> DataFrame
     def differing(point: str) -> Column:
         return _length(F.filter("differs", lambda ball: ball[point])).alias(f"{point}_diffs")
 
-    innings = typed_innings(["extras", "powerplay_start", "powerplay_end"])
+    innings = typed_innings(EXTRAS | POWERPLAY)
     return (
         with_default_powerplay(raw, default_powerplays)
         .withColumn("differs", _each_ball(innings, compare))
@@ -88,22 +86,21 @@ def rule_differences(raw: DataFrame, default_powerplays: DataFrame) -> DataFrame
 
 def unlisted_players(raw: DataFrame) -> DataFrame:
     """People who take part in a delivery but are in no squad list of that document."""
-    roles = ["batter", "non_striker", "bowler"]
-
-    def people(_innings: Column, _over: Column, ball: Column) -> Column:
-        return F.array_distinct(F.array(*(variant.text(ball[role]) for role in roles)))
 
     def tally(name: Column) -> Column:
-        mentions = F.filter("involved", lambda other: other == name)
-        return F.struct(name.alias("player_name"), _length(mentions).alias("deliveries"))
+        def involves(ball: Column) -> Column:
+            return F.array_contains(F.array(*(ball[role] for role in PEOPLE)), name)
+
+        deliveries = _length(F.filter("balls", involves))
+        return F.struct(name.alias("player_name"), deliveries.alias("deliveries"))
 
-    squads = F.map_values(variant.members("raw_file", "$.info.players"))
     names = raw.select(
         "filename",
-        _chain(_each_ball(typed_innings(roles), people)).alias("involved"),
-        _chain(F.transform(squads, lambda squad: variant.texts(squad))).alias("listed"),
+        _chain(_chain(typed_innings(PEOPLE)["overs"])["deliveries"]).alias("balls"),
+        _chain(F.map_values(variant.text_lists("info", "$.players"))).alias("listed"),
     )
-    missing = F.array_compact(F.array_except("involved", F.coalesce("listed", F.array())))
+    involved = F.concat(*(f"balls.{role}" for role in PEOPLE))
+    missing = F.array_compact(F.array_except(involved, F.coalesce("listed", F.array())))
     return (
         names.select("filename", F.inline(F.transform(missing, tally)))
         .groupBy("filename", "player_name")

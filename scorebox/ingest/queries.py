@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.ingest import flatten, inspection, profile, raw, staging
-from scorebox.sources.parquet import read_table, read_tables
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, read_table
 
 
 def raw_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all uploads into the raw table or the quarantine; one receipt per upload."""
-    uploads = read_table(spark, folder, "landing_files")
+    uploads = raw.landed_uploads(spark, folder)
     return raw.load_receipts(raw.load_uploads(Store.scratch(spark), uploads))
 
 
@@ -53,7 +52,8 @@ def raw_info_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """Match files that have arrived but are not in the warehouse."""
-    return inspection.pending_files(*read_tables(spark, folder, "landing_files", "dw_match_info"))
+    matches = read_table(spark, folder, "dw_match_info")
+    return inspection.pending_files(raw.landed_uploads(spark, folder), matches)
 
 
 def load_rule_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,4 +73,4 @@ def document_path_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return raw.documents(read_table(spark, folder, "landing_files"))
+    return raw.documents(raw.landed_uploads(spark, folder))

@@ -3,14 +3,16 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scorebox.functions import variant
+from scorebox.functions.json_text import typed_field, whole_object
+from scorebox.operators.joins import unseen
 from scorebox.operators.parallel import run_together, spread
 from scorebox.operators.ranking import first_of_each
-from scorebox.sources.store import Store
-from scorebox.sources.table import Table
+from scorebox.schemas import TEXT, schema
+from scorebox.sources.store import Store, read_table
 from scorebox.sources.uploads import MATCH_FILE_SUFFIX
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,11 @@ class RawLoad(NamedTuple):
     rejected: DataFrame
 
 
+def landed_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The `landing_files` table of `folder`, ready to be parsed on all cores."""
+    return spread(read_table(spark, folder, "landing_files"))
+
+
 def is_match_file() -> Column:
     """The file is named like a match file; case matters."""
     return F.col("filename").endswith(MATCH_FILE_SUFFIX)
@@ -34,21 +41,23 @@ def upload_size() -> Column:
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Add `raw_file`: the parsed document, or null if the upload is not one JSON object."""
-    # As the output of a generator the document is parsed once. As a plain column, Spark would
-    # copy the parsing into every filter that mentions it.
-    parsed = F.explode(F.array(variant.parse_object(F.col("content"))))
-    return spread(uploads).withColumn("raw_file", parsed)
+    """Add `readable`, whether the upload is one JSON object, and that object's `info`."""
+    # As the output of a generator the text is parsed once. As a plain column, Spark would copy
+    # the parsing into every filter that mentions it.
+    parsed = F.explode(F.array(whole_object("content", "info: variant")))
+    return uploads.withColumn("parsed", parsed).select(
+        *uploads.columns, F.isnotnull("parsed").alias("readable"), "parsed.info"
+    )
 
 
 def documents(uploads: DataFrame) -> DataFrame:
     """The readable uploads, shaped like the raw table."""
-    return parse_uploads(uploads).where(F.col("raw_file").isNotNull())
+    return parse_uploads(uploads).where("readable").drop("readable")
 
 
 def unreadable(uploads: DataFrame) -> DataFrame:
     """The uploads that are missing, empty, cut off, or anything else but a JSON object."""
-    return parse_uploads(uploads).where(F.col("raw_file").isNull()).drop("raw_file")
+    return parse_uploads(uploads).where("NOT readable").drop("readable", "info")
 
 
 def first_versions(raw: DataFrame) -> DataFrame:
@@ -62,10 +71,11 @@ def load_uploads(store: Store, uploads: DataFrame) -> RawLoad:
     Uploads that an earlier load stored, known by name and arrival time, are not stored again.
     """
     raw, quarantine = store["raw_data"], store["quarantined_files"]
+    upload = ["filename", "arrived_at"]
     loaded, rejected = run_together(
         store.spark,
-        lambda: raw.append(documents(_not_yet_in(raw, uploads))),
-        lambda: quarantine.append(_not_yet_in(quarantine, unreadable(uploads))),
+        lambda: raw.append(documents(unseen(uploads, raw.read(), upload))),
+        lambda: quarantine.append(unreadable(unseen(uploads, quarantine.read(), upload))),
     )
     counts = run_together(store.spark, loaded.count, rejected.count)
     log.info("Loaded %d files and rejected %d", *counts)
@@ -79,32 +89,29 @@ def load_first_versions(store: Store, uploads: DataFrame, label: str) -> RawLoad
     An unreadable upload goes to the quarantine and does not block its name.
     """
     raw, quarantine = store["raw_data"], store["quarantined_files"]
-    match_files = uploads.where(is_match_file())
-    unseen = match_files.join(raw.read().select("filename"), "filename", "left_anti")
-    return RawLoad(
-        *run_together(
-            store.spark,
-            lambda: raw.append(first_versions(documents(unseen)), label),
-            lambda: quarantine.append(unreadable(match_files), label),
-        )
+    match_files = spread(uploads).where(is_match_file())
+    new_documents = documents(unseen(match_files, raw.read(), ["filename"]))
+    loaded, rejected = run_together(
+        store.spark,
+        lambda: raw.append(first_versions(new_documents), label),
+        lambda: quarantine.append(unreadable(match_files), label),
     )
+    return RawLoad(loaded, rejected)
 
 
 def load_receipts(load: RawLoad) -> DataFrame:
     """One row per upload of `load`: its status and size, and the outline of its document."""
-    # Asking for numbers counts the members without copying them.
-    top_level = F.try_variant_get("raw_file", "$", "map<string, int>")
-    innings = F.try_variant_get("raw_file", "$.innings", "array<int>")
-    return load.loaded.unionByName(load.rejected, allowMissingColumns=True).select(
-        "filename",
-        "arrived_at",
-        F.when(F.col("raw_file").isNull(), "rejected").otherwise("loaded").alias("status"),
-        upload_size(),
-        F.array_size(F.map_keys(top_level)).alias("top_keys"),
-        F.array_size(innings).alias("innings"),
-    )
 
+    def receipts(uploads: DataFrame, status: str, *outline: Column) -> DataFrame:
+        return uploads.select(
+            "filename", "arrived_at", F.lit(status).alias("status"), upload_size(), *outline
+        )
 
-def _not_yet_in(table: Table, uploads: DataFrame) -> DataFrame:
-    identity = ["filename", "arrived_at"]
-    return uploads.join(table.read().select(identity).distinct(), identity, "left_anti")
+    innings = typed_field("content", "innings", T.ArrayType(schema(team=TEXT)))
+    loaded = receipts(
+        load.loaded,
+        "loaded",
+        F.array_size(F.array_distinct(F.json_object_keys("content"))).alias("top_keys"),
+        F.array_size(innings).alias("innings"),
+    )
+    return loaded.unionByName(receipts(load.rejected, "rejected"), allowMissingColumns=True)

@@ -27,7 +27,7 @@ class Rules(ABC):
 
     @abstractmethod
     def margin(self) -> Column:
-        """The winning margin of `raw_file` as text."""
+        """The winning margin in `info` as text."""
 
 
 class BatchRules(Rules):
@@ -76,14 +76,14 @@ def standard_powerplays(spark: SparkSession) -> DataFrame:
 def ensure_default_powerplays(store: Store) -> DataFrame:
     """The store's default powerplays, filled with the standard ones on first use."""
     table = store["default_powerplays"]
-    if table.base or table.commits():
+    if table.exists():
         return table.read()
     return table.replace(standard_powerplays(store.spark))
 
 
 def with_default_powerplay(raw: DataFrame, default_powerplays: DataFrame) -> DataFrame:
     """Add `start_over` and `end_over` for exactly the document's match type, else nulls."""
-    typed = raw.withColumn("match_type", variant.text("raw_file", "$.info.match_type"))
+    typed = raw.withColumn("match_type", variant.text("info", "$.match_type"))
     return typed.join(default_powerplays, "match_type", "left")
 
 
@@ -93,4 +93,4 @@ def in_powerplay(over_no: Column, first: Column, last: Column) -> Column:
 
 
 def _won_by(unit: str) -> Column:
-    return F.concat(variant.text("raw_file", f"$.info.outcome.by.{unit}"), F.lit(f" {unit}"))
+    return F.concat(variant.text("info", f"$.outcome.by.{unit}"), F.lit(f" {unit}"))

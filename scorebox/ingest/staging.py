@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import variant
-from scorebox.ingest.flatten import flatten_deliveries
+from scorebox.ingest.flatten import EXTRAS, PEOPLE, POWERPLAY, RUNS, WICKETS, flatten_deliveries
 from scorebox.ingest.rules import BATCH_RULES, Rules, in_powerplay, with_default_powerplay
 from scorebox.operators.parallel import run_together
 from scorebox.sources.store import Store
@@ -23,17 +23,14 @@ class Staged(NamedTuple):
 
 def teams(raw: DataFrame) -> DataFrame:
     """The distinct pairs of team name and team type."""
-    names = F.explode(variant.texts("raw_file", "$.info.teams"))
+    names = F.explode(variant.texts("info", "$.teams"))
     return raw.select(names.alias("team_name"), _info("team_type").alias("team_type")).distinct()
 
 
 def players(raw: DataFrame) -> DataFrame:
     """The distinct pairs of player and team in the squad lists."""
-    squads = raw.select(
-        F.explode(variant.members("raw_file", "$.info.players")).alias("team_name", "squad")
-    )
-    listed = squads.select(F.explode(variant.texts("squad")).alias("player_name"), "team_name")
-    return listed.distinct()
+    squads = F.explode(variant.text_lists("info", "$.players")).alias("team_name", "squad")
+    return raw.select(squads).select(F.explode("squad").alias("player_name"), "team_name").distinct()
 
 
 def matches(raw: DataFrame, rules: Rules = BATCH_RULES) -> DataFrame:
@@ -59,7 +56,9 @@ def deliveries(
 ) -> DataFrame:
     """One row per delivery, with its kind of extra, its first wicket and the powerplay flag."""
     balls = flatten_deliveries(
-        with_default_powerplay(raw, default_powerplays), keep=["start_over", "end_over"]
+        with_default_powerplay(raw, default_powerplays),
+        PEOPLE | RUNS | EXTRAS | WICKETS | POWERPLAY,
+        keep=["start_over", "end_over"],
     )
     ball = F.col("ball")
     wicket = F.get(ball["wickets"], 0)
@@ -70,13 +69,13 @@ def deliveries(
         "over_no",
         "batting_team",
         "ball_in_over",
-        *(variant.text(ball[role]).alias(role) for role in ("batter", "bowler", "non_striker")),
+        *(ball[role].alias(role) for role in PEOPLE),
         ball["runs"]["batter"].alias("runs_batter"),
         rules.extra_type(ball).alias("extra_type"),
         ball["runs"]["extras"].alias("runs_extras"),
         ball["runs"]["total"].alias("runs_total"),
-        variant.text(wicket, "$.kind").alias("dismissal_kind"),
-        variant.text(wicket, "$.player_out").alias("out_player"),
+        wicket["kind"].alias("dismissal_kind"),
+        wicket["player_out"].alias("out_player"),
         first_over.cast("double").alias("powerplays_start_over"),
         last_over.cast("double").alias("powerplays_end_over"),
         in_powerplay(F.col("over_no"), first_over, last_over).cast("int").alias("is_powerplay"),
@@ -96,9 +95,9 @@ def replace_staging(store: Store, staged: Staged, label: str = "") -> Staged:
 
 
 def match_date() -> Column:
-    """The first day of the match in `raw_file`."""
-    return variant.date("raw_file", "$.info.dates[0]")
+    """The first day of the match, from `info`."""
+    return variant.date("info", "$.dates[0]")
 
 
 def _info(path: str) -> Column:
-    return variant.text("raw_file", f"$.info.{path}")
+    return variant.text("info", f"$.{path}")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.functions.scoring import is_format
 from scorebox.models import elo, forecasts, networks, ratings, styles
-from scorebox.sources.parquet import read_table, read_tables
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, read_table, read_tables
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:

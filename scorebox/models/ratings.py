@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebox.analytics.teams import sides
 from scorebox.functions import scoring
 from scorebox.operators.fixed_point import beyond_rounding, fixed_point, solve_linear
+from scorebox.operators.joins import lookup
 from scorebox.sources.scratch import materialize
 
 # Every team is credited with this many wins and as many losses against a team of strength 1.
@@ -56,12 +57,8 @@ def team_strengths(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
 
     def step(state: DataFrame) -> DataFrame:
         values = state.select("team_id", "value")
-        balances = (
-            meetings.join(values.toDF("opponent_id", "opponent_value"), "opponent_id")
-            .join(values, "team_id")
-            .groupBy("team_id")
-            .agg(*surprises)
-        )
+        opposed = meetings.join(values.toDF("opponent_id", "opponent_value"), "opponent_id")
+        balances = lookup(opposed, values, "team_id").groupBy("team_id").agg(*surprises)
         return state.join(balances, "team_id").withColumns(outcome).drop("credit", "debit")
 
     solved = fixed_point(teams, step, tolerance)
@@ -118,9 +115,11 @@ def adjusted_ratings(
     pairs = materialize(
         deliveries.dropna(subset=["batter", "bowler", "runs_batter"])
         .where(scoring.is_ball_faced())
+        .groupBy("match_id", "batter", "bowler")
+        .agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs"))
         .join(matches, "match_id", "left_semi")
         .groupBy("batter", "bowler")
-        .agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs")),
+        .agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs")),
         "pairs",
     )
     mean = pairs.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0

@@ -28,16 +28,18 @@ def scoring_profiles(
     deliveries: DataFrame, matches: DataFrame, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """The `balls` and `SHARES` of every batter who has faced `min_balls` in `matches`."""
-    shares = (
-        (F.count_if(F.col("runs_batter").isin(*runs)) / F.count("*")).alias(name)
-        for name, runs in SHARES.items()
+    counts = (
+        F.count_if(F.col("runs_batter").isin(*runs)).alias(name) for name, runs in SHARES.items()
     )
+    shares = ((F.sum(name) / F.sum("balls")).alias(name) for name in SHARES)
     return (
         deliveries.dropna(subset=["batter", "runs_batter"])
         .where(scoring.is_ball_faced())
+        .groupBy("match_id", F.col("batter").alias("player_name"))
+        .agg(F.count("*").alias("balls"), *counts)
         .join(matches, "match_id", "left_semi")
-        .groupBy(F.col("batter").alias("player_name"))
-        .agg(F.count("*").alias("balls"), *shares)
+        .groupBy("player_name")
+        .agg(F.sum("balls").alias("balls"), *shares)
         .where(F.col("balls") >= min_balls)
     )
 

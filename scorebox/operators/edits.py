@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,25 +16,21 @@ def within_one_edit(rows: DataFrame, group: Sequence[str], name: str, text: str)
     one edit apart exactly if they agree with the same position left out, or one of them does
     with the other whole. Every joined pair is therefore a result, however large the group.
     """
-
-    def without(position: Column) -> Column:
-        rest = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-        return F.struct(position.alias("gap"), rest.alias("rest"))
-
-    # Position 0 leaves nothing out.
+    gap = F.col("gap")
+    # Gap 0 leaves nothing out.
     forms = rows.select(
-        *group, name, text, F.inline(F.transform(F.sequence(F.lit(0), F.length(text)), without))
-    )
-    own_or_no_gap = F.explode(F.array_distinct(F.array("gap", F.lit(0))))
+        *group, name, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("gap")
+    ).withColumn("rest", F.concat(F.left(text, gap - 1), F.substr(text, gap + 1)))
     probes = forms.select(
         *group,
         "rest",
-        own_or_no_gap.alias("gap"),
+        F.explode(F.array_distinct(F.array(gap, F.lit(0)))).alias("gap"),
         F.col(name).alias("other_name"),
         F.col(text).alias("other_text"),
     )
+    # Both sides are far larger than the rows that Spark would size a broadcast by.
     return (
-        forms.join(probes, [*group, "gap", "rest"])
+        forms.join(probes.hint("merge"), ["rest", "gap", *group])
         .where(F.col(name) != F.col("other_name"))
         .select(
             *group,

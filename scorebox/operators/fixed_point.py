@@ -9,9 +9,10 @@ import logging
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from scorebox.operators.joins import lookup
 from scorebox.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,24 +37,16 @@ def fixed_point(
     `error`, a bound on how far that is from the solution. Raises rather than return values that
     have not converged.
     """
+    if nodes.isEmpty():
+        return nodes
     state, remembered = nodes, []
     products = np.empty((0, 0))
     least_movement = np.inf
     for number in range(_MAX_PASSES):
-        slot = number % _MEMORY
-        stepped = materialize(
-            step(state).withColumns(
-                {f"_result{slot}": F.col("next"), f"_move{slot}": F.col("next") - F.col("value")}
-            ),
-            "fixed-point",
-        )
-        remembered = [*remembered, slot][-_MEMORY:]
-        error, *overlaps = stepped.agg(
-            F.max("error"),
-            *(F.sum(F.expr(f"weight * _move{slot} * _move{other}")) for other in remembered),
-        ).first()
+        remembered = [*remembered, number % _MEMORY][-_MEMORY:]
+        stepped, error, overlaps = _recorded(step(state), remembered)
         log.debug("Pass %d: error at most %s", number + 1, error)
-        if error is None or error <= tolerance:
+        if error <= tolerance:
             return stepped.withColumn("value", F.col("next")).select(nodes.columns)
 
         movement = np.sqrt(overlaps[-1])
@@ -79,7 +72,7 @@ def solve_linear(
     """
 
     def sweep(values: DataFrame, own_terms: DataFrame) -> DataFrame:
-        received = links.join(values.withColumnRenamed("node", "source"), "source").selectExpr(
+        received = lookup(links, values.withColumnRenamed("node", "source"), "source").selectExpr(
             "node", "coefficient * next AS next", "coefficient * change AS change"
         )
         terms = received.unionByName(own_terms)
@@ -105,6 +98,21 @@ def beyond_rounding(change: Column, value: Column) -> Column:
     return F.greatest(F.abs(change) - noise, F.lit(0.0))
 
 
+def _recorded(stepped: DataFrame, slots: list[int]) -> tuple[DataFrame, float, list[float]]:
+    """Store a pass with its result and move in the last of `slots`.
+
+    Also returns its largest error, and the inner product of its move with that of each slot.
+    """
+    newest = slots[-1]
+    moved = stepped.withColumns(
+        {f"_result{newest}": F.col("next"), f"_move{newest}": F.expr("next - value")}
+    )
+    overlaps = [F.expr(f"sum(weight * _move{newest} * _move{slot}) AS _{slot}") for slot in slots]
+    figures = Observation()
+    stored = materialize(moved.observe(figures, F.max("error").alias("error"), *overlaps), "pass")
+    return stored, figures.get["error"], [figures.get[f"_{slot}"] for slot in slots]
+
+
 def _extended(products: np.ndarray, overlaps: list[float]) -> np.ndarray:
     """The inner products of the remembered moves, given those of the newest with them all."""
     kept = len(overlaps) - 1

@@ -1,4 +1,7 @@
-"""Joins of many rows to one summary row per key, where a key may be hot."""
+"""Joins that hold up when a key is hot, or one side is far larger than the other.
+
+None of them forces a broadcast: Spark picks one when it knows a side to be small enough.
+"""
 
 from collections.abc import Sequence
 
@@ -15,20 +18,25 @@ def lookup(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a `summary` that was aggregated on `keys`.
-
-    Adaptive execution broadcasts the summary if it turns out small, and otherwise splits hot
-    keys over several tasks. It can only split a join that has its own shuffle on both sides,
-    though, and a join normally reuses the shuffle of the aggregate. Rebalancing the summary
-    prevents that reuse.
-    """
+    """Join `rows`, in which a key may be hot, to a `summary` that was aggregated on `keys`."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    summary = summary.hint("rebalance")
+    summary = splittable(summary, keys)
     if not nulls_match:
-        return rows.join(summary, keys, how)
+        return splittable(rows.join(summary, keys, how), keys)
     aliases = {key: f"_summary_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(summary.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+    joined = rows.join(summary.withColumnsRenamed(aliases), same, how)
+    return splittable(joined.drop(*aliases.values()), keys)
+
+
+def splittable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but Spark no longer knows them to be partitioned by `keys`.
+
+    Adaptive execution spreads a hot key of a join over several tasks only if the join shares no
+    shuffle with an aggregate before or after it. Recomputing the keys ends that sharing, and
+    costs nothing where one side is broadcast anyway.
+    """
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
 
 
 def restrict(rows: DataFrame, shortlist: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,4 +45,18 @@ def restrict(rows: DataFrame, shortlist: DataFrame, keys: Sequence[str]) -> Data
     Spark would take the shortlist to be as large as those tables and start shuffling `rows`
     before it knew better. Stored, it has a true size: it is broadcast if that is small enough.
     """
-    return rows.join(materialize(shortlist.select(*keys), "shortlist"), list(keys), "left_semi")
+    return lookup(rows, materialize(shortlist.select(*keys), "shortlist"), keys, "left_semi")
+
+
+def mentioned(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `stored` rows whose `keys` occur in `batch`. A small batch costs no shuffle of them."""
+    return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `batch` whose `keys` are not `stored`.
+
+    An anti join cannot broadcast its left side, so on its own it would shuffle the keys of the
+    whole table for every small batch.
+    """
+    return lookup(batch, mentioned(stored.select(*keys), batch, keys).distinct(), keys, "left_anti")

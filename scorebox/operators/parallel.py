@@ -21,9 +21,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it would leave most of them idle.
 
     Compressed JSON is small on disk and costly to parse, so a modest table can arrive as a
-    single split. A large one has enough splits already and is left alone.
+    single split. A large one has enough splits already and is left alone. Use this on plain scans
+    only: counting the partitions of a join or aggregate would run it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() * 2 > cores else rows.repartition(cores)

@@ -8,11 +8,12 @@ from scorebox.functions import variant
 from scorebox.ingest import raw, staging
 from scorebox.ingest.rules import INCREMENTAL_RULES, ensure_default_powerplays
 from scorebox.ingest.staging import Staged
+from scorebox.operators.joins import lookup
 from scorebox.schemas import TEXT, schema
-from scorebox.sources.scratch import materialize
+from scorebox.sources.scratch import materialized
 from scorebox.sources.store import Store
 from scorebox.sources.table import Table
-from scorebox.streaming.batches import Schedule
+from scorebox.streaming.batches import COMPACT_AFTER_BATCHES, Schedule
 from scorebox.warehouse.loads import load_warehouse
 
 
@@ -35,32 +36,33 @@ def keep_warehouse_current(store: Store, uploads: DataFrame, schedule: Schedule)
             staging.deliveries(documents, powerplays, INCREMENTAL_RULES),
         )
         staged = staging.replace_staging(store, staged, label)
-        trusted = _without(staged, _strange_teams(documents, established))
-        load_warehouse(store, trusted, drop_repeats=False, label=label)
+        with materialized(_strange_teams(documents, staged, established)) as strange:
+            load_warehouse(store, _without(staged, strange), drop_repeats=False, label=label)
+        for dimension in ("dw_teams", "dw_players"):
+            store[dimension].compact(COMPACT_AFTER_BATCHES)
 
     return schedule.start(uploads, load)
 
 
-def _strange_teams(documents: DataFrame, established: DataFrame) -> DataFrame:
+def _strange_teams(documents: DataFrame, staged: Staged, established: DataFrame) -> DataFrame:
     """Per filename, the teams it mentions but neither lists itself nor finds `established`.
 
     Another file may well add such a team. But if that counted, whether a match loads would depend
     on which files happen to share its batch.
     """
-    mentioned = F.concat(
-        F.array(
-            variant.text("raw_file", "$.info.toss.winner"),
-            variant.text("raw_file", "$.info.outcome.winner"),
-        ),
-        F.transform(
-            variant.elements("raw_file", "$.innings"),
-            lambda innings: variant.text(innings, "$.team"),
-        ),
+    winners = staged.matches.select("filename", F.explode(F.array("toss_winner", "match_winner")))
+    batting = staged.deliveries.select("filename", "batting_team")
+    listed = documents.select("filename", F.explode(variant.texts("info", "$.teams")))
+    unlisted = (
+        winners.union(batting)
+        .withColumn("listed", F.lit(False))
+        .union(listed.withColumn("listed", F.lit(True)))
+        .toDF("filename", "team_name", "listed")
+        .groupBy("filename", "team_name")
+        .agg(F.bool_or("listed").alias("listed"))
+        .where("NOT listed AND team_name IS NOT NULL")
     )
-    listed = F.coalesce(variant.texts("raw_file", "$.info.teams"), F.array())
-    unlisted = F.explode(F.array_compact(F.array_except(mentioned, listed))).alias("team_name")
-    strange = documents.select("filename", unlisted).join(established, "team_name", "left_anti")
-    return materialize(strange.select("filename", "team_name"), "strange-teams")
+    return lookup(unlisted, established, "team_name", "left_anti").select("filename", "team_name")
 
 
 def _without(staged: Staged, strange: DataFrame) -> Staged:

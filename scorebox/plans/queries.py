@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.ingest import raw
 from scorebox.plans import batch, incremental, reports
 from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
-from scorebox.sources.parquet import read_table, stream_table
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, existing_table
 from scorebox.streaming.batches import Schedule
 from scorebox.warehouse import summaries
 
@@ -31,7 +31,7 @@ def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = Store.scratch(spark, folder, ("default_powerplays", *WAREHOUSE_TABLES))
     before = store["dw_match_info"].read()
-    uploads = stream_table(spark, folder, "landing_files")
+    uploads = existing_table(spark, folder, "landing_files").stream_rows()
     schedule = Schedule(store.path("progress"), interval=None)
     incremental.keep_warehouse_current(store, uploads, schedule).awaitTermination()
     totals = summaries.with_match_totals(*store.read("dw_match_info", "dw_match_innings"))
@@ -47,5 +47,5 @@ def staged_batch_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _build(spark: SparkSession, folder: str) -> Store:
     store = Store.scratch(spark, folder, ["default_powerplays"])
-    batch.build_warehouse(store, read_table(spark, folder, "landing_files"))
+    batch.build_warehouse(store, raw.landed_uploads(spark, folder))
     return store

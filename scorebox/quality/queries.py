@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.ingest.raw import documents
+from scorebox.ingest import raw
 from scorebox.ingest.staging import Staged
 from scorebox.quality import counts, staged, stored
 from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
-from scorebox.sources.parquet import read_table, read_tables
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, read_table, read_tables
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +26,7 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Matches per layer and the gaps between the layers."""
     return counts.layer_reconciliation(
-        documents(read_table(spark, folder, "landing_files")),
+        raw.documents(raw.landed_uploads(spark, folder)),
         *read_tables(spark, folder, "stg_match_info", "dw_match_info", "dw_match_innings"),
     )
 

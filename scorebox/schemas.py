@@ -17,8 +17,9 @@ def schema(**columns: T.DataType) -> T.StructType:
 
 UPLOADS = schema(filename=TEXT, content=TEXT, arrived_at=TIMESTAMP)
 
-# The raw layer keeps the text as it arrived, for audits, beside the parsed document.
-RAW_DATA = schema(filename=TEXT, content=TEXT, arrived_at=TIMESTAMP, raw_file=T.VariantType())
+# The raw layer keeps each document whole, as it arrived. Beside it lies its small `info` part,
+# parsed, so that whatever needs no deliveries reads a fiftieth of the bytes.
+RAW_DATA = schema(filename=TEXT, content=TEXT, arrived_at=TIMESTAMP, info=T.VariantType())
 
 DEFAULT_POWERPLAYS = schema(match_type=TEXT, start_over=INT, end_over=INT)
 
@@ -171,5 +172,6 @@ WAREHOUSE_TABLES = ("dw_teams", "dw_players", "dw_match_info", "dw_match_innings
 
 # Column groups of the warehouse tables.
 INNINGS = ("match_id", "inning_id")
+SIDE = ("match_id", "batting_team_id")
 POSITION = ("over_no", "ball_in_over")
 TEAM_REFERENCES = ("team1_id", "team2_id", "toss_winner_id", "match_winner_id")

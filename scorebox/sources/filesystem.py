@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any storage Spark can reach."""
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +19,14 @@ class FileSystem:
         """`path` with its scheme, as Spark reports the paths of files."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in `folder`, hidden ones aside; none if it does not exist."""
-        if not self._fs.exists(self._path(folder)):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._fs.exists(self._path(path))
+
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the files that match the glob `pattern`, fetched one by one."""
+        entries = self._fs.globStatus(self._path(pattern)) or []
+        return (entries[at].getPath().getName() for at in reversed(range(len(entries))))
 
     def publish(self, folder: str, name: str, text: str) -> None:
         """Create a small text file that readers see either complete or not at all."""
@@ -34,3 +38,13 @@ class FileSystem:
             stream.close()
         if not self._fs.rename(draft, self._path(f"{folder}/{name}")):
             raise OSError(f"Could not create {folder}/{name}")
+
+    @contextlib.contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in `parent`, and remove it with all it holds afterwards."""
+        folder = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)

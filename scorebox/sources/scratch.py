@@ -1,17 +1,21 @@
 """Scratch space that outlives executors: the folder named in `spark.checkpoint.dir`."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebox.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, on storage that every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/scorebox/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -20,16 +24,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, fixes values that a recomputation could change, and tells the
     optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextlib.contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that endless jobs leave nothing behind."""
+    root = _scratch_root(rows.sparkSession)
+    with FileSystem(rows.sparkSession, root).temporary_folder(root) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
+def _scratch_root(spark: SparkSession) -> str:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return f"{shared.rstrip('/')}/scorebox"
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return f"file://{_single_machine_folder().name}"

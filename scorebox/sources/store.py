@@ -1,39 +1,35 @@
 """All tables of one warehouse, under one root folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.schemas import TABLES, UPSERT_KEYS
-from scorebox.sources.parquet import table_path
 from scorebox.sources.scratch import scratch_folder
-from scorebox.sources.table import Table
+from scorebox.sources.table import Table, newest_commits
 
 
 @dataclass(frozen=True)
 class Store:
     """The raw, staging and warehouse tables and the reports made from them.
 
-    A table that nothing has written to is empty and has its declared schema. `bases` maps table
-    names to existing Parquet tables that the store continues without copying them.
+    `root` may be new, left by earlier jobs, or hold plain Parquet tables as `<name>.parquet`.
+    A table that nothing has written to is empty and has its declared schema. `bases` are tables
+    of another store that this one continues without copying or changing them.
     """
 
     spark: SparkSession
     root: str
-    bases: dict[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def continuing(
-        cls, spark: SparkSession, root: str, folder: str, names: Iterable[str]
-    ) -> "Store":
-        """A store at `root` whose tables `names` start as those in `folder`."""
-        return cls(spark, root, {name: table_path(folder, name) for name in names})
+    bases: Mapping[str, Table] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, folder: str = "", names: Iterable[str] = ()) -> "Store":
-        """A new store in scratch space, for a run that must leave its input as it is."""
-        return cls.continuing(spark, scratch_folder(spark, "store"), folder, names)
+        """A new store in scratch space that continues the tables `names` of `folder`."""
+        bases = {name: cls(spark, folder)[name] for name in names}
+        if bases and not any(table.exists() for table in bases.values()):
+            raise FileNotFoundError(f"None of {', '.join(bases)} is in {folder}")
+        return cls(spark, scratch_folder(spark, "store"), bases)
 
     def __getitem__(self, name: str) -> Table:
         key, base = UPSERT_KEYS.get(name, ()), self.bases.get(name)
@@ -41,7 +37,7 @@ class Store:
 
     def path(self, name: str) -> str:
         """The location of `name` under the root."""
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{str(self.root).rstrip('/')}/{name}"
 
     def read(self, *names: str) -> list[DataFrame]:
         """The current rows of several tables, in the order named."""
@@ -50,3 +46,28 @@ class Store:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as report `name`, in place of any earlier version, and read them back."""
         return Table(self.spark, self.path(f"reports/{name}"), rows.schema).replace(rows)
+
+    def report(self, name: str) -> DataFrame:
+        """The latest published version of report `name`."""
+        path = self.path(f"reports/{name}")
+        if not (latest := next(newest_commits(self.spark, path), None)):
+            raise FileNotFoundError(f"No report {name} has been published in {self.root}")
+        return self.spark.read.parquet(f"{path}/{latest.folder}")
+
+
+def existing_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """Table `name` of the store at `folder`. A mistyped folder must not pass for an empty one."""
+    table = Store(spark, folder)[name]
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table {name} in {folder}")
+    return table
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of `existing_table`."""
+    return existing_table(spark, folder, name).read()
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The rows of several existing tables, in the order named."""
+    return [read_table(spark, folder, name) for name in names]

@@ -7,8 +7,9 @@ has one writer at a time and any number of readers.
 """
 
 import logging
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorebox.operators.joins import splittable
+from scorebox.sources.file_streams import file_stream
 from scorebox.sources.filesystem import FileSystem
-from scorebox.sources.parquet import NEVER_TOO_OLD
 
 log = logging.getLogger(__name__)
 
 APPEND, REPLACE, UPSERT = "append", "replace", "upsert"
 
-# Documents vary too much to gain from shredding, and inferring it triples the time to write.
-_WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
+_MARKERS = "commits/[0-9]*"
 
 
 class Commit(NamedTuple):
@@ -51,10 +52,10 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A writable table at `path`.
+    """A writable table at `path`. `key` names the columns that `upsert` matches on.
 
-    `key` names the columns that `upsert` matches on. `base` is an existing Parquet table that
-    this one continues: it is read in place and never written to.
+    It starts with the rows of `base`, or else of the plain Parquet table `<path>.parquet` if
+    there is one. Those rows are read in place and never written to.
 
     Every write returns the rows it stored, read back. A write with the `label` of an earlier
     one stores nothing and returns that one's rows, which is how a restarted job skips the steps
@@ -65,15 +66,21 @@ class Table:
     path: str
     schema: T.StructType
     key: Sequence[str] = ()
-    base: str | None = None
+    base: "Table | None" = None
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty table, was ever stored here."""
+        inherited = self.base.exists() if self.base else self._has_plain_table()
+        return inherited or self.version() > 0
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         live = self.live_commits()
+        if not live:
+            return self._first_rows()
         rows = self.rows_of(live)
-        if self.base and not (live and live[0].mode == REPLACE):
-            inherited = self.spark.read.schema(self.schema).parquet(self.base)
-            rows = inherited.withColumn("commit_no", F.lit(0)).unionByName(rows)
+        if live[0].mode != REPLACE:
+            rows = rows.unionByName(self._first_rows().withColumn("commit_no", F.lit(0)))
         if upserts := [commit for commit in live if commit.mode == UPSERT]:
             rows = self._without_superseded(rows, self.rows_of(upserts))
         return rows.drop("commit_no")
@@ -90,7 +97,7 @@ class Table:
         """Add `rows` in place of all stored rows with the same key; only `rows` are written."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        return self._write(rows, UPSERT, label)
+        return self._write(rows, UPSERT if self.exists() else APPEND, label)
 
     def compact(self, min_commits: int = 2) -> None:
         """Rewrite the table in one piece if reading it takes `min_commits` or more."""
@@ -103,21 +110,20 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        markers = FileSystem(self.spark, self.path).names(f"{self.path}/commits")
-        return [Commit.parse(marker) for marker in markers]
+        return sorted(newest_commits(self.spark, self.path))
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the current rows: the last replacement and all after it."""
-        commits = self.commits()
-        replacements = [at for at, commit in enumerate(commits) if commit.mode == REPLACE]
-        return commits[max(replacements, default=0) :]
+        live = []
+        for commit in newest_commits(self.spark, self.path):
+            live.append(commit)
+            if commit.mode == REPLACE:
+                break
+        return sorted(live)
 
-    def stream_commits(self, commits_per_batch: int) -> DataFrame:
-        """A stream with the marker of each finished write, in the column `value`."""
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=commits_per_batch, maxFileAge=NEVER_TOO_OLD
-        )
-        return reader.text(f"{self.path}/commits/[0-9]*")
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return next((commit.number for commit in newest_commits(self.spark, self.path)), 0)
 
     def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that `commits` wrote, each with its `commit_no`."""
@@ -128,27 +134,67 @@ class Table:
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("attempt")
 
+    def stream_rows(self, files_per_batch: int | None = None) -> DataFrame:
+        """The plain Parquet table as a stream, or else the rows of every write, at least once.
+
+        A write that was cut off and repeated shows twice. `stream_commits` is exact.
+        """
+        reader = file_stream(self.spark, files_per_batch).schema(self.schema)
+        if self._has_plain_table():
+            # A stream takes a literal path for a folder, but a glob may also match a single file.
+            return reader.parquet(f"{self.path}.{{parquet}}")
+        return reader.option("recursiveFileLookup", True).parquet(f"{self.path}/data/*/*")
+
+    def stream_commits(self, commits_per_batch: int) -> DataFrame:
+        """A stream with the marker of each finished write, in the column `value`."""
+        return file_stream(self.spark, commits_per_batch).text(f"{self.path}/{_MARKERS}")
+
+    def _has_plain_table(self) -> bool:
+        return FileSystem(self.spark, self.path).exists(f"{self.path}.parquet")
+
+    def _first_rows(self) -> DataFrame:
+        if self.base:
+            return self.base.read()
+        if self._has_plain_table():
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}.parquet")
+        return no_rows(self.spark, self.schema)
+
     def _without_superseded(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         newest = upserted.groupBy(*self.key).agg(F.max("commit_no").alias("commit_no"))
+        newest = splittable(newest, self.key)
         same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
         older = F.col("stored.commit_no") < F.col("newest.commit_no")
         return rows.alias("stored").join(newest.alias("newest"), [*same_key, older], "left_anti")
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        commits = self.commits()
-        commit = next((done for done in commits if label and done.label == label), None)
+        commit = self._commit_labelled(label) if label else None
         if commit is None:
-            number = commits[-1].number + 1 if commits else 1
-            commit = Commit(number, mode, uuid.uuid4().hex, label)
-            writer = rows.to(self.schema).write.options(**_WRITE_OPTIONS)
-            writer.parquet(f"{self.path}/{commit.folder}")
+            commit = Commit(self.version() + 1, mode, uuid.uuid4().hex, label)
+            columns = (f"CAST(`{field.name}` AS {_sql_type(field)})" for field in self.schema)
+            rows.selectExpr(*columns).write.parquet(f"{self.path}/{commit.folder}")
             files = FileSystem(self.spark, self.path)
             files.publish(f"{self.path}/commits", commit.marker, text=commit.marker)
             log.debug("Committed %s to %s", commit.marker, self.path)
-        return self.rows_of([commit]).drop("commit_no")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.folder}")
+
+    def _commit_labelled(self, label: str) -> Commit | None:
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"A label is part of a file name, so it cannot be {label!r}")
+        candidates = newest_commits(self.spark, self.path, ending=label)
+        return next((commit for commit in candidates if commit.label == label), None)
+
+
+def newest_commits(spark: SparkSession, path: str, ending: str = "") -> Iterator[Commit]:
+    """The finished writes to the table at `path` whose markers have `ending`, newest first."""
+    markers = FileSystem(spark, path).names_descending(f"{path}/{_MARKERS}{ending}")
+    return map(Commit.parse, markers)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it vanish."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+    nulls = (f"CAST(NULL AS {_sql_type(field)}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
+def _sql_type(field: T.StructField) -> str:
+    return field.dataType.simpleString()

@@ -7,8 +7,8 @@ passes over files of zero length and names that start with `_` or `.`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.sources.file_streams import file_stream
 from scorebox.sources.filesystem import FileSystem
-from scorebox.sources.parquet import NEVER_TOO_OLD
 
 MATCH_FILE_SUFFIX = ".json"
 
@@ -27,10 +27,7 @@ def stream_folder(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The matching files under `folder` as a stream, oldest first, each path once."""
-    reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_uploads(_load(reader, folder, pattern), folder)
+    return _as_uploads(_load(file_stream(spark, files_per_batch), folder, pattern), folder)
 
 
 def _load(reader, folder: str, pattern: str) -> DataFrame:

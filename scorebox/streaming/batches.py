@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebox.sources.scratch import materialize
+from scorebox.sources.scratch import materialized
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+# Small tables that every batch writes to are rewritten in one piece this often.
+COMPACT_AFTER_BATCHES = 60
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -37,7 +40,8 @@ class Schedule:
         # The state advances only as the batch is read, so read it whole and once, even if the
         # handler needs it twice or, on a repeat, not at all.
         def read_once(changed: DataFrame, label: str) -> None:
-            handle(materialize(changed, "batch"), label)
+            with materialized(changed) as rows:
+                handle(rows, label)
 
         return self._start(aggregate, read_once, "update")
 

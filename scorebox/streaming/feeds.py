@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebox.ingest import raw, staging
 from scorebox.ingest.rules import INCREMENTAL_RULES
+from scorebox.operators.parallel import spread
 from scorebox.sources.store import Store
 from scorebox.sources.table import APPEND, Commit
 from scorebox.streaming.batches import Schedule
@@ -39,7 +40,7 @@ def stage_matches(store: Store, uploads: DataFrame, schedule: Schedule) -> Strea
     """Replace the staged matches with those of each batch of files, by the incremental rules."""
 
     def stage(rows: DataFrame, label: str) -> None:
-        matches = staging.matches(raw.documents(rows), INCREMENTAL_RULES)
+        matches = staging.matches(raw.documents(spread(rows)), INCREMENTAL_RULES)
         store["stg_match_info"].replace(matches, label)
 
     return schedule.start(uploads.where(raw.is_match_file()), stage)
@@ -51,7 +52,8 @@ def stage_deliveries(
     """Replace the staged deliveries with those of each batch of files, by the incremental rules."""
 
     def stage(rows: DataFrame, label: str) -> None:
-        deliveries = staging.deliveries(raw.documents(rows), default_powerplays, INCREMENTAL_RULES)
+        documents = raw.documents(spread(rows))
+        deliveries = staging.deliveries(documents, default_powerplays, INCREMENTAL_RULES)
         store["stg_match_innings"].replace(deliveries, label)
 
     return schedule.start(uploads.where(raw.is_match_file()), stage)

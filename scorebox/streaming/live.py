@@ -16,13 +16,11 @@ from scorebox.operators.ranking import top_ranked
 from scorebox.schemas import POSITION
 from scorebox.sources.store import Store
 from scorebox.sources.table import Table
-from scorebox.streaming.batches import Schedule, first_arrivals
+from scorebox.streaming.batches import COMPACT_AFTER_BATCHES, Schedule, first_arrivals
 
 # A match is late if its file arrives more than this many days after its first day.
 LATE_AFTER_DAYS = 30
 
-_COMPACT_AFTER_BATCHES = 60
-
 
 def keep_player_totals(store: Store, deliveries: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep `live_player_totals` current. A delivery that is sent again counts once."""
@@ -109,8 +107,8 @@ def keep_event_leaders(
         contenders = event_runs.read().join(changed, "event_name", "left_semi")
         ranked = top_ranked(contenders, ["event_name"], F.desc("total_runs"), places, "run_rank")
         _update(leaders, ranked, label)
-        held_runs.compact(_COMPACT_AFTER_BATCHES)
-        held_events.compact(_COMPACT_AFTER_BATCHES)
+        held_runs.compact(COMPACT_AFTER_BATCHES)
+        held_events.compact(COMPACT_AFTER_BATCHES)
 
     events = matches.select("filename", "event_name")
     arrivals = first_arrivals(deliveries.unionByName(events, allowMissingColumns=True))
@@ -120,7 +118,7 @@ def keep_event_leaders(
 
 def keep_ingest_monitor(store: Store, uploads: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep `live_ingest_monitor` current: what the file feed brought in each UTC hour."""
-    considered, readable = raw.is_match_file(), F.col("raw_file").isNotNull()
+    considered, readable = raw.is_match_file(), F.col("readable")
     arrival_day = F.floor(F.unix_seconds("arrived_at") / (24 * 60 * 60))
     is_late = arrival_day - F.unix_date(staging.match_date()) > LATE_AFTER_DAYS
     hours = (
@@ -158,5 +156,5 @@ def _accumulate(table: Table, gains: DataFrame, label: str) -> DataFrame:
 
 def _update(table: Table, changed: DataFrame, label: str) -> DataFrame:
     written = table.upsert(changed, label)
-    table.compact(_COMPACT_AFTER_BATCHES)
+    table.compact(COMPACT_AFTER_BATCHES)
     return written

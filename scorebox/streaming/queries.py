@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.functions import variant
 from scorebox.ingest.raw import upload_size
-from scorebox.sources.parquet import read_table, stream_table
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, existing_table, read_table
 from scorebox.streaming import feeds, live
 from scorebox.streaming.batches import Schedule
 
@@ -22,9 +21,9 @@ def continuous_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     The rows of a landing table lie in no order, so its backlog is taken as one batch.
     """
     store, schedule = _catch_up(spark)
-    uploads = stream_table(spark, folder, "landing_files")
+    uploads = existing_table(spark, folder, "landing_files").stream_rows()
     feeds.ingest_raw(store, uploads, schedule).awaitTermination()
-    venue = variant.text("raw_file", "$.info.venue").alias("venue")
+    venue = variant.text("info", "$.venue").alias("venue")
     return store["raw_data"].read().select("filename", "arrived_at", upload_size(), venue)
 
 
@@ -84,4 +83,4 @@ def _catch_up(spark: SparkSession) -> tuple[Store, Schedule]:
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return stream_table(spark, folder, name, FILES_PER_BATCH)
+    return existing_table(spark, folder, name).stream_rows(FILES_PER_BATCH)

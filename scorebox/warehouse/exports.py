@@ -1,81 +1,88 @@
 """The warehouse in the shapes that others want: one wide table, or one document per match."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import opponent_of
-from scorebox.schemas import BALL_DETAILS, INNINGS
+from scorebox.schemas import BALL_DETAILS, INNINGS, POSITION, SIDE
+from scorebox.sources.scratch import materialize
 from scorebox.warehouse.dimensions import with_team_names
 
+# An exported line is `{"match_id":7,"document":{...}}`.
+_LINE_START, _LINE_MIDDLE, _LINE_END = '{"match_id":', ',"document":', "}"
+
 _OUTLINE = """innings array<struct<
     overs: array<struct<deliveries: array<struct<runs: struct<total: long>>>>>
 >>"""
 
 
 def delivery_mart(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Every delivery of a stored match, with the match's attributes and both team names."""
-    named = with_team_names(matches, teams, team1="team1_id", team2="team2_id")
-    rows = with_team_names(
-        deliveries.join(named, "match_id"), teams, batting_team="batting_team_id"
+    """Every delivery of a stored match, with the match's attributes and both team names.
+
+    All lookups are made per batting side, so the deliveries themselves are joined only once.
+    """
+    attributes = ["match_date", "format", "gender", "format_type", "event_name"]
+    names = {"batting_team": "batting_team_id", "bowling_team": "bowling_team_id"}
+    sides = (
+        deliveries.select(*SIDE)
+        .distinct()
+        .join(matches, "match_id")
+        .withColumn("bowling_team_id", opponent_of("batting_team_id"))
+        .withColumnsRenamed({"match_type": "format", "event_type": "format_type"})
     )
-    return rows.select(
-        *INNINGS,
-        "over_no",
-        "ball_in_over",
-        "batting_team",
-        opponent_of("batting_team_id", "team1", "team2").alias("bowling_team"),
-        "batter",
-        "bowler",
-        "runs_batter",
-        "extra_type",
-        "runs_extras",
-        "runs_total",
-        "dismissal_kind",
-        "out_player",
-        "is_powerplay",
-        "match_date",
-        F.col("match_type").alias("format"),
-        "gender",
-        F.col("event_type").alias("format_type"),
-        "event_name",
+    sides = with_team_names(sides, teams, **names).select(*SIDE, *names, *attributes)
+    details = [name for name in BALL_DETAILS if name != "non_striker"]
+    return deliveries.join(materialize(sides, "sides"), list(SIDE)).select(
+        *INNINGS, *POSITION, *names, *details, "is_powerplay", *attributes
     )
 
 
 def match_documents(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """One JSON `document` per match, laid out like the files that the loads read.
 
-    A document holds its match whole, so the deliveries of one match must fit in one task.
+    Balls and overs become text wherever they lie, so the task that finishes a match only joins
+    texts. A document is still one value: it must fit in that task.
     """
-    ball = F.struct("ball_in_over", *BALL_DETAILS)
-    over = F.struct(F.isnull("over_no"), "over_no", "balls")
-    innings = (
-        deliveries.repartition(*INNINGS)
-        .groupBy(*INNINGS, "over_no")
-        .agg(F.min("batting_team_id").alias("team_id"), _in_order(ball).alias("balls"))
-        .groupBy(*INNINGS)
-        .agg(F.min("team_id").alias("team_id"), _in_order(over).alias("overs"))
+    ball = F.struct("ball_in_over", F.to_json(_delivery()).alias("json"))
+    over_number = (F.col("over_no").cast("long") - 1).alias("over")
+    overs = deliveries.groupBy(*INNINGS, "over_no").agg(
+        _json_object(over_number, "deliveries", _in_order(ball)).alias("json")
     )
+    batting = deliveries.groupBy(*INNINGS).agg(F.min("batting_team_id").alias("team_id"))
+    over = F.struct(F.isnull("over_no"), "over_no", "json")
     played = (
-        with_team_names(innings, teams, team="team_id")
+        overs.unionByName(with_team_names(batting, teams, team="team_id"), allowMissingColumns=True)
+        .repartition("match_id")
+        .groupBy(*INNINGS)
+        .agg(_json_object(F.max("team").alias("team"), "overs", _in_order(over)).alias("json"))
         .groupBy("match_id")
-        .agg(F.transform(_in_order(F.struct("inning_id", "team", "overs")), _innings).alias("innings"))
+        .agg(_in_order(F.struct("inning_id", "json")).alias("innings"))
     )
     named = with_team_names(matches, teams, team1="team1_id", team2="team2_id")
-    info = F.struct("match_type", "gender", F.array("team1", "team2").alias("teams"))
-    document = F.struct(info.alias("info"), F.coalesce("innings", F.array()).alias("innings"))
-    return named.join(played, "match_id", "left").select(
-        "match_id", F.to_json(document).alias("document")
+    info = F.struct("match_type", "gender", F.array("team1", "team2").alias("teams")).alias("info")
+    document = _json_object(info, "innings", F.coalesce("innings", F.lit("")))
+    # The texts are hundreds of times the size of the Parquet files that Spark judges them by.
+    return named.join(played.hint("merge"), "match_id", "left").select(
+        "match_id", document.alias("document")
     )
 
 
-def write_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Write `match_documents` to a new folder as JSON lines, and read them back.
+def write_documents(documents: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write `match_documents` to a new folder as JSON lines, each with its `match_id`."""
+    line = F.concat(
+        F.lit(_LINE_START), "match_id", F.lit(_LINE_MIDDLE), "document", F.lit(_LINE_END)
+    )
+    documents.select(line).write.text(folder, compression=compression)
 
-    Each line is `{"match_id": ..., "document": {...}}`.
-    """
-    line = F.format_string('{"match_id":%s,"document":%s}', "match_id", "document")
-    documents.select(line).write.text(folder)
-    return documents.sparkSession.read.schema(documents.schema).json(folder)
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The `match_id` and `document` of every line that `write_documents` put in `folder`."""
+    head = F.substring_index("value", _LINE_MIDDLE, 1)
+    start = F.length(head) + len(_LINE_MIDDLE) + 1
+    return spark.read.text(folder, lineSep="\n").select(
+        F.substr(head, F.lit(len(_LINE_START) + 1)).cast("long").alias("match_id"),
+        F.substr("value", start, F.length("value") - start).alias("document"),
+    )
 
 
 def with_document_totals(documents: DataFrame) -> DataFrame:
@@ -96,27 +103,28 @@ def with_document_totals(documents: DataFrame) -> DataFrame:
 
 
 def _in_order(item: Column) -> Column:
-    return F.sort_array(F.collect_list(item))
-
+    """Aggregate the field `json` of the structs `item`, in their order and with commas between."""
+    return F.array_join(F.sort_array(F.collect_list(item))["json"], ",")
 
-def _innings(innings: Column) -> Column:
-    overs = F.transform(innings["overs"], _over)
-    return F.struct(innings["team"].alias("team"), overs.alias("overs"))
 
+def _json_object(first: Column, name: str, items: Column) -> Column:
+    """A JSON object with the field `first`, and under `name` a list of `items`, already JSON."""
+    shell = F.to_json(F.struct(first, F.array().alias(name)))
+    return F.overlay(shell, items, F.length(shell) - 1, 0)
 
-def _over(over: Column) -> Column:
-    number, balls = over["over_no"].cast("long") - 1, F.transform(over["balls"], _delivery)
-    return F.struct(number.alias("over"), balls.alias("deliveries"))
 
-
-def _delivery(ball: Column) -> Column:
-    runs = F.struct(*(ball[f"runs_{part}"].alias(part) for part in ("batter", "extras", "total")))
-    extras = F.create_map(ball["extra_type"], ball["runs_extras"])
-    wicket = F.struct(ball["dismissal_kind"].alias("kind"), ball["out_player"].alias("player_out"))
-    dismissed = ball["dismissal_kind"].isNotNull() | ball["out_player"].isNotNull()
+def _delivery() -> Column:
+    runs = F.struct(*(F.col(f"runs_{part}").alias(part) for part in ("batter", "extras", "total")))
+    extras = F.when(F.col("extra_type").isNotNull(), F.create_map("extra_type", "runs_extras"))
+    dismissed = F.col("dismissal_kind").isNotNull() | F.col("out_player").isNotNull()
+    wicket = F.struct(
+        F.col("dismissal_kind").alias("kind"), F.col("out_player").alias("player_out")
+    )
     return F.struct(
-        *(ball[role].alias(role) for role in ("batter", "bowler", "non_striker")),
+        "batter",
+        "bowler",
+        "non_striker",
         runs.alias("runs"),
-        F.when(ball["extra_type"].isNotNull(), extras).alias("extras"),
+        extras.alias("extras"),
         F.when(dismissed, F.array(wicket)).alias("wickets"),
     )

@@ -15,20 +15,24 @@ from scorebox.operators.joins import lookup
 from scorebox.operators.keys import assign_keys, highest
 from scorebox.operators.parallel import run_together
 from scorebox.operators.ranking import first_of_each
+from scorebox.schemas import SIDE
 from scorebox.sources.scratch import materialize
 from scorebox.sources.store import Store
 from scorebox.warehouse.dimensions import memberships, with_player_id, with_team_id
 
 ALIAS = ["player_name", "gender", "team_id"]
 
-# The name columns of a delivery, and whether they name someone of the batting side.
-ROLES = {"batter": True, "non_striker": True, "out_player": True, "bowler": False}
+# The name columns of a delivery, and the column of `_sides` that holds the team of each.
+ROLES = {
+    "batter": "batting_id",
+    "non_striker": "batting_id",
+    "out_player": "batting_id",
+    "bowler": "bowling_id",
+}
 
 UNKNOWN_GENDER = "unknown"
 UNKNOWN_TEAM = -1
 
-_SIDE = ["match_id", "batting_team_id"]
-
 
 def plain_form(name: str) -> Column:
     """A name without spaces and in lower case; accents stay."""
@@ -57,7 +61,8 @@ def resolve_players(store: Store) -> DataFrame:
     teams, players, matches, deliveries = store.read(
         "dw_teams", "dw_players", "dw_match_info", "dw_match_innings"
     )
-    mentions = materialize(_mentions(deliveries, matches, teams), "mentions")
+    sides = materialize(_sides(deliveries, matches, teams), "sides")
+    mentions = materialize(_mentions(deliveries, sides), "mentions")
     aliases = materialize(_aliases(mentions), "aliases")
     links = _spelling_links(aliases, mentions).unionByName(_career_links(aliases, mentions))
     groups = connected_components(aliases.select(F.col("alias_id").alias("node")), links)
@@ -73,45 +78,38 @@ def resolve_players(store: Store) -> DataFrame:
     run_together(
         store.spark,
         lambda: store.publish("people", _player_table(resolved, players)),
-        lambda: store.publish("person_deliveries", _rekeyed(deliveries, mentions, resolved)),
+        lambda: store.publish("person_deliveries", _rekeyed(deliveries, sides, resolved)),
     )
     return resolved
 
 
-def _mentions(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+def _mentions(deliveries: DataFrame, sides: DataFrame) -> DataFrame:
     """One row per match, batting side and name on either side, with the alias it belongs to."""
     names = F.array(
         *(
-            F.struct(F.col(role).alias("player_name"), F.lit(bats).alias("bats"))
-            for role, bats in ROLES.items()
+            F.struct(F.col(role).alias("player_name"), F.lit(team == "batting_id").alias("bats"))
+            for role, team in ROLES.items()
         )
     )
-    named = deliveries.select(*_SIDE, F.inline(names)).dropna().distinct()
-    side = F.when(F.col("bats"), F.col("batting_id")).otherwise(F.col("bowling_id"))
-    return lookup(named, _sides(deliveries, matches, teams), _SIDE).select(
-        *_SIDE,
-        "bats",
-        "player_name",
-        "gender",
-        F.coalesce(side, F.lit(UNKNOWN_TEAM)).alias("team_id"),
-    )
+    named = deliveries.select(*SIDE, F.inline(names)).dropna().distinct()
+    team = F.when(F.col("bats"), F.col("batting_id")).otherwise(F.col("bowling_id"))
+    return named.join(sides, list(SIDE)).withColumn("team_id", team).select("match_id", *ALIAS)
 
 
 def _sides(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Per match and batting side, the gender and both teams, each by the first key of its name."""
-    first_keys = materialize(
-        with_team_id(teams, teams, "team_name", "first_id").select("team_id", "first_id"), "teams"
-    )
-    sides = deliveries.select(*_SIDE, F.col("batting_team_id").alias("batting_id")).distinct()
+    first_keys = with_team_id(teams, teams, "team_name", "first_id").select("team_id", "first_id")
+    first_keys = materialize(first_keys, "teams")
+    sides = deliveries.select(*SIDE, F.col("batting_team_id").alias("batting_id")).distinct()
     sides = sides.join(matches, "match_id", "left")
     for key in ("batting_id", "team1_id", "team2_id"):
         sides = sides.join(first_keys.withColumnRenamed("team_id", key), key, "left")
         sides = sides.withColumn(key, F.coalesce("first_id", key)).drop("first_id")
     gender = F.when(is_womens(), "female").otherwise(F.lower("gender"))
     return sides.select(
-        *_SIDE,
+        *SIDE,
         "batting_id",
-        opponent_of("batting_id").alias("bowling_id"),
+        F.coalesce(opponent_of("batting_id"), F.lit(UNKNOWN_TEAM)).alias("bowling_id"),
         F.coalesce(gender, F.lit(UNKNOWN_GENDER)).alias("gender"),
     )
 
@@ -189,23 +187,10 @@ def _player_table(aliases: DataFrame, players: DataFrame) -> DataFrame:
     return people.unionByName(players.join(aliases, "player_name", "left_anti"))
 
 
-def _rekeyed(deliveries: DataFrame, mentions: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The deliveries with a person key per role.
-
-    The two dozen names of a match travel as maps, so the deliveries are joined once, on the
-    match, instead of four times on names that may be hot.
-    """
-    entry = F.struct("player_name", "person_id")
-    line_ups = (
-        mentions.join(aliases, ALIAS)
-        .groupBy(_SIDE)
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(F.col("bats"), entry))).alias("batting"),
-            F.map_from_entries(F.collect_list(F.when(~F.col("bats"), entry))).alias("bowling"),
-        )
-    )
-    keys = (
-        F.try_element_at("batting" if bats else "bowling", F.col(role)).alias(f"{role}_id")
-        for role, bats in ROLES.items()
-    )
-    return lookup(deliveries, line_ups, _SIDE, "left").select(*deliveries.columns, *keys)
+def _rekeyed(deliveries: DataFrame, sides: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The deliveries with a person key per role."""
+    rows = deliveries.join(sides, list(SIDE))
+    for role, team in ROLES.items():
+        keys = aliases.select(*ALIAS, "person_id").toDF(role, "gender", team, f"{role}_id")
+        rows = rows.join(keys, [role, "gender", team], "left")
+    return rows.select(*deliveries.columns, *(f"{role}_id" for role in ROLES))

@@ -1,7 +1,8 @@
 """From staging to the warehouse.
 
 Each step adds only what its table lacks and commits all or nothing. Running a load again, or
-after it stopped halfway, therefore neither loses nor doubles a row.
+after it stopped halfway, therefore neither loses nor doubles a row. A small batch only scans
+the key columns of the large tables; it never shuffles or rewrites them.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.ingest.staging import Staged
-from scorebox.operators.joins import lookup
+from scorebox.operators.joins import lookup, mentioned, unseen
 from scorebox.operators.keys import assign_keys, highest
 from scorebox.operators.ranking import first_of_each
 from scorebox.schemas import DW_MATCH_INFO, DW_MATCH_INNINGS, DW_PLAYERS, DW_TEAMS, STG_MATCH_INFO
@@ -71,13 +72,13 @@ def load_deliveries(
 
 def new_teams(staged: DataFrame, teams: DataFrame) -> DataFrame:
     """One keyed row per staged name that is not stored, with its smallest staged type."""
-    unseen = (
+    newcomers = (
         staged.where(F.col("team_name").isNotNull())
         .groupBy("team_name")
         .agg(F.min("team_type").alias("team_type"))
         .join(teams.select("team_name").distinct(), "team_name", "left_anti")
     )
-    keyed = assign_keys(unseen, "team_id", "team_name", above=highest(teams, "team_id"))
+    keyed = assign_keys(newcomers, "team_id", "team_name", above=highest(teams, "team_id"))
     return keyed.select(DW_TEAMS.names)
 
 
@@ -89,12 +90,13 @@ def merged_players(staged: DataFrame, teams: DataFrame, players: DataFrame) -> D
         .groupBy("player_name")
         .agg(F.collect_set("team_id").alias("staged_teams"))
     )
-    updated = lookup(players, squads, "player_name").withColumn(
+    stored = mentioned(players, staged, ["player_name"])
+    updated = lookup(stored, squads, "player_name").withColumn(
         "teams", team_list(F.concat("teams", "staged_teams"))
     )
-    unseen = squads.join(players.select("player_name").distinct(), "player_name", "left_anti")
+    newcomers = squads.join(stored.select("player_name").distinct(), "player_name", "left_anti")
     inserted = assign_keys(
-        unseen, "player_id", "player_name", above=highest(players, "player_id")
+        newcomers, "player_id", "player_name", above=highest(players, "player_id")
     ).withColumn("teams", team_list("staged_teams"))
     return updated.unionByName(inserted).select(DW_PLAYERS.names)
 
@@ -107,12 +109,13 @@ def new_matches(
     deliveries: DataFrame,
 ) -> DataFrame:
     """One keyed row per unseen filename whose two teams and toss winner are stored."""
-    rows = staged.join(matches.select("filename"), "filename", "left_anti")
+    rows = unseen(staged, matches, ["filename"])
     for role in ("team1", "team2", "toss_winner"):
         rows = with_team_id(rows, teams, role, f"{role}_id")
     rows = first_of_each(rows, ["filename"], STG_MATCH_INFO.names[1:])
     rows = with_team_id(rows, teams, "match_winner", "match_winner_id", "left")
-    rows = with_player_id(rows, players, "pom", "pom_id")
+    awarded = mentioned(players, staged.select(F.col("pom").alias("player_name")), ["player_name"])
+    rows = with_player_id(rows, awarded, "pom", "pom_id")
 
     # A new match must not inherit orphaned deliveries. The filter lets Parquet skip the rest.
     last_match = highest(matches, "match_id")
@@ -125,7 +128,7 @@ def new_deliveries(
     staged: DataFrame, teams: DataFrame, matches: DataFrame, deliveries: DataFrame
 ) -> DataFrame:
     """The staged deliveries, keyed, of stored matches without any delivery."""
-    wanted = matches.join(staged.select("filename").distinct(), "filename", "left_semi")
+    wanted = mentioned(matches, staged, ["filename"])
     # Keys rise from load to load, so for a batch of new matches this skips all older files.
     oldest_wanted = wanted.select(F.min("match_id")).scalar()
     filled = deliveries.where(F.col("match_id") >= oldest_wanted).select("match_id").distinct()

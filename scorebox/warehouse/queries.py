@@ -6,8 +6,7 @@ The folder is never changed: each step works on a scratch store that continues i
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.schemas import WAREHOUSE_TABLES
-from scorebox.sources.parquet import read_table, read_tables
-from scorebox.sources.store import Store
+from scorebox.sources.store import Store, read_table, read_tables
 from scorebox.warehouse import dimensions, exports, identity, loads, repairs, summaries
 
 
@@ -89,7 +88,8 @@ def export_match_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = exports.match_documents(
         *store.read("dw_match_innings", "dw_match_info", "dw_teams")
     )
-    return exports.with_document_totals(exports.write_documents(documents, store.path("export")))
+    exports.write_documents(documents, store.path("export"))
+    return exports.with_document_totals(exports.read_documents(spark, store.path("export")))
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Store:

@@ -6,7 +6,7 @@ import operator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.operators.joins import lookup
+from scorebox.operators.joins import lookup, restrict
 from scorebox.operators.parallel import run_together
 from scorebox.schemas import DW_MATCH_INNINGS, INNINGS, POSITION, TEAM_REFERENCES
 from scorebox.sources.scratch import materialize
@@ -19,9 +19,24 @@ BALL = [*INNINGS, *POSITION]
 _DETAILS = [name for name in DW_MATCH_INNINGS.names if name not in BALL]
 
 
+def doubtful_matches(deliveries: DataFrame) -> DataFrame:
+    """The deliveries of every match in which rows share a ball position, and of very few others.
+
+    Counting the rows of each position would shuffle the whole table. Instead each row sets one
+    of 64 bits per four overs, and a match is doubtful if it has more rows than bits.
+    """
+    bit = F.expr("shiftleft(1L, int(pmod(zeroifnull(over_no) * 16L + ball_in_over, 64)))")
+    crowded = (
+        deliveries.groupBy(*INNINGS, F.shiftright("over_no", 2))
+        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("crowded"))
+        .where("crowded")
+    )
+    return restrict(deliveries, crowded.select("match_id").distinct(), ["match_id"])
+
+
 def repeated_balls(deliveries: DataFrame) -> DataFrame:
     """The ball positions that more than one row occupies; a null over is a value of its own."""
-    return deliveries.groupBy(BALL).count().where(F.col("count") > 1).drop("count")
+    return doubtful_matches(deliveries).groupBy(BALL).count().where("count > 1").drop("count")
 
 
 def drop_repeated_deliveries(store: Store) -> DataFrame:
@@ -30,10 +45,8 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
     Returns the repaired table with the `copies` and different `versions` each ball had.
     """
     table = store["dw_match_innings"]
-    deliveries = table.read()
-    damaged = materialize(repeated_balls(deliveries).select("match_id").distinct(), "damaged")
     versions = (
-        deliveries.join(damaged, "match_id", "left_semi")
+        doubtful_matches(table.read())
         .groupBy(*BALL, F.struct(*_DETAILS).alias("details"))
         .agg(F.count("*").alias("rows"))
     )
@@ -54,7 +67,7 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
     )
 
     # Set the rows aside first, labelled by the table's state, so a stop in between is harmless.
-    store["removed_deliveries"].append(removed, label=f"after_commit_{len(table.commits())}")
+    store["removed_deliveries"].append(removed, label=f"after_commit_{table.version()}")
     table.upsert(survivors.select(*BALL, "survivor.*"))
     counted = lookup(table.read(), repeated.drop("survivor"), BALL, "left", nulls_match=True)
     return counted.fillna(1, ["copies", "versions"])
