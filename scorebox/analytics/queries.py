@@ -2,8 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from scorebox.analytics import centuries, conditions, estimates, innings, leaders, players, teams
+from scorebox.analytics import (
+    centuries,
+    conditions,
+    estimates,
+    innings,
+    leaders,
+    players,
+    records,
+    teams,
+)
 from scorebox.functions.scoring import is_format, is_womens_odi
+from scorebox.ingest import flatten, raw
 from scorebox.sources.store import Store, read_table, read_tables
 
 
@@ -17,6 +27,22 @@ def top_player_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return players.top_player_statistics(*_facts(spark, folder))
 
 
+def batting_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's innings, runs, highest score, hundreds and average per format."""
+    return records.batting_careers(*_facts(spark, folder))
+
+
+def bowling_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's wickets, best figures, economy and balls per wicket per format."""
+    return records.bowling_careers(*_facts(spark, folder))
+
+
+def fielding_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's catches, stumpings and run-outs in the first version of each file."""
+    documents = raw.first_versions(raw.documents(raw.landed_uploads(spark, folder)))
+    return records.fielding_careers(flatten.flatten_wickets(documents))
+
+
 def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Every batter's record against every bowler they have faced."""
     return players.matchups(_deliveries(spark, folder))

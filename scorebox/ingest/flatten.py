@@ -56,10 +56,10 @@ def flatten_deliveries(raw: DataFrame, fields: Fields, keep: Sequence[str] = ())
     )
 
 
-def flatten_wickets(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def flatten_wickets(raw: DataFrame) -> DataFrame:
     """One row per dismissal, also the second on one ball, with the array of its `fielders`."""
-    balls = flatten_deliveries(raw, {"bowler": TEXT} | FIELDED_WICKETS, keep)
-    position = ["filename", *keep, "inning_id", "over_no", "ball_in_over"]
+    balls = flatten_deliveries(raw, {"bowler": TEXT} | FIELDED_WICKETS)
+    position = ["filename", "inning_id", "over_no", "ball_in_over"]
     wickets = _numbered(
         balls, [*position, "ball.bowler"], F.col("ball.wickets"), "wicket_no", "wicket"
     )

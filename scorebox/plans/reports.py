@@ -8,9 +8,18 @@ from scorebox.analytics import centuries, leaders, players
 from scorebox.functions.scoring import is_format, is_womens_odi
 from scorebox.operators.parallel import run_together
 from scorebox.quality import counts
+from scorebox.schemas import TABLES
 from scorebox.sources.store import Store
 
 
+def define_views(store: Store) -> None:
+    """Make the store's tables, as they are now, and `player_statistics` available to SQL."""
+    for name in TABLES:
+        if store[name].exists():
+            store[name].read().createOrReplaceTempView(name)
+    players.define_statistics_view(*store.read("dw_match_innings", "dw_match_info"))
+
+
 def publish_reports(store: Store) -> dict[str, DataFrame]:
     """Define the player statistics view and write every standard report; returns them by name."""
     documents, staged_matches, matches, deliveries = store.read(

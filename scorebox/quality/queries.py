@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.ingest import raw
 from scorebox.ingest.staging import Staged
-from scorebox.quality import counts, staged, stored
+from scorebox.quality import counts, staged, stored, uploads
 from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 from scorebox.sources.store import Store, read_table, read_tables
 
@@ -46,6 +46,16 @@ def powerplay_check(spark: SparkSession, folder: str) -> DataFrame:
     return counts.powerplay_flags(read_table(spark, folder, "dw_match_innings"))
 
 
+def unreadable_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each unreadable upload, and whether a good one of its name came."""
+    return uploads.unreadable_uploads(raw.landed_uploads(spark, folder))
+
+
+def resent_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that were sent again with other match details or other deliveries."""
+    return uploads.resent_file_changes(raw.landed_uploads(spark, folder))
+
+
 def rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the staged files that a load would drop, and return them with their reasons."""
     rejected = staged.rejected_matches(

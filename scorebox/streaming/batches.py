@@ -11,6 +11,9 @@ from scorebox.sources.scratch import materialized
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+# Jobs that take rows in any order work off a backlog this many Parquet files at a time.
+FILES_PER_BATCH = 2_000
+
 # Small tables that every batch writes to are rewritten in one piece this often.
 COMPACT_AFTER_BATCHES = 60
 

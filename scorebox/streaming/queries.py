@@ -9,10 +9,7 @@ from scorebox.functions import variant
 from scorebox.ingest.raw import upload_size
 from scorebox.sources.store import Store, existing_table, read_table
 from scorebox.streaming import feeds, live
-from scorebox.streaming.batches import Schedule
-
-# Jobs that take rows in any order work off a backlog this many files at a time.
-FILES_PER_BATCH = 2_000
+from scorebox.streaming.batches import FILES_PER_BATCH, Schedule
 
 
 def continuous_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ The folder is never changed: each step works on a scratch store that continues i
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.schemas import WAREHOUSE_TABLES
+from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 from scorebox.sources.store import Store, read_table, read_tables
 from scorebox.warehouse import dimensions, exports, identity, loads, repairs, summaries
 
@@ -50,9 +50,7 @@ def corrected_match_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the deliveries of re-sent matches; returns each match's totals before and after."""
     store = _warehouse(spark, folder)
     before = store["dw_match_innings"].read()
-    staged = read_table(spark, folder, "stg_match_innings")
-    replacements = repairs.replace_corrected_matches(store, staged)
-    return summaries.replacement_effects(store, before, replacements)
+    return summaries.replacement_effects(store, before, repairs.replace_corrected_matches(store))
 
 
 def team_key_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,4 +91,4 @@ def export_match_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Store:
-    return Store.scratch(spark, folder, WAREHOUSE_TABLES)
+    return Store.scratch(spark, folder, STAGING_TABLES + WAREHOUSE_TABLES)

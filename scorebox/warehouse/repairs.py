@@ -73,9 +73,9 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
     return counted.fillna(1, ["copies", "versions"])
 
 
-def replace_corrected_matches(store: Store, staged_deliveries: DataFrame) -> DataFrame:
+def replace_corrected_matches(store: Store) -> DataFrame:
     """Put the staged deliveries of re-sent files in place of the stored ones; return them."""
-    corrected = keyed_deliveries(staged_deliveries, *store.read("dw_teams", "dw_match_info"))
+    corrected = keyed_deliveries(*store.read("stg_match_innings", "dw_teams", "dw_match_info"))
     return store["dw_match_innings"].upsert(corrected.distinct())
 
 
