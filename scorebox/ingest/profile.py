@@ -59,7 +59,8 @@ def path_profile(raw: DataFrame) -> DataFrame:
             if occurrences:
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "path": [path for path, _ in occurrences],
+                        # JSON can spell half a surrogate pair, but UTF-8 cannot hold it.
+                        "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
                         "json_type": [kind for _, kind in occurrences],
                         "occurrences": list(occurrences.values()),
                         "documents": [documents[entry] for entry in occurrences],

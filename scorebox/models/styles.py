@@ -52,7 +52,9 @@ def similar_batters(profiles: DataFrame, count: int = 5) -> DataFrame:
 def batting_styles(profiles: DataFrame, styles: int = 4, seed: int = 1) -> DataFrame:
     """Each batter's `style`, numbered from 0, by k-means on the unscaled `STYLE_SHARES`."""
     batters = materialize(profiles.select("player_name", "balls", *STYLE_SHARES), "profiles")
-    if batters.isEmpty():
+    # Spark's k-means fails if there are fewer different points than clusters.
+    styles = batters.select(STYLE_SHARES).distinct().limit(styles).count()
+    if styles < 2:
         return batters.withColumn("style", F.lit(0))
     points = VectorAssembler(inputCols=STYLE_SHARES, outputCol="features").transform(batters)
     model = KMeans(k=styles, seed=seed, maxIter=100, predictionCol="style").fit(points)

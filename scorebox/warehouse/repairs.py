@@ -124,14 +124,16 @@ def _repoint(rows: DataFrame, successors: DataFrame, column: str) -> DataFrame:
 
 
 def _repointed_players(players: DataFrame, successors: DataFrame) -> DataFrame:
+    """The players whose lists hold a retired key, a repeat or a null, with those put right."""
     return (
         _repoint(memberships(players), successors, "team_id")
         .groupBy("player_id", "player_name")
         .agg(
             team_list(F.collect_set("team_id")).alias("teams"),
-            F.bool_or("team_id_retired").alias("affected"),
+            F.bool_or("team_id_retired").alias("repointed"),
+            F.count("*").alias("entries"),
         )
-        .where("affected")
+        .where("repointed OR entries > size(teams)")
     )
 
 
