@@ -60,7 +60,8 @@ def fastest_centuries(deliveries: DataFrame, matches: DataFrame, places: int = 1
     )
     so_far = Window.partitionBy(knock).orderBy(*POSITION)
     centuries = (
-        balls.withColumns({"score": F.sum("runs").over(so_far), "faced": F.sum("balls").over(so_far)})
+        balls.withColumn("score", F.sum("runs").over(so_far))
+        .withColumn("faced", F.sum("balls").over(so_far))
         .groupBy(knock)
         .agg(
             F.min(F.when(F.col("score") >= CENTURY, F.col("faced"))).alias("balls_to_century"),

@@ -12,6 +12,7 @@ from scorebox.functions.scoring import BALLS_PER_OVER, run_rate, total
 from scorebox.operators.joins import lookup, restrict
 from scorebox.operators.ranking import first_of_each
 from scorebox.schemas import INNINGS, POSITION
+from scorebox.sources.scratch import materialize
 
 HAT_TRICK = 3
 
@@ -170,7 +171,7 @@ def _stand_parts(deliveries: DataFrame) -> DataFrame:
     falls = balls.where(scoring.is_wicket()).groupBy(block).agg(F.collect_set("at").alias("falls"))
     part = F.array_position(F.sort_array(F.concat("falls", F.array("at"))), F.col("at"))
     return (
-        lookup(balls, falls, block, "left")
+        lookup(balls, materialize(falls, "falls"), block, "left")
         .groupBy(
             *block,
             F.coalesce(part, F.lit(1)).alias("part"),

@@ -15,7 +15,7 @@ POINTS_FOR_NO_RESULT = 1
 
 
 def sides(matches: DataFrame) -> DataFrame:
-    """Each match between two different teams twice: as `team_id`, which `won`, `lost` or neither."""
+    """Each match of two different teams twice: as `team_id`, which `won`, `lost` or neither."""
     winner = F.col("match_winner_id")
     return (
         matches.where(F.col("team1_id") != F.col("team2_id"))

@@ -15,7 +15,7 @@ from scorebox.schemas import TABLES, WAREHOUSE_TABLES
 from scorebox.session import start_session
 from scorebox.sources import uploads
 from scorebox.sources.store import Store, existing_table, read_table, read_tables
-from scorebox.streaming import live
+from scorebox.streaming import feeds, live
 from scorebox.streaming.batches import FILES_PER_BATCH, Schedule
 from scorebox.warehouse import exports, identity, repairs
 
@@ -60,10 +60,21 @@ def _build(store: Store, args: Namespace) -> None:
 
 def _follow(store: Store, args: Namespace) -> None:
     """Keep the warehouse current as match files arrive."""
-    arrivals = _arrivals(store, args, f"*{uploads.MATCH_FILE_SUFFIX}")
+    arrivals = _arrivals(store, args, uploads.MATCH_FILES)
     incremental.keep_warehouse_current(store, arrivals, _schedule(args)).awaitTermination()
 
 
+def _ingest(store: Store, args: Namespace) -> None:
+    """Append arriving match files to the raw table, and take them no further."""
+    arrivals = _arrivals(store, args, uploads.MATCH_FILES)
+    feeds.ingest_raw(store, arrivals, _schedule(args)).awaitTermination()
+
+
+def _changes(store: Store, args: Namespace) -> None:
+    """Keep stg_raw_data filled with the documents appended to the raw table since the last run."""
+    feeds.feed_staging(store, _schedule(args)).awaitTermination()
+
+
 def _monitor(store: Store, args: Namespace) -> None:
     """Keep hourly figures on the file feed in live_ingest_monitor."""
     live.keep_ingest_monitor(store, _arrivals(store, args, "*"), _schedule(args)).awaitTermination()
@@ -167,9 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, _input_options)
     build.add_argument("--pattern", default="*", help="glob for the names in --files")
     build.add_argument("--reports", action="store_true", help="also publish the reports")
-    for name, run in (("follow", _follow), ("monitor", _monitor)):
+    for name, run in (("follow", _follow), ("ingest", _ingest), ("monitor", _monitor)):
         feed = command(name, run, _input_options, _schedule_options)
         feed.add_argument("--files-per-batch", type=int, help="work off --files in such steps")
+    command("changes", _changes, _schedule_options)
     command("live", _live, _schedule_options).add_argument("job", choices=LIVE_JOBS)
     command("load-staged", _load_staged)
     command("report", _report)

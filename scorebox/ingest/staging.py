@@ -30,7 +30,8 @@ def teams(raw: DataFrame) -> DataFrame:
 def players(raw: DataFrame) -> DataFrame:
     """The distinct pairs of player and team in the squad lists."""
     squads = F.explode(variant.text_lists("info", "$.players")).alias("team_name", "squad")
-    return raw.select(squads).select(F.explode("squad").alias("player_name"), "team_name").distinct()
+    listed = raw.select(squads).select(F.explode("squad").alias("player_name"), "team_name")
+    return listed.distinct()
 
 
 def matches(raw: DataFrame, rules: Rules = BATCH_RULES) -> DataFrame:

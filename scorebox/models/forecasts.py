@@ -86,7 +86,8 @@ def chase_win_probability(
         learner = LogisticRegression(regParam=0.01, family="binomial")
         predicted = _train(store, name, learner, CHASE_FEATURES, training).transform(scored)
         scored = predicted.withColumn("win_probability", 1 - vector_to_array("probability")[0])
-    _report(store, name, scored, mean_squared_error=(F.col("win_probability") - F.col("label")) ** 2)
+    miss = F.col("win_probability") - F.col("label")
+    _report(store, name, scored, mean_squared_error=miss**2)
     return scored.select(
         "match_id", "over_no", "runs_needed", "wickets_lost", "chase_won", "win_probability"
     )

@@ -95,7 +95,7 @@ def duel_ranks(deliveries: DataFrame, tolerance: float = 0.0009) -> DataFrame:
     links = duels.join(outs, "source").select(
         "node", "source", (DAMPING * F.col("count") / F.col("times_out")).alias("coefficient")
     )
-    solved = solve_linear(players, materialize(links, "links"), tolerance, sweeps=6)
+    solved = solve_linear(players, links, tolerance, sweeps=6)
     return solved.select(
         F.col("node").alias("player_name"),
         "victims",
@@ -140,7 +140,7 @@ def adjusted_ratings(
     links = both_ways.join(players.select("node", "weight"), "node").select(
         "node", "source", (-F.col("balls") / F.col("weight")).alias("coefficient")
     )
-    solved = solve_linear(players, materialize(links, "links"), tolerance * abs(mean))
+    solved = solve_linear(players, links, tolerance * abs(mean))
     role_and_name = F.split("node", ":", 2)
     return solved.select(
         role_and_name[0].alias("role"),

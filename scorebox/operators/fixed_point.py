@@ -26,6 +26,10 @@ _SETBACK = 10.0
 # Changes below this share of a value are rounding noise, whatever error they would imply.
 _RESOLUTION = 1e-12
 
+# Values that take up to this much room, with their nodes, are broadcast to the links.
+BROADCAST_BYTES = 32 * 1024 * 1024
+_ROW_BYTES = 48
+
 
 def fixed_point(
     nodes: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float
@@ -61,35 +65,51 @@ def fixed_point(
 
 
 def solve_linear(
-    nodes: DataFrame, links: DataFrame, tolerance: float, sweeps: int = 4
+    nodes: DataFrame,
+    links: DataFrame,
+    tolerance: float,
+    sweeps: int = 4,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Solve `value = constant + sum(coefficient * value of source)` for every node.
 
-    `links` has `node`, `source` and `coefficient`; repeating the equation must converge. `nodes`
-    has `node`, `constant`, `weight`, and `sensitivity`: the error of the whole solution is at
-    most the largest product of a node's last change and its sensitivity. Both are read many
-    times and should be stored. Each pass applies the equation `sweeps` times.
-    """
+    `links` has one row per `node` and `source`, with a `coefficient`; repeating the equation must
+    converge. `nodes` should be stored, and has `node`, `constant`, `weight`, and `sensitivity`:
+    the error of the whole solution is at most the largest product of a node's last change and its
+    sensitivity. Each pass applies the equation `sweeps` times.
 
-    def sweep(values: DataFrame, own_terms: DataFrame) -> DataFrame:
-        received = lookup(links, values.withColumnRenamed("node", "source"), "source").selectExpr(
-            "node", "coefficient * next AS next", "coefficient * change AS change"
-        )
-        terms = received.unionByName(own_terms)
-        return terms.groupBy("node").sum("next", "change").toDF("node", "next", "change")
+    If the values fit in `broadcast_bytes`, which also bounds the links of any one node, the links
+    stay in place. Otherwise every sweep is a shuffled join in which hot nodes are split.
+    """
+    # A link from each node to itself brings in its constant and shows its previous value.
+    terms = links.selectExpr("node", "source", "coefficient", "0D AS constant", "false AS own")
+    own_terms = nodes.selectExpr("node", "node", "0D", "constant", "true")
+    terms = materialize(terms.union(own_terms), "terms")
+    (size,) = nodes.selectExpr(f"sum(octet_length(string(node)) + {_ROW_BYTES})").first()
+    is_small = (size or 0) <= broadcast_bytes
+    if is_small:
+        terms = terms.repartition(terms.rdd.getNumPartitions() or 1, "node").persist()
+    sums = [
+        F.expr("sum(constant + coefficient * value) AS next"),
+        F.expr("sum(value) FILTER (WHERE own) AS previous"),
+    ]
+    error = beyond_rounding(F.expr("next - previous"), F.col("next")) * F.col("sensitivity")
 
     def step(state: DataFrame) -> DataFrame:
-        # The equation is linear, so after the first sweep the change follows the links too.
-        values = sweep(
-            state.selectExpr("node", "value AS next", "value AS change"),
-            state.selectExpr("node", "constant AS next", "constant - value AS change"),
-        )
-        for _ in range(sweeps - 1):
-            values = sweep(values, state.selectExpr("node", "constant AS next", "0D AS change"))
-        error = beyond_rounding(F.col("change"), F.col("next")) * F.col("sensitivity")
-        return state.join(values, "node").withColumn("error", error).drop("change")
-
-    return fixed_point(nodes.withColumn("value", F.col("constant")), step, tolerance)
+        swept = state.selectExpr("node", "value AS next")
+        for _ in range(sweeps):
+            values = swept.selectExpr("node AS source", "next AS value")
+            if is_small:
+                received = terms.join(F.broadcast(values), "source")
+            else:
+                received = lookup(terms, values, "source")
+            swept = received.groupBy("node").agg(*sums)
+        return swept.join(state, "node").withColumn("error", error).drop("previous")
+
+    try:
+        return fixed_point(nodes.withColumn("value", F.col("constant")), step, tolerance)
+    finally:
+        terms.unpersist()
 
 
 def beyond_rounding(change: Column, value: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import lookup
+from scorebox.operators.parallel import spread
 from scorebox.operators.ranking import first_rows
 from scorebox.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def nearest_neighbours(points: DataFrame, name: str, axes: Sequence[str], k: int
 
     filed = _filed_in_cells(candidates.toDF("neighbour", "other"), searches, len(axes))
     found = (
-        _cells_in_reach(searches, len(axes))
+        _cells_in_reach(spread(searches), len(axes))
         .join(filed, ["level", *(f"cell{axis}" for axis in range(len(axes)))])
         .withColumn("distance", _distance(F.col("spot"), F.col("other"), len(axes)))
         .where(F.col("distance") <= F.col("radius"))

@@ -1,4 +1,4 @@
--- Each match once the uploads are in the stored warehouse. Leaves out match_id: the load chooses it.
+-- Each match once the uploads are in the warehouse. Leaves out match_id: the load chooses it.
 WITH documents AS MATERIALIZED (
     SELECT filename, content
     FROM landing_files

@@ -11,6 +11,7 @@ from scorebox.sources.file_streams import file_stream
 from scorebox.sources.filesystem import FileSystem
 
 MATCH_FILE_SUFFIX = ".json"
+MATCH_FILES = f"*{MATCH_FILE_SUFFIX}"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -21,10 +22,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
 
 def stream_folder(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = f"*{MATCH_FILE_SUFFIX}",
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, pattern: str = MATCH_FILES, files_per_batch: int | None = None
 ) -> DataFrame:
     """The matching files under `folder` as a stream, oldest first, each path once."""
     return _as_uploads(_load(file_stream(spark, files_per_batch), folder, pattern), folder)

@@ -54,7 +54,7 @@ def keep_scoreboard(store: Store, deliveries: DataFrame, schedule: Schedule) ->
     def distinct_balls(condition: Column) -> Column:
         return F.size(F.collect_set(F.when(condition, ball)))
 
-    reported_runs = F.when(F.col("runs_total").isNotNull(), F.struct(ball.alias("ball"), "runs_total"))
+    reported_runs = F.when(F.isnotnull("runs_total"), F.struct(ball.alias("ball"), "runs_total"))
     scoreboard = (
         deliveries.dropna(subset="over_no")
         .groupBy("filename", "inning_id")

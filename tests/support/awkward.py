@@ -22,7 +22,7 @@ DISMISSALS = ["caught", "Caught", "bowled", "run out", "Run Out", "retired hurt"
 RUNS = [0, 0, 0, 1, 1, 2, 4, 6, 6, 45, 70, -30, None]
 DATES = ["2021-03-04", "2024-12-02", "2024-12-03", "2021-02-30", "2021-3-4", "2021-03-04T10", 2021]
 MISSHAPEN = [None, [], {}, "text", 7, ["text"], {"name": None}]
-UNREADABLE = [None, "", "  ", "[]", "7", "null", '"{}"', "<html>", '{"info": {', "{} {}", '{"a":1},2']
+UNREADABLE = [None, "", "  ", "[]", "7", "null", '"{}"', "<html>", '{"info": {', "{} {}", "{},2"]
 
 TEAM_IDS = [-3, 1, 2, 3, 4, 5, 6, 7]
 FILENAMES = [f"{number}.json" for number in range(70)] + ["1.JSON", "2.json.bak", "é/3.json"]

@@ -16,7 +16,11 @@ FINAL = match(
         "Owls",
         {
             0: [ball("Ann", "Zoe", 4)] * 6,
-            5: [ball("Ann", "Yva", wides=1), *[ball("Ann", "Yva", 1)] * 4, ball("Ann", "Yva", byes=2)],
+            5: [
+                ball("Ann", "Yva", wides=1),
+                *[ball("Ann", "Yva", 1)] * 4,
+                ball("Ann", "Yva", byes=2),
+            ],
             16: [ball("Ann", "Zoe", 6)] * 6,
             19: [*[ball("Ann", "Zoe", 6)] * 6, ball("Ann", "Zoe", out="bowled")],
         },
@@ -132,6 +136,13 @@ def test_a_live_job_follows_what_the_loads_stage(built, tmp_path):
     assert sorted_rows(scores, "inning_id", "score", "wickets") == [(1, 103, 1), (2, 6, 1)]
 
 
+def test_ingested_files_reach_the_staging_copy(store, files, tmp_path):
+    run(store, "ingest", "--files", files, "--progress", tmp_path / "ingested", "--once")
+    run(store, "changes", "--progress", tmp_path / "handed over", "--once")
+
+    assert [rows.count() for rows in store.read("stg_raw_data", "quarantined_files")] == [3, 1]
+
+
 def test_the_monitor_counts_every_file(store, files, tmp_path):
     run(store, "monitor", "--files", files, "--progress", tmp_path / "progress", "--once")
 

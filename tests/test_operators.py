@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scorebox.operators import sequences
 from scorebox.operators.components import connected_components
 from scorebox.operators.edits import within_one_edit
-from scorebox.operators.fixed_point import solve_linear
+from scorebox.operators.fixed_point import BROADCAST_BYTES, solve_linear
 from scorebox.operators.joins import lookup, unseen
 from scorebox.operators.keys import assign_keys
 from scorebox.operators.neighbours import nearest_neighbours
@@ -137,7 +137,8 @@ def test_nearest_neighbours_are_exact(spark, scattered, huddled, identical):
         assert len({other for other, _ in mine} - {name}) == len(closest)
 
 
-def test_linear_equations_are_solved_within_the_tolerance(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
+def test_linear_equations_are_solved_within_the_tolerance(spark, broadcast_bytes):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(30, 30)) * (draw.random((30, 30)) < 0.2)
     matrix *= 0.9 / np.abs(matrix).sum(axis=1).max()
@@ -151,10 +152,11 @@ def test_linear_equations_are_solved_within_the_tolerance(spark):
         ["node", "source", "coefficient"],
     )
 
-    solved = sorted_rows(solve_linear(nodes, links, tolerance=1e-5), "node", "value")
+    solved = solve_linear(nodes, links, tolerance=1e-5, broadcast_bytes=broadcast_bytes)
 
     exact = np.linalg.solve(np.eye(30) - matrix, constants)
-    assert [value for _, value in solved] == pytest.approx(exact, abs=1e-5)
+    values = [value for _, value in sorted_rows(solved, "node", "value")]
+    assert values == pytest.approx(exact, abs=1e-5)
 
 
 def test_null_keys_match_only_when_asked_to(spark):

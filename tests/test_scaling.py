@@ -48,7 +48,7 @@ def test_no_report_pairs_all_rows_or_windows_over_a_whole_table(cluster, awkward
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_between_two_aggregates_on_it(cluster, how):
-    rows = cluster.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS n")
+    rows = cluster.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id)")
     summary = rows.where("key % 2 = 0").groupBy("key").count().where("count > 0")
 
     totals = lookup(rows, summary, "key", how).groupBy("key").agg(F.max(F.hash("*")))

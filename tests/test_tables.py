@@ -25,7 +25,8 @@ def names(rows) -> list[str]:
 def cluster(shared_folder: str | None) -> SimpleNamespace:
     """A stand-in for the session of a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={scratch.SHARED_FOLDER_SETTING: shared_folder}, sparkContext=context)
+    settings = {scratch.SHARED_FOLDER_SETTING: shared_folder}
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_an_unwritten_table_is_empty_and_has_its_schema(store):
