@@ -152,7 +152,7 @@ def _arrivals(store: Store, args: Namespace, pattern: str) -> DataFrame:
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.progress, None if args.once else args.interval)
+    return Schedule(args.progress, None if args.once else args.interval, args.state_partitions)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -209,6 +209,7 @@ def _schedule_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", required=True, help="folder that remembers what is done")
     parser.add_argument("--interval", default=Schedule.interval, help="default: %(default)s")
     parser.add_argument("--once", action="store_true", help="catch up, then end")
+    parser.add_argument("--state-partitions", type=int, help="for live figures; about one per core")
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import lookup
@@ -127,10 +127,10 @@ def _recorded(stepped: DataFrame, slots: list[int]) -> tuple[DataFrame, float, l
     moved = stepped.withColumns(
         {f"_result{newest}": F.col("next"), f"_move{newest}": F.expr("next - value")}
     )
-    overlaps = [F.expr(f"sum(weight * _move{newest} * _move{slot}) AS _{slot}") for slot in slots]
-    figures = Observation()
-    stored = materialize(moved.observe(figures, F.max("error").alias("error"), *overlaps), "pass")
-    return stored, figures.get["error"], [figures.get[f"_{slot}"] for slot in slots]
+    stored = materialize(moved, "pass")
+    products = (f"sum(weight * _move{newest} * _move{slot})" for slot in slots)
+    error, *overlaps = stored.selectExpr("max(error)", *products).first()
+    return stored, error, overlaps
 
 
 def _extended(products: np.ndarray, overlaps: list[float]) -> np.ndarray:

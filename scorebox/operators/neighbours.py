@@ -42,9 +42,10 @@ def nearest_neighbours(points: DataFrame, name: str, axes: Sequence[str], k: int
     searches = materialize(_search_radii(candidates, len(axes), k), "search-radii")
 
     filed = _filed_in_cells(candidates.toDF("neighbour", "other"), searches, len(axes))
+    # Both sides are far larger than the rows that Spark would size a broadcast by.
     found = (
         _cells_in_reach(spread(searches), len(axes))
-        .join(filed, ["level", *(f"cell{axis}" for axis in range(len(axes)))])
+        .join(filed.hint("merge"), ["level", *(f"cell{axis}" for axis in range(len(axes)))])
         .withColumn("distance", _distance(F.col("spot"), F.col("other"), len(axes)))
         .where(F.col("distance") <= F.col("radius"))
         .select("spot", "neighbour", "distance")

@@ -36,7 +36,7 @@ def keep_warehouse_current(store: Store, uploads: DataFrame, schedule: Schedule)
             staging.deliveries(documents, powerplays, INCREMENTAL_RULES),
         )
         staged = staging.replace_staging(store, staged, label)
-        with materialized(_strange_teams(documents, staged, established)) as strange:
+        with materialized(store.spark, _strange_teams(documents, staged, established)) as strange:
             load_warehouse(store, _without(staged, strange), drop_repeats=False, label=label)
         for dimension in ("dw_teams", "dw_players"):
             store[dimension].compact(COMPACT_AFTER_BATCHES)

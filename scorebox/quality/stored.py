@@ -8,7 +8,7 @@ from scorebox.operators.joins import lookup
 from scorebox.quality.counts import labelled_counts
 from scorebox.schemas import TEAM_REFERENCES
 from scorebox.warehouse.dimensions import with_team_names
-from scorebox.warehouse.repairs import repeated_balls
+from scorebox.warehouse.repeats import repeated_balls
 from scorebox.warehouse.summaries import with_match_totals
 
 _MARGIN = r"\A([0-9]{1,9}) (runs|wickets)\z"

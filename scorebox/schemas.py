@@ -174,4 +174,5 @@ WAREHOUSE_TABLES = ("dw_teams", "dw_players", "dw_match_info", "dw_match_innings
 INNINGS = ("match_id", "inning_id")
 SIDE = ("match_id", "batting_team_id")
 POSITION = ("over_no", "ball_in_over")
+BALL = (*INNINGS, *POSITION)
 TEAM_REFERENCES = ("team1_id", "team2_id", "toss_winner_id", "match_winner_id")

@@ -24,20 +24,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, fixes values that a recomputation could change, and tells the
     optimizer the true size of the rows.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    return _written(spark, rows, scratch_folder(spark, purpose))
 
 
 @contextlib.contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, so that endless jobs leave nothing behind."""
-    root = _scratch_root(rows.sparkSession)
-    with FileSystem(rows.sparkSession, root).temporary_folder(root) as folder:
-        yield _written(rows, f"{folder}/rows")
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that endless jobs leave nothing behind.
+
+    The rows come back in `spark`, since a stream's own session may lack adaptive execution.
+    """
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        yield _written(spark, rows, f"{folder}/rows")
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -17,6 +17,8 @@ FILES_PER_BATCH = 2_000
 # Small tables that every batch writes to are rewritten in one piece this often.
 COMPACT_AFTER_BATCHES = 60
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -24,10 +26,14 @@ class Schedule:
 
     With `interval=None` it works off what has arrived and then ends. Either way nothing runs
     while there is no new data, and the next start resumes where this one stopped.
+
+    A job with state keeps it in `state_partitions` parts, by default the session's number of
+    shuffle partitions. Every batch saves every part, and the first start fixes their number.
     """
 
     progress: str
     interval: str | None = "1 minute"
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call `handle(rows, label)` for each batch of new rows.
@@ -39,14 +45,21 @@ class Schedule:
 
     def start_updates(self, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Like `start`, with the rows of a streaming `aggregate` that each batch changed."""
+        spark = aggregate.sparkSession
 
         # The state advances only as the batch is read, so read it whole and once, even if the
         # handler needs it twice or, on a repeat, not at all.
         def read_once(changed: DataFrame, label: str) -> None:
-            with materialized(changed) as rows:
+            with materialized(spark, changed) as rows:
                 handle(rows, label)
 
-        return self._start(aggregate, read_once, "update")
+        # A stream copies the session's settings as it starts.
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return self._start(aggregate, read_once, "update")
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def _start(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
         def run_batch(rows: DataFrame, batch_id: int) -> None:

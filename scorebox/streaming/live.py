@@ -40,7 +40,8 @@ def keep_player_totals(store: Store, deliveries: DataFrame, schedule: Schedule)
         )
         _accumulate(store["live_player_totals"], gains, label)
 
-    return schedule.start_updates(first_arrivals(deliveries), add)
+    needed = ["batter", "bowler", "runs_batter", "extra_type", "dismissal_kind"]
+    return schedule.start_updates(first_arrivals(deliveries).select(needed), add)
 
 
 def keep_scoreboard(store: Store, deliveries: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -75,8 +75,8 @@ def stream_ingest_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def _catch_up(spark: SparkSession) -> tuple[Store, Schedule]:
     """An empty scratch store, and a schedule that ends once the backlog is done."""
-    store = Store.scratch(spark)
-    return store, Schedule(store.path("progress"), interval=None)
+    store, cores = Store.scratch(spark), spark.sparkContext.defaultParallelism
+    return store, Schedule(store.path("progress"), interval=None, state_partitions=cores)
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

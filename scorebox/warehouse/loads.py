@@ -17,6 +17,7 @@ from scorebox.operators.ranking import first_of_each
 from scorebox.schemas import DW_MATCH_INFO, DW_MATCH_INNINGS, DW_PLAYERS, DW_TEAMS, STG_MATCH_INFO
 from scorebox.sources.store import Store
 from scorebox.warehouse.dimensions import with_player_id, with_team_id
+from scorebox.warehouse.repeats import distinct_staged
 
 
 class Loaded(NamedTuple):
@@ -63,11 +64,13 @@ def load_deliveries(
 ) -> DataFrame:
     """Append the deliveries of matches that have none, and return them.
 
-    `drop_repeats` guards against files staged twice. Where each file is staged once it is a
-    needless shuffle, and would drop true balls from a file that repeats an over number.
+    `drop_repeats` guards against files staged twice. Where each file is staged once it is
+    needless, and would drop true balls from a file that repeats an over number.
     """
-    rows = new_deliveries(staged, *store.read("dw_teams", "dw_match_info", "dw_match_innings"))
-    return store["dw_match_innings"].append(rows.distinct() if drop_repeats else rows, label)
+    teams, matches, deliveries = store.read("dw_teams", "dw_match_info", "dw_match_innings")
+    waiting = without_deliveries(mentioned(matches, staged, ["filename"]), deliveries)
+    rows = distinct_staged(staged) if drop_repeats else staged
+    return store["dw_match_innings"].append(keyed_deliveries(rows, teams, waiting), label)
 
 
 def new_teams(staged: DataFrame, teams: DataFrame) -> DataFrame:
@@ -124,15 +127,12 @@ def new_matches(
     return keyed.select(DW_MATCH_INFO.names)
 
 
-def new_deliveries(
-    staged: DataFrame, teams: DataFrame, matches: DataFrame, deliveries: DataFrame
-) -> DataFrame:
-    """The staged deliveries, keyed, of stored matches without any delivery."""
-    wanted = mentioned(matches, staged, ["filename"])
+def without_deliveries(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `matches` that have no stored delivery."""
     # Keys rise from load to load, so for a batch of new matches this skips all older files.
-    oldest_wanted = wanted.select(F.min("match_id")).scalar()
-    filled = deliveries.where(F.col("match_id") >= oldest_wanted).select("match_id").distinct()
-    return keyed_deliveries(staged, teams, wanted.join(filled, "match_id", "left_anti"))
+    oldest = matches.select(F.min("match_id")).scalar()
+    filled = deliveries.where(F.col("match_id") >= oldest).select("match_id").distinct()
+    return matches.join(filled, "match_id", "left_anti")
 
 
 def keyed_deliveries(staged: DataFrame, teams: DataFrame, matches: DataFrame) -> DataFrame:

@@ -8,37 +8,16 @@ from pyspark.sql import functions as F
 
 from scorebox.operators.joins import lookup, restrict
 from scorebox.operators.parallel import run_together
-from scorebox.schemas import DW_MATCH_INNINGS, INNINGS, POSITION, TEAM_REFERENCES
+from scorebox.schemas import BALL, DW_MATCH_INNINGS, TEAM_REFERENCES
 from scorebox.sources.scratch import materialize
 from scorebox.sources.store import Store
 from scorebox.warehouse.dimensions import memberships, with_team_id
 from scorebox.warehouse.loads import keyed_deliveries, team_list
-
-BALL = [*INNINGS, *POSITION]
+from scorebox.warehouse.repeats import distinct_staged, of_doubtful_matches
 
 _DETAILS = [name for name in DW_MATCH_INNINGS.names if name not in BALL]
 
 
-def doubtful_matches(deliveries: DataFrame) -> DataFrame:
-    """The deliveries of every match in which rows share a ball position, and of very few others.
-
-    Counting the rows of each position would shuffle the whole table. Instead each row sets one
-    of 64 bits per four overs, and a match is doubtful if it has more rows than bits.
-    """
-    bit = F.expr("shiftleft(1L, int(pmod(zeroifnull(over_no) * 16L + ball_in_over, 64)))")
-    crowded = (
-        deliveries.groupBy(*INNINGS, F.shiftright("over_no", 2))
-        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("crowded"))
-        .where("crowded")
-    )
-    return restrict(deliveries, crowded.select("match_id").distinct(), ["match_id"])
-
-
-def repeated_balls(deliveries: DataFrame) -> DataFrame:
-    """The ball positions that more than one row occupies; a null over is a value of its own."""
-    return doubtful_matches(deliveries).groupBy(BALL).count().where("count > 1").drop("count")
-
-
 def drop_repeated_deliveries(store: Store) -> DataFrame:
     """Leave one row per ball, the greatest, and add the others to `removed_deliveries`.
 
@@ -46,12 +25,12 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
     """
     table = store["dw_match_innings"]
     versions = (
-        doubtful_matches(table.read())
+        of_doubtful_matches(table.read())
         .groupBy(*BALL, F.struct(*_DETAILS).alias("details"))
         .agg(F.count("*").alias("rows"))
     )
     survivors = materialize(
-        versions.groupBy(BALL).agg(
+        versions.groupBy(*BALL).agg(
             F.max("details").alias("survivor"),
             F.sum("rows").alias("copies"),
             F.count("*").alias("versions"),
@@ -75,8 +54,9 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
 
 def replace_corrected_matches(store: Store) -> DataFrame:
     """Put the staged deliveries of re-sent files in place of the stored ones; return them."""
-    corrected = keyed_deliveries(*store.read("stg_match_innings", "dw_teams", "dw_match_info"))
-    return store["dw_match_innings"].upsert(corrected.distinct())
+    staged, teams, matches = store.read("stg_match_innings", "dw_teams", "dw_match_info")
+    corrected = keyed_deliveries(distinct_staged(staged), teams, matches)
+    return store["dw_match_innings"].upsert(corrected)
 
 
 def merge_repeated_teams(store: Store) -> DataFrame:
@@ -147,5 +127,4 @@ def _repointed_matches(matches: DataFrame, successors: DataFrame) -> DataFrame:
 def _repointed_deliveries(deliveries: DataFrame, successors: DataFrame) -> DataFrame:
     sides = deliveries.select("match_id", F.col("batting_team_id").alias("team_id")).distinct()
     affected = sides.join(successors, "team_id", "left_semi")
-    whole_matches = deliveries.join(affected, "match_id", "left_semi")
-    return _repoint(whole_matches, successors, "batting_team_id")
+    return _repoint(restrict(deliveries, affected, ["match_id"]), successors, "batting_team_id")

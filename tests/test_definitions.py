@@ -1,5 +1,7 @@
 """Every query that has a statement in SQL returns what that statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -9,6 +11,8 @@ from tests.support.tables import assert_same_rows, rows_of, run_sql, sorted_rows
 
 DEFINED = [name for name, query in QUERIES.items() if sql_file(query).exists()]
 
+TABLES = ["sample", "awkward", "empty"]
+
 # Columns whose values are the job's own choice. The tests of each job cover them.
 UNSTATED = {
     "batch_warehouse_build": ["match_id"],
@@ -20,14 +24,34 @@ UNSTATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_statement(request, spark, name, tables):
-    folder, query = request.getfixturevalue(tables), QUERIES[name]
-    statement = sql_of(query)
+@pytest.fixture(scope="module")
+def inputs(spark, request) -> dict[str, tuple]:
+    """A session and a folder for each of `TABLES`; the sessions keep their views apart."""
+    return {tables: (spark.newSession(), request.getfixturevalue(tables)) for tables in TABLES}
+
+
+@pytest.fixture(scope="module", params=DEFINED)
+def name(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(inputs, name) -> dict[str, Future]:
+    """The query's result on each of `TABLES`. Runs this small mostly wait, so they overlap."""
+
+    def run(session, folder: str) -> pa.Table:
+        return QUERIES[name](session, folder).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(run, *arguments) for tables, arguments in inputs.items()}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_query_matches_its_statement(request, name, results, tables):
+    statement = sql_of(QUERIES[name])
 
-    expected = run_sql(folder, statement)
-    actual = query(spark, folder).toArrow().drop_columns(UNSTATED.get(name, []))
+    expected = run_sql(request.getfixturevalue(tables), statement)
+    actual = results[tables].result().drop_columns(UNSTATED.get(name, []))
 
     assert columns_of(actual) == columns_of(expected)
     arranged = rows_of if "\nORDER BY" in statement else sorted_rows

@@ -6,7 +6,7 @@ import pytest
 
 from scorebox.schemas import DW_MATCH_INNINGS, STAGING_TABLES, TEAM_REFERENCES, WAREHOUSE_TABLES
 from scorebox.sources.store import Store
-from scorebox.warehouse import repairs
+from scorebox.warehouse import repairs, repeats
 from tests.support.crashes import crash_at
 from tests.support.tables import frame, rows_of
 
@@ -42,7 +42,7 @@ def test_a_very_long_over_is_not_taken_for_repeated_balls(spark):
         for over, ball in positions
     )
 
-    repeated = repairs.repeated_balls(frame(spark, "dw_match_innings", rows))
+    repeated = repeats.repeated_balls(frame(spark, "dw_match_innings", rows))
 
     assert rows_of(repeated) == [(1, 1, 2, 69)]
 

@@ -118,7 +118,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_temporary_rows_are_removed_after_use(spark):
-    with scratch.materialized(players(spark, Ann=1)) as rows:
+    with scratch.materialized(spark, players(spark, Ann=1)) as rows:
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
         assert names(rows) == ["Ann"]
 
