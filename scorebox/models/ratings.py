@@ -49,7 +49,7 @@ def team_strengths(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
     debit = F.col("debit") + PRIOR_RESULTS * (1 - to_lose_prior)
     change = F.log(credit / debit)
     # If all opponents were wrong alike, only the prior would pull back: the worst case.
-    pull = 2 * PRIOR_RESULTS * to_lose_prior * (1 - to_lose_prior)
+    pull = PRIOR_RESULTS / (1 + F.cosh("value"))
     outcome = {
         "next": F.col("value") + change,
         "error": beyond_rounding(change, F.col("value")) * F.greatest(credit, debit) / pull,

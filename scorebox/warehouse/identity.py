@@ -5,22 +5,20 @@ people of one name are one. Here the unit is an *alias*: a name as used in one t
 Evidence links aliases, and each connected group of them is a person.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import is_womens, opponent_of
 from scorebox.operators.components import connected_components
-from scorebox.operators.edits import within_one_edit
 from scorebox.operators.joins import lookup
 from scorebox.operators.keys import assign_keys, highest
 from scorebox.operators.parallel import run_together
 from scorebox.operators.ranking import first_of_each
-from scorebox.schemas import SIDE
+from scorebox.schemas import SIDE, WAREHOUSE_TABLES
 from scorebox.sources.scratch import materialize
 from scorebox.sources.store import Store
 from scorebox.warehouse.dimensions import memberships, with_player_id, with_team_id
-
-ALIAS = ["player_name", "gender", "team_id"]
+from scorebox.warehouse.namesakes import ALIAS, UNKNOWN_GENDER, UNKNOWN_TEAM, same_person_links
 
 # The name columns of a delivery, and the column of `_sides` that holds the team of each.
 ROLES = {
@@ -30,50 +28,27 @@ ROLES = {
     "bowler": "bowling_id",
 }
 
-UNKNOWN_GENDER = "unknown"
-UNKNOWN_TEAM = -1
-
-
-def plain_form(name: str) -> Column:
-    """A name without spaces and in lower case; accents stay."""
-    return F.lower(F.replace(name, F.lit(" ")))
-
-
-def name_variants(players: DataFrame) -> DataFrame:
-    """Pairs of names that share a team and whose plain forms are at most one edit apart."""
-    names = memberships(players).select("player_name", "team_id").dropna().distinct()
-    plain = names.withColumn("plain", plain_form("player_name"))
-    return (
-        within_one_edit(plain, ["team_id"], "player_name", "plain")
-        .groupBy("name_a", "name_b", "distance")
-        .agg(F.count("*").alias("shared_teams"))
-    )
-
 
 def resolve_players(store: Store) -> DataFrame:
     """Publish `people`, `player_aliases` and `person_deliveries`; returns the aliases.
 
-    Aliases are one person if they are spellings of one name in the same team that never play in
-    the same match, or the same name and gender in several teams. The same name is split between
-    men's and women's cricket, and by team if it ever stands on both sides of one match. A person
-    keeps the stored key of their most used spelling; namesakes and unlisted players get new ones.
+    A person keeps the stored key of their most used spelling; namesakes and unlisted players get
+    new ones. The loads go by name, so `dw_players` itself stays as it is.
     """
-    teams, players, matches, deliveries = store.read(
-        "dw_teams", "dw_players", "dw_match_info", "dw_match_innings"
-    )
-    sides = materialize(_sides(deliveries, matches, teams), "sides")
+    teams, players, matches, deliveries = store.read(*WAREHOUSE_TABLES)
+    first_keys = with_team_id(teams, teams, "team_name", "first_id").select("team_id", "first_id")
+    first_keys = materialize(first_keys, "teams")
+    sides = materialize(_sides(deliveries, matches, first_keys), "sides")
     mentions = materialize(_mentions(deliveries, sides), "mentions")
-    aliases = materialize(_aliases(mentions), "aliases")
-    links = _spelling_links(aliases, mentions).unionByName(_career_links(aliases, mentions))
-    groups = connected_components(aliases.select(F.col("alias_id").alias("node")), links)
-    grouped = aliases.join(groups.withColumnRenamed("node", "alias_id"), "alias_id")
-    people = materialize(_people(grouped, players), "people")
+    aliases = materialize(_aliases(mentions, players, first_keys), "aliases")
 
+    nodes = aliases.select(F.col("alias_id").alias("node"))
+    groups = connected_components(nodes, same_person_links(aliases, mentions))
+    grouped = aliases.join(groups.withColumnRenamed("node", "alias_id"), "alias_id")
+    grouped = materialize(grouped, "grouped-aliases")
+    resolved = lookup(grouped, _people(grouped, players), "component")
     resolved = store.publish(
-        "player_aliases",
-        grouped.join(people.select("component", "person_id", "person_name"), "component").select(
-            *ALIAS, "person_id", "person_name", "matches"
-        ),
+        "player_aliases", resolved.select(*ALIAS, "person_id", "person_name", "matches")
     )
     run_together(
         store.spark,
@@ -83,30 +58,20 @@ def resolve_players(store: Store) -> DataFrame:
     return resolved
 
 
-def _mentions(deliveries: DataFrame, sides: DataFrame) -> DataFrame:
-    """One row per match, batting side and name on either side, with the alias it belongs to."""
-    names = F.array(
-        *(
-            F.struct(F.col(role).alias("player_name"), F.lit(team == "batting_id").alias("bats"))
-            for role, team in ROLES.items()
-        )
-    )
-    named = deliveries.select(*SIDE, F.inline(names)).dropna().distinct()
-    team = F.when(F.col("bats"), F.col("batting_id")).otherwise(F.col("bowling_id"))
-    return named.join(sides, list(SIDE)).withColumn("team_id", team).select("match_id", *ALIAS)
+def _by_first_key(rows: DataFrame, first_keys: DataFrame, *columns: str) -> DataFrame:
+    """Replace the team in each of `columns` by the first key stored for its name."""
+    for column in columns:
+        rows = rows.join(first_keys.withColumnRenamed("team_id", column), column, "left")
+        rows = rows.withColumn(column, F.coalesce("first_id", column)).drop("first_id")
+    return rows
 
 
-def _sides(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per match and batting side, the gender and both teams, each by the first key of its name."""
-    first_keys = with_team_id(teams, teams, "team_name", "first_id").select("team_id", "first_id")
-    first_keys = materialize(first_keys, "teams")
+def _sides(deliveries: DataFrame, matches: DataFrame, first_keys: DataFrame) -> DataFrame:
+    """Per match and batting side, the gender and both teams."""
     sides = deliveries.select(*SIDE, F.col("batting_team_id").alias("batting_id")).distinct()
     sides = sides.join(matches, "match_id", "left")
-    for key in ("batting_id", "team1_id", "team2_id"):
-        sides = sides.join(first_keys.withColumnRenamed("team_id", key), key, "left")
-        sides = sides.withColumn(key, F.coalesce("first_id", key)).drop("first_id")
     gender = F.when(is_womens(), "female").otherwise(F.lower("gender"))
-    return sides.select(
+    return _by_first_key(sides, first_keys, "batting_id", "team1_id", "team2_id").select(
         *SIDE,
         "batting_id",
         F.coalesce(opponent_of("batting_id"), F.lit(UNKNOWN_TEAM)).alias("bowling_id"),
@@ -114,55 +79,31 @@ def _sides(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataF
     )
 
 
-def _aliases(mentions: DataFrame) -> DataFrame:
-    counted = mentions.groupBy(ALIAS).agg(F.count_distinct("match_id").alias("matches"))
-    keyed = assign_keys(counted.withColumn("alias", F.struct(ALIAS)), "alias_id", "alias", F.lit(0))
-    return keyed.drop("alias")
-
-
-def _spelling_links(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Near-equal names of one team, unless they differ in a letter and have played together."""
-    in_teams = aliases.where(F.col("team_id") != UNKNOWN_TEAM)
-    pairs = within_one_edit(
-        in_teams.withColumn("plain", plain_form("player_name")),
-        ["gender", "team_id"],
-        "alias_id",
-        "plain",
-    ).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"), "distance")
-    pairs = materialize(pairs, "spellings")
-    played = mentions.join(aliases, ALIAS).select("alias_id", "match_id")
-    team_mates = (
-        pairs.where(F.col("distance") == 1)
-        .join(played.toDF("a", "match_id"), "a")
-        .join(played.toDF("b", "match_id"), ["b", "match_id"], "left_semi")
-        .select("a", "b")
-        .distinct()
-    )
-    return pairs.join(team_mates, ["a", "b"], "left_anti").select("a", "b")
-
-
-def _career_links(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Link each alias to the most used one of its name that it may be the same person as."""
-    in_known_team = F.col("team_id") != UNKNOWN_TEAM
-    opponents = (
-        mentions.where(in_known_team)
-        .groupBy("player_name", "gender", "match_id")
-        .agg((F.min("team_id") != F.max("team_id")).alias("on_both_sides"))
-        .where("on_both_sides")
-        .select("player_name", "gender")
-        .distinct()
-    )
-    has_gender = F.col("gender") != UNKNOWN_GENDER
-    careers = aliases.where(has_gender).join(opponents, ["player_name", "gender"], "left_anti")
-    return _links_to_most_used(careers, careers, ["player_name", "gender"]).unionByName(
-        _links_to_most_used(aliases.where(~has_gender), aliases, ["player_name", "team_id"])
+def _mentions(deliveries: DataFrame, sides: DataFrame) -> DataFrame:
+    """The aliases that take part in each match."""
+    names = F.array(
+        *(
+            F.struct(F.col(role).alias("player_name"), F.lit(team == "batting_id").alias("bats"))
+            for role, team in ROLES.items()
+        )
     )
+    named = deliveries.select(*SIDE, F.inline(names)).dropna().distinct()
+    team = F.when(F.col("bats"), F.col("batting_id")).otherwise(F.col("bowling_id"))
+    return named.join(sides, list(SIDE)).withColumn("team_id", team).select("match_id", *ALIAS)
 
 
-def _links_to_most_used(sources: DataFrame, targets: DataFrame, shared: list[str]) -> DataFrame:
-    order = [F.col("gender") == UNKNOWN_GENDER, F.desc("matches"), "alias_id"]
-    anchors = first_of_each(targets, shared, order).select(*shared, F.col("alias_id").alias("b"))
-    return lookup(sources, anchors, shared).select(F.col("alias_id").alias("a"), "b")
+def _aliases(mentions: DataFrame, players: DataFrame, first_keys: DataFrame) -> DataFrame:
+    """Every alias with an `alias_id` and its number of `matches`, which is 0 if it never played."""
+    benched = memberships(_never_in(mentions, players)).select("player_name", "team_id").dropna()
+    benched = _by_first_key(benched, first_keys, "team_id")
+    counted = (
+        mentions.unionByName(benched, allowMissingColumns=True)
+        .fillna(UNKNOWN_GENDER, ["gender"])
+        .groupBy(F.struct(ALIAS).alias("alias"))
+        .agg(F.count_distinct("match_id").alias("matches"))
+    )
+    keyed = assign_keys(counted, "alias_id", "alias", above=F.lit(0))
+    return keyed.select("alias_id", "alias.*", "matches")
 
 
 def _people(aliases: DataFrame, players: DataFrame) -> DataFrame:
@@ -181,10 +122,14 @@ def _people(aliases: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _player_table(aliases: DataFrame, players: DataFrame) -> DataFrame:
-    """The player dimension by person. Players who never took part in a ball stay as stored."""
+    """The player dimension by person. Rows without a name or any team stay as stored."""
     teams = F.sort_array(F.collect_set(F.nullif("team_id", F.lit(UNKNOWN_TEAM))))
     people = aliases.groupBy("person_id", "person_name").agg(teams).toDF(*players.columns)
-    return people.unionByName(players.join(aliases, "player_name", "left_anti"))
+    return people.unionByName(_never_in(aliases, players))
+
+
+def _never_in(named: DataFrame, players: DataFrame) -> DataFrame:
+    return players.join(named.select("player_name").distinct(), "player_name", "left_anti")
 
 
 def _rekeyed(deliveries: DataFrame, sides: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 from scorebox.sources.store import Store, read_table, read_tables
-from scorebox.warehouse import dimensions, exports, identity, loads, repairs, summaries
+from scorebox.warehouse import dimensions, exports, identity, loads, namesakes, repairs, summaries
 
 
 def load_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def team_key_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of team-mates whose names are probably two spellings of one."""
-    return identity.name_variants(read_table(spark, folder, "dw_players"))
+    return namesakes.name_variants(read_table(spark, folder, "dw_players"))
 
 
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ BALLS = [
     ("male", OWLS, RAMS, "Sam Roy", "Tom", "Ann Lea"),
     (None, OWLS, YAKS, "Ann Lee", None, "Zoe"),
 ]
-STORED_PLAYERS = {"Ann Lee": 10, "ann  leee": 11, "Sam Roy": 12, "Never Played": 13}
+STORED_PLAYERS = {"Ann Lee": 10, "ann  leee": 11, "Sam Roy": 12, "Never Played": 13, "JO DAY": 14}
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,10 @@ def test_similar_names_stay_apart_if_they_bat_together_or_never_share_a_team(peo
     assert people["Ann Lea"] != people["Ann Lee"]
 
 
+def test_a_spelling_that_never_played_joins_only_the_closest_name(people):
+    assert people["JO DAY"] == people["Jo Day"] == {STORED_PLAYERS["JO DAY"]}
+
+
 def test_namesakes_are_split_by_gender_and_when_they_oppose_each_other(people):
     assert len(people["Sam Roy"]) == len(people["Kim Oak"]) == 2
     assert min(people["Sam Roy"]) == STORED_PLAYERS["Sam Roy"]
