@@ -103,10 +103,11 @@ def _player_totals(
     deliveries: DataFrame, matches: DataFrame, role: str, *by: str, **sums: Column
 ) -> DataFrame:
     """The additive measures `sums` per player in `role` and match attributes `by`."""
+    # Spark moves a semi join ahead of the first aggregate if the matches are few enough.
     return (
         deliveries.groupBy("match_id", F.col(role).alias("player_name"))
         .agg(*(measure.alias(name) for name, measure in sums.items()))
-        .join(matches, "match_id")
+        .join(matches, "match_id", "inner" if by else "left_semi")
         .groupBy(*by, "player_name")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )

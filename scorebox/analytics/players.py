@@ -10,6 +10,8 @@ from scorebox.schemas import INNINGS
 
 STATISTICS_VIEW = "player_statistics"
 
+_BATTING, _BOWLING = 0, 1
+
 _CAREER = ["player_name", "format", "gender", "format_type"]
 
 
@@ -110,18 +112,18 @@ def team_spells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 def by_role(deliveries: DataFrame) -> DataFrame:
     """Each delivery twice, as `player_name` in the `role` of batter and of bowler."""
-    roles = F.create_map(F.lit("batter"), "batter", F.lit("bowler"), "bowler")
-    return deliveries.select("*", F.explode(roles).alias("role", "player_name"))
+    roles = F.posexplode(F.array("batter", "bowler"))
+    return deliveries.select("*", roles.alias("role", "player_name"))
 
 
 def as_batter(amount: Column) -> Column:
     """Over `by_role` rows, the total of a number or flag while batting."""
-    return total(F.when(F.col("role") == "batter", amount.cast("long")))
+    return total(F.when(F.col("role") == _BATTING, amount.cast("long")))
 
 
 def as_bowler(amount: Column) -> Column:
     """Over `by_role` rows, the total of a number or flag while bowling."""
-    return total(F.when(F.col("role") == "bowler", amount.cast("long")))
+    return total(F.when(F.col("role") == _BOWLING, amount.cast("long")))
 
 
 def _careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

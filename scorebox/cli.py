@@ -40,8 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("scorebox").setLevel(logging.DEBUG if args.verbose else logging.INFO)
+    # Only what takes in files or waits for rows may start with a store that is not there yet.
+    open_store = Store if "files" in args or "progress" in args else Store.existing
     try:
-        return args.run(Store(start_session(), args.store), args) or 0
+        return args.run(open_store(start_session(), args.store), args) or 0
     except FileNotFoundError as missing:
         parser.error(str(missing))
 

@@ -85,7 +85,7 @@ def load_uploads(store: Store, uploads: DataFrame) -> RawLoad:
 def load_first_versions(store: Store, uploads: DataFrame, label: str) -> RawLoad:
     """Append the first readable version of each match file that the raw table lacks.
 
-    This is one batch of a feed, so `uploads` must not be older than those of earlier batches.
+    This is one batch of a feed, and a version that an earlier batch stored always stays.
     An unreadable upload goes to the quarantine and does not block its name.
     """
     raw, quarantine = store["raw_data"], store["quarantined_files"]

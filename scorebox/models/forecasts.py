@@ -25,6 +25,10 @@ FIRST_SCORED_DAY = datetime.date(2022, 1, 1)
 
 HALFWAY = T20_OVERS // 2
 
+# Figures beyond these come from a match loaded many times, which must not dominate the training.
+MOST_RUNS_NEEDED = 400
+MOST_BALLS_AT_HALFWAY = 90
+
 CHASE_FEATURES = ["pressure", "time_in_hand", "wickets_cost", "collapse"]
 SCORE_FEATURES = ["runs_at_10", "wickets_at_10", "balls_at_10"]
 
@@ -59,9 +63,10 @@ def chase_states(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     # The runs to come spread with the root of the overs left, so the features share that scale.
     spread = F.sqrt(T20_OVERS - F.col("over_no"))
     share_out = F.least("wickets_lost", F.lit(WICKETS_PER_INNINGS)) / WICKETS_PER_INNINGS
+    still_needed = F.greatest(F.least("runs_needed", F.lit(MOST_RUNS_NEEDED)), F.lit(0))
     return states.withColumns(
         {
-            "pressure": F.col("runs_needed") / spread,
+            "pressure": still_needed / spread,
             "time_in_hand": spread,
             "wickets_cost": share_out * spread,
             "collapse": share_out**3,
@@ -120,12 +125,15 @@ def first_innings_forecast(
     Without any earlier match, the second half is taken to repeat the first.
     """
     name = "first_innings_forecast"
-    labelled = states.withColumn("label", F.col("final_runs") - F.col("runs_at_10"))
+    oversize = F.greatest(F.col("balls_at_10") / MOST_BALLS_AT_HALFWAY, F.lit(1.0))
+    labelled = states.withColumns(
+        {"label": F.col("final_runs") - F.col("runs_at_10"), "weight": oversize**-2}
+    )
     training, scored = _split(labelled, first_scored_day)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.col("runs_at_10"))
     else:
-        learner = LinearRegression(regParam=0.1, solver="normal")
+        learner = LinearRegression(regParam=0.1, solver="normal", weightCol="weight")
         scored = _train(store, name, learner, SCORE_FEATURES, training).transform(scored)
     scored = scored.withColumn(
         "predicted_runs", F.col("runs_at_10") + F.greatest("prediction", F.lit(0.0))

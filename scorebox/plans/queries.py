@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorebox.ingest import raw
 from scorebox.plans import batch, incremental, reports
 from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
-from scorebox.sources.store import Store, existing_table
+from scorebox.sources.store import Store, existing_table, read_table
 from scorebox.streaming.batches import Schedule
 from scorebox.warehouse import summaries
 
@@ -46,6 +46,7 @@ def staged_batch_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, folder: str) -> Store:
-    store = Store.scratch(spark, folder, ["default_powerplays"])
+    store = Store.scratch(spark)
+    store["default_powerplays"].replace(read_table(spark, folder, "default_powerplays"))
     batch.build_warehouse(store, raw.landed_uploads(spark, folder))
     return store

@@ -12,12 +12,12 @@ from scorebox.sources.store import Store, read_table, read_tables
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in every staging and warehouse table."""
     names = STAGING_TABLES + WAREHOUSE_TABLES
-    return counts.row_counts(Store.scratch(spark, folder, names), names)
+    return counts.row_counts(Store.existing(spark, folder, names), names)
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Print a few players, matches and deliveries, and return the first teams by key."""
-    store = Store.scratch(spark, folder, WAREHOUSE_TABLES)
+    store = Store.existing(spark, folder, WAREHOUSE_TABLES)
     for name in ("dw_players", "dw_match_info", "dw_match_innings"):
         counts.preview(store, name).show(counts.PREVIEW_ROWS[name], truncate=False)
     return counts.preview(store, "dw_teams")

@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# Settings that cannot be changed once a session runs.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression takes a third of all calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Settings that suit these jobs. Whatever the cluster or the caller sets takes precedence.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,8 +28,8 @@ TUNING = {
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with `settings`, and fill in `TUNING` where nothing is set."""
-    builder = SparkSession.builder.appName("scorebox").config("spark.ui.enabled", "false")
-    spark = builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("scorebox").config(map=STARTUP | (settings or {}))
+    spark = builder.getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -1,6 +1,6 @@
 """All tables of one warehouse, under one root folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,18 @@ class Store:
     bases: Mapping[str, Table] = field(default_factory=dict)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, folder: str = "", names: Iterable[str] = ()) -> "Store":
+    def existing(cls, spark: SparkSession, root: str, names: Sequence[str] = ()) -> "Store":
+        """The store at `root`, which must hold one of the tables `names`, by default any."""
+        store = cls(spark, root)
+        if not any(store[name].exists() for name in names or TABLES):
+            raise FileNotFoundError(f"There is no table {' or '.join(names) or 'at all'} in {root}")
+        return store
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, folder: str = "", names: Sequence[str] = ()) -> "Store":
         """A new store in scratch space that continues the tables `names` of `folder`."""
-        bases = {name: cls(spark, folder)[name] for name in names}
-        if bases and not any(table.exists() for table in bases.values()):
-            raise FileNotFoundError(f"None of {', '.join(bases)} is in {folder}")
-        return cls(spark, scratch_folder(spark, "store"), bases)
+        source = cls.existing(spark, folder, names) if names else {}
+        return cls(spark, scratch_folder(spark, "store"), {name: source[name] for name in names})
 
     def __getitem__(self, name: str) -> Table:
         key, base = UPSERT_KEYS.get(name, ()), self.bases.get(name)
@@ -57,10 +63,7 @@ class Store:
 
 def existing_table(spark: SparkSession, folder: str, name: str) -> Table:
     """Table `name` of the store at `folder`. A mistyped folder must not pass for an empty one."""
-    table = Store(spark, folder)[name]
-    if not table.exists():
-        raise FileNotFoundError(f"There is no table {name} in {folder}")
-    return table
+    return Store.existing(spark, folder, [name])[name]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -51,7 +51,7 @@ def same_person_links(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def _spellings(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Near-equal aliases of one team, both ways round, that need not be two team-mates."""
+    """Near-equal aliases of one team, in both orders, that need not be two team-mates."""
     in_teams = aliases.where(F.col("team_id") != UNKNOWN_TEAM).withColumns(
         {"alias": F.struct("alias_id", "gender", "matches"), "plain": plain_form("player_name")}
     )

@@ -24,8 +24,9 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
     Returns the repaired table with the `copies` and different `versions` each ball had.
     """
     table = store["dw_match_innings"]
+    deliveries = table.read()
     versions = (
-        of_doubtful_matches(table.read())
+        of_doubtful_matches(deliveries)
         .groupBy(*BALL, F.struct(*_DETAILS).alias("details"))
         .agg(F.count("*").alias("rows"))
     )
@@ -47,9 +48,10 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
 
     # Set the rows aside first, labelled by the table's state, so a stop in between is harmless.
     store["removed_deliveries"].append(removed, label=f"after_commit_{table.version()}")
-    table.upsert(survivors.select(*BALL, "survivor.*"))
-    counted = lookup(table.read(), repeated.drop("survivor"), BALL, "left", nulls_match=True)
-    return counted.fillna(1, ["copies", "versions"])
+    repaired = survivors.select(*BALL, "survivor.*", "copies", "versions")
+    repaired_matches = table.upsert(repaired).select("match_id").distinct()
+    sound = lookup(deliveries, repaired_matches, "match_id", "left_anti")
+    return sound.withColumns({"copies": F.lit(1), "versions": F.lit(1)}).unionByName(repaired)
 
 
 def replace_corrected_matches(store: Store) -> DataFrame:

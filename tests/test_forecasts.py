@@ -47,6 +47,18 @@ def t20(spark, folder):
     return deliveries, matches.where(is_format("T20"))
 
 
+@pytest.fixture(params=["as stored", "with a hot match"])
+def many_matches(request, spark, large_sample):
+    """Enough T20 matches to judge accuracy. The hot one holds a third of the training rows."""
+    deliveries, matches = t20(spark, large_sample)
+    if request.param == "as stored":
+        return deliveries, matches
+    earlier = matches.where(F.col("match_date") < forecasts.FIRST_SCORED_DAY)
+    decided = sorted_rows(earlier.dropna(subset="match_winner_id"), "match_id")
+    merged = [key for (key,) in decided[::3]]
+    return deliveries.replace(merged, merged[0], "match_id"), matches
+
+
 def chase_forecast(store, deliveries, matches):
     return forecasts.chase_win_probability(store, forecasts.chase_states(deliveries, matches))
 
@@ -88,8 +100,8 @@ def test_every_recent_first_innings_gets_a_forecast(request, spark, tables):
     assert all(so_far <= predicted < np.inf for _, so_far, _, _, predicted in scored)
 
 
-def test_win_probabilities_are_accurate_and_the_model_is_kept(spark, store, large_sample):
-    scored = chase_forecast(store, *t20(spark, large_sample))
+def test_win_probabilities_are_accurate_and_the_model_is_kept(spark, store, many_matches):
+    scored = chase_forecast(store, *many_matches)
 
     won, probability = np.array(rows_of(scored, "chase_won", "win_probability")).T
     error = np.mean((probability - won) ** 2)
@@ -100,10 +112,10 @@ def test_win_probabilities_are_accurate_and_the_model_is_kept(spark, store, larg
     assert PipelineModel.load(str(saved)).stages[0].getInputCols() == forecasts.CHASE_FEATURES
 
 
-def test_forecast_totals_beat_the_average_and_doubling(spark, store, large_sample):
+def test_forecast_totals_beat_the_average_and_doubling(spark, store, many_matches, large_sample):
     earlier = [row[-1] for row in rows_of(run_sql(large_sample, FIRST_INNINGS.format("<")))]
 
-    scored = total_forecast(store, *t20(spark, large_sample))
+    scored = total_forecast(store, *many_matches)
 
     _, so_far, _, final, predicted = np.array(rows_of(scored)).T
     error = np.abs(predicted - final).mean()

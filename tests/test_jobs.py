@@ -162,9 +162,9 @@ def test_check_fails_until_the_fault_is_repaired(spark, built, store):
 
 def test_a_missing_store_is_reported_as_a_usage_error(store, capsys):
     with pytest.raises(SystemExit):
-        run(store, "query", "toss_impact")
+        run(store, "repair", "repeated-teams")
 
-    assert "no table dw_match_info" in capsys.readouterr().err
+    assert "no table" in capsys.readouterr().err
 
 
 def test_following_a_folder_survives_a_crash_at_any_step(spark, store, tmp_path):
