@@ -72,9 +72,9 @@ def _ingest(store: Store, args: Namespace) -> None:
     feeds.ingest_raw(store, arrivals, _schedule(args)).awaitTermination()
 
 
-def _changes(store: Store, args: Namespace) -> None:
-    """Keep stg_raw_data filled with the documents appended to the raw table since the last run."""
-    feeds.feed_staging(store, _schedule(args)).awaitTermination()
+def _follow_raw(store: Store, args: Namespace) -> None:
+    """Keep the warehouse current from what `ingest` appends to the raw table."""
+    incremental.follow_raw_table(store, _schedule(args)).awaitTermination()
 
 
 def _monitor(store: Store, args: Namespace) -> None:
@@ -183,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, run in (("follow", _follow), ("ingest", _ingest), ("monitor", _monitor)):
         feed = command(name, run, _input_options, _schedule_options)
         feed.add_argument("--files-per-batch", type=int, help="work off --files in such steps")
-    command("changes", _changes, _schedule_options)
+    command("follow-raw", _follow_raw, _schedule_options)
     command("live", _live, _schedule_options).add_argument("job", choices=LIVE_JOBS)
     command("load-staged", _load_staged)
     command("report", _report)

@@ -10,10 +10,11 @@ from scorebox.ingest.rules import INCREMENTAL_RULES, ensure_default_powerplays
 from scorebox.ingest.staging import Staged
 from scorebox.operators.joins import lookup
 from scorebox.schemas import TEXT, schema
-from scorebox.sources.scratch import materialized
+from scorebox.sources.scratch import temporarily_stored
 from scorebox.sources.store import Store
 from scorebox.sources.table import Table
-from scorebox.streaming.batches import COMPACT_AFTER_BATCHES, Schedule
+from scorebox.streaming.batches import COMPACT_AFTER_BATCHES, BatchHandler, Schedule
+from scorebox.streaming.feeds import feed_staging
 from scorebox.warehouse.loads import load_warehouse
 
 
@@ -23,12 +24,32 @@ def keep_warehouse_current(store: Store, uploads: DataFrame, schedule: Schedule)
     Every write carries the batch's label, so after a stop at any step the job picks up with the
     first write that is missing.
     """
+    load_documents = _document_loader(store, schedule)
+
+    def load(rows: DataFrame, label: str) -> None:
+        load_documents(raw.load_first_versions(store, rows, label).loaded, label)
+
+    return schedule.start(uploads, load)
+
+
+def follow_raw_table(store: Store, schedule: Schedule) -> StreamingQuery:
+    """Like `keep_warehouse_current`, for documents that another job appends to the raw table."""
+    load_documents = _document_loader(store, schedule)
+
+    def load(appended: DataFrame, label: str) -> None:
+        with temporarily_stored(store.spark, raw.first_versions(appended)) as documents:
+            load_documents(documents, label)
+
+    return feed_staging(store, schedule, then=load)
+
+
+def _document_loader(store: Store, schedule: Schedule) -> BatchHandler:
+    """A handler that stages and loads a batch of documents, one per filename."""
     powerplays = ensure_default_powerplays(store)
     first_start = Table(store.spark, f"{schedule.progress}/teams", schema(team_name=TEXT))
     established = first_start.replace(store["dw_teams"].read(), label="first_start")
 
-    def load(rows: DataFrame, label: str) -> None:
-        documents = raw.load_first_versions(store, rows, label).loaded
+    def load(documents: DataFrame, label: str) -> None:
         staged = Staged(
             staging.teams(documents),
             staging.players(documents),
@@ -36,12 +57,13 @@ def keep_warehouse_current(store: Store, uploads: DataFrame, schedule: Schedule)
             staging.deliveries(documents, powerplays, INCREMENTAL_RULES),
         )
         staged = staging.replace_staging(store, staged, label)
-        with materialized(store.spark, _strange_teams(documents, staged, established)) as strange:
+        strange_teams = _strange_teams(documents, staged, established)
+        with temporarily_stored(store.spark, strange_teams) as strange:
             load_warehouse(store, _without(staged, strange), drop_repeats=False, label=label)
         for dimension in ("dw_teams", "dw_players"):
             store[dimension].compact(COMPACT_AFTER_BATCHES)
 
-    return schedule.start(uploads, load)
+    return load
 
 
 def _strange_teams(documents: DataFrame, staged: Staged, established: DataFrame) -> DataFrame:

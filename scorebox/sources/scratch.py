@@ -29,7 +29,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def temporarily_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block, so that endless jobs leave nothing behind.
 
     The rows come back in `spark`, since a stream's own session may lack adaptive execution.

@@ -34,8 +34,8 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession, folder: str = "", names: Sequence[str] = ()) -> "Store":
         """A new store in scratch space that continues the tables `names` of `folder`."""
-        source = cls.existing(spark, folder, names) if names else {}
-        return cls(spark, scratch_folder(spark, "store"), {name: source[name] for name in names})
+        bases = {name: cls.existing(spark, folder, names)[name] for name in names}
+        return cls(spark, scratch_folder(spark, "store"), bases)
 
     def __getitem__(self, name: str) -> Table:
         key, base = UPSERT_KEYS.get(name, ()), self.bases.get(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorebox.sources.scratch import materialized
+from scorebox.sources.scratch import temporarily_stored
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -50,7 +50,7 @@ class Schedule:
         # The state advances only as the batch is read, so read it whole and once, even if the
         # handler needs it twice or, on a repeat, not at all.
         def read_once(changed: DataFrame, label: str) -> None:
-            with materialized(spark, changed) as rows:
+            with temporarily_stored(spark, changed) as rows:
                 handle(rows, label)
 
         # A stream copies the session's settings as it starts.

@@ -8,7 +8,7 @@ from scorebox.ingest.rules import INCREMENTAL_RULES
 from scorebox.operators.parallel import spread
 from scorebox.sources.store import Store
 from scorebox.sources.table import APPEND, Commit
-from scorebox.streaming.batches import Schedule
+from scorebox.streaming.batches import BatchHandler, Schedule
 
 _COMMITS_PER_BATCH = 1_000
 
@@ -18,11 +18,14 @@ def ingest_raw(store: Store, uploads: DataFrame, schedule: Schedule) -> Streamin
     return schedule.start(uploads, lambda rows, label: raw.load_first_versions(store, rows, label))
 
 
-def feed_staging(store: Store, schedule: Schedule) -> StreamingQuery:
+def feed_staging(
+    store: Store, schedule: Schedule, then: BatchHandler = lambda rows, label: None
+) -> StreamingQuery:
     """Keep replacing `stg_raw_data` with the rows appended to the raw table since the last run.
 
     The stream follows the table's commits, not its files, so it never sees a write that failed
-    halfway, and compacting the table hands nothing over again.
+    halfway, and compacting the table hands nothing over again. A run is finished only once `then`
+    has dealt with its rows.
     """
     source, copy = store["raw_data"], store["stg_raw_data"]
 
@@ -31,7 +34,7 @@ def feed_staging(store: Store, schedule: Schedule) -> StreamingQuery:
         if appends := [commit for commit in commits if commit.mode == APPEND]:
             appended = source.rows_of(appends)
             if not appended.isEmpty():
-                copy.replace(appended, label)
+                then(copy.replace(appended, label), label)
 
     return schedule.start(source.stream_commits(_COMMITS_PER_BATCH), hand_over)
 

@@ -25,28 +25,11 @@ def drop_repeated_deliveries(store: Store) -> DataFrame:
     """
     table = store["dw_match_innings"]
     deliveries = table.read()
-    versions = (
-        of_doubtful_matches(deliveries)
-        .groupBy(*BALL, F.struct(*_DETAILS).alias("details"))
-        .agg(F.count("*").alias("rows"))
-    )
-    survivors = materialize(
-        versions.groupBy(*BALL).agg(
-            F.max("details").alias("survivor"),
-            F.sum("rows").alias("copies"),
-            F.count("*").alias("versions"),
-        ),
-        "survivors",
-    )
-    repeated = survivors.where(F.col("copies") > 1)
-    removed_copies = F.col("rows") - (F.col("details") == F.col("survivor")).cast("long")
-    removed = (
-        lookup(versions, repeated, BALL, nulls_match=True)
-        .select(*BALL, "details.*", removed_copies.alias("removed_copies"))
-        .where(F.col("removed_copies") > 0)
-    )
+    doubtful = of_doubtful_matches(deliveries).select(*BALL, F.struct(*_DETAILS).alias("details"))
+    survivors = materialize(_survivors(doubtful), "survivors")
 
     # Set the rows aside first, labelled by the table's state, so a stop in between is harmless.
+    removed = _removed(doubtful, survivors)
     store["removed_deliveries"].append(removed, label=f"after_commit_{table.version()}")
     repaired = survivors.select(*BALL, "survivor.*", "copies", "versions")
     repaired_matches = table.upsert(repaired).select("match_id").distinct()
@@ -97,6 +80,31 @@ def merge_repeated_teams(store: Store) -> DataFrame:
     return report.fillna(0, list(references))
 
 
+def _survivors(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(*BALL, "details")
+        .count()
+        .groupBy(*BALL)
+        .agg(
+            F.max("details").alias("survivor"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("versions"),
+        )
+    )
+
+
+def _removed(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Each version of a repeated ball, with the number of its copies that do not survive."""
+    kept = (F.col("details") == F.col("survivor")).cast("long").alias("kept")
+    return (
+        lookup(rows, survivors.where("copies > 1"), BALL, nulls_match=True)
+        .groupBy(*BALL, "details", kept)
+        .count()
+        .select(*BALL, "details.*", (F.col("count") - F.col("kept")).alias("removed_copies"))
+        .where("removed_copies > 0")
+    )
+
+
 def _repoint(rows: DataFrame, successors: DataFrame, column: str) -> DataFrame:
     """Swap retired keys in `column`, noting in `<column>_retired` where that happened."""
     joined = rows.join(successors.withColumnRenamed("team_id", column), column, "left")

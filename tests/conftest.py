@@ -26,6 +26,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that treats kilobytes as a cluster treats gigabytes: nothing is small."""
+    session = spark.newSession()
+    for name, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     """An empty store."""

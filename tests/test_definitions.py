@@ -25,9 +25,9 @@ UNSTATED = {
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, request) -> dict[str, tuple]:
-    """A session and a folder for each of `TABLES`; the sessions keep their views apart."""
-    return {tables: (spark.newSession(), request.getfixturevalue(tables)) for tables in TABLES}
+def inputs(spark, cluster, sample, awkward, empty) -> dict[str, tuple]:
+    """A session and a folder for each of `TABLES`, so both small and large plans are run."""
+    return dict(zip(TABLES, [(spark, sample), (cluster, awkward), (spark.newSession(), empty)]))
 
 
 @pytest.fixture(scope="module", params=DEFINED)

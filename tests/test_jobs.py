@@ -136,11 +136,15 @@ def test_a_live_job_follows_what_the_loads_stage(built, tmp_path):
     assert sorted_rows(scores, "inning_id", "score", "wickets") == [(1, 103, 1), (2, 6, 1)]
 
 
-def test_ingested_files_reach_the_staging_copy(store, files, tmp_path):
+def test_ingested_files_reach_the_warehouse_despite_a_crash(store, files, tmp_path):
     run(store, "ingest", "--files", files, "--progress", tmp_path / "ingested", "--once")
-    run(store, "changes", "--progress", tmp_path / "handed over", "--once")
+    with crash_at("dw_match_innings"):
+        run(store, "follow-raw", "--progress", tmp_path / "handed over", "--once")
 
-    assert [rows.count() for rows in store.read("stg_raw_data", "quarantined_files")] == [3, 1]
+    run(store, "follow-raw", "--progress", tmp_path / "handed over", "--once")
+
+    tables = store.read("quarantined_files", "stg_raw_data", "dw_match_info", "dw_match_innings")
+    assert [rows.count() for rows in tables] == [1, 3, 2, 29]
 
 
 def test_the_monitor_counts_every_file(store, files, tmp_path):

@@ -17,21 +17,6 @@ from scorebox.sources.store import read_table
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that treats a few kilobytes as a cluster treats gigabytes."""
-    session = spark.newSession()
-    for name, value in {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }.items():
-        session.conf.set(name, value)
-    return session
-
-
 def plan_of(rows, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)

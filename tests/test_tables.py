@@ -22,7 +22,7 @@ def names(rows) -> list[str]:
     return [name for (name,) in sorted_rows(rows, "player_name")]
 
 
-def cluster(shared_folder: str | None) -> SimpleNamespace:
+def cluster_with(shared_folder: str | None) -> SimpleNamespace:
     """A stand-in for the session of a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     settings = {scratch.SHARED_FOLDER_SETTING: shared_folder}
@@ -109,16 +109,16 @@ def test_publishing_a_report_replaces_the_earlier_version(spark, store):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
-    assert scratch.scratch_folder(cluster("hdfs:///shared/"), "x").startswith("hdfs:///shared/")
+    assert scratch.scratch_folder(cluster_with("hdfs:///shared/"), "x").startswith("hdfs:///shared/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(ValueError, match=scratch.SHARED_FOLDER_SETTING):
-        scratch.scratch_folder(cluster(None), "x")
+        scratch.scratch_folder(cluster_with(None), "x")
 
 
 def test_temporary_rows_are_removed_after_use(spark):
-    with scratch.materialized(spark, players(spark, Ann=1)) as rows:
+    with scratch.temporarily_stored(spark, players(spark, Ann=1)) as rows:
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
         assert names(rows) == ["Ann"]
 
