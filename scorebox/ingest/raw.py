@@ -12,7 +12,7 @@ from scorebox.operators.joins import unseen
 from scorebox.operators.parallel import run_together, spread
 from scorebox.operators.ranking import first_of_each
 from scorebox.schemas import TEXT, schema
-from scorebox.sources.store import Store, read_table
+from scorebox.sources.store import Store
 from scorebox.sources.uploads import MATCH_FILE_SUFFIX
 
 log = logging.getLogger(__name__)
@@ -26,8 +26,12 @@ class RawLoad(NamedTuple):
 
 
 def landed_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The `landing_files` table of `folder`, ready to be parsed on all cores."""
-    return spread(read_table(spark, folder, "landing_files"))
+    """The `landing_files` of the store at `folder`, or else the uploads that it has taken in."""
+    store = Store.existing(spark, folder, ["landing_files", "raw_data"])
+    if store["landing_files"].exists():
+        return spread(store["landing_files"].read())
+    loaded, rejected = store.read("raw_data", "quarantined_files")
+    return spread(loaded.drop("info").unionByName(rejected))
 
 
 def is_match_file() -> Column:

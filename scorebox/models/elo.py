@@ -3,7 +3,7 @@
 The games are cut into slices of time of bounded size. All slices are replayed at once from
 guessed starting ratings; then each team's results are chained from slice to slice into better
 guesses, until the guesses stop changing. Each pass makes at least one more slice exact, and
-since ratings forget their past, far fewer passes than slices are normally needed.
+since ratings forget their past, a longer history stops adding passes.
 """
 
 import math

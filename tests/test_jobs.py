@@ -111,6 +111,7 @@ def test_sql_sees_the_tables_and_the_statistics_view(spark, built, tmp_path):
     "arguments, printed",
     [
         (["query", "fastest_centuries"], "Ann"),
+        (["query", "unreadable_uploads"], "broken_object"),
         (["show", "quarantined_files"], "broken.json"),
         (["show", "layer_reconciliation"], "STAGING NOT IN DW"),
         (["check"], "repeated_ball"),
