@@ -109,7 +109,7 @@ def _check(store: Store, args: Namespace) -> int:
 
 
 def _repair(store: Store, args: Namespace) -> None:
-    """Repair the warehouse in place."""
+    """Repair the warehouse in place. Player identities are published beside it instead."""
     REPAIRS[args.fault](store)
 
 

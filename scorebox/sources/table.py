@@ -135,15 +135,15 @@ class Table:
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("attempt")
 
     def stream_rows(self, files_per_batch: int | None = None) -> DataFrame:
-        """The plain Parquet table as a stream, or else the rows of every write, at least once.
+        """A stream with the rows of the plain Parquet table and of every write, at least once.
 
         A write that was cut off and repeated shows twice. `stream_commits` is exact.
         """
         reader = file_stream(self.spark, files_per_batch).schema(self.schema)
-        if self._has_plain_table():
-            # A stream takes a literal path for a folder, but a glob may also match a single file.
-            return reader.parquet(f"{self.path}.{{parquet}}")
-        return reader.option("recursiveFileLookup", True).parquet(f"{self.path}/data/*/*")
+        # A stream takes a literal path for a folder, but a glob may also match a single file.
+        plain = reader.parquet(f"{self.path}.{{parquet}}")
+        written = reader.option("recursiveFileLookup", True).parquet(f"{self.path}/data/*/*")
+        return plain.unionByName(written)
 
     def stream_commits(self, commits_per_batch: int) -> DataFrame:
         """A stream with the marker of each finished write, in the column `value`."""

@@ -124,6 +124,21 @@ def test_each_batch_replaces_the_staged_deliveries(spark, replay, store, schedul
     assert sorted_rows(ever_staged) == stated(queries.stream_stage_deliveries, awkward)
 
 
+def test_a_stream_has_the_plain_table_and_later_writes(spark, store, schedule):
+    table, seen = store["stg_teams"], []
+
+    def run() -> None:
+        stream = schedule.start(table.stream_rows(), lambda rows, _: seen.append(sorted_rows(rows)))
+        stream.awaitTermination()
+
+    add_file(store.root, "stg_teams", [{"team_name": "Owls"}])
+    run()
+    table.replace(frame(spark, "stg_teams", [{"team_name": "Yaks"}]))
+    run()
+
+    assert seen == [[("Owls", None)], [("Yaks", None)]]
+
+
 def test_a_running_stream_picks_up_match_files_however_old(spark, store, tmp_path):
     folder = deliver(tmp_path / "in", upload("1.json", match()), upload("1.txt", match()))
     often = Schedule(str(tmp_path / "progress"), interval="1 second")
