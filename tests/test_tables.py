@@ -109,7 +109,9 @@ def test_publishing_a_report_replaces_the_earlier_version(spark, store):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
-    assert scratch.scratch_folder(cluster_with("hdfs:///shared/"), "x").startswith("hdfs:///shared/")
+    folder = scratch.scratch_folder(cluster_with("hdfs:///shared/"), "x")
+
+    assert folder.startswith("hdfs:///shared/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
