@@ -4,51 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import lookup
-from scorebox.sources.scratch import materialize
+from scorebox.sources.scratch import Workspace, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each of `nodes` (column `node`) with `component`, the smallest node it can reach.
+    """Add to each of `nodes` (column `node`) its `component`, the smallest node it can reach.
 
     `edges` has columns `a` and `b`, both among the nodes. In each pass every node moves to the
     first in its neighbourhood, and nodes that move to the same place become one. "First" is by
-    a hash that changes with the pass, so even a long chain shrinks by a steady share: the number
-    of passes grows with the logarithm of the graph, and each works on fewer edges. A node with
-    very many edges is only ever aggregated or looked up, never gathered in one task.
+    value in every other pass, which folds a star at once, and otherwise by a changing hash, so
+    even a long chain shrinks by a steady share: the number of passes grows with the logarithm of
+    the graph, and each works on fewer edges. A node with very many edges is only ever aggregated
+    or looked up, never gathered in one task.
     """
-    moves = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        moves.append(materialize(_moves(edges, seed=len(moves)), "component-moves"))
-        edges = _simplified(_follow(_follow(edges, moves[-1], "a"), moves[-1], "b"))
-
-    # A node's root is where it stood when its component ran out of edges.
-    rooted = nodes.select("node", F.col("node").alias("root"))
-    for move in moves:
-        rooted = _follow(rooted, move, "root")
-    rooted = materialize(rooted, "component-roots")
-    smallest = rooted.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup(rooted, smallest, "root").select("node", "component")
+    with Workspace(edges.sparkSession) as work:
+        moves = []
+        edges = work.store(_simplified(edges))
+        while not edges.isEmpty():
+            moves.append(work.store(_moves(edges, turn=len(moves))))
+            moved = _follow(_follow(edges, moves[-1], "a"), moves[-1], "b")
+            edges = work.replace(edges, _simplified(moved))
+        if not moves:
+            return nodes.withColumn("component", F.col("node"))
+
+        # A node's last target is where it stood when its component ran out of edges.
+        rooted = moves.pop()
+        if moves:
+            for move in reversed(moves):
+                rooted = _follow(move, rooted, "target")
+            rooted = work.store(rooted)
+        smallest = rooted.groupBy("target").agg(F.min("origin").alias("component"))
+        labels = lookup(rooted, smallest, "target").select("origin", "component")
+        labels = materialize(labels.withColumnRenamed("origin", "node"), "components")
+    labelled = nodes.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "component-edges")
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `origin`, the `target` with the lowest hash among itself and its neighbours."""
+def _moves(edges: DataFrame, turn: int) -> DataFrame:
+    """For each `origin`, the `target` that comes first among itself and its neighbours."""
+    order = {end: F.xxhash64(end, F.lit(turn)) if turn % 2 else F.col(end) for end in ("a", "b")}
     first_end = F.least(
-        *(
-            F.struct(F.xxhash64(end, F.lit(seed)).alias("order"), F.col(end).alias("target"))
-            for end in ("a", "b")
-        )
+        *(F.struct(place.alias("order"), F.col(end).alias("target")) for end, place in order.items())
     )
     offers = edges.select(F.explode(F.array("a", "b")).alias("origin"), first_end.alias("offer"))
     return offers.groupBy("origin").agg(F.min_by("offer.target", "offer.order").alias("target"))
 
 
 def _follow(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    joined = rows.join(moves.withColumnRenamed("origin", column), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+    steps = moves.select(F.col("origin").alias(column), F.col("target").alias("next"))
+    joined = rows.join(steps, column, "left")
+    return joined.withColumn(column, F.coalesce("next", column)).drop("next")

@@ -28,17 +28,24 @@ class FileSystem:
         entries = self._fs.globStatus(self._path(pattern)) or []
         return (entries[at].getPath().getName() for at in reversed(range(len(entries))))
 
-    def publish(self, folder: str, name: str, text: str) -> None:
-        """Create a small text file that readers see either complete or not at all."""
+    def publish(self, folder: str, name: str, content: str | bytes) -> None:
+        """Create a small file that readers see either complete or not at all."""
         draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path(f"{folder}/{name}")):
             raise OSError(f"Could not create {folder}/{name}")
 
+    def application_folder(self, parent: str) -> str:
+        """Make a new folder in `parent` that is removed when the application ends."""
+        folder = self._path(f"{parent}/scorebox-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
+        return folder.toString()
+
     @contextlib.contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder in `parent`, and remove it with all it holds afterwards."""

@@ -1,4 +1,7 @@
-"""Scratch space that outlives executors: the folder named in `spark.checkpoint.dir`."""
+"""Scratch space that outlives executors: the folder named in `spark.checkpoint.dir`.
+
+Each application makes a folder of its own in there, which goes when the application ends.
+"""
 
 import contextlib
 import functools
@@ -12,14 +15,16 @@ from scorebox.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, on storage that every executor can reach."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+    """Write `rows` to scratch space, for the rest of the application, and read them back.
 
     This cuts the lineage, fixes values that a recomputation could change, and tells the
     optimizer the true size of the rows.
@@ -28,15 +33,45 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(spark, rows, scratch_folder(spark, purpose))
 
 
-@contextlib.contextmanager
-def temporarily_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, so that endless jobs leave nothing behind.
+class Workspace(contextlib.AbstractContextManager):
+    """Tables that a job needs only while it runs. They are removed when its `with` block ends.
 
     The rows come back in `spark`, since a stream's own session may lack adaptive execution.
     """
-    root = _scratch_root(spark)
-    with FileSystem(spark, root).temporary_folder(root) as folder:
-        yield _written(spark, rows, f"{folder}/rows")
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._removals: dict[DataFrame, contextlib.ExitStack] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but only until the table is discarded or the block ends."""
+        root = _own_folder(self._spark)
+        with contextlib.ExitStack() as removal:
+            folder = removal.enter_context(FileSystem(self._spark, root).temporary_folder(root))
+            table = _written(self._spark, rows, f"{folder}/rows")
+            self._removals[table] = removal.pop_all()
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store `rows`, the next pass of a loop, and discard the `table` of the last one."""
+        successor = self.store(rows)
+        self.discard(table)
+        return successor
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned."""
+        for table in tables:
+            self._removals.pop(table).close()
+
+    def __exit__(self, *_) -> None:
+        self.discard(*self._removals)
+
+
+@contextlib.contextmanager
+def temporarily_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """A `Workspace` of a single table."""
+    with Workspace(spark) as work:
+        yield work.store(rows)
 
 
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
@@ -44,11 +79,19 @@ def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _own_folders:
+        _own_folders[key] = FileSystem(spark, shared).application_folder(shared)
+    return _own_folders[key]
+
+
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return f"{shared.rstrip('/')}/scorebox"
-    if not spark.sparkContext.master.startswith("local"):
+        return shared.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return f"file://{_single_machine_folder().name}"
 
