@@ -1,10 +1,18 @@
-"""The text operators with production settings. Each takes a session and a folder of tables."""
+"""The text operators with production settings. Each query takes a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.llm import bpe
 from scorebox.llm.documents import read_input
+from scorebox.llm.jaccard_join import jaccard_groups
+from scorebox.llm.language_id import identify_languages, train_language_model
+from scorebox.llm.line_dedup import delete_repeated_lines
+from scorebox.llm.packing import cut_pieces, pack_pieces
+from scorebox.llm.pii import find_personal_data, train_detector
+from scorebox.llm.pii_candidates import STRICT_KINDS
+from scorebox.llm.pii_examples import made_up_examples
+from scorebox.llm.quality_rules import COUNTS, judge_quality
 from scorebox.llm.sharding import assign_shards
 from scorebox.llm.tokenizing import TOKEN_ID, tokenizer_file
 from scorebox.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -19,6 +27,31 @@ URL_RULES = (
 )
 SHARDS = 24
 WORD_TOKENIZER = "word_bpe_49k.json"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, similarity of 0.75 or more."""
+    groups = jaccard_groups(read_input(spark, sf_dir, "documents"), width=5, percent=75)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The `sequence_layout` of all documents."""
+    return sequence_layout(read_input(spark, sf_dir, "documents"))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of `docs` lies in sequences of `SEQUENCE_TOKENS`, with its ids' checksum."""
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the runs of lines that the corpus has had before."""
+    return delete_repeated_lines(read_input(spark, sf_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +59,21 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(read_input(spark, sf_dir, "pages"), URL_RULES)
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the `held_out` quarter of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = read_input(spark, sf_dir, "documents")
+    docs = docs.select("doc_id", "text", "lang", fold.eqNullSafe(2).alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, and whether it is fit to train on."""
+    judged = judge_quality(read_input(spark, sf_dir, "documents"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard and slot among `SHARDS` shards of nearly equal bytes.
 
@@ -57,3 +105,25 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of every embedding whose id is divisible by 100."""
     vectors = read_input(spark, sf_dir, "embeddings")
     return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0), neighbours=10)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the strict spans, and all spans."""
+    detector = train_detector(made_up_examples(spark))
+    found = find_personal_data(read_input(spark, sf_dir, "documents"), detector)
+    strict = F.filter("spans", lambda span: span.strict)
+    return found.select(
+        "doc_id",
+        *(_count_of(strict, kind).alias(f"n_{kind}") for kind in STRICT_KINDS),
+        F.sha2(_listed(strict), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(written, ",")
