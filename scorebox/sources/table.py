@@ -173,7 +173,7 @@ class Table:
             columns = (f"CAST(`{field.name}` AS {_sql_type(field)})" for field in self.schema)
             rows.selectExpr(*columns).write.parquet(f"{self.path}/{commit.folder}")
             files = FileSystem(self.spark, self.path)
-            files.publish(f"{self.path}/commits", commit.marker, text=commit.marker)
+            files.publish(f"{self.path}/commits", commit.marker, commit.marker)
             log.debug("Committed %s to %s", commit.marker, self.path)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.folder}")
 
