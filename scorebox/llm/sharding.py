@@ -179,15 +179,15 @@ def _placed(records: DataFrame, ranges: Sequence[_Range], shards: int) -> DataFr
 
 def _in_ranges(records: DataFrame, splitters: Sequence[Key]) -> DataFrame:
     """Add `range`, the index of the last splitter that is not above the key, by binary search."""
-    fields = (_constants(values).alias(name) for name, values in zip(_KEY, zip(*splitters)))
-    table, key = F.arrays_zip(*fields), F.struct(*_KEY)
-    steps = _constants([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
-    found = F.aggregate(
-        steps.cast("array<int>"),
-        F.lit(0),
-        lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at),
-    )
-    return records.withColumn("range", found)
+    fields = dict(zip(_KEY, map(_constants, zip(*splitters))))
+
+    def advanced(at: Column, step: Column) -> Column:
+        ahead = F.least(at + step, F.lit(len(splitters) - 1))
+        splitter = F.struct(*(values[ahead].alias(name) for name, values in fields.items()))
+        return F.when(splitter <= F.struct(*_KEY), ahead).otherwise(at)
+
+    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
+    return records.withColumn("range", F.aggregate(steps, F.lit(0), advanced))
 
 
 def _constants(values: Sequence[int]) -> Column:
