@@ -75,13 +75,15 @@ def compile_merges(symbols: Mapping[int, str], merges: Sequence[Merge]) -> Token
     tokens = max(spelling, default=0) + 1
     column, widths = _columns(symbols, merges, tokens)
 
-    typecode = "H" if tokens < 1 << 16 else "I"
-    start_row = array(typecode)
+    typecode = "H" if tokens + 1 < 1 << 16 else "I"
+    # One column beyond the others is closed everywhere, for tokens that have no arc at all.
+    start_row = array(typecode, [tokens, tokens + 1])
     row_after = dict.fromkeys(symbols, start_row)
     for (left, right, merged), width in zip(merges, widths):
         unusable = left not in row_after or right not in row_after
         if unusable or bisect_right(row_after[left], column[right]) & 1:
-            continue  # earlier merges never leave these two side by side
+            column[merged] = tokens  # earlier merges never leave its parts side by side
+            continue
         row_after[merged] = row_after[right]
         row_after[left] = _with_closed(row_after[left], column[right], column[right] + width)
 

@@ -91,7 +91,7 @@ class WordwiseEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         spaces = np.flatnonzero(data[:-1] <= ord(" "))
-        spaces = spaces[np.isin(data[spaces], list(_ASCII_SPACE))]
+        spaces = spaces[np.isin(data[spaces], list(_ASCII_SPACE)) & ~is_cut[spaces + 1]]
         is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1] = True
