@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from scorebox.sources.filesystem import FileSystem
 
@@ -52,6 +52,14 @@ class Workspace(contextlib.AbstractContextManager):
             self._removals[table] = removal.pop_all()
         return table
 
+    def measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """`store` the rows, and take `aggregates` of them on the way without another job."""
+        seen = Observation()
+        named = {f"figure{at}": aggregate for at, aggregate in enumerate(aggregates)}
+        table = self.store(rows.observe(seen, *(value.alias(name) for name, value in named.items())))
+        figures = seen.get
+        return table, [figures.get(name) for name in named]
+
     def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         """Store `rows`, the next pass of a loop, and discard the `table` of the last one."""
         successor = self.store(rows)
