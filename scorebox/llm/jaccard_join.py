@@ -9,7 +9,6 @@
 5. A tile reports counts of links and a spanning forest, never pairs. The forests are merged.
 """
 
-import functools
 from collections import defaultdict
 
 import numpy as np
@@ -26,6 +25,7 @@ from scorebox.sources.scratch import Workspace, materialize
 
 # How many percent of a set the screen looks at beyond those that a linked set may lack.
 _SCREEN_MARGIN = 15
+_TILE_REPORT = "a long, b long, n_links long"
 
 
 def jaccard_groups(
@@ -55,8 +55,7 @@ def jaccard_groups(
         sets = work.store(_distinct_sets(rows))
         ordered = work.store(_in_global_order(sets, percent))
         tiles = _tiles(ordered, block_sets, block_shingles).groupBy("anchor", "low", "high")
-        join_tile = functools.partial(_join_tile, percent=percent)
-        found = tiles.applyInArrow(lambda tile: join_tile(tile), "a long, b long, n_links long")
+        found = tiles.applyInArrow(lambda tile: _join_tile(tile, percent), _TILE_REPORT)
         groups = _groups(work, sets, work.replace(ordered, found))
 
         first = F.coalesce("first", corpus_order())

@@ -35,10 +35,13 @@ def fit_mcd(
     the covariance singular and any other value infinitely far.
     """
     with Workspace(points.sparkSession) as work:
-        fits = work.store(_starts(points, floors, min_points).hint("rebalance"))
-        while count := fits.where("moving").count():
-            stepped = _step(points, _sized(fits.where("moving"), count), floors, support)
-            fits = work.replace(fits, stepped.unionByName(fits.where("!moving")).hint("rebalance"))
+        starts = _starts(points, floors, min_points)
+        fits, (moving,) = work.measure(starts.hint("rebalance"), F.count_if("moving"))
+        while moving:
+            stepped = _step(points, _sized(fits.where("moving"), moving), floors, support)
+            stepped, earlier = stepped.unionByName(fits.where("NOT moving")), fits
+            fits, (moving,) = work.measure(stepped.hint("rebalance"), F.count_if("moving"))
+            work.discard(earlier)
         best = F.min_by(F.struct("center", "precision"), F.struct("log_det", "start"))
         chosen = fits.groupBy("scope").agg(best.alias("fit")).select("scope", "fit.*")
         return materialize(chosen, "mcd-fits")
