@@ -4,11 +4,14 @@
 2. Equal sets become one. The others are put in one global order, rarest shingle first.
 3. Two linked sets share a shingle near the start of both. Each shingle names an anchor, the first
    set that holds it, and a set goes to the few distinct anchors of its start.
-4. The sets of an anchor are cut into blocks of bounded size. For each pair of blocks, a "tile",
-   one is stored in a `PrefixTree` and probed with the other.
-5. A tile reports counts of links and a spanning forest, never pairs. The forests are merged.
+4. In a crowd of near copies, those close enough to its typical set provably all link with each
+   other. This "core" is counted and never compared with itself.
+5. The sets of an anchor are cut into blocks of bounded size. For each remaining pair of blocks, a
+   "tile", one is stored in a `PrefixTree` and probed with the other.
+6. A tile reports counts of links and a spanning forest, never pairs. The forests are merged.
 """
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -54,9 +57,12 @@ def jaccard_groups(
         rows = work.replace(hopeless, _sets_of_rows(keyed, hopeless, width))
         sets = work.store(_distinct_sets(rows))
         ordered = work.store(_in_global_order(sets, percent))
-        tiles = _tiles(ordered, block_sets, block_shingles).groupBy("anchor", "low", "high")
+        load = F.greatest("size", F.lit(math.ceil(block_shingles / block_sets)))
+        cores = work.store(_cores(work, ordered.withColumn("load", load), percent, block_shingles))
+        members = ordered.join(cores.drop("copies"), "set_id", "left").withColumn("load", load)
+        tiles = _tiles(members, block_shingles).groupBy("anchor", "low", "high")
         found = tiles.applyInArrow(lambda tile: _join_tile(tile, percent), _TILE_REPORT)
-        groups = _groups(work, sets, work.replace(ordered, found))
+        groups = _groups(work, sets, work.replace(ordered, found.union(_core_reports(cores))))
 
         first = F.coalesce("first", corpus_order())
         result = lookup(rows, groups, "digest", "left").select(
@@ -153,21 +159,65 @@ def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(ordered: DataFrame, block_sets: int, block_shingles: int) -> DataFrame:
-    """Each set once for every tile (`anchor`, `low`, `high`) in which its `block` takes part."""
-    members = ordered.withColumn("anchor", F.explode("anchors"))
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / block_shingles)
-    crowded = members.groupBy("anchor").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+def _cores(work: Workspace, ordered: DataFrame, percent: int, block_load: int) -> DataFrame:
+    """The `set_id` and `copies` of the sets in a `core`, which is named by its crowded anchor.
+
+    A crowd's typical set holds the shingles that most of its sets do. Two sets that have `x` and
+    `y` of those `t` shingles share at least `x + y - t`. A set is in the core if it brings its half
+    of what a link needs by that bound.
+    """
+    members = ordered.select("set_id", "load", F.explode("anchors").alias("core"))
+    crowds = members.groupBy("core").agg(F.count("*").alias("crowd"), F.sum("load").alias("total"))
+    largest = F.max(F.struct("crowd", "core")).alias("home")
+    homes = lookup(members, crowds.where(F.col("total") > block_load), "core").groupBy("set_id")
+    homes = work.store(homes.agg(largest).select("set_id", "home.*"))
+    crowded = ordered.join(homes, "set_id")
+
+    postings = crowded.select("core", "crowd", F.explode("shingles").alias("shingle"))
+    common = postings.groupBy(postings.columns).count().where(2 * F.col("count") > F.col("crowd"))
+    typical = common.groupBy("core").agg(F.collect_list("shingle").alias("typical"))
+    assured = 2 * F.size(F.array_intersect("shingles", "typical")).cast("long") - F.size("typical")
+    close = (100 + percent) * assured >= 2 * percent * F.col("size")
+    return lookup(crowded, typical, "core").where(close).select("set_id", "copies", "core")
+
+
+def _tiles(sets: DataFrame, block_load: int) -> DataFrame:
+    """Each set once for every tile (`anchor`, `low`, `high`) in which its `block` takes part.
+
+    The sets of an anchor's main core fill its last blocks, which meet only the blocks before them.
+    """
+    members = sets.withColumn("anchor", F.explode("anchors"))
+    loads = members.groupBy("anchor", "core").agg(F.sum("load").alias("load"))
+    main = F.max(F.when(F.isnotnull("core"), F.struct("load", "core")))
+    layouts = loads.groupBy("anchor").agg(
+        main["core"].alias("main_core"),
+        F.ceil(F.zeroifnull(main["load"]) / block_load).alias("inner"),
+        F.ceil((F.sum("load") - F.zeroifnull(main["load"])) / block_load).alias("outer"),
+    )
+    inner, outer = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1))
+    members = lookup(members, layouts.where((inner > 0) | (outer > 1)), "anchor", "left")
+    in_main_core, lot = F.col("core") == F.col("main_core"), F.xxhash64("set_id")
+    block = F.when(in_main_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    meets = F.when(in_main_core, outer).otherwise(outer + inner)
     return (
-        lookup(members, crowded, "anchor", "left")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        members.where(meets > 0)
+        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), meets - 1))})
+        .select(
+            *("set_id", "size", "copies", "holders", "shingles", "anchor", "block"),
+            # A core counts as the smallest anchor of all, since its links are counted already.
+            F.array_compact(F.array_append("anchors", -1 - F.col("core"))).alias("anchors"),
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+        )
     )
 
 
+def _core_reports(cores: DataFrame) -> DataFrame:
+    """What `_join_tile` would report for a whole core: each set links with all the others."""
+    totals = cores.groupBy("core").agg(F.min("set_id").alias("b"), F.sum("copies").alias("rows"))
+    return lookup(cores, totals, "core").select("set_id", "b", F.col("rows") - F.col("copies"))
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each set `a` with links in `tile`: their number, and `b`, the first set connected to it.
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scorebox.definitions import sql_of
-from scorebox.llm import queries
+from scorebox.llm import jaccard_join, queries
 from scorebox.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from scorebox.llm.prefix_tree import PrefixTree
 from tests.llm.corpora import CLASHING, documents, edited, in_order, odd_rows, prose
@@ -94,6 +94,22 @@ def test_crowds_of_near_copies_lose_no_link_when_cut_into_blocks(cluster, width,
     assert sorted_rows(groups, *RESULT) == every_pair(rows, width, percent)
 
 
+def test_the_work_on_a_close_crowd_grows_with_its_size_and_not_its_square(spark, monkeypatch):
+    draw, tiles, sizes = random.Random(4), jaccard_join._tiles, []
+    template = prose(draw, 80)
+    rows = [(n, f"{template} page {n}") for n in range(600)] + [(600, edited(draw, template, 2))]
+
+    def counting(*arguments):
+        sizes.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    groups = jaccard_groups(documents(spark, rows), block_sets=10)
+
+    assert sorted_rows(groups, *RESULT) == every_pair(rows)
+    assert sizes[0] < 2 * len(rows)
+
+
 def test_a_similarity_of_exactly_the_threshold_keeps_one_of_the_two(spark):
     words = prose(random.Random(3), 12).split()
     # Eight, six and four shingles: 6/8 links, 4/6 does not.
