@@ -1,100 +1,113 @@
 """Elo ratings, replayed in parallel although each game depends on those before it.
 
-The games are cut into slices of time of bounded size. All slices are replayed at once from
-guessed starting ratings; then each team's results are chained from slice to slice into better
-guesses, until the guesses stop changing. Each pass makes at least one more slice exact, and
-since ratings forget their past, a longer history stops adding passes.
+The games are cut into slices of time, whose number and size both grow with the root of the games.
+All slices are replayed at once from guessed starting ratings; then each team's results are chained
+through all its slices into better guesses, until the guesses stop changing. What is left to
+correct after a pass has come through one more opponent, so the passes needed depend on how many
+games a typical team plays, and hardly on the number of slices or teams.
 """
 
+import itertools
+import logging
 import math
+from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.analytics.teams import sides
 from scorebox.operators.sequences import SLICE, slice_by_range
-from scorebox.schemas import DOUBLE, INT, LONG, schema
-from scorebox.sources.scratch import materialize
-from scorebox.sources.table import no_rows
+from scorebox.schemas import DOUBLE, LONG, schema
+from scorebox.sources.scratch import Workspace, materialize
+from scorebox.sources.shipping import ship_library
+
+log = logging.getLogger(__name__)
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 RATING_SCALE = 400.0
 
 # Guesses that move by less than this many rating points have settled.
-_SETTLED = 1e-9
+_SETTLED = 1e-7
 
-_STARTS = schema(**{SLICE: INT}, team_id=LONG, start=DOUBLE, correction=DOUBLE)
+_STARTS = schema(**{SLICE: LONG}, team_id=LONG, start=DOUBLE, correction=DOUBLE)
 _REPLAYED = schema(
-    **{SLICE: INT}, team_id=LONG, start=DOUBLE, end=DOUBLE, peak=DOUBLE, games=LONG, slope=DOUBLE
+    **{field.name: field.dataType for field in _STARTS},
+    **{"end": DOUBLE, "peak": DOUBLE, "games": LONG, "slope": DOUBLE},
 )
 
 
-def elo_ratings(matches: DataFrame, games_per_slice: int = 100_000) -> DataFrame:
+def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's games, final rating and highest rating, after all decided matches in order."""
+    spark = matches.sparkSession
+    ship_library(spark)
     games = (
         sides(matches.dropna(subset="match_date"))
         .where("won")
         .selectExpr("match_date", "match_id", "team_id AS winner", "opponent_id AS loser")
     )
-    slices = max(1, math.ceil(games.count() / games_per_slice))
-    games = slice_by_range(games, ["match_date", "match_id"], slices)
-
-    replayed = _replay(games, no_rows(matches.sparkSession, _STARTS))
-    for _ in range(slices - 1):
-        starts = _chain(replayed)
-        if starts.where(F.abs("correction") > _SETTLED).isEmpty():
-            break
-        replayed = _replay(games, starts)
-    return replayed.groupBy("team_id").agg(
-        F.sum("games").alias("games"),
-        F.max_by("end", SLICE).alias("rating"),
-        F.max("peak").alias("peak_rating"),
-    )
-
-
-def _replay(games: DataFrame, starts: DataFrame) -> DataFrame:
-    """Per slice and team, where its rating ends, and the `slope` of that end in its start."""
-
-    def replay(key: tuple, played: pd.DataFrame, guesses: pd.DataFrame) -> pd.DataFrame:
-        played = played.sort_values(["match_date", "match_id"])
-        counts = pd.concat([played.winner, played.loser]).value_counts()
-        teams = counts.index.tolist()
-        start = dict.fromkeys(teams, INITIAL_RATING) | dict(zip(guesses.team_id, guesses.start))
-        rating, peak, slope = dict(start), dict(start), dict.fromkeys(teams, 1.0)
-        for winner, loser in zip(played.winner, played.loser):
-            surprise = 1 / (1 + 10 ** ((rating[winner] - rating[loser]) / RATING_SCALE))
-            rating[winner] += K_FACTOR * surprise
-            rating[loser] -= K_FACTOR * surprise
-            peak[winner] = max(peak[winner], rating[winner])
-            remembered = 1 - K_FACTOR * math.log(10) / RATING_SCALE * surprise * (1 - surprise)
-            slope[winner] *= remembered
-            slope[loser] *= remembered
-        rows = [
-            (key[0], team, start[team], rating[team], peak[team], count, slope[team])
-            for team, count in counts.items()
-        ]
-        return pd.DataFrame(rows, columns=_REPLAYED.names)
-
-    by_slice = games.groupBy(SLICE).cogroup(starts.groupBy(SLICE))
-    return materialize(by_slice.applyInPandas(replay, _REPLAYED), "elo-replay")
-
-
-def _chain(replayed: DataFrame) -> DataFrame:
+    slices = math.isqrt(4 * games.count()) + 1
+    # The replay is much work for few bytes, so Spark must not merge its partitions by size.
+    tasks = min(slices, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def replay(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, SLICE).groupBy(SLICE).applyInArrow(_replay, _REPLAYED)
+
+    with Workspace(spark) as work:
+        games = slice_by_range(games, ["match_date", "match_id"], slices)
+        games = work.store(games.hint("rebalance", SLICE))
+        replayed = work.store(replay(games))
+        for passes in itertools.count(2):
+            in_order = replayed.repartition("team_id").sortWithinPartitions("team_id", SLICE)
+            guessed = games.unionByName(in_order.mapInArrow(_chain, _STARTS), True)
+            better, (correction,) = work.measure(replay(guessed), F.max(F.abs("correction")))
+            work.discard(replayed)
+            replayed = better
+            if correction is None or correction <= _SETTLED:
+                log.debug("Replayed %d slices in %d passes", slices, passes)
+                break
+        ratings = replayed.groupBy("team_id").agg(
+            F.sum("games").alias("games"),
+            F.max_by("end", SLICE).alias("rating"),
+            F.max("peak").alias("peak_rating"),
+        )
+        return materialize(ratings, "elo-ratings")
+
+
+def _replay(rows: pa.Table) -> pa.Table:
+    """Per team of one slice, where its rating ends, and the `slope` of that end in its start."""
+    records = rows.to_pylist()
+    guesses = {row["team_id"]: row for row in records if row["winner"] is None}
+    played = [row for row in records if row["winner"] is not None]
+    played.sort(key=lambda game: (game["match_date"], game["match_id"]))
+    counts = Counter(game[side] for game in played for side in ("winner", "loser"))
+    start = {team: guesses[team]["start"] if guesses else INITIAL_RATING for team in counts}
+    rating, peak, slope = dict(start), dict(start), dict.fromkeys(counts, 1.0)
+    for game in played:
+        winner, loser = game["winner"], game["loser"]
+        surprise = 1 / (1 + 10 ** ((rating[winner] - rating[loser]) / RATING_SCALE))
+        rating[winner] += K_FACTOR * surprise
+        rating[loser] -= K_FACTOR * surprise
+        peak[winner] = max(peak[winner], rating[winner])
+        remembered = 1 - K_FACTOR * math.log(10) / RATING_SCALE * surprise * (1 - surprise)
+        slope[winner] *= remembered
+        slope[loser] *= remembered
+    correction = {team: guesses[team]["correction"] if guesses else 0.0 for team in counts}
+    figures = (list(each.values()) for each in (start, correction, rating, peak, counts, slope))
+    return pa.table([[records[0][SLICE]] * len(counts), list(counts), *figures], _REPLAYED.names)
+
+
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Start each of a team's slices where its previous one would now end."""
-
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        team, rating = None, INITIAL_RATING
-        for batch in batches:
-            starts = []
-            for row in batch.itertuples():
-                if row.team_id != team:
-                    team, rating = row.team_id, INITIAL_RATING
-                starts.append(rating)
-                rating = row.end + row.slope * (rating - row.start)
-            yield batch.assign(correction=starts - batch.start, start=starts)[_STARTS.names]
-
-    in_order = replayed.repartition("team_id").sortWithinPartitions("team_id", SLICE)
-    return materialize(in_order.mapInPandas(chain, _STARTS), "elo-starts")
+    team, rating = None, INITIAL_RATING
+    for batch in batches:
+        starts = []
+        for row in batch.to_pylist():
+            if row["team_id"] != team:
+                team, rating = row["team_id"], INITIAL_RATING
+            starts.append(rating)
+            rating = row["end"] + row["slope"] * (rating - row["start"])
+        columns = [batch[SLICE], batch["team_id"], starts, starts - batch["start"].to_numpy()]
+        yield pa.record_batch(columns, _STARTS.names)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from scorebox.functions import scoring
 from scorebox.functions.scoring import T20_OVERS, WICKETS_PER_INNINGS, total
-from scorebox.schemas import INNINGS
+from scorebox.operators.joins import lookup
+from scorebox.schemas import BALL, INNINGS
 from scorebox.sources.scratch import materialize
 from scorebox.sources.store import Store
 
@@ -25,51 +26,50 @@ FIRST_SCORED_DAY = datetime.date(2022, 1, 1)
 
 HALFWAY = T20_OVERS // 2
 
-# Figures beyond these come from a match loaded many times, which must not dominate the training.
-MOST_RUNS_NEEDED = 400
-MOST_BALLS_AT_HALFWAY = 90
-
 CHASE_FEATURES = ["pressure", "time_in_hand", "wickets_cost", "collapse"]
-SCORE_FEATURES = ["runs_at_10", "wickets_at_10", "balls_at_10"]
+SCORE_FEATURES = ["true_runs_at_10", "true_wickets_at_10", "balls_at_10"]
+
+_FIGURES = ("runs", "wickets", "true_runs", "true_wickets")
 
 
 def chase_states(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The state of each decided chase after every over but the last, with `CHASE_FEATURES`."""
     chasing = F.col("inning_id") == 2
     match = Window.partitionBy("match_id")
-    so_far = match.orderBy("over_no")
+    decided = matches.select("match_id", "match_date", "match_winner_id").dropna()
+
+    def so_far(figure: str) -> Column:
+        return F.sum(F.when(chasing, F.col(figure))).over(match.orderBy(F.asc_nulls_last("over_no")))
+
+    def needed(runs: str) -> Column:
+        return F.sum(F.when(~chasing, F.col(runs))).over(match) + 1 - so_far(runs)
+
+    chaser = F.min(F.when(chasing, F.col("team_id"))).over(match)
     states = (
-        deliveries.where(F.col("inning_id").isin(1, 2))
+        _balls(deliveries.where(F.col("inning_id").isin(1, 2)), decided)
         .groupBy(*INNINGS, F.when(chasing, F.col("over_no")).alias("over_no"))
-        .agg(
-            total("runs_total").alias("runs"),
-            F.count_if(scoring.is_wicket()).alias("wickets"),
-            F.min("batting_team_id").alias("team_id"),
-        )
-        .join(matches.select("match_id", "match_date", "match_winner_id").dropna(), "match_id")
-        .withColumn("target", F.sum(F.when(~chasing, F.col("runs"))).over(match) + 1)
-        .withColumn("chaser", F.min(F.when(chasing, F.col("team_id"))).over(match))
-        .dropna(subset=["target", "over_no"])
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES), F.min("team_id").alias("team_id"))
+        .join(decided, "match_id")
         .select(
             "match_id",
             "over_no",
-            (F.col("target") - F.sum("runs").over(so_far)).alias("runs_needed"),
-            F.sum("wickets").over(so_far).alias("wickets_lost"),
-            (F.col("match_winner_id") == F.col("chaser")).alias("chase_won"),
+            needed("runs").alias("runs_needed"),
+            so_far("wickets").alias("wickets_lost"),
+            (F.col("match_winner_id") == chaser).alias("chase_won"),
             "match_date",
+            needed("true_runs").alias("truly_needed"),
+            (so_far("true_wickets") / WICKETS_PER_INNINGS).alias("share_out"),
         )
-        .where(F.col("over_no").between(1, T20_OVERS - 1))
+        .where(F.col("over_no").between(1, T20_OVERS - 1) & F.isnotnull("runs_needed"))
     )
     # The runs to come spread with the root of the overs left, so the features share that scale.
     spread = F.sqrt(T20_OVERS - F.col("over_no"))
-    share_out = F.least("wickets_lost", F.lit(WICKETS_PER_INNINGS)) / WICKETS_PER_INNINGS
-    still_needed = F.greatest(F.least("runs_needed", F.lit(MOST_RUNS_NEEDED)), F.lit(0))
     return states.withColumns(
         {
-            "pressure": still_needed / spread,
+            "pressure": F.col("truly_needed") / spread,
             "time_in_hand": spread,
-            "wickets_cost": share_out * spread,
-            "collapse": share_out**3,
+            "wickets_cost": F.col("share_out") * spread,
+            "collapse": F.col("share_out") ** 3,
         }
     )
 
@@ -101,18 +101,19 @@ def chase_win_probability(
 def halfway_states(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each first innings that went past halfway: its `SCORE_FEATURES` and `final_runs`."""
     early = F.col("over_no") <= HALFWAY
+    dated = matches.select("match_id", "match_date").dropna()
     return (
-        deliveries.where((F.col("inning_id") == 1) & F.col("over_no").isNotNull())
+        _balls(deliveries.where((F.col("inning_id") == 1) & F.isnotnull("over_no")), dated)
         .groupBy("match_id")
         .agg(
-            total(F.when(early, F.col("runs_total"))).alias("runs_at_10"),
-            F.count_if(early & scoring.is_wicket()).alias("wickets_at_10"),
+            *(total(F.when(early, F.col(name))).alias(f"{name}_at_10") for name in _FIGURES),
             F.count_if(early).alias("balls_at_10"),
-            total("runs_total").alias("final_runs"),
-            (F.bool_or(early) & F.bool_or(~early)).alias("has_both_halves"),
+            F.avg(F.when(early, F.col("copies"))).alias("copies"),
+            F.sum("runs").alias("final_runs"),
+            F.sum(F.when(~early, F.col("true_runs"))).alias("true_runs_to_come"),
         )
-        .where("has_both_halves")
-        .join(matches.select("match_id", "match_date").dropna(), "match_id")
+        .dropna(subset=["copies", "true_runs_to_come"])
+        .join(dated, "match_id")
     )
 
 
@@ -125,24 +126,42 @@ def first_innings_forecast(
     Without any earlier match, the second half is taken to repeat the first.
     """
     name = "first_innings_forecast"
-    oversize = F.greatest(F.col("balls_at_10") / MOST_BALLS_AT_HALFWAY, F.lit(1.0))
-    labelled = states.withColumns(
-        {"label": F.col("final_runs") - F.col("runs_at_10"), "weight": oversize**-2}
-    )
+    labelled = states.withColumn("label", F.col("true_runs_to_come"))
     training, scored = _split(labelled, first_scored_day)
     if training.isEmpty():
-        scored = scored.withColumn("prediction", F.col("runs_at_10"))
+        scored = scored.withColumn("prediction", F.col("true_runs_at_10"))
     else:
-        learner = LinearRegression(regParam=0.1, solver="normal", weightCol="weight")
+        learner = LinearRegression(regParam=0.1, solver="normal")
         scored = _train(store, name, learner, SCORE_FEATURES, training).transform(scored)
-    scored = scored.withColumn(
-        "predicted_runs", F.col("runs_at_10") + F.greatest("prediction", F.lit(0.0))
-    )
+    # The rest of an innings is taken to be stored as often as its first half is.
+    to_come = F.col("copies") * F.greatest("prediction", F.lit(0.0))
+    scored = scored.withColumn("predicted_runs", F.col("runs_at_10") + to_come)
     miss = F.abs(F.col("predicted_runs") - F.col("final_runs"))
     _report(store, name, scored, mean_absolute_error=miss)
     return scored.select("match_id", "runs_at_10", "wickets_at_10", "final_runs", "predicted_runs")
 
 
+def _balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per ball of `matches`, however many `copies` of it are stored.
+
+    `runs` and `wickets` add the copies up, as the reports do. The models see only the `true_`
+    figures, their means, so a match that was loaded many times looks like any other.
+    """
+    runs, wicket = F.zeroifnull("runs_total"), scoring.is_wicket().cast("int")
+    return (
+        lookup(deliveries, matches, "match_id", "left_semi")
+        .groupBy(*BALL)
+        .agg(
+            F.sum(runs).alias("runs"),
+            F.sum(wicket).alias("wickets"),
+            F.avg(runs).alias("true_runs"),
+            F.avg(wicket).alias("true_wickets"),
+            F.count("*").alias("copies"),
+            F.min("batting_team_id").alias("team_id"),
+        )
+    )
+
+
 def _split(states: DataFrame, first_scored_day: datetime.date) -> tuple[DataFrame, DataFrame]:
     states = materialize(states, "match-states")
     earlier = F.col("match_date") < first_scored_day

@@ -1,17 +1,25 @@
 """Ratings that allow for the quality of the opposition, solved for all rated at once."""
 
-from pyspark.sql import DataFrame
+import itertools
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.analytics.teams import sides
 from scorebox.functions import scoring
-from scorebox.operators.fixed_point import beyond_rounding, fixed_point, solve_linear
-from scorebox.operators.joins import lookup
-from scorebox.sources.scratch import materialize
+from scorebox.operators.conjugate_gradients import conjugate_gradients
+from scorebox.operators.fixed_point import solve_linear
+from scorebox.sources.scratch import Workspace, materialize
 
 # Every team is credited with this many wins and as many losses against a team of strength 1.
 PRIOR_RESULTS = 5
 
+# Far from strength 1 the prior's pull vanishes, and a team is held by its chain of opponents.
+# That is taken to be at least this share of the hold of its own games.
+_WEAKEST_PULL = 1e-5
+_ROUNDING = 1e-12
+
 DAMPING = 0.85
 
 # A player's effect is pulled towards 0 as if by this many average balls.
@@ -21,49 +29,71 @@ SHRINKAGE_BALLS = 100
 def team_strengths(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """Bradley-Terry strengths: `a` beats `b` with probability `a / (a + b)`.
 
-    The prior results keep unbeaten teams finite and fix the scale of groups that never meet.
-    Solved on the log scale with the update of Newman (2023); `tolerance` is relative.
+    The prior results keep unbeaten teams finite and fix the scale of groups that never meet. On
+    the log scale the loss is convex, so Newton steps, halved while they would raise it, converge
+    on any league. Each step is solved by conjugate gradients. `tolerance` is relative.
     """
-    meetings = materialize(
-        sides(matches)
-        .where(F.col("won") | F.col("lost"))
-        .groupBy("team_id", "opponent_id")
-        .agg(F.count_if("won").alias("won"), F.count_if("lost").alias("lost")),
-        "meetings",
-    )
-    teams = materialize(
-        meetings.groupBy("team_id")
-        .agg(F.sum(F.col("won") + F.col("lost")).alias("games"), F.sum("won").alias("wins"))
-        .withColumns({"value": F.lit(0.0), "weight": F.col("games") + 2 * PRIOR_RESULTS}),
-        "teams",
-    )
-
-    # A win counts by how unexpected it was, and so does a loss. At the solution the two balance.
-    to_lose = 1 / (1 + F.exp(F.col("value") - F.col("opponent_value")))
-    to_lose_prior = 1 / (1 + F.exp("value"))
-    surprises = [
-        F.sum(F.col("won") * to_lose).alias("credit"),
-        F.sum(F.col("lost") * (1 - to_lose)).alias("debit"),
-    ]
-    credit = F.col("credit") + PRIOR_RESULTS * to_lose_prior
-    debit = F.col("debit") + PRIOR_RESULTS * (1 - to_lose_prior)
-    change = F.log(credit / debit)
-    # If all opponents were wrong alike, only the prior would pull back: the worst case.
-    pull = PRIOR_RESULTS / (1 + F.cosh("value"))
-    outcome = {
-        "next": F.col("value") + change,
-        "error": beyond_rounding(change, F.col("value")) * F.greatest(credit, debit) / pull,
+    results = sides(matches).where(F.col("won") | F.col("lost"))
+    pairs = results.groupBy(F.col("team_id").alias("node"), F.col("opponent_id").alias("source"))
+    with Workspace(matches.sparkSession) as work:
+        meetings = work.store(pairs.agg(F.count("*").alias("games"), F.count_if("won").alias("wins")))
+        level = meetings.select("node", F.lit(0.0).alias("value")).distinct()
+        fit = _StrengthFit.at(work, meetings, level)
+        while fit.error > tolerance:
+            step = conjugate_gradients(work, fit.teams, fit.links, reduction=0.1)
+            most_loss = fit.loss * (1 + _ROUNDING)
+            for halvings in itertools.count():
+                work.discard(fit.teams, fit.links)
+                moved = step.select("node", (F.col("value") + F.col("x") * 0.5**halvings))
+                fit = _StrengthFit.at(work, meetings, moved)
+                if fit.loss <= most_loss:
+                    break
+            work.discard(step)
+        strength = F.exp("value").alias("strength")
+        rated = fit.teams.select(F.col("node").alias("team_id"), "games", "wins", strength)
+        return materialize(rated, "team-strengths")
+
+
+class _StrengthFit(NamedTuple):
+    """The Newton system at some log strengths, their `loss`, and a bound on their `error`."""
+
+    teams: DataFrame
+    links: DataFrame
+    loss: float
+    error: float
+
+    @classmethod
+    def at(cls, work: Workspace, meetings: DataFrame, values: DataFrame) -> "_StrengthFit":
+        opposed = meetings.join(values.toDF("source", "opposing"), "source")
+        opposed = opposed.join(values.toDF("node", "value"), "node")
+        lead = F.col("value") - F.col("opposing")
+        links = work.store(opposed.withColumns(_loss_terms(lead, F.col("wins"), F.col("games"))))
+        prior = _loss_terms(F.col("value"), F.lit(PRIOR_RESULTS), F.lit(2 * PRIOR_RESULTS))
+        teams = links.groupBy("node", "value").agg(
+            *(F.sum(name).alias(name) for name in ("games", "wins")),
+            # Every meeting is listed for both its teams.
+            (F.sum("loss") / 2 + prior["loss"]).alias("loss"),
+            (F.sum("target") + prior["target"]).alias("target"),
+            (F.sum("coefficient") + prior["coefficient"]).alias("diagonal"),
+        )
+        # If all opponents were wrong alike, only the prior would pull back: the worst case.
+        pull = F.greatest(prior["coefficient"], _WEAKEST_PULL * F.col("diagonal"))
+        teams, (loss, error) = work.measure(teams, F.sum("loss"), F.max(F.abs("target") / pull))
+        return cls(teams, links, loss or 0.0, error or 0.0)
+
+
+def _loss_terms(lead: Column, wins: Column, games: Column) -> dict[str, Column]:
+    """For `wins` of `games` at a `lead` in log strength: the loss, its descent and curvature."""
+
+    def surprise(margin: Column) -> Column:
+        return F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+
+    return {
+        "loss": wins * surprise(lead) + (games - wins) * surprise(-lead),
+        "target": wins - games / (1 + F.exp(-lead)),
+        "coefficient": games * (_ROUNDING + 1 / (2 + 2 * F.cosh(lead))),
     }
 
-    def step(state: DataFrame) -> DataFrame:
-        values = state.select("team_id", "value")
-        opposed = meetings.join(values.toDF("opponent_id", "opponent_value"), "opponent_id")
-        balances = lookup(opposed, values, "team_id").groupBy("team_id").agg(*surprises)
-        return state.join(balances, "team_id").withColumns(outcome).drop("credit", "debit")
-
-    solved = fixed_point(teams, step, tolerance)
-    return solved.select("team_id", "games", "wins", F.exp("value").alias("strength"))
-
 
 def duel_ranks(deliveries: DataFrame, tolerance: float = 0.0009) -> DataFrame:
     """PageRank over dismissals: each player passes their score to the bowlers who got them out.

@@ -5,6 +5,7 @@ from the mix of the last few results that would have moved least (Anderson accel
 and Ni, 2011). Choosing the mix takes only a handful of inner products.
 """
 
+import itertools
 import logging
 from collections.abc import Callable
 
@@ -13,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import lookup
-from scorebox.sources.scratch import materialize
+from scorebox.sources.scratch import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
 _MEMORY = 6
-_MAX_PASSES = 1_000
 
 # A pass that moves this many times further than the best so far discards the memory.
 _SETBACK = 10.0
@@ -38,30 +38,34 @@ def fixed_point(
 
     `nodes` has a starting `value` and a positive `weight`, its importance when mixing. `step`
     takes such rows and adds two columns, keeping all others: `next`, a better value, and
-    `error`, a bound on how far that is from the solution. Raises rather than return values that
-    have not converged.
+    `error`, a bound on how far that is from the solution. Plain repetition of `step` must converge.
     """
     if nodes.isEmpty():
         return nodes
-    state, remembered = nodes, []
+    state, remembered, stored = nodes, [], []
     products = np.empty((0, 0))
     least_movement = np.inf
-    for number in range(_MAX_PASSES):
-        remembered = [*remembered, number % _MEMORY][-_MEMORY:]
-        stepped, error, overlaps = _recorded(step(state), remembered)
-        log.debug("Pass %d: error at most %s", number + 1, error)
-        if error <= tolerance:
-            return stepped.withColumn("value", F.col("next")).select(nodes.columns)
-
-        movement = np.sqrt(overlaps[-1])
-        if movement > _SETBACK * least_movement:
-            remembered, overlaps = remembered[-1:], overlaps[-1:]
-        least_movement = min(least_movement, movement)
-        products = _extended(products, overlaps)
-        shares = zip(remembered, _least_moving_mix(products))
-        mixed = sum(F.col(f"_result{other}") * float(share) for other, share in shares)
-        state = stepped.withColumn("value", mixed).drop("next", "error")
-    raise RuntimeError(f"No convergence within {_MAX_PASSES} passes: error is still {error}")
+    with Workspace(nodes.sparkSession) as work:
+        for number in itertools.count():
+            remembered = [*remembered, number % _MEMORY][-_MEMORY:]
+            stepped, (error, *overlaps) = _recorded(work, step(state), remembered)
+            work.discard(*stored)
+            stored = [stepped]
+            log.debug("Pass %d: error at most %s", number + 1, error)
+            if error <= tolerance:
+                solved = stepped.withColumn("value", F.col("next")).select(nodes.columns)
+                return materialize(solved, "fixed-point")
+            if not np.isfinite(error):
+                raise ArithmeticError("The iteration diverges")
+
+            movement = np.sqrt(overlaps[-1])
+            if movement > _SETBACK * least_movement:
+                remembered, overlaps = remembered[-1:], overlaps[-1:]
+            least_movement = min(least_movement, movement)
+            products = _extended(products, overlaps)
+            shares = zip(remembered, _least_moving_mix(products))
+            mixed = sum(F.col(f"_result{other}") * float(share) for other, share in shares)
+            state = stepped.withColumn("value", mixed).drop("next", "error")
 
 
 def solve_linear(
@@ -93,7 +97,7 @@ def solve_linear(
         F.expr("sum(constant + coefficient * value) AS next"),
         F.expr("sum(value) FILTER (WHERE own) AS previous"),
     ]
-    error = beyond_rounding(F.expr("next - previous"), F.col("next")) * F.col("sensitivity")
+    error = _beyond_rounding(F.expr("next - previous"), F.col("next")) * F.col("sensitivity")
 
     def step(state: DataFrame) -> DataFrame:
         swept = state.selectExpr("node", "value AS next")
@@ -112,13 +116,13 @@ def solve_linear(
         terms.unpersist()
 
 
-def beyond_rounding(change: Column, value: Column) -> Column:
+def _beyond_rounding(change: Column, value: Column) -> Column:
     """The size of a `change` to `value`, less what rounding alone can explain."""
     noise = _RESOLUTION * F.greatest(F.abs(value), F.lit(1.0))
     return F.greatest(F.abs(change) - noise, F.lit(0.0))
 
 
-def _recorded(stepped: DataFrame, slots: list[int]) -> tuple[DataFrame, float, list[float]]:
+def _recorded(work: Workspace, stepped: DataFrame, slots: list[int]) -> tuple[DataFrame, list]:
     """Store a pass with its result and move in the last of `slots`.
 
     Also returns its largest error, and the inner product of its move with that of each slot.
@@ -127,10 +131,8 @@ def _recorded(stepped: DataFrame, slots: list[int]) -> tuple[DataFrame, float, l
     moved = stepped.withColumns(
         {f"_result{newest}": F.col("next"), f"_move{newest}": F.expr("next - value")}
     )
-    stored = materialize(moved, "pass")
     products = (f"sum(weight * _move{newest} * _move{slot})" for slot in slots)
-    error, *overlaps = stored.selectExpr("max(error)", *products).first()
-    return stored, error, overlaps
+    return work.measure(moved, F.max("error"), *map(F.expr, products))
 
 
 def _extended(products: np.ndarray, overlaps: list[float]) -> np.ndarray:

@@ -47,7 +47,7 @@ def t20(spark, folder):
     return deliveries, matches.where(is_format("T20"))
 
 
-@pytest.fixture(params=["as stored", "with a hot match"])
+@pytest.fixture(params=["as stored", "with a hot match", "with matches loaded many times"])
 def many_matches(request, spark, large_sample):
     """Enough T20 matches to judge accuracy. The hot one holds a third of the training rows."""
     deliveries, matches = t20(spark, large_sample)
@@ -56,6 +56,10 @@ def many_matches(request, spark, large_sample):
     earlier = matches.where(F.col("match_date") < forecasts.FIRST_SCORED_DAY)
     decided = sorted_rows(earlier.dropna(subset="match_winner_id"), "match_id")
     merged = [key for (key,) in decided[::3]]
+    if request.param == "with matches loaded many times":
+        copies = F.when(F.col("match_id").isin(merged), 2 + F.col("match_id") % 7).otherwise(1)
+        repeated = deliveries.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        return repeated.drop("copy"), matches
     return deliveries.replace(merged, merged[0], "match_id"), matches
 
 

@@ -1,5 +1,6 @@
 """The ratings, each against a direct solution on one machine."""
 
+import logging
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,8 +8,8 @@ import pytest
 
 from scorebox.functions.scoring import UNCREDITED_DISMISSALS
 from scorebox.models import elo, queries
-from scorebox.sources.store import read_table
-from tests.support.tables import rows_of, run_sql
+from scorebox.models.ratings import team_strengths
+from tests.support.tables import frame, rows_of, run_sql, sorted_rows
 
 GAMES = """
     SELECT match_winner_id, team1_id + team2_id - match_winner_id, match_date
@@ -36,8 +37,7 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("slices", [1, 5])
-def test_elo_equals_a_replay_game_by_game(spark, folder, slices):
+def test_elo_equals_a_replay_game_by_game(spark, folder, caplog):
     games = [(winner, loser) for winner, loser, day in rows_of(run_sql(folder, GAMES)) if day]
     history = defaultdict(lambda: [1500.0])
     for winner, loser in games:
@@ -45,8 +45,11 @@ def test_elo_equals_a_replay_game_by_game(spark, folder, slices):
         history[winner].append(history[winner][-1] + gain)
         history[loser].append(history[loser][-1] - gain)
 
-    ratings = elo.elo_ratings(read_table(spark, folder, "dw_match_info"), len(games) // slices)
+    with caplog.at_level(logging.DEBUG, elo.log.name):
+        ratings = queries.team_elo_ratings(spark, folder)
 
+    (slices, passes), *_ = (entry.args for entry in caplog.records if entry.name == elo.log.name)
+    assert passes <= max(slices / 2, 12)
     assert {team: figures for team, *figures in rows_of(ratings)} == {
         team: pytest.approx([len(values) - 1, values[-1], max(values)], abs=1e-7)
         for team, values in history.items()
@@ -72,6 +75,29 @@ def test_team_strengths_are_within_one_percent(spark, folder):
     }
 
 
+def test_a_ladder_of_lopsided_results_is_solved_within_one_percent(spark):
+    teams, games = 61, 300
+    steps = [{"team1_id": n, "team2_id": n + 1, "match_winner_id": n} for n in range(teams - 1)]
+    # The upsets expected on a rung must make up for the prior's pull on all teams above it.
+    def descend(top: float) -> list[float]:
+        values, upsets = [top], 0.0
+        while len(values) <= teams // 2:
+            upsets += 5 * np.tanh(values[-1] / 2)
+            values.append(values[-1] - np.log(games / upsets - 1))
+        return values
+
+    low, high = 30.0, 50.0
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        low, high = (middle, high) if descend(middle)[-1] < 0 else (low, middle)
+    upper_half = descend(low)
+    exact = np.exp([*upper_half, *(-value for value in upper_half[-2::-1])])
+
+    rated = team_strengths(frame(spark, "dw_match_info", steps * games))
+
+    assert [row[-1] for row in sorted_rows(rated)] == pytest.approx(exact, rel=0.01, abs=0)
+
+
 def test_duel_ranks_are_within_a_thousandth_of_pagerank(spark, folder):
     duels = rows_of(run_sql(folder, DUELS))
     names = {name: at for at, name in enumerate({name for duel in duels for name in duel})}
