@@ -12,31 +12,36 @@ def within_one_edit(rows: DataFrame, group: Sequence[str], name: str, text: str)
     An edit inserts, deletes or replaces one code point. Rows must be unique by group and
     `name`. Returns the group, `name_a`, `name_b` (the greater) and `distance` (0 or 1).
 
-    Each text is filed whole, and once under each way of leaving a character out. Two texts are
-    one edit apart exactly if they agree with the same position left out, or one of them does
+    Each distinct text is filed whole, and once under each way of leaving a character out. Two texts
+    are one edit apart exactly if they agree with the same position left out, or one of them does
     with the other whole. Every joined pair is therefore a result, however large the group.
     """
     gap = F.col("gap")
+    texts = rows.select(*group, text).distinct()
     # Gap 0 leaves nothing out.
-    forms = rows.select(
-        *group, name, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("gap")
-    ).withColumn("rest", F.concat(F.left(text, gap - 1), F.substr(text, gap + 1)))
+    forms = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    forms = forms.withColumn("rest", F.concat(F.left(text, gap - 1), F.substr(text, gap + 1)))
     probes = forms.select(
         *group,
         "rest",
         F.explode(F.array_distinct(F.array(gap, F.lit(0)))).alias("gap"),
-        F.col(name).alias("other_name"),
         F.col(text).alias("other_text"),
     )
     # Both sides are far larger than the rows that Spark would size a broadcast by.
+    near = forms.join(probes.hint("merge"), ["rest", "gap", *group]).select(
+        *group, F.least(text, "other_text").alias(text), F.greatest(text, "other_text").alias("other")
+    )
+    named = rows.select(*group, name, text)
+    equal = F.col(text) == F.col("other")
     return (
-        forms.join(probes.hint("merge"), ["rest", "gap", *group])
-        .where(F.col(name) != F.col("other_name"))
+        near.distinct()
+        .join(named, [*group, text])
+        .join(named.toDF(*group, "other_name", "other"), [*group, "other"])
+        .where(~equal | (F.col(name) < F.col("other_name")))
         .select(
             *group,
             F.least(name, "other_name").alias("name_a"),
             F.greatest(name, "other_name").alias("name_b"),
-            (F.col(text) != F.col("other_text")).cast("int").alias("distance"),
+            (~equal).cast("int").alias("distance"),
         )
-        .distinct()
     )

@@ -5,7 +5,7 @@ people of one name are one. Here the unit is an *alias*: a name as used in one t
 Evidence links aliases, and each connected group of them is a person.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import is_womens, opponent_of
@@ -20,13 +20,11 @@ from scorebox.sources.store import Store
 from scorebox.warehouse.dimensions import memberships, with_player_id, with_team_id
 from scorebox.warehouse.namesakes import ALIAS, UNKNOWN_GENDER, UNKNOWN_TEAM, same_person_links
 
-# The name columns of a delivery, and the column of `_sides` that holds the team of each.
-ROLES = {
-    "batter": "batting_id",
-    "non_striker": "batting_id",
-    "out_player": "batting_id",
-    "bowler": "bowling_id",
-}
+# The roles that show a player's team, and the column of `_sides` that holds it. Being given out
+# shows nothing: where that name is neither batter's, it is a slip of the scorer.
+_TEAM_OF = {"batter": "batting_id", "non_striker": "batting_id", "bowler": "bowling_id"}
+
+ROLES = (*_TEAM_OF, "out_player")
 
 
 def resolve_players(store: Store) -> DataFrame:
@@ -53,7 +51,7 @@ def resolve_players(store: Store) -> DataFrame:
     run_together(
         store.spark,
         lambda: store.publish("people", _player_table(resolved, players)),
-        lambda: store.publish("person_deliveries", _rekeyed(deliveries, sides, resolved)),
+        lambda: store.publish("person_deliveries", _rekeyed(deliveries, mentions, resolved)),
     )
     return resolved
 
@@ -80,16 +78,18 @@ def _sides(deliveries: DataFrame, matches: DataFrame, first_keys: DataFrame) ->
 
 
 def _mentions(deliveries: DataFrame, sides: DataFrame) -> DataFrame:
-    """The aliases that take part in each match."""
+    """The aliases that take part while each side bats: whether each `bats`, and on how many `balls`."""
     names = F.array(
         *(
             F.struct(F.col(role).alias("player_name"), F.lit(team == "batting_id").alias("bats"))
-            for role, team in ROLES.items()
+            for role, team in _TEAM_OF.items()
         )
     )
-    named = deliveries.select(*SIDE, F.inline(names)).dropna().distinct()
+    named = deliveries.select(*SIDE, F.inline(names)).dropna()
+    named = named.groupBy(named.columns).agg(F.count("*").alias("balls"))
     team = F.when(F.col("bats"), F.col("batting_id")).otherwise(F.col("bowling_id"))
-    return named.join(sides, list(SIDE)).withColumn("team_id", team).select("match_id", *ALIAS)
+    mentions = named.join(sides, list(SIDE)).withColumn("team_id", team)
+    return mentions.select(*SIDE, "bats", "balls", *ALIAS)
 
 
 def _aliases(mentions: DataFrame, players: DataFrame, first_keys: DataFrame) -> DataFrame:
@@ -132,10 +132,18 @@ def _never_in(named: DataFrame, players: DataFrame) -> DataFrame:
     return players.join(named.select("player_name").distinct(), "player_name", "left_anti")
 
 
-def _rekeyed(deliveries: DataFrame, sides: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The deliveries with a person key per role."""
-    rows = deliveries.join(sides, list(SIDE))
-    for role, team in ROLES.items():
-        keys = aliases.select(*ALIAS, "person_id").toDF(role, "gender", team, f"{role}_id")
-        rows = rows.join(keys, [role, "gender", team], "left")
-    return rows.select(*deliveries.columns, *(f"{role}_id" for role in ROLES))
+def _rekeyed(deliveries: DataFrame, mentions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The deliveries with a person key per role, from one join with the people of each side."""
+
+    def people(which: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(which, F.struct("player_name", "person_id"))))
+
+    on_field = lookup(mentions, aliases, ALIAS).groupBy(*SIDE)
+    on_field = on_field.agg(
+        people(F.col("bats")).alias("batting_id"), people(~F.col("bats")).alias("bowling_id")
+    )
+    keys = {f"{role}_id": F.try_element_at(team, role) for role, team in _TEAM_OF.items()}
+    at_crease = F.col("out_player").isin(F.col("batter"), F.col("non_striker"))
+    keys["out_player_id"] = F.when(at_crease, F.try_element_at("batting_id", "out_player"))
+    rows = lookup(deliveries, materialize(on_field, "people-on-field"), SIDE, "left")
+    return rows.withColumns(keys).select(*deliveries.columns, *keys)

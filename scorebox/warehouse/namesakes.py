@@ -15,6 +15,9 @@ ALIAS = ["player_name", "gender", "team_id"]
 UNKNOWN_GENDER = "unknown"
 UNKNOWN_TEAM = -1
 
+# A name on fewer balls of one side may be a slip of the scorer, even a slip that was loaded twice.
+BALLS_BEYOND_A_SLIP = 3
+
 
 def plain_form(name: str) -> Column:
     """A name without spaces and in lower case; accents stay."""
@@ -37,15 +40,16 @@ def same_person_links(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
 
     - Near-equal names in one team and gender are, unless they differ in a letter and have played
       in the same match.
-    - The same name and gender in several teams is, unless it has stood on both sides of a match.
+    - The same name and gender in several teams is. But where it has stood on both sides of a
+      match, the less used of those two aliases is another person.
     - An alias of unknown gender joins only its likeliest other, so that it cannot make one person
       of a man and a woman.
     """
     spellings = _spellings(aliases, mentions)
+    of_one_gender = spellings.where("gender_a = gender_b")
     return (
-        spellings.where("gender_a = gender_b")
-        .select("a", "b")
-        .union(_careers(aliases, mentions).select("a", "b"))
+        of_one_gender.select("a", "b")
+        .union(_careers(aliases, mentions, of_one_gender).select("a", "b"))
         .union(_likeliest_others(aliases, spellings).select("a", "b"))
     )
 
@@ -71,18 +75,31 @@ def _spellings(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
     return pairs.join(team_mates.select("a", "b").distinct(), ["a", "b"], "left_anti")
 
 
-def _careers(aliases: DataFrame, mentions: DataFrame) -> DataFrame:
-    person = ["player_name", "gender"]
-    namesakes = (
-        mentions.where(F.col("team_id") != UNKNOWN_TEAM)
+def _careers(aliases: DataFrame, mentions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Link a name across teams, by its main spelling in each, but never to one it has opposed."""
+    person = ["plain", "gender"]
+    use = F.struct("matches", (-F.col("alias_id")).alias("order"))
+    choices = spellings.selectExpr("a", "b AS alias_id", "matches_b AS matches")
+    choices = choices.union(aliases.select("alias_id", "alias_id", "matches"))
+    main_of = choices.groupBy("a").agg(F.max_by("alias_id", use).alias("alias_id"))
+    main_of = main_of.join(aliases, "alias_id").withColumn("plain", plain_form("player_name"))
+    main_of = materialize(main_of.where(F.col("gender") != UNKNOWN_GENDER), "main-spellings")
+
+    certain = (F.col("team_id") != UNKNOWN_TEAM) & (F.col("balls") >= BALLS_BEYOND_A_SLIP)
+    played = lookup(mentions.where(certain), aliases, ALIAS).selectExpr("alias_id AS a", "match_id")
+    rivals = (
+        lookup(played, main_of, "a")
         .groupBy(*person, "match_id")
-        .agg((F.min("team_id") != F.max("team_id")).alias("on_both_sides"))
-        .where("on_both_sides")
-        .select(person)
-        .distinct()
+        .agg(F.min_by("alias_id", use).alias("alias_id"), F.max_by("alias_id", use).alias("rival"))
+        .where("alias_id != rival")
     )
-    gendered = aliases.where(F.col("gender") != UNKNOWN_GENDER)
-    return _to_most_used(lookup(gendered, namesakes, person, "left_anti"), person)
+    rivals = materialize(rivals.select("alias_id", "rival").distinct(), "namesakes")
+    # Aliases that opposed only the first person of a name make the second. Any others stay alone.
+    opposed = rivals.select(F.col("alias_id").alias("rival"), F.lit(True).alias("third")).distinct()
+    namesake = F.max(F.when(F.col("third"), F.col("alias_id")).otherwise(0)).alias("namesake")
+    namesakes = rivals.join(opposed, "rival", "left").groupBy("alias_id").agg(namesake)
+    mains = main_of.drop("a").distinct().join(namesakes, "alias_id", "left")
+    return _to_most_used(mains.fillna(-1, ["namesake"]), [*person, "namesake"])
 
 
 def _likeliest_others(aliases: DataFrame, spellings: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Telling people apart, and together, when the loads know only their names."""
 
+import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -11,7 +13,7 @@ from tests.support.tables import rows_of, write_tables
 
 OWLS, YAKS, RAMS, OWLS_AGAIN = 1, 2, 3, 4
 
-# One made-up ball per match: gender, batting and bowling team, batter, non-striker and bowler.
+# One made-up over per match: gender, batting and bowling team, batter, non-striker and bowler.
 BALLS = [
     ("female", OWLS, YAKS, "Ann Lee", "Jo Day", "Zoe"),
     ("women", OWLS, YAKS, "Ann Lee", "Jo Kay", "Zoe"),
@@ -41,7 +43,7 @@ def resolved(spark, tmp_path_factory) -> Store:
         dw_match_innings=[
             {"match_id": key, "batting_team_id": batting}
             | dict(zip(["batter", "non_striker", "bowler"], names))
-            for key, (_, batting, _, *names) in enumerate(BALLS)
+            for key, (_, batting, _, *names) in [*enumerate(BALLS)] * 6
         ],
     )
     store = Store(spark, folder)
@@ -91,6 +93,48 @@ def test_rekeying_keeps_every_delivery_and_resolves_every_name(spark, awkward):
     assert Counter(rows_of(rekeyed, *DW_MATCH_INNINGS.names)) == Counter(stored)
     keys = [key for (key,) in rows_of(store.report("people"), "player_id")]
     assert len(keys) == len(set(keys))
-    for role in ROLES:
+    for role in ("batter", "non_striker", "bowler"):
         mentions = rows_of(rekeyed, role, f"{role}_id")
         assert all(key is None if name is None else key in keys for name, key in mentions)
+    for row in rekeyed.to_pylist():
+        at_crease = {row[role]: row[f"{role}_id"] for role in ("batter", "non_striker")}
+        assert row["out_player_id"] == at_crease.get(row["out_player"])
+
+
+def test_known_people_are_recovered_from_a_dirty_warehouse(spark, tmp_path):
+    """A made-up league with transfers, namesakes, misspellings and slips of the scorer."""
+    draw, teams = random.Random(1), range(8)
+    names = ["".join(draw.choices("abcdefghijklmnop", k=9)).title() for _ in range(48)]
+    squads = {team: list(range(6 * team, 6 * team + 6)) for team in teams}
+    for team in (0, 2, 4):
+        names[squads[team + 1][0]] = names[squads[team][0]]
+        squads[team + 2] += squads[team][:3]
+    matches, deliveries, truth = [], [], {}
+    for key, sides in enumerate([*itertools.permutations(teams, 2)] * 2):
+        matches.append({"match_id": key, "gender": "male", "team1_id": sides[0], "team2_id": sides[1]})
+        spelled = [draw.choices([name, name.upper(), name[:-1]], [18, 1, 1])[0] for name in names]
+        batters, bowlers = (
+            [person for person in squads[own] if person not in squads[other]]
+            for own, other in (sides, sides[::-1])
+        )
+        for over in range(4):
+            people = dict(zip(ROLES, [*draw.sample(batters, 2), draw.choice(bowlers)]))
+            row = {"match_id": key, "batting_team_id": sides[0], "over_no": over}
+            row |= {role: spelled[person] for role, person in people.items()}
+            deliveries += [row] * 5 + [row | {"out_player": row[draw.choice(["batter", "bowler"])]}]
+            truth[key, over] = people
+        deliveries.append(row | {"over_no": None, "non_striker": row["bowler"]})
+    store = Store(spark, write_tables(tmp_path, dw_match_info=matches, dw_match_innings=deliveries))
+
+    resolve_players(store)
+
+    rekeyed = store.report("person_deliveries").dropna(subset="over_no").toArrow().to_pylist()
+    mentions = [
+        (person, row[f"{role}_id"])
+        for row in rekeyed
+        for role, person in truth[row["match_id"], row["over_no"]].items()
+    ]
+    both, true, told = (
+        sum(count**2 for count in Counter(labels).values()) for labels in (mentions, *zip(*mentions))
+    )
+    assert both / told > 0.97 and both / true > 0.97
