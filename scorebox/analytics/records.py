@@ -1,7 +1,8 @@
 """Career records as a scorebook keeps them: built from the scorecard of each innings.
 
 Unlike `players.player_statistics`, a batter also gets out at the non-striker's end and does not
-by retiring hurt, and a bowler has both an economy and a strike rate in balls per wicket.
+by retiring hurt, and a bowler has both an economy and a strike rate in balls per wicket. A ball
+that is stored twice counts once, or a match loaded twice would make a hundred out of a fifty.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebox.analytics.innings import batting_scorecards, bowling_scorecards
 from scorebox.functions.scoring import CENTURY, match_format, run_rate, strike_rate
+from scorebox.warehouse.repeats import one_per_ball
 
 HALF_CENTURY = 50
 BIG_HAUL = 5
@@ -22,7 +24,7 @@ def batting_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     runs = F.col("runs")
     is_out = ~F.lower("how_out").isin(*NOT_OUT_KINDS)
     return (
-        batting_scorecards(deliveries)
+        batting_scorecards(one_per_ball(deliveries))
         .join(matches, "match_id")
         .groupBy("player_name", match_format())
         .agg(
@@ -43,8 +45,9 @@ def batting_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def bowling_careers(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's bowling record per format; best figures are most wickets, then fewest runs."""
     best = F.max(F.struct("wickets", (-F.col("runs_conceded")).alias("thrift")))
+    dismissal = F.when(~F.lower("dismissal_kind").isin(*NOT_OUT_KINDS), F.col("dismissal_kind"))
     return (
-        bowling_scorecards(deliveries)
+        bowling_scorecards(one_per_ball(deliveries).withColumn("dismissal_kind", dismissal))
         .join(matches, "match_id")
         .groupBy("player_name", match_format())
         .agg(

@@ -1,7 +1,15 @@
 -- Each player's batting record per format, with dismissals at either end.
-WITH at_crease AS (
+WITH balls AS (
+    SELECT * FROM dw_match_innings
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY match_id, inning_id, over_no, ball_in_over
+        ORDER BY batting_team_id DESC, batter DESC, bowler DESC, non_striker DESC,
+            runs_batter DESC, extra_type DESC, runs_extras DESC, runs_total DESC,
+            dismissal_kind DESC, out_player DESC
+    )
+), at_crease AS (
     SELECT *, unnest([batter, non_striker]) AS player_name, unnest([true, false]) AS on_strike
-    FROM dw_match_innings
+    FROM balls
 ), knocks AS (
     SELECT match_id, inning_id, player_name,
         coalesce(sum(runs_batter) FILTER (on_strike), 0)::BIGINT AS scored,
@@ -14,7 +22,7 @@ WITH at_crease AS (
         lower(first(
             dismissal_kind ORDER BY over_no DESC NULLS FIRST, ball_in_over DESC, dismissal_kind
         )) NOT IN ('retired hurt', 'retired not out') AS is_out
-    FROM dw_match_innings
+    FROM balls
     WHERE dismissal_kind IS NOT NULL
     GROUP BY ALL
 )

@@ -1,14 +1,23 @@
 -- Each player's bowling record per format.
-WITH spells AS (
+WITH balls AS (
+    SELECT * FROM dw_match_innings
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY match_id, inning_id, over_no, ball_in_over
+        ORDER BY batting_team_id DESC, batter DESC, bowler DESC, non_striker DESC,
+            runs_batter DESC, extra_type DESC, runs_extras DESC, runs_total DESC,
+            dismissal_kind DESC, out_player DESC
+    )
+), spells AS (
     SELECT match_id, inning_id, bowler AS player_name,
         count(*) FILTER (coalesce(extra_type, '') NOT IN ('wides', 'noballs')) AS legal,
         coalesce(
             sum(runs_total - if(extra_type IN ('byes', 'legbyes'), coalesce(runs_extras, 0), 0)), 0
         )::BIGINT AS conceded,
         count(*) FILTER (lower(dismissal_kind) NOT IN (
-            'run out', 'retired hurt', 'retired out', 'obstructing the field', 'timed out'
+            'run out', 'retired hurt', 'retired out', 'obstructing the field', 'timed out',
+            'retired not out'
         )) AS taken
-    FROM dw_match_innings
+    FROM balls
     WHERE bowler IS NOT NULL
     GROUP BY ALL
 )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.ingest.flatten import EXTRAS, PEOPLE, RUNS, WICKETS, typed_innings
 from scorebox.ingest.raw import documents, parse_uploads
 from scorebox.operators.joins import restrict
 
@@ -44,7 +43,8 @@ def resent_file_changes(uploads: DataFrame) -> DataFrame:
     The loads keep the first version of a file, so these are the matches that may be out of date.
     """
     resent = uploads.groupBy("filename").count().where("count > 1")
-    parts = {"info": F.col("info"), "play": typed_innings(PEOPLE | RUNS | EXTRAS | WICKETS)}
+    innings = F.try_variant_get(F.try_parse_json("content"), "$.innings", "variant")
+    parts = {"info": F.col("info"), "play": innings}
     # As a variant, a value has its keys in one order however the file had them.
     digests = {
         name: F.sha2(F.to_json(F.to_variant_object(F.array(part))), 256)

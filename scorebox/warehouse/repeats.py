@@ -22,6 +22,15 @@ def repeated_balls(deliveries: DataFrame) -> DataFrame:
     return of_doubtful_matches(deliveries).groupBy(*BALL).count().where("count > 1").drop("count")
 
 
+def one_per_ball(deliveries: DataFrame) -> DataFrame:
+    """The stored deliveries with one row for each ball, the greatest, as a repair would leave."""
+    doubtful = _doubtful(deliveries, "match_id")
+    details = F.struct(*(name for name in deliveries.columns if name not in BALL))
+    balls = lookup(deliveries, doubtful, "match_id", "left_semi").groupBy(*BALL)
+    single = balls.agg(F.max(details).alias("details")).select(*BALL, "details.*")
+    return lookup(deliveries, doubtful, "match_id", "left_anti").unionByName(single)
+
+
 def distinct_staged(staged: DataFrame) -> DataFrame:
     """Each different staged delivery once, without the powerplay bounds, which are not loaded."""
     rows = staged.drop("powerplays_start_over", "powerplays_end_over")

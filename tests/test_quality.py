@@ -6,7 +6,7 @@ from collections import Counter
 from scorebox.quality import counts, staged, uploads
 from scorebox.schemas import STG_MATCH_INNINGS
 from scorebox.sources.store import Store, read_table
-from tests.support.matches import match, upload
+from tests.support.matches import ball, innings, match, upload
 from tests.support.tables import frame, rows_of, sorted_rows
 
 
@@ -33,13 +33,19 @@ def test_previews_hold_whole_stored_rows(spark, sample):
 
 
 def test_a_resent_file_has_changed_only_if_more_than_its_layout_has(spark):
-    first = match()
+    def catch(fielder: str, runs: int = 0, **fields) -> dict:
+        wicket = {"kind": "caught", "player_out": "Ann", "fielders": [{"name": fielder}]}
+        return innings("Owls", {0: [ball(runs=runs) | {"wickets": [wicket]} | fields]})
+
+    first = match(catch("Yva"))
     versions = {
         "same.json": first,
         "reformatted.json": json.dumps(json.loads(first), indent=2, sort_keys=True),
         "cut off on purpose.json": match(runs=6)[:-1],
-        "moved.json": match(venue="Oval"),
-        "rescored.json": match(runs=6),
+        "moved.json": match(catch("Yva"), venue="Oval"),
+        "rescored.json": match(catch("Yva", runs=1)),
+        "other fielder.json": match(catch("Zoe")),
+        "powerplay.json": match(catch("Yva", powerplay_end=4.6)),
     }
     rows = [upload("alone.json", first)]
     for name, second in versions.items():
@@ -49,5 +55,7 @@ def test_a_resent_file_has_changed_only_if_more_than_its_layout_has(spark):
 
     assert sorted_rows(changes) == [
         ("moved.json", 2, True, False),
+        ("other fielder.json", 2, False, True),
+        ("powerplay.json", 2, False, True),
         ("rescored.json", 2, False, True),
     ]
