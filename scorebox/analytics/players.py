@@ -7,6 +7,7 @@ from scorebox.functions import scoring
 from scorebox.functions.scoring import ratio, run_rate, strike_rate, total
 from scorebox.operators.sequences import running_totals, runs_of, trailing_totals
 from scorebox.schemas import INNINGS
+from scorebox.sources.store import Store
 
 STATISTICS_VIEW = "player_statistics"
 
@@ -24,10 +25,10 @@ def player_statistics(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return _careers(deliveries, matches).drop("lone_role")
 
 
-def define_statistics_view(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Make `player_statistics` available to SQL in this session, and return it."""
-    player_statistics(deliveries, matches).createOrReplaceTempView(STATISTICS_VIEW)
-    return deliveries.sparkSession.table(STATISTICS_VIEW)
+def define_statistics_view(store: Store) -> DataFrame:
+    """Make `player_statistics` a view of this session that follows later loads, and return it."""
+    tables = ["dw_match_innings", "dw_match_info"]
+    return store.define_view(STATISTICS_VIEW, player_statistics, tables)
 
 
 def top_player_statistics(deliveries: DataFrame, matches: DataFrame, count: int = 20) -> DataFrame:

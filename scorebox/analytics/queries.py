@@ -19,7 +19,7 @@ from scorebox.sources.store import Store, read_table, read_tables
 
 def player_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Define the view of every player's batting and bowling figures, and return it."""
-    return players.define_statistics_view(*_facts(spark, folder))
+    return players.define_statistics_view(Store.existing(spark, folder, ["dw_match_innings"]))
 
 
 def top_player_statistics(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,18 +6,21 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from scorebox.analytics import estimates
 from scorebox.catalog import QUERIES
 from scorebox.ingest import raw
-from scorebox.plans import batch, incremental, reports
+from scorebox.ingest.rules import BATCH_RULES, INCREMENTAL_RULES
+from scorebox.plans import batch, incremental, reports, training
 from scorebox.quality import stored
 from scorebox.schemas import TABLES, WAREHOUSE_TABLES
 from scorebox.session import start_session
 from scorebox.sources import uploads
 from scorebox.sources.store import Store, existing_table, read_table, read_tables
-from scorebox.streaming import feeds, live
-from scorebox.streaming.batches import FILES_PER_BATCH, Schedule
-from scorebox.warehouse import exports, identity, repairs
+from scorebox.streaming import feeds, live, supervision
+from scorebox.streaming.batches import Schedule, committed_rows
+from scorebox.warehouse import compaction, exports, identity, repairs
 
 REPAIRS = {
     "repeated-deliveries": repairs.drop_repeated_deliveries,
@@ -26,6 +29,8 @@ REPAIRS = {
     "player-identities": identity.resolve_players,
 }
 
+RULES = {"build": BATCH_RULES, "follow": INCREMENTAL_RULES}
+
 # Each live job, and the tables whose rows it follows.
 LIVE_JOBS = {
     "player-totals": (live.keep_player_totals, ["stg_match_innings"]),
@@ -50,10 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(store: Store, args: Namespace) -> None:
     """Load match files through the raw and staging layers into the warehouse."""
-    if args.files:
-        arrived = uploads.read_folder(store.spark, args.files, args.pattern)
-    else:
-        arrived = raw.landed_uploads(store.spark, args.landing)
+    arrived = _uploads(store, args, args.pattern)
     for name, count in batch.build_warehouse(store, arrived).items():
         print(f"{name:20}{count:>15,}")
     if args.reports:
@@ -62,14 +64,33 @@ def _build(store: Store, args: Namespace) -> None:
 
 def _follow(store: Store, args: Namespace) -> None:
     """Keep the warehouse current as match files arrive."""
-    arrivals = _arrivals(store, args, uploads.MATCH_FILES)
-    incremental.keep_warehouse_current(store, arrivals, _schedule(args)).awaitTermination()
+    _run_feed(incremental.keep_warehouse_current, store, args)
 
 
 def _ingest(store: Store, args: Namespace) -> None:
-    """Append arriving match files to the raw table, and take them no further."""
-    arrivals = _arrivals(store, args, uploads.MATCH_FILES)
-    feeds.ingest_raw(store, arrivals, _schedule(args)).awaitTermination()
+    """Add arriving match files to the raw table, and take them no further."""
+    _run_feed(feeds.ingest_raw, store, args)
+
+
+def _status(store: Store, args: Namespace) -> None:
+    """Show what a `follow` or `ingest` feed has finished, and what still waits for it."""
+    if args.files:
+        status = supervision.folder_status(store.spark, args.files, Schedule(args.progress))
+    else:
+        landed = read_table(store.spark, args.landing, "landing_files")
+        status = supervision.feed_status(landed, Schedule(args.progress))
+    for name, value in status.first().asDict().items():
+        print(f"{name:20}{value}")
+
+
+def _refresh(store: Store, args: Namespace) -> None:
+    """Offer a stopped feed its whole source again, and load the files that it has missed."""
+    feed = feeds.ingest_raw if args.raw_only else incremental.keep_warehouse_current
+    stream = _arrivals(store, args, uploads.MATCH_FILES)
+    source = _uploads(store, args, uploads.MATCH_FILES)
+    files = supervision.refresh(feed, store, stream, source, _schedule(args))
+    for status, count in sorted(files.groupBy("status").count().collect()):
+        print(f"{status:20}{count:>15,}")
 
 
 def _follow_raw(store: Store, args: Namespace) -> None:
@@ -79,14 +100,15 @@ def _follow_raw(store: Store, args: Namespace) -> None:
 
 def _monitor(store: Store, args: Namespace) -> None:
     """Keep hourly figures on the file feed in live_ingest_monitor."""
-    live.keep_ingest_monitor(store, _arrivals(store, args, "*"), _schedule(args)).awaitTermination()
+    arrivals = _arrivals(store, args, "*")
+    _wait_for(store, live.keep_ingest_monitor(store, arrivals, _schedule(args)), args)
 
 
 def _live(store: Store, args: Namespace) -> None:
     """Keep a live table current from the rows that reach the staging tables."""
     job, sources = LIVE_JOBS[args.job]
-    streams = (store[name].stream_rows(FILES_PER_BATCH) for name in sources)
-    job(store, *streams, _schedule(args)).awaitTermination()
+    streams = (committed_rows(store[name], _schedule(args)) for name in sources)
+    _wait_for(store, job(store, *streams, _schedule(args)), args)
 
 
 def _load_staged(store: Store, args: Namespace) -> None:
@@ -94,6 +116,11 @@ def _load_staged(store: Store, args: Namespace) -> None:
     batch.load_staged_batch(store)
 
 
+def _stage_resent(store: Store, args: Namespace) -> None:
+    """Stage the latest version of every re-sent file, for `repair corrected-matches`."""
+    batch.stage_resent_files(store, RULES[args.rules])
+
+
 def _report(store: Store, args: Namespace) -> None:
     """Publish the standard reports and checks."""
     print("Published", ", ".join(reports.publish_reports(store)))
@@ -123,9 +150,24 @@ def _export(store: Store, args: Namespace) -> None:
 
 
 def _compact(store: Store, args: Namespace) -> None:
-    """Rewrite tables that many loads have added to in one piece."""
+    """Merge the small files of tables into large ones. Loads may go on meanwhile."""
     for name in args.tables:
-        store[name].compact()
+        table = existing_table(store.spark, store.root, name)
+        before, after = compaction.compact_table(table, args.rows_per_file)
+        print(f"{name}: {before:,} files before, {after:,} after")
+
+
+def _train(store: Store, args: Namespace) -> None:
+    """Train the forecasts and batting styles, and keep them in the store."""
+    training.train_models(store)
+
+
+def _sketch(store: Store, args: Namespace) -> None:
+    """Estimate each season's players from sketches, which later loads then keep current."""
+    table = store["season_sketches"]
+    if args.rebuild or not table.exists():
+        table.replace(estimates.season_sketches(*store.read("dw_match_innings", "dw_match_info")))
+    _deliver(estimates.distinct_players(table.read()), args)
 
 
 def _query(store: Store, args: Namespace) -> None:
@@ -147,10 +189,32 @@ def _sql(store: Store, args: Namespace) -> None:
     _deliver(store.spark.sql(args.statement), args)
 
 
+def _run_feed(feed: supervision.Feed, store: Store, args: Namespace) -> None:
+    if args.files:
+        supervision.follow_folder(feed, store, args.files, _schedule(args), args.files_per_batch)
+    else:
+        _wait_for(store, feed(store, _arrivals(store, args, "*"), _schedule(args)), args)
+
+
+def _wait_for(store: Store, job: StreamingQuery, args: Namespace) -> None:
+    """Wait until `job` ends, or a stream that supplies it fails."""
+    if args.once:
+        job.awaitTermination()
+    else:
+        store.spark.streams.awaitAnyTermination()
+
+
+def _uploads(store: Store, args: Namespace, pattern: str) -> DataFrame:
+    if args.files:
+        return uploads.read_folder(store.spark, args.files, pattern)
+    return raw.landed_uploads(store.spark, args.landing)
+
+
 def _arrivals(store: Store, args: Namespace, pattern: str) -> DataFrame:
     if args.files:
         return uploads.stream_folder(store.spark, args.files, pattern, args.files_per_batch)
-    return existing_table(store.spark, args.landing, "landing_files").stream_rows()
+    landing = existing_table(store.spark, args.landing, "landing_files")
+    return committed_rows(landing, _schedule(args))
 
 
 def _schedule(args: Namespace) -> Schedule:
@@ -181,19 +245,29 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--pattern", default="*", help="glob for the names in --files")
     build.add_argument("--reports", action="store_true", help="also publish the reports")
     for name, run in (("follow", _follow), ("ingest", _ingest), ("monitor", _monitor)):
-        feed = command(name, run, _input_options, _schedule_options)
-        feed.add_argument("--files-per-batch", type=int, help="work off --files in such steps")
+        command(name, run, _feed_options, _schedule_options)
+    command("status", _status, _input_options, _progress_option)
+    refresh = command("refresh", _refresh, _feed_options, _progress_option)
+    refresh.add_argument("--raw-only", action="store_true", help="the feed is an `ingest`")
+    refresh.set_defaults(once=True, state_partitions=None)
     command("follow-raw", _follow_raw, _schedule_options)
     command("live", _live, _schedule_options).add_argument("job", choices=LIVE_JOBS)
     command("load-staged", _load_staged)
+    resent = command("stage-resent", _stage_resent)
+    resent.add_argument("--rules", choices=RULES, default="build", help="read as this job does")
     command("report", _report)
+    command("train", _train)
+    sketch = command("sketch", _sketch, _result_options)
+    sketch.add_argument("--rebuild", action="store_true", help="start anew, as after a repair")
     command("check", _check)
     command("repair", _repair).add_argument("fault", choices=REPAIRS)
     export = command("export", _export)
     export.add_argument("shape", choices=["mart", "documents"])
     export.add_argument("--output", required=True, help="new folder to write to")
     export.add_argument("--compression", default="none", help="codec for documents, such as gzip")
-    command("compact", _compact).add_argument("tables", nargs="+", choices=TABLES, metavar="table")
+    compact = command("compact", _compact)
+    compact.add_argument("tables", nargs="+", choices=TABLES, metavar="table")
+    compact.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
     query = command("query", _query, _result_options)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     command("show", _show, _result_options).add_argument("name")
@@ -207,8 +281,22 @@ def _input_options(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--landing", help="folder that holds the table landing_files")
 
 
-def _schedule_options(parser: argparse.ArgumentParser) -> None:
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    _input_options(parser)
+    parser.add_argument(
+        "--files-per-batch",
+        type=int,
+        default=uploads.MATCH_FILES_PER_BATCH,
+        help="work off --files in such steps; default: %(default)s",
+    )
+
+
+def _progress_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--progress", required=True, help="folder that remembers what is done")
+
+
+def _schedule_options(parser: argparse.ArgumentParser) -> None:
+    _progress_option(parser)
     parser.add_argument("--interval", default=Schedule.interval, help="default: %(default)s")
     parser.add_argument("--once", action="store_true", help="catch up, then end")
     parser.add_argument("--state-partitions", type=int, help="for live figures; about one per core")

@@ -5,11 +5,11 @@ The expressions are put together as SQL, since they follow the nesting of a sche
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebox.functions.variant import text_sql
+from scorebox.functions.variant import number_sql, text_sql
 
 # Standard JSON only. Any error, of syntax or of shape, fills the field `_error`.
 _STRICT = """map(
@@ -19,6 +19,14 @@ _STRICT = """map(
 )"""
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count when `spark` parses JSON as a variant.
+
+    That is what it does for a struct. By default it would give up on the whole text instead.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def whole_object(column: str, fields: str) -> Column:
     """A struct of the top-level `fields` if `column` is exactly one JSON object, else null.
 
@@ -38,12 +46,15 @@ def typed_field(column: str, name: str, kind: T.DataType) -> Column:
 
     Parsing straight into `kind` is fast, but one misshapen value spoils those after it, and a
     list or object in place of a string comes back as its JSON. The few documents that show signs
-    of either are parsed again as a variant and converted value by value.
+    of either are parsed again as a variant and converted value by value, which needs
+    `accept_repeated_keys`. One that is too large for a variant keeps its first reading.
     """
     parsed = _parsed(column, f"{name} {kind.simpleString()}")
     strings = ", ".join(["array('')", *_all_strings(f"array(it.{name})", kind)])
     looks_nested = f"exists(concat({strings}), s -> startswith(s, '[') OR startswith(s, '{{'))"
-    careful = _converted(f"try_variant_get(try_parse_json({column}), '$.{name}')", kind)
+    converted = _converted(f"try_variant_get(whole, '$.{name}')", kind)
+    careful = f"if(whole IS NULL, it.{name}, {converted})"
+    careful = f"transform(array(try_parse_json({column})), whole -> {careful})[0]"
     result = f"if(it._error IS NOT NULL OR {looks_nested}, {careful}, it.{name})"
     return F.expr(_using(parsed, result))
 
@@ -85,5 +96,9 @@ def _converted(value: str, kind: T.DataType, depth: int = 0) -> str:
                 for field in kind
             )
             return f"named_struct({', '.join(members)})"
+        case T.MapType():
+            members = f"try_variant_get({value}, '$', 'map<string, variant>')"
+            member = _converted(f"item{depth}", kind.valueType, depth + 1)
+            return f"transform_values({members}, (_, item{depth}) -> {member})"
         case _:
-            return f"try_variant_get({value}, '$', '{kind.simpleString()}')"
+            return number_sql(value, kind.simpleString())

@@ -31,6 +31,11 @@ def keys(column: str) -> Column:
     return F.sort_array(F.map_keys(F.try_variant_get(column, "$", "map<string, variant>")))
 
 
+def whole_number(column: str, path: str) -> Column:
+    """The whole number at `path`, also if it is in quotes. A flag or a fraction is none."""
+    return F.expr(number_sql(column, "bigint", path))
+
+
 def date(column: str, path: str) -> Column:
     """The date at `path`, if it is a real day written YYYY-MM-DD."""
     written = F.try_variant_get(column, path, "string")
@@ -48,6 +53,12 @@ def text_sql(value: str, path: str = "$") -> str:
     return f"coalesce(string({read_as('binary')}), {number_or_flag})"
 
 
+def number_sql(value: str, kind: str, path: str = "$") -> str:
+    """SQL for the number at `path` as the type `kind`; null unless it is written as one."""
+    # A direct cast would turn `true` into 1 and cut 2.7 down to 2.
+    return f"try_cast(try_variant_get({value}, '{path}', 'string') AS {kind})"
+
+
 def _texts_sql(value: str, path: str = "$") -> str:
     elements = f"try_variant_get({value}, '{path}', 'array<variant>')"
     return f"array_compact(transform({elements}, element -> {text_sql('element')}))"

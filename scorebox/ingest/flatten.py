@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebox.functions.json_text import typed_field
+from scorebox.functions.json_text import accept_repeated_keys, typed_field
 from scorebox.schemas import DOUBLE, INT, TEXT, schema
 
 Fields = Mapping[str, T.DataType]
@@ -43,6 +43,7 @@ def flatten_deliveries(raw: DataFrame, fields: Fields, keep: Sequence[str] = ())
     Returns `filename`, the columns in `keep`, `inning_id`, `batting_team`, the innings' first
     `powerplay`, `over_no`, `ball_in_over`, and the struct `ball` with `fields`.
     """
+    accept_repeated_keys(raw.sparkSession)
     match_columns = ["filename", *keep]
     innings_columns = [*match_columns, "inning_id", "batting_team", "powerplay"]
     innings = _numbered(raw, match_columns, typed_innings(fields), "inning_id", "innings")

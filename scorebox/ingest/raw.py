@@ -7,16 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebox.functions.json_text import typed_field, whole_object
-from scorebox.operators.joins import unseen
+from scorebox.functions.json_text import accept_repeated_keys, typed_field, whole_object
+from scorebox.operators.joins import fetch, lookup, restrict, unseen
 from scorebox.operators.parallel import run_together, spread
 from scorebox.operators.ranking import first_of_each
 from scorebox.schemas import TEXT, schema
+from scorebox.sources.scratch import materialize
 from scorebox.sources.store import Store
 from scorebox.sources.uploads import MATCH_FILE_SUFFIX
 
 log = logging.getLogger(__name__)
 
+# An upload is known by its name and time of arrival.
+UPLOAD = ["filename", "arrived_at"]
+# Of a file's versions the earliest counts, and of simultaneous ones the smallest text.
+_PRECEDENCE = ["arrived_at", "content"]
+
 
 class RawLoad(NamedTuple):
     """What one load wrote to the raw table and to the quarantine."""
@@ -25,13 +31,20 @@ class RawLoad(NamedTuple):
     rejected: DataFrame
 
 
+class NewDocuments(NamedTuple):
+    """The `documents` that a feed put in the raw table, and any that they `superseded` there."""
+
+    documents: DataFrame
+    superseded: DataFrame | None
+
+
 def landed_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The `landing_files` of the store at `folder`, or else the uploads that it has taken in."""
     store = Store.existing(spark, folder, ["landing_files", "raw_data"])
     if store["landing_files"].exists():
         return spread(store["landing_files"].read())
-    loaded, rejected = store.read("raw_data", "quarantined_files")
-    return spread(loaded.drop("info").unionByName(rejected))
+    loaded, resent, rejected = store.read("raw_data", "resent_files", "quarantined_files")
+    return spread(loaded.unionByName(resent).drop("info").unionByName(rejected))
 
 
 def is_match_file() -> Column:
@@ -46,6 +59,7 @@ def upload_size() -> Column:
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Add `readable`, whether the upload is one JSON object, and that object's `info`."""
+    accept_repeated_keys(uploads.sparkSession)
     # As the output of a generator the text is parsed once. As a plain column, Spark would copy
     # the parsing into every filter that mentions it.
     parsed = F.explode(F.array(whole_object("content", "info: variant")))
@@ -65,42 +79,81 @@ def unreadable(uploads: DataFrame) -> DataFrame:
 
 
 def first_versions(raw: DataFrame) -> DataFrame:
-    """The earliest document of each filename; among simultaneous ones, the smallest text."""
-    return first_of_each(raw, ["filename"], ["arrived_at", "content"])
+    """The document of each filename that counts. This shuffles them all, so it suits a batch."""
+    return first_of_each(raw, ["filename"], _PRECEDENCE)
+
+
+def resent_names(raw: DataFrame) -> DataFrame:
+    """The filenames that several of the stored documents `raw` have."""
+    repeated = raw.groupBy("filename").count().where("count > 1")
+    return materialize(repeated.select("filename"), "resent-names")
+
+
+def stored_first_versions(raw: DataFrame) -> DataFrame:
+    """`first_versions` of a whole table: only the texts of re-sent names are shuffled."""
+    resent = resent_names(raw)
+    contested = first_versions(raw.join(resent, "filename", "left_semi"))
+    return raw.join(resent, "filename", "left_anti").unionByName(contested)
 
 
 def load_uploads(store: Store, uploads: DataFrame) -> RawLoad:
     """Append every readable upload to the raw table and every other one to the quarantine.
 
-    Uploads that an earlier load stored, known by name and arrival time, are not stored again.
+    Uploads that an earlier load stored, known by name and arrival time, are not parsed or stored
+    again. Of the others, only those that the raw table did not take are looked at a second time.
     """
     raw, quarantine = store["raw_data"], store["quarantined_files"]
-    upload = ["filename", "arrived_at"]
-    loaded, rejected = run_together(
-        store.spark,
-        lambda: raw.append(documents(unseen(uploads, raw.read(), upload))),
-        lambda: quarantine.append(unreadable(unseen(uploads, quarantine.read(), upload))),
-    )
+    if not raw.exists():
+        loaded = raw.append(documents(uploads))
+    else:
+        stored = raw.read().select(UPLOAD).union(quarantine.read().select(UPLOAD))
+        fresh = materialize(unseen(uploads.select(UPLOAD), stored, UPLOAD), "new-uploads")
+        loaded = raw.read().limit(0)
+        if not fresh.isEmpty():
+            loaded = raw.append(documents(uploads.join(fresh, UPLOAD, "left_semi")))
+    left_out = uploads.select(UPLOAD).exceptAll(raw.read().select(UPLOAD))
+    suspects = restrict(uploads, unseen(left_out, quarantine.read(), UPLOAD), UPLOAD)
+    rejected = quarantine.append(unreadable(suspects))
     counts = run_together(store.spark, loaded.count, rejected.count)
     log.info("Loaded %d files and rejected %d", *counts)
     return RawLoad(loaded, rejected)
 
 
-def load_first_versions(store: Store, uploads: DataFrame, label: str) -> RawLoad:
-    """Append the first readable version of each match file that the raw table lacks.
+def load_first_versions(store: Store, parsed: DataFrame, label: str) -> NewDocuments:
+    """Give the raw table the first readable version of each file in one stored batch of a feed.
 
-    This is one batch of a feed, and a version that an earlier batch stored always stays.
-    An unreadable upload goes to the quarantine and does not block its name.
+    `parsed` is from `parse_uploads`. A version that comes before the stored one takes its place,
+    so the table does not depend on where batches end; but not if it is `offered_again`. Later
+    versions go to `resent_files`, unreadable ones to the quarantine, where they block no name.
     """
-    raw, quarantine = store["raw_data"], store["quarantined_files"]
-    match_files = spread(uploads).where(is_match_file())
-    new_documents = documents(unseen(match_files, raw.read(), ["filename"]))
-    loaded, rejected = run_together(
+    raw = store["raw_data"]
+    readable = parsed.where("readable")
+
+    def store_winners() -> DataFrame:
+        winners = first_versions(readable)
+        if not raw.exists():
+            return raw.append(winners, label)
+        held = first_versions(fetch(raw.read(), readable, "filename"))
+        held = held.select("filename", F.struct(_PRECEDENCE).alias("held"))
+        contest = winners.join(held, "filename", "left")
+        supersedes = ~F.col("offered_again") & (F.struct(_PRECEDENCE) < F.col("held"))
+        write = raw.append if contest.where(supersedes).isEmpty() else raw.upsert
+        return write(contest.where(F.isnull("held") | supersedes), label)
+
+    loaded, _ = run_together(
         store.spark,
-        lambda: raw.append(first_versions(new_documents), label),
-        lambda: quarantine.append(unreadable(match_files), label),
+        store_winners,
+        lambda: store["quarantined_files"].append(parsed.where("NOT readable"), label),
     )
-    return RawLoad(loaded, rejected)
+    superseded = raw.superseded_by([raw.commits.labelled(label)])
+    if superseded is not None:
+        readable = readable.unionByName(superseded, allowMissingColumns=True)
+    first = fetch(raw.read(), readable, "filename").groupBy("filename")
+    first = first.agg(F.min("arrived_at").alias("first_at"))
+    store["resent_files"].append(
+        lookup(readable, first, "filename").where("arrived_at > first_at"), label
+    )
+    return NewDocuments(loaded, superseded)
 
 
 def load_receipts(load: RawLoad) -> DataFrame:

@@ -93,4 +93,5 @@ def in_powerplay(over_no: Column, first: Column, last: Column) -> Column:
 
 
 def _won_by(unit: str) -> Column:
-    return F.concat(variant.text("info", f"$.outcome.by.{unit}"), F.lit(f" {unit}"))
+    amount = variant.whole_number("info", f"$.outcome.by.{unit}")
+    return F.concat(amount.cast("string"), F.lit(f" {unit}"))

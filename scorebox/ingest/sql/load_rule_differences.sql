@@ -42,6 +42,6 @@ SELECT filename,
     coalesce(balls, 0) AS deliveries,
     coalesce(extras, 0) AS extra_type_diffs,
     coalesce(flags, 0) AS powerplay_diffs,
-    ((json_value(content, '$.info.outcome.by.runs')->>'$') IS NULL)
-        = ((json_value(content, '$.info.outcome.by.wickets')->>'$') IS NULL) AS margin_differs
+    (try_cast(content->>'$.info.outcome.by.runs' AS BIGINT) IS NULL)
+        = (try_cast(content->>'$.info.outcome.by.wickets' AS BIGINT) IS NULL) AS margin_differs
 FROM documents LEFT JOIN tallies USING (document_no)

@@ -15,8 +15,8 @@ SELECT filename,
     json_value(info, '$.toss.decision')->>'$' AS toss_decision,
     json_value(info, '$.outcome.winner')->>'$' AS match_winner,
     coalesce(
-        (json_value(info, '$.outcome.by.runs')->>'$') || ' runs',
-        (json_value(info, '$.outcome.by.wickets')->>'$') || ' wickets',
+        try_cast(info->>'$.outcome.by.runs' AS BIGINT) || ' runs',
+        try_cast(info->>'$.outcome.by.wickets' AS BIGINT) || ' wickets',
         'No Result'
     ) AS margin,
     json_value(info, '$.event.name')->>'$' AS event_name,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebox.functions import variant
 from scorebox.ingest.flatten import EXTRAS, PEOPLE, POWERPLAY, RUNS, WICKETS, flatten_deliveries
 from scorebox.ingest.rules import BATCH_RULES, Rules, in_powerplay, with_default_powerplay
+from scorebox.operators.joins import lookup
 from scorebox.operators.parallel import run_together
 from scorebox.sources.store import Store
 
@@ -29,9 +30,14 @@ def teams(raw: DataFrame) -> DataFrame:
 
 def players(raw: DataFrame) -> DataFrame:
     """The distinct pairs of player and team in the squad lists."""
-    squads = F.explode(variant.text_lists("info", "$.players")).alias("team_name", "squad")
-    listed = raw.select(squads).select(F.explode("squad").alias("player_name"), "team_name")
-    return listed.distinct()
+    return _squads(raw).select(F.explode("squad").alias("player_name"), "team_name").distinct()
+
+
+def known_squads(raw: DataFrame, stored_teams: DataFrame) -> DataFrame:
+    """Per filename, the `players` of teams that the document itself or `stored_teams` names."""
+    stored = stored_teams.select("team_name", F.lit(True).alias("is_stored")).distinct()
+    known = lookup(_squads(raw), stored, "team_name", "left").where("is_own OR is_stored")
+    return known.select("filename", F.explode("squad").alias("player_name"), "team_name")
 
 
 def matches(raw: DataFrame, rules: Rules = BATCH_RULES) -> DataFrame:
@@ -100,5 +106,11 @@ def match_date() -> Column:
     return variant.date("info", "$.dates[0]")
 
 
+def _squads(raw: DataFrame) -> DataFrame:
+    squads = F.explode(variant.text_lists("info", "$.players")).alias("team_name", "squad")
+    listed = raw.select("filename", variant.texts("info", "$.teams").alias("own"), squads)
+    return listed.withColumn("is_own", F.array_contains("own", F.col("team_name"))).drop("own")
+
+
 def _info(path: str) -> Column:
     return variant.text("info", f"$.{path}")

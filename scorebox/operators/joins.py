@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from scorebox.sources.scratch import materialize
 
+_FEW_KEYS = 200
+
 
 def lookup(
     rows: DataFrame,
@@ -53,6 +55,17 @@ def mentioned(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(stored, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def fetch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`mentioned`, for a stored `batch`. If that has few keys, they go to the scan as a filter.
+
+    Parquet then skips all of a table sorted by `key` but the pages that hold them.
+    """
+    keys = batch.select(key).distinct().take(_FEW_KEYS + 1)
+    if len(keys) > _FEW_KEYS:
+        return mentioned(stored, batch, [key])
+    return stored.where(F.col(key).isin([value for (value,) in keys]))
+
+
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose `keys` are not `stored`.
 

@@ -1,32 +1,39 @@
 """The batch job: from a set of match files to a warehouse in one run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebox.ingest import raw, staging
-from scorebox.ingest.rules import BATCH_RULES, ensure_default_powerplays
+from scorebox.ingest.rules import BATCH_RULES, Rules, ensure_default_powerplays
+from scorebox.operators.joins import restrict, unseen
+from scorebox.operators.ranking import first_of_each
 from scorebox.quality.counts import report_row_counts
 from scorebox.schemas import RAW_TABLES, STAGING_TABLES, WAREHOUSE_TABLES
 from scorebox.sources.store import Store
-from scorebox.warehouse.loads import Loaded, load_warehouse
+from scorebox.warehouse.loads import Loaded, load_warehouse, without_deliveries
 
 
 def build_warehouse(store: Store, uploads: DataFrame) -> dict[str, int]:
     """Take `uploads` through the raw, staging and warehouse layers; returns all row counts.
 
     Teams and players come from every document, a match only from the first of its filename.
-    Running it again adds what is new and nothing else.
+    Running it again flattens only the matches that lack deliveries. If no file is new, it only
+    makes up for the steps that an earlier run did not finish.
     """
     powerplays = ensure_default_powerplays(store)
     raw.load_uploads(store, uploads)
     documents = store["raw_data"].read()
-    originals = store["stg_raw_data"].replace(raw.first_versions(documents))
-    staged = staging.Staged(
-        staging.teams(documents),
-        staging.players(documents),
-        staging.matches(originals, BATCH_RULES),
-        staging.deliveries(originals, powerplays, BATCH_RULES),
-    )
-    load_warehouse(store, staging.replace_staging(store, staged), drop_repeats=False)
+    label = f"build_{store['raw_data'].version()}"
+    if store["dw_match_innings"].commits.labelled(label) is None:
+        originals = raw.stored_first_versions(_not_fully_loaded(store, documents))
+        staged = staging.Staged(
+            staging.teams(documents),
+            staging.players(documents),
+            staging.matches(originals, BATCH_RULES),
+            staging.deliveries(originals, powerplays, BATCH_RULES),
+        )
+        staged = staging.replace_staging(store, staged, label)
+        load_warehouse(store, staged, drop_repeats=False, label=label)
     return report_row_counts(store, RAW_TABLES + STAGING_TABLES + WAREHOUSE_TABLES)
 
 
@@ -35,3 +42,29 @@ def load_staged_batch(store: Store) -> Loaded:
     loaded = load_warehouse(store, staging.Staged(*store.read(*STAGING_TABLES)))
     report_row_counts(store, WAREHOUSE_TABLES)
     return loaded
+
+
+def stage_resent_files(store: Store, rules: Rules = BATCH_RULES) -> staging.Staged:
+    """Stage the latest version of every file that was sent again, for a repair to put in place."""
+    stored, resent = store.read("raw_data", "resent_files")
+    versions = stored.unionByName(resent)
+    versions = versions.join(raw.resent_names(versions), "filename", "left_semi")
+    latest = first_of_each(versions, ["filename"], [F.desc("arrived_at"), "content"])
+    latest = store["stg_raw_data"].replace(latest)
+    staged = staging.Staged(
+        staging.teams(latest),
+        staging.players(latest),
+        staging.matches(latest, rules),
+        staging.deliveries(latest, ensure_default_powerplays(store), rules),
+    )
+    return staging.replace_staging(store, staged)
+
+
+def _not_fully_loaded(store: Store, documents: DataFrame) -> DataFrame:
+    """The `documents` whose filename has no match yet, or one without deliveries."""
+    if not store["dw_match_info"].exists():
+        return documents
+    matches, deliveries = store.read("dw_match_info", "dw_match_innings")
+    new = unseen(documents.select("filename"), matches, ["filename"])
+    unfilled = without_deliveries(matches, deliveries).select("filename")
+    return restrict(documents, new.union(unfilled).distinct(), ["filename"])

@@ -1,4 +1,11 @@
-"""The incremental job: keep a warehouse current as match files arrive."""
+"""The incremental job: keep a warehouse current as match files arrive.
+
+Where its batches end must not matter. So a document may rely only on the teams and players that it
+lists itself and on those that were *established* when the feed first started. Another file may
+well add more, but whether that file has come yet is a matter of chance.
+"""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +15,16 @@ from scorebox.functions import variant
 from scorebox.ingest import raw, staging
 from scorebox.ingest.rules import INCREMENTAL_RULES, ensure_default_powerplays
 from scorebox.ingest.staging import Staged
-from scorebox.operators.joins import lookup
-from scorebox.schemas import TEXT, schema
-from scorebox.sources.scratch import temporarily_stored
+from scorebox.operators.joins import lookup, unseen
+from scorebox.operators.parallel import run_together
+from scorebox.schemas import WAREHOUSE_TABLES
+from scorebox.sources.filesystem import FileSystem
+from scorebox.sources.scratch import Workspace, temporarily_stored
 from scorebox.sources.store import Store
-from scorebox.sources.table import Table
-from scorebox.streaming.batches import COMPACT_AFTER_BATCHES, BatchHandler, Schedule
-from scorebox.streaming.feeds import feed_staging
-from scorebox.warehouse.loads import load_warehouse
+from scorebox.streaming import feeds
+from scorebox.streaming.batches import Schedule
+from scorebox.warehouse.loads import Loaded, load_warehouse
+from scorebox.warehouse.retraction import retract
 
 
 def keep_warehouse_current(store: Store, uploads: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -24,32 +33,28 @@ def keep_warehouse_current(store: Store, uploads: DataFrame, schedule: Schedule)
     Every write carries the batch's label, so after a stop at any step the job picks up with the
     first write that is missing.
     """
-    load_documents = _document_loader(store, schedule)
-
-    def load(rows: DataFrame, label: str) -> None:
-        load_documents(raw.load_first_versions(store, rows, label).loaded, label)
-
-    return schedule.start(uploads, load)
+    return feeds.ingest_raw(store, uploads, schedule, then=_document_loader(store, schedule))
 
 
 def follow_raw_table(store: Store, schedule: Schedule) -> StreamingQuery:
-    """Like `keep_warehouse_current`, for documents that another job appends to the raw table."""
+    """Like `keep_warehouse_current`, for documents that another job adds to the raw table."""
     load_documents = _document_loader(store, schedule)
 
-    def load(appended: DataFrame, label: str) -> None:
-        with temporarily_stored(store.spark, raw.first_versions(appended)) as documents:
-            load_documents(documents, label)
+    def load(new: raw.NewDocuments, label: str) -> None:
+        with temporarily_stored(store.spark, raw.first_versions(new.documents)) as documents:
+            load_documents(new._replace(documents=documents), label)
 
-    return feed_staging(store, schedule, then=load)
+    return feeds.feed_staging(store, schedule, then=load)
 
 
-def _document_loader(store: Store, schedule: Schedule) -> BatchHandler:
+def _document_loader(store: Store, schedule: Schedule) -> feeds.DocumentHandler:
     """A handler that stages and loads a batch of documents, one per filename."""
     powerplays = ensure_default_powerplays(store)
-    first_start = Table(store.spark, f"{schedule.progress}/teams", schema(team_name=TEXT))
-    established = first_start.replace(store["dw_teams"].read(), label="first_start")
+    versions = _versions_at_first_start(store, schedule)
+    established = Loaded(*(store[name].read(versions[name]) for name in WAREHOUSE_TABLES))
 
-    def load(documents: DataFrame, label: str) -> None:
+    def load(new: raw.NewDocuments, label: str) -> None:
+        documents = new.documents
         staged = Staged(
             staging.teams(documents),
             staging.players(documents),
@@ -57,21 +62,43 @@ def _document_loader(store: Store, schedule: Schedule) -> BatchHandler:
             staging.deliveries(documents, powerplays, INCREMENTAL_RULES),
         )
         staged = staging.replace_staging(store, staged, label)
-        strange_teams = _strange_teams(documents, staged, established)
-        with temporarily_stored(store.spark, strange_teams) as strange:
-            load_warehouse(store, _without(staged, strange), drop_repeats=False, label=label)
-        for dimension in ("dw_teams", "dw_players"):
-            store[dimension].compact(COMPACT_AFTER_BATCHES)
+        if new.superseded is not None:
+            retract(store, established, new.superseded, f"{label}_retract")
+        if store["dw_teams"].version() > versions["dw_teams"]:
+            _lower_team_types(store, established.teams, staged.teams, f"{label}_types")
+        squads = staging.known_squads(documents, established.teams)
+        with Workspace(store.spark) as work:
+            teams, awards = run_together(
+                store.spark,
+                lambda: work.store(_strange_teams(documents, staged, established.teams)),
+                lambda: work.store(_strange_awards(staged.matches, squads, established.players)),
+            )
+            known = _without(staged, teams, awards)._replace(players=squads)
+            load_warehouse(store, known, drop_repeats=False, label=label)
 
     return load
 
 
-def _strange_teams(documents: DataFrame, staged: Staged, established: DataFrame) -> DataFrame:
-    """Per filename, the teams it mentions but neither lists itself nor finds `established`.
+def _versions_at_first_start(store: Store, schedule: Schedule) -> dict[str, int]:
+    files = FileSystem(store.spark, schedule.progress)
+    versions = {name: store[name].version() for name in WAREHOUSE_TABLES}
+    files.publish(schedule.progress, "first_start", json.dumps(versions))
+    return json.loads(files.read_text(f"{schedule.progress}/first_start"))
 
-    Another file may well add such a team. But if that counted, whether a match loads would depend
-    on which files happen to share its batch.
-    """
+
+def _lower_team_types(store: Store, established: DataFrame, staged: DataFrame, label: str) -> None:
+    """A team that the feed has added gets the smallest type of any batch, not of its first."""
+    types = staged.groupBy("team_name").agg(F.min("team_type").alias("staged_type"))
+    lowest = F.least("team_type", "staged_type")
+    lowered = store["dw_teams"].read().join(types, "team_name")
+    lowered = lowered.where(~lowest.eqNullSafe(F.col("team_type"))).withColumn("team_type", lowest)
+    lowered = unseen(lowered, established, ["team_id"])
+    if not lowered.isEmpty():
+        store["dw_teams"].upsert(lowered, label)
+
+
+def _strange_teams(documents: DataFrame, staged: Staged, established: DataFrame) -> DataFrame:
+    """Per filename, the teams it mentions but neither lists itself nor finds `established`."""
     winners = staged.matches.select("filename", F.explode(F.array("toss_winner", "match_winner")))
     batting = staged.deliveries.select("filename", "batting_team")
     listed = documents.select("filename", F.explode(variant.texts("info", "$.teams")))
@@ -87,18 +114,24 @@ def _strange_teams(documents: DataFrame, staged: Staged, established: DataFrame)
     return lookup(unlisted, established, "team_name", "left_anti").select("filename", "team_name")
 
 
-def _without(staged: Staged, strange: DataFrame) -> Staged:
-    """Drop the matches and innings that need a strange team, and forget a strange winner."""
+def _strange_awards(matches: DataFrame, squads: DataFrame, established: DataFrame) -> DataFrame:
+    """Per filename, a player of the match who is neither in its `squads` nor `established`."""
+    awards = matches.select("filename", F.col("pom").alias("player_name")).dropna()
+    unlisted = awards.join(squads, awards.columns, "left_anti")
+    return unseen(unlisted, established, ["player_name"]).select(awards.columns)
+
+
+def _without(staged: Staged, teams: DataFrame, awards: DataFrame) -> Staged:
+    """Drop the matches and innings that need a strange team; forget strange winners and awards."""
 
     def not_naming(rows: DataFrame, role: str) -> DataFrame:
-        return rows.join(strange.toDF("filename", role), ["filename", role], "left_anti")
+        return rows.join(teams.toDF("filename", role), ["filename", role], "left_anti")
 
-    winners = strange.toDF("filename", "match_winner").withColumn("strange", F.lit(True))
-    matches = (
-        not_naming(staged.matches, "toss_winner")
-        .join(winners, ["filename", "match_winner"], "left")
-        .withColumn("match_winner", F.when(F.isnull("strange"), F.col("match_winner")))
-    )
+    matches = not_naming(staged.matches, "toss_winner")
+    for role, strange in (("match_winner", teams), ("pom", awards)):
+        marks = strange.toDF("filename", role).withColumn("strange", F.lit(True))
+        matches = matches.join(marks, ["filename", role], "left")
+        matches = matches.withColumn(role, F.when(F.isnull("strange"), F.col(role))).drop("strange")
     return staged._replace(
         matches=matches, deliveries=not_naming(staged.deliveries, "batting_team")
     )

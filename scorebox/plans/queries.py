@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.analytics import players
+from scorebox.functions.scoring import total
 from scorebox.ingest import raw
 from scorebox.plans import batch, incremental, reports
 from scorebox.schemas import STAGING_TABLES, WAREHOUSE_TABLES
 from scorebox.sources.store import Store, existing_table, read_table
-from scorebox.streaming.batches import Schedule
+from scorebox.streaming.batches import Schedule, committed_rows
 from scorebox.warehouse import summaries
 
 
@@ -25,14 +27,11 @@ def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the uploads into the stored warehouse; returns the totals of every match in it.
-
-    The rows of a landing table lie in no order, so its backlog is taken as one batch.
-    """
+    """Stream the uploads into the stored warehouse; returns the totals of every match in it."""
     store = Store.scratch(spark, folder, ("default_powerplays", *WAREHOUSE_TABLES))
     before = store["dw_match_info"].read()
-    uploads = existing_table(spark, folder, "landing_files").stream_rows()
     schedule = Schedule(store.path("progress"), interval=None)
+    uploads = committed_rows(existing_table(spark, folder, "landing_files"), schedule)
     incremental.keep_warehouse_current(store, uploads, schedule).awaitTermination()
     totals = summaries.with_match_totals(*store.read("dw_match_info", "dw_match_innings"))
     marked = summaries.with_stored_id(totals, before, "match_id")
@@ -45,6 +44,23 @@ def staged_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.inserted_deliveries(store, batch.load_staged_batch(store))
 
 
+def view_follows_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's runs and wickets in the statistics view, before and after the staged load."""
+    store = Store.scratch(spark, folder, STAGING_TABLES + WAREHOUSE_TABLES)
+    players.define_statistics_view(store)
+
+    def reading(moment: str) -> DataFrame:
+        figures = (f"total_runs AS runs_{moment}", f"total_wickets AS wickets_{moment}")
+        return spark.table(players.STATISTICS_VIEW).selectExpr("player_name", *figures)
+
+    before = reading("before")
+    batch.load_staged_batch(store)
+    both = before.unionByName(reading("after"), allowMissingColumns=True)
+    figures = ("runs_before", "runs_after", "wickets_before", "wickets_after")
+    by_player = both.dropna(subset="player_name").groupBy("player_name")
+    return by_player.agg(*(total(name).alias(name) for name in figures))
+
+
 def _build(spark: SparkSession, folder: str) -> Store:
     store = Store.scratch(spark)
     store["default_powerplays"].replace(read_table(spark, folder, "default_powerplays"))

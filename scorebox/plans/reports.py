@@ -13,11 +13,11 @@ from scorebox.sources.store import Store
 
 
 def define_views(store: Store) -> None:
-    """Make the store's tables, as they are now, and `player_statistics` available to SQL."""
+    """Make the store's tables and `player_statistics` available to SQL, later loads included."""
     for name in TABLES:
         if store[name].exists():
-            store[name].read().createOrReplaceTempView(name)
-    players.define_statistics_view(*store.read("dw_match_innings", "dw_match_info"))
+            store.define_view(name, lambda rows: rows, [name])
+    players.define_statistics_view(store)
 
 
 def publish_reports(store: Store) -> dict[str, DataFrame]:
@@ -26,7 +26,7 @@ def publish_reports(store: Store) -> dict[str, DataFrame]:
         "raw_data", "stg_match_info", "dw_match_info", "dw_match_innings"
     )
     t20, womens_odi = matches.where(is_format("T20")), matches.where(is_womens_odi())
-    players.define_statistics_view(deliveries, matches)
+    players.define_statistics_view(store)
     reports = {
         "top_player_statistics": players.top_player_statistics(deliveries, matches),
         "event_run_leaders": leaders.event_run_leaders(deliveries, matches),

@@ -21,6 +21,10 @@ UPLOADS = schema(filename=TEXT, content=TEXT, arrived_at=TIMESTAMP)
 # parsed, so that whatever needs no deliveries reads a fiftieth of the bytes.
 RAW_DATA = schema(filename=TEXT, content=TEXT, arrived_at=TIMESTAMP, info=T.VariantType())
 
+FEED_RECEIPTS = schema(
+    batch_no=LONG, filename=TEXT, arrived_at=TIMESTAMP, n_bytes=LONG, readable=T.BooleanType()
+)
+
 DEFAULT_POWERPLAYS = schema(match_type=TEXT, start_over=INT, end_over=INT)
 
 STG_TEAMS = schema(team_name=TEXT, team_type=TEXT)
@@ -115,6 +119,7 @@ TABLES = {
     "landing_files": UPLOADS,
     "quarantined_files": UPLOADS,
     "raw_data": RAW_DATA,
+    "resent_files": RAW_DATA,
     "default_powerplays": DEFAULT_POWERPLAYS,
     "stg_raw_data": RAW_DATA,
     "stg_teams": STG_TEAMS,
@@ -155,18 +160,23 @@ TABLES = {
 }
 
 # What an upsert replaces at once: one row, all deliveries of a match, or an event's leaders.
+# Merged files are sorted by these columns.
 UPSERT_KEYS = {
+    "raw_data": ("filename",),
+    "dw_teams": ("team_id",),
     "dw_players": ("player_id",),
     "dw_match_info": ("match_id",),
     "dw_match_innings": ("match_id",),
     "live_player_totals": ("player_name",),
     "live_scoreboard": ("filename", "inning_id"),
+    "live_file_runs": ("filename",),
+    "live_file_events": ("filename",),
     "live_event_runs": ("event_name", "player_name"),
     "live_event_leaders": ("event_name",),
     "live_ingest_monitor": ("hour_start",),
 }
 
-RAW_TABLES = ("raw_data", "quarantined_files", "default_powerplays", "stg_raw_data")
+RAW_TABLES = ("raw_data", "quarantined_files", "default_powerplays")
 STAGING_TABLES = ("stg_teams", "stg_players", "stg_match_info", "stg_match_innings")
 WAREHOUSE_TABLES = ("dw_teams", "dw_players", "dw_match_info", "dw_match_innings")
 

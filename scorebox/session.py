@@ -18,11 +18,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # A row of the raw layer is a whole document, so read fewer at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Live totals remember every delivery they have counted; that state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

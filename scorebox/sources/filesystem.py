@@ -11,8 +11,7 @@ class FileSystem:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -23,21 +22,30 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._fs.exists(self._path(path))
 
-    def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names of the files that match the glob `pattern`, fetched one by one."""
-        entries = self._fs.globStatus(self._path(pattern)) or []
-        return (entries[at].getPath().getName() for at in reversed(range(len(entries))))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files that match the glob `pattern`, which should be few."""
+        return [file.getPath().getName() for file in self._fs.globStatus(self._path(pattern)) or []]
 
-    def publish(self, folder: str, name: str, content: str | bytes) -> None:
-        """Create a small file that readers see either complete or not at all."""
+    def read_text(self, path: str) -> str:
+        """The content of a small text file."""
+        with contextlib.closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def publish(self, folder: str, name: str, content: str | bytes) -> bool:
+        """Create a small file that readers see either complete or not at all.
+
+        Returns false, and changes nothing, if there is a file of that name already.
+        """
+        target = self._path(f"{folder}/{name}")
         draft = self._path(f"{folder}/_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with contextlib.closing(self._fs.create(draft, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
-        finally:
-            stream.close()
-        if not self._fs.rename(draft, self._path(f"{folder}/{name}")):
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
+            return True
+        self._fs.delete(draft, False)
+        if not self._fs.exists(target):
             raise OSError(f"Could not create {folder}/{name}")
+        return False
 
     def application_folder(self, parent: str) -> str:
         """Make a new folder in `parent` that is removed when the application ends."""

@@ -1,13 +1,15 @@
 """All tables of one warehouse, under one root folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.schemas import TABLES, UPSERT_KEYS
+from scorebox.sources import views
+from scorebox.sources.commits import CommitLog
 from scorebox.sources.scratch import scratch_folder
-from scorebox.sources.table import Table, newest_commits
+from scorebox.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,13 @@ class Store:
         """The current rows of several tables, in the order named."""
         return [self[name].read() for name in names]
 
+    def define_view(
+        self, name: str, rows: Callable[..., DataFrame], tables: Sequence[str]
+    ) -> DataFrame:
+        """Define the SQL view `name` as `rows` of the `tables`. It follows later writes to them."""
+        paths = map(self.path, tables)
+        return views.define_view(self.spark, name, paths, lambda: rows(*self.read(*tables)))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as report `name`, in place of any earlier version, and read them back."""
         return Table(self.spark, self.path(f"reports/{name}"), rows.schema).replace(rows)
@@ -56,9 +65,10 @@ class Store:
     def report(self, name: str) -> DataFrame:
         """The latest published version of report `name`."""
         path = self.path(f"reports/{name}")
-        if not (latest := next(newest_commits(self.spark, path), None)):
+        commits = CommitLog(self.spark, path)
+        if not (live := commits[commits.last_number()].live):
             raise FileNotFoundError(f"No report {name} has been published in {self.root}")
-        return self.spark.read.parquet(f"{path}/{latest.folder}")
+        return self.spark.read.parquet(f"{path}/{live[0].folder}")
 
 
 def existing_table(spark: SparkSession, folder: str, name: str) -> Table:

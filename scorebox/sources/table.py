@@ -3,63 +3,52 @@
 Plain `mode("append")` can leave half a match behind, and `mode("overwrite")` deletes the rows
 that the same job is still reading. So every write goes to a new folder under `data/`, and
 counts only once a small marker for it exists under `commits/`. Nothing is ever deleted. A table
-has one writer at a time and any number of readers.
+has any number of readers, one writer at a time, and beside that one compaction.
 """
 
+import contextlib
 import logging
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebox.operators.joins import splittable
+from scorebox.operators.joins import lookup, splittable
+from scorebox.sources import views
+from scorebox.sources.commits import (
+    APPEND,
+    DELETE,
+    REPLACE,
+    UPSERT,
+    Commit,
+    CommitLog,
+    ConcurrentWrite,
+    Part,
+)
 from scorebox.sources.file_streams import file_stream
 from scorebox.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
-APPEND, REPLACE, UPSERT = "append", "replace", "upsert"
-
-_MARKERS = "commits/[0-9]*"
-
-
-class Commit(NamedTuple):
-    """One finished write. The name of its marker spells out all four fields."""
-
-    number: int
-    mode: str
-    attempt: str
-    label: str
-
-    @classmethod
-    def parse(cls, marker: str) -> "Commit":
-        number, mode, attempt, label = marker.split("-", 3)
-        return cls(int(number), mode, attempt, label)
-
-    @property
-    def marker(self) -> str:
-        return f"{self.number:010d}-{self.mode}-{self.attempt}-{self.label}"
-
-    @property
-    def folder(self) -> str:
-        return f"data/commit_no={self.number}/attempt={self.attempt}"
+# So many batches of a stream are merged into one folder, so many of those into one, and so on.
+PARTS_PER_MERGE = 10
 
 
 @dataclass(frozen=True)
 class Table:
-    """A writable table at `path`. `key` names the columns that `upsert` matches on.
+    """A writable table at `path`. `key` names the columns that `upsert` and `delete` match on.
 
     It starts with the rows of `base`, or else of the plain Parquet table `<path>.parquet` if
     there is one. Those rows are read in place and never written to.
 
     Every write returns the rows it stored, read back. A write with the `label` of an earlier
     one stores nothing and returns that one's rows, which is how a restarted job skips the steps
-    it had finished.
+    it had finished. Labelled writes are merged as they pile up, so the folders to read grow only
+    with the logarithm of their number.
     """
 
     spark: SparkSession
@@ -68,22 +57,26 @@ class Table:
     key: Sequence[str] = ()
     base: "Table | None" = None
 
+    @cached_property
+    def commits(self) -> CommitLog:
+        """The finished writes, by number and by label."""
+        return CommitLog(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, was ever stored here."""
         inherited = self.base.exists() if self.base else self._has_plain_table()
         return inherited or self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        live = self.live_commits()
+    def version(self) -> int:
+        """The number of the last commit, or 0."""
+        return self.commits.last_number()
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier `version`. Later writes do not change them."""
+        live = self.commits[self.version() if version is None else version].live
         if not live:
             return self._first_rows()
-        rows = self.rows_of(live)
-        if live[0].mode != REPLACE:
-            rows = rows.unionByName(self._first_rows().withColumn("commit_no", F.lit(0)))
-        if upserts := [commit for commit in live if commit.mode == UPSERT]:
-            rows = self._without_superseded(rows, self.rows_of(upserts))
-        return rows.drop("commit_no")
+        return self._applied(live, None if live[0].mode == REPLACE else self._first_rows())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add `rows`."""
@@ -95,59 +88,49 @@ class Table:
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add `rows` in place of all stored rows with the same key; only `rows` are written."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert on")
-        return self._write(rows, UPSERT if self.exists() else APPEND, label)
-
-    def compact(self, min_commits: int = 2) -> None:
-        """Rewrite the table in one piece if reading it takes `min_commits` or more."""
-        if len(self.live_commits()) >= min_commits:
-            self.replace(self.read())
-
-    def history(self) -> DataFrame:
-        """All rows ever written, replaced ones too, each with its `commit_no`."""
-        return self.rows_of(self.commits())
-
-    def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        return sorted(newest_commits(self.spark, self.path))
-
-    def live_commits(self) -> list[Commit]:
-        """The writes that make up the current rows: the last replacement and all after it."""
-        live = []
-        for commit in newest_commits(self.spark, self.path):
-            live.append(commit)
-            if commit.mode == REPLACE:
-                break
-        return sorted(live)
+        return self._write(rows, UPSERT, label)
 
-    def version(self) -> int:
-        """The number of the last finished write, or 0."""
-        return next((commit.number for commit in newest_commits(self.spark, self.path)), 0)
-
-    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that `commits` wrote, each with its `commit_no`."""
-        numbered = T.StructType([*self.schema, T.StructField("commit_no", T.LongType())])
-        if not commits:
-            return no_rows(self.spark, numbered)
-        reader = self.spark.read.schema(numbered.add("attempt", T.StringType()))
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("attempt")
+    def delete(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Remove all stored rows that have the key of one of `rows`."""
+        return self._write(rows, DELETE, label)
 
-    def stream_rows(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the rows of the plain Parquet table and of every write, at least once.
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the table as one folder, whose files `arrange` may lay out.
 
-        A write that was cut off and repeated shows twice. `stream_commits` is exact.
+        A load that finishes meanwhile is kept. If the table is replaced or compacted meanwhile,
+        this compaction is refused with `ConcurrentWrite`.
         """
+        seen = self.commits[self.version()]
+        rows = (arrange or self._clustered)(self.read(seen.number))
+        self._commit(seen, self._stored(rows, seen.number, REPLACE), instead_of=seen.live)
+
+    def history(self) -> DataFrame:
+        """All rows ever written, replaced ones too, each with its `commit_no`."""
+        return self.added_by([self.commits[number + 1] for number in range(self.version())])
+
+    def added_by(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that `commits` brought into the table, each with its `commit_no`."""
+        parts = (commit.written for commit in commits)
+        return self._rows_of([part for part in parts if part and part.mode != DELETE])
+
+    def superseded_by(self, commits: Sequence[Commit]) -> DataFrame | None:
+        """The earlier rows that the upserts among `commits` replaced; None without an upsert."""
+        upserts = [commit for commit in commits if commit.written and commit.written.mode == UPSERT]
+        if not upserts:
+            return None
+        before = self.read(min(commit.number for commit in commits) - 1)
+        keys = self.added_by(upserts).select(*self.key).distinct()
+        return lookup(before, keys, self.key, "left_semi")
+
+    def stream_plain_rows(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the plain Parquet table, to which other programs may add files."""
         reader = file_stream(self.spark, files_per_batch).schema(self.schema)
         # A stream takes a literal path for a folder, but a glob may also match a single file.
-        plain = reader.parquet(f"{self.path}.{{parquet}}")
-        written = reader.option("recursiveFileLookup", True).parquet(f"{self.path}/data/*/*")
-        return plain.unionByName(written)
+        return reader.parquet(f"{self.path}.{{parquet}}")
 
     def stream_commits(self, commits_per_batch: int) -> DataFrame:
-        """A stream with the marker of each finished write, in the column `value`."""
-        return file_stream(self.spark, commits_per_batch).text(f"{self.path}/{_MARKERS}")
+        """A stream with the marker of each commit, in the column `value`."""
+        return file_stream(self.spark, commits_per_batch).text(self.commits.markers)
 
     def _has_plain_table(self) -> bool:
         return FileSystem(self.spark, self.path).exists(f"{self.path}.parquet")
@@ -159,35 +142,82 @@ class Table:
             return self.spark.read.schema(self.schema).parquet(f"{self.path}.parquet")
         return no_rows(self.spark, self.schema)
 
-    def _without_superseded(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
-        newest = upserted.groupBy(*self.key).agg(F.max("commit_no").alias("commit_no"))
-        newest = splittable(newest, self.key)
-        same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
-        older = F.col("stored.commit_no") < F.col("newest.commit_no")
-        return rows.alias("stored").join(newest.alias("newest"), [*same_key, older], "left_anti")
+    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        numbered = T.StructType([*self.schema, T.StructField("commit_no", T.LongType())])
+        if not parts:
+            return no_rows(self.spark, numbered)
+        reader = self.spark.read.schema(numbered.add("attempt", T.StringType()))
+        folders = [f"{self.path}/{part.folder}" for part in parts]
+        return reader.option("basePath", f"{self.path}/data").parquet(*folders).drop("attempt")
+
+    def _applied(self, parts: Sequence[Part], first_rows: DataFrame | None = None) -> DataFrame:
+        """The rows that are left once each of `parts` has acted on all before it."""
+        rows = self._rows_of([part for part in parts if part.mode != DELETE])
+        if first_rows is not None:
+            rows = rows.unionByName(first_rows.withColumn("commit_no", F.lit(0)))
+        if overriding := [part for part in parts if part.mode in (UPSERT, DELETE)]:
+            by_key = self._rows_of(overriding).groupBy(*self.key)
+            newest = splittable(by_key.agg(F.max("commit_no").alias("commit_no")), self.key)
+            same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
+            older = F.col("stored.commit_no") < F.col("newest.commit_no")
+            rows = rows.alias("stored").join(newest.alias("newest"), [*same_key, older], "left_anti")
+        return rows.drop("commit_no")
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
-        commit = self._commit_labelled(label) if label else None
+        if mode in (UPSERT, DELETE) and not self.key:
+            raise ValueError(f"{self.path} has no key to {mode} by")
+        commit = self.commits.labelled(label) if label else None
         if commit is None:
-            commit = Commit(self.version() + 1, mode, uuid.uuid4().hex, label)
-            columns = (f"CAST(`{field.name}` AS {_sql_type(field)})" for field in self.schema)
-            rows.selectExpr(*columns).write.parquet(f"{self.path}/{commit.folder}")
-            files = FileSystem(self.spark, self.path)
-            files.publish(f"{self.path}/commits", commit.marker, commit.marker)
-            log.debug("Committed %s to %s", commit.marker, self.path)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.folder}")
-
-    def _commit_labelled(self, label: str) -> Commit | None:
-        if not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"A label is part of a file name, so it cannot be {label!r}")
-        candidates = newest_commits(self.spark, self.path, ending=label)
-        return next((commit for commit in candidates if commit.label == label), None)
-
-
-def newest_commits(spark: SparkSession, path: str, ending: str = "") -> Iterator[Commit]:
-    """The finished writes to the table at `path` whose markers have `ending`, newest first."""
-    markers = FileSystem(spark, path).names_descending(f"{path}/{_MARKERS}{ending}")
-    return map(Commit.parse, markers)
+            seen = self.commits[self.version()]
+            if label:
+                self.commits.announce(label, after=seen.number)
+            mode = APPEND if mode == UPSERT and not self.exists() else mode
+            commit = self._commit(seen, self._stored(rows, seen.number + 1, mode), label)
+            if label:
+                with contextlib.suppress(ConcurrentWrite):
+                    self._merge_recent(commit)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit.written.folder}")
+
+    def _merge_recent(self, last: Commit) -> None:
+        """While the newest parts have one mode and were merged equally often, make them one."""
+        while len(recent := last.live[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE:
+            rank, mode, _, merges = recent[-1]
+            if mode == DELETE or any((part.mode, part.merges) != (mode, merges) for part in recent):
+                break
+            merged = self._stored(self._clustered(self._applied(recent)), rank, mode, merges + 1)
+            last = self._commit(last, merged, instead_of=recent)
+        # Only writes of changing modes can leave this many parts.
+        if len(last.live) > 10 * PARTS_PER_MERGE:
+            self.compact()
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Files of a good size, sorted by key so that a search for some keys skips the rest."""
+        return rows.orderBy(*self.key) if self.key else rows.hint("rebalance")
+
+    def _stored(self, rows: DataFrame, rank: int, mode: str, merges: int = 0) -> Part:
+        part = Part(rank, mode, uuid.uuid4().hex, merges)
+        columns = (f"CAST(`{field.name}` AS {_sql_type(field)})" for field in self.schema)
+        rows.selectExpr(*columns).write.parquet(f"{self.path}/{part.folder}")
+        return part
+
+    def _commit(
+        self, last: Commit, part: Part, label: str = "", instead_of: Sequence[Part] | None = None
+    ) -> Commit:
+        """Commit a new `part`, or a compacted one `instead_of` others, after the commit `last`."""
+        written = part if instead_of is None else None
+        while True:
+            gone = last.live if written and part.mode == REPLACE else instead_of or ()
+            live = sorted([part, *(other for other in last.live if other not in gone)])
+            commit = Commit(last.number + 1, label, written, tuple(live))
+            if self.commits.add(commit):
+                log.debug("Committed %s to %s", part, self.path)
+                views.table_changed(self.path)
+                return commit
+            # A load and a compaction can pass each other. Two of a kind cannot.
+            last = self.commits[commit.number]
+            replaced = last.written is not None and last.written.mode == REPLACE
+            if replaced or (last.written is None) == (written is None):
+                raise ConcurrentWrite(f"Another job has changed {self.path}")
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -1,47 +1,71 @@
 """A folder of match files as uploads: one row of filename, content and arrival time per file.
 
-A `landing_files` table has the same shape, so every job takes either. Spark's file listing
-passes over files of zero length and names that start with `_` or `.`.
+A `landing_files` table has the same shape, so every job takes either. Each file is named by its
+path below the folder, so that sub-folders cannot collide.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.sources import listing
 from scorebox.sources.file_streams import file_stream
 from scorebox.sources.filesystem import FileSystem
+from scorebox.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MATCH_FILE_SUFFIX = ".json"
 MATCH_FILES = f"*{MATCH_FILE_SUFFIX}"
+# About three gigabytes of match files.
+MATCH_FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file under `folder` whose name matches the glob `pattern`."""
-    return _as_uploads(_load(spark.read, folder, pattern), folder)
+    """Every file under `folder` whose name matches the glob `pattern`, empty and hidden ones too."""
+    ordinary = _load(spark.read, folder, pattern)
+    if not listing.can_list(spark, folder):
+        log.warning("Empty and hidden files in %s cannot be seen on this kind of storage", folder)
+        return ordinary
+    listed = listing.list_folder(spark, folder, pattern, lambda rows: materialize(rows, "listing"))
+    return ordinary.unionByName(read_listed(listed.where(listing.is_passed_over()), folder))
+
+
+def read_listed(listed: DataFrame, folder: str) -> DataFrame:
+    """The files in some rows of `listing.list_folder`."""
+    return _as_uploads(listing.with_content(listed, folder))
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, pattern: str = MATCH_FILES, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str = MATCH_FILES,
+    files_per_batch: int = MATCH_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The matching files under `folder` as a stream, oldest first, each path once."""
-    return _as_uploads(_load(file_stream(spark, files_per_batch), folder, pattern), folder)
+    """The matching files under `folder` as a stream, oldest first.
+
+    It brings each path once, and no empty or hidden file; `supervision.follow_folder` adds those.
+    """
+    return _load(file_stream(spark, files_per_batch), folder, pattern)
 
 
 def _load(reader, folder: str, pattern: str) -> DataFrame:
-    return (
+    files = (
         reader.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=pattern, recursiveFileLookup=True)
         .load(folder)
     )
-
-
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    """Name each file by its path below `folder`, so that sub-folders cannot collide."""
     prefix = FileSystem(files.sparkSession, folder).qualified(folder).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("filename"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        F.col("modificationTime").alias("arrived_at"),
+    filename = F.substr("path", F.lit(len(prefix) + 1))
+    return _as_uploads(
+        files.withColumns({"filename": filename, "arrived_at": F.col("modificationTime")})
     )
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    content = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select("filename", content.alias("content"), "arrived_at")

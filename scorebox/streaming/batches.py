@@ -1,23 +1,34 @@
 """Running a stream batch by batch, so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import contextlib
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from scorebox.sources.commits import Commit
+from scorebox.sources.file_streams import file_stream
+from scorebox.sources.filesystem import FileSystem
 from scorebox.sources.scratch import temporarily_stored
+from scorebox.sources.table import Table, no_rows
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-# Jobs that take rows in any order work off a backlog this many Parquet files at a time.
+# A backlog is worked off this many Parquet files, or commits, at a time.
 FILES_PER_BATCH = 2_000
+_COMMITS_PER_BATCH = 1_000
 
-# Small tables that every batch writes to are rewritten in one piece this often.
-COMPACT_AFTER_BATCHES = 60
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Jobs with state remember every delivery that they have counted, so it belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -53,13 +64,28 @@ class Schedule:
             with temporarily_stored(spark, changed) as rows:
                 handle(rows, label)
 
+        settings = dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings as it starts.
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with _set_for_now(spark, settings):
             return self._start(aggregate, read_once, "update")
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def follow_commits(
+        self, table: Table, handle: Callable[[list[Commit], str], object]
+    ) -> StreamingQuery:
+        """Like `start`, with the new commits of `table`, so no unfinished write is ever seen."""
+
+        def parse(markers: DataFrame, label: str) -> None:
+            handle([Commit.parse(marker) for (marker,) in markers.collect()], label)
+
+        return self.start(table.stream_commits(_COMMITS_PER_BATCH), parse)
+
+    def last_finished_batch(self, spark: SparkSession) -> int | None:
+        """The number of the last batch that will not be repeated, if there is one."""
+        # Spark keeps only the last hundred of these files.
+        finished = FileSystem(spark, self.progress).names(f"{self.progress}/stream/commits/[0-9]*")
+        return max(map(int, finished), default=None)
 
     def _start(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
         def run_batch(rows: DataFrame, batch_id: int) -> None:
@@ -77,17 +103,80 @@ class Schedule:
         )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. For `Schedule.start_updates`.
+@dataclass(frozen=True)
+class Inbox:
+    """A folder through which batch code hands rows to a stream, at least once."""
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+
+    def put(self, rows: DataFrame) -> None:
+        """Hand over `rows`."""
+        rows.select(self.schema.names).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
+
+    def read(self) -> DataFrame:
+        """All rows handed over so far."""
+        if not FileSystem(self.spark, self.path).exists(self.path):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/*")
+
+    def stream(self) -> DataFrame:
+        """The rows as they are handed over."""
+        reader = file_stream(self.spark, FILES_PER_BATCH).schema(self.schema)
+        return reader.parquet(f"{self.path}/*")
 
+
+def batch_number(label: str) -> int:
+    """The number of the batch that a handler was called for with `label`."""
+    return int(label.rpartition("_")[2])
+
+
+def committed_rows(table: Table, schedule: Schedule) -> DataFrame:
+    """A stream of the plain rows of `table` and of its finished writes, for a job on `schedule`.
+
+    A stream of the table's files would also see writes that were never committed. So a second
+    stream, started here, follows the commits and copies their rows to the job's progress folder.
+    """
+    name = table.path.rpartition("/")[2]
+    relay = replace(schedule, progress=f"{schedule.progress}/{name}")
+    inbox = Inbox(table.spark, f"{relay.progress}/rows", table.schema)
+    if schedule.interval or table.version():
+        copying = relay.follow_commits(table, lambda new, _: inbox.put(table.added_by(new)))
+        if not schedule.interval:
+            copying.awaitTermination()
+    return table.stream_plain_rows(FILES_PER_BATCH).unionByName(inbox.stream())
+
+
+def first_arrivals(stream: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """The `needed` columns of each distinct row, once, in the batch that first brings it.
+
+    For `Schedule.start_updates`. All other columns are remembered only as a 128-bit digest.
     `dropDuplicates` would shuffle all copies of a row to one task. An aggregate folds them
     before the shuffle, and a row is new while the first and last batch to see it are the same.
     Nothing expires, because a copy may arrive at any later time.
     """
+    row = [*stream.columns, *map(F.isnull, stream.columns)]
+    digest = (F.xxhash64(F.lit(half), *row).alias(f"_digest{half}") for half in range(2))
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
+        .groupBy(*digest, *needed)
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
-        .drop("_is_new")
+        .select(*needed)
     )
+
+
+@contextlib.contextmanager
+def _set_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    usual = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,27 +1,61 @@
 """Moving arriving files into the raw layer, and on from there into staging."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebox.ingest import raw, staging
 from scorebox.ingest.rules import INCREMENTAL_RULES
 from scorebox.operators.parallel import spread
+from scorebox.schemas import FEED_RECEIPTS, UPLOADS
+from scorebox.sources.commits import APPEND, UPSERT, Commit
+from scorebox.sources.scratch import temporarily_stored
 from scorebox.sources.store import Store
-from scorebox.sources.table import APPEND, Commit
-from scorebox.streaming.batches import BatchHandler, Schedule
+from scorebox.sources.table import Table
+from scorebox.streaming.batches import Inbox, Schedule, batch_number
+
+DocumentHandler = Callable[[raw.NewDocuments, str], object]
+
+
+def ingest_raw(
+    store: Store, uploads: DataFrame, schedule: Schedule, then: DocumentHandler | None = None
+) -> StreamingQuery:
+    """Put each match file of the stream `uploads` in the raw table once, as `load_first_versions`.
+
+    The feed also takes what is put in its `offers`, and leaves `receipts` for every upload. A
+    batch is finished only once `then` has dealt with its documents.
+    """
+    spark = store.spark
+
+    def load(rows: DataFrame, label: str) -> None:
+        with temporarily_stored(spark, raw.parse_uploads(spread(rows))) as parsed:
+            batch_no = F.lit(batch_number(label)).alias("batch_no")
+            receipts(spark, schedule).append(parsed.select("*", raw.upload_size(), batch_no), label)
+            new = raw.load_first_versions(store, parsed, label)
+        if then:
+            then(new, label)
+
+    offered = offers(spark, schedule).stream().withColumn("offered_again", F.lit(True))
+    arrivals = uploads.withColumn("offered_again", F.lit(False)).unionByName(offered)
+    return schedule.start(arrivals.where(raw.is_match_file()), load)
+
 
-_COMMITS_PER_BATCH = 1_000
+def receipts(spark: SparkSession, schedule: Schedule) -> Table:
+    """One row for each upload in a batch that the feed on `schedule` has begun."""
+    return Table(spark, f"{schedule.progress}/receipts", FEED_RECEIPTS)
 
 
-def ingest_raw(store: Store, uploads: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Append each match file to the raw table once, and quarantine unreadable ones."""
-    return schedule.start(uploads, lambda rows, label: raw.load_first_versions(store, rows, label))
+def offers(spark: SparkSession, schedule: Schedule) -> Inbox:
+    """Where uploads that the stream of the feed on `schedule` has missed are handed to it."""
+    return Inbox(spark, f"{schedule.progress}/offers", UPLOADS)
 
 
 def feed_staging(
-    store: Store, schedule: Schedule, then: BatchHandler = lambda rows, label: None
+    store: Store, schedule: Schedule, then: DocumentHandler | None = None
 ) -> StreamingQuery:
-    """Keep replacing `stg_raw_data` with the rows appended to the raw table since the last run.
+    """Keep replacing `stg_raw_data` with the rows added to the raw table since the last run.
 
     The stream follows the table's commits, not its files, so it never sees a write that failed
     halfway, and compacting the table hands nothing over again. A run is finished only once `then`
@@ -29,14 +63,15 @@ def feed_staging(
     """
     source, copy = store["raw_data"], store["stg_raw_data"]
 
-    def hand_over(markers: DataFrame, label: str) -> None:
-        commits = (Commit.parse(marker.value) for marker in markers.take(_COMMITS_PER_BATCH))
-        if appends := [commit for commit in commits if commit.mode == APPEND]:
-            appended = source.rows_of(appends)
-            if not appended.isEmpty():
-                then(copy.replace(appended, label), label)
+    def hand_over(commits: list[Commit], label: str) -> None:
+        loads = [one for one in commits if one.written and one.written.mode in (APPEND, UPSERT)]
+        added = source.added_by(loads)
+        if not added.isEmpty():
+            new = raw.NewDocuments(copy.replace(added, label), source.superseded_by(loads))
+            if then:
+                then(new, label)
 
-    return schedule.start(source.stream_commits(_COMMITS_PER_BATCH), hand_over)
+    return schedule.follow_commits(source, hand_over)
 
 
 def stage_matches(store: Store, uploads: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -4,6 +4,8 @@ No row may be dropped for lateness, so none of these jobs has a watermark. Each
 the rows it changed.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +14,13 @@ from scorebox.analytics.players import as_batter, as_bowler, by_role
 from scorebox.functions import scoring
 from scorebox.functions.scoring import total
 from scorebox.ingest import raw, staging
+from scorebox.operators.joins import fetch
+from scorebox.operators.parallel import run_together
 from scorebox.operators.ranking import top_ranked
 from scorebox.schemas import POSITION
 from scorebox.sources.store import Store
 from scorebox.sources.table import Table
-from scorebox.streaming.batches import COMPACT_AFTER_BATCHES, Schedule, first_arrivals
+from scorebox.streaming.batches import Schedule, first_arrivals
 
 # A match is late if its file arrives more than this many days after its first day.
 LATE_AFTER_DAYS = 30
@@ -41,7 +45,7 @@ def keep_player_totals(store: Store, deliveries: DataFrame, schedule: Schedule)
         _accumulate(store["live_player_totals"], gains, label)
 
     needed = ["batter", "bowler", "runs_batter", "extra_type", "dismissal_kind"]
-    return schedule.start_updates(first_arrivals(deliveries).select(needed), add)
+    return schedule.start_updates(first_arrivals(deliveries, needed), add)
 
 
 def keep_scoreboard(store: Store, deliveries: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -74,8 +78,7 @@ def keep_scoreboard(store: Store, deliveries: DataFrame, schedule: Schedule) ->
         )
         .drop("reports", "last")
     )
-    table = store["live_scoreboard"]
-    return schedule.start_updates(scoreboard, lambda rows, label: _update(table, rows, label))
+    return schedule.start_updates(scoreboard, store["live_scoreboard"].upsert)
 
 
 def keep_event_leaders(
@@ -85,9 +88,11 @@ def keep_event_leaders(
 
     A file's runs count for an event once both its deliveries and its match row have come, in
     either order. Until then, and for events named later, they are held as one sum per batter.
+    A batch reads only what is held for its own files.
     """
     held_runs, held_events = store["live_file_runs"], store["live_file_events"]
     event_runs, leaders = store["live_event_runs"], store["live_event_leaders"]
+    summed = F.sum("total_runs").alias("total_runs")
 
     def update(arrivals: DataFrame, label: str) -> None:
         new_events = arrivals.select("filename", "event_name").dropna()
@@ -96,25 +101,28 @@ def keep_event_leaders(
             .groupBy("filename", F.col("batter").alias("player_name"))
             .agg(total("runs_batter").alias("total_runs"))
         )
-        held_events.append(new_events, label)
-        new_runs = held_runs.append(new_runs, label)
+        new_events, new_runs = run_together(
+            store.spark,
+            functools.partial(held_events.append, new_events, label),
+            functools.partial(held_runs.append, new_runs, label),
+        )
 
         # New events get all runs of their file so far, and earlier events get the new runs.
-        earlier_events = held_events.read().join(new_events, new_events.columns, "left_anti")
-        gains = held_runs.read().join(new_events, "filename")
+        runs_so_far = fetch(held_runs.read(), new_events, "filename")
+        runs_so_far = runs_so_far.groupBy("filename", "player_name").agg(summed)
+        earlier_events = fetch(held_events.read(), new_runs, "filename").subtract(new_events)
+        gains = runs_so_far.join(new_events, "filename")
         gains = gains.unionByName(new_runs.join(earlier_events, "filename"))
-        changed = _accumulate(event_runs, gains, label).select("event_name").distinct()
+        changed = _accumulate(event_runs, gains, label)
 
-        contenders = event_runs.read().join(changed, "event_name", "left_semi")
+        contenders = fetch(event_runs.read(), changed, "event_name")
         ranked = top_ranked(contenders, ["event_name"], F.desc("total_runs"), places, "run_rank")
-        _update(leaders, ranked, label)
-        held_runs.compact(COMPACT_AFTER_BATCHES)
-        held_events.compact(COMPACT_AFTER_BATCHES)
+        leaders.upsert(ranked, label)
 
     events = matches.select("filename", "event_name")
-    arrivals = first_arrivals(deliveries.unionByName(events, allowMissingColumns=True))
-    needed = arrivals.select("filename", "event_name", "batter", "runs_batter")
-    return schedule.start_updates(needed, update)
+    arrivals = deliveries.unionByName(events, allowMissingColumns=True)
+    needed = ["filename", "event_name", "batter", "runs_batter"]
+    return schedule.start_updates(first_arrivals(arrivals, needed), update)
 
 
 def keep_ingest_monitor(store: Store, uploads: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -134,8 +142,7 @@ def keep_ingest_monitor(store: Store, uploads: DataFrame, schedule: Schedule) ->
             F.count_if(considered & is_late).alias("late_matches"),
         )
     )
-    table = store["live_ingest_monitor"]
-    return schedule.start_updates(hours, lambda rows, label: _update(table, rows, label))
+    return schedule.start_updates(hours, store["live_ingest_monitor"].upsert)
 
 
 def _sum_of_highest(reports: Column) -> Column:
@@ -152,10 +159,4 @@ def _accumulate(table: Table, gains: DataFrame, label: str) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in table.schema.names if name not in key]
     gains = gains.groupBy(key).agg(*sums)
     stored = table.read().join(gains, key, "left_semi")
-    return _update(table, stored.unionByName(gains).groupBy(key).agg(*sums), label)
-
-
-def _update(table: Table, changed: DataFrame, label: str) -> DataFrame:
-    written = table.upsert(changed, label)
-    table.compact(COMPACT_AFTER_BATCHES)
-    return written
+    return table.upsert(stored.unionByName(gains).groupBy(key).agg(*sums), label)

@@ -9,16 +9,13 @@ from scorebox.functions import variant
 from scorebox.ingest.raw import upload_size
 from scorebox.sources.store import Store, existing_table, read_table
 from scorebox.streaming import feeds, live
-from scorebox.streaming.batches import FILES_PER_BATCH, Schedule
+from scorebox.streaming.batches import Schedule, committed_rows
 
 
 def continuous_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the uploads into the raw table; returns an outline of each stored document.
-
-    The rows of a landing table lie in no order, so its backlog is taken as one batch.
-    """
+    """Stream the uploads into the raw table; returns an outline of each stored document."""
     store, schedule = _catch_up(spark)
-    uploads = existing_table(spark, folder, "landing_files").stream_rows()
+    uploads = _stream(spark, folder, "landing_files", schedule)
     feeds.ingest_raw(store, uploads, schedule).awaitTermination()
     venue = variant.text("info", "$.venue").alias("venue")
     return store["raw_data"].read().select("filename", "arrived_at", upload_size(), venue)
@@ -27,14 +24,15 @@ def continuous_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stage_match_info(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the uploads into the staged matches; returns all rows ever staged."""
     store, schedule = _catch_up(spark)
-    feeds.stage_matches(store, _stream(spark, folder, "landing_files"), schedule).awaitTermination()
+    uploads = _stream(spark, folder, "landing_files", schedule)
+    feeds.stage_matches(store, uploads, schedule).awaitTermination()
     return store["stg_match_info"].history().drop("commit_no")
 
 
 def stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the uploads into the staged deliveries; returns all rows ever staged."""
     store, schedule = _catch_up(spark)
-    uploads = _stream(spark, folder, "landing_files")
+    uploads = _stream(spark, folder, "landing_files", schedule)
     powerplays = read_table(spark, folder, "default_powerplays")
     feeds.stage_deliveries(store, uploads, powerplays, schedule).awaitTermination()
     return store["stg_match_innings"].history().drop("commit_no")
@@ -43,7 +41,7 @@ def stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries into every player's totals, and return those."""
     store, schedule = _catch_up(spark)
-    deliveries = _stream(spark, folder, "stg_match_innings")
+    deliveries = _stream(spark, folder, "stg_match_innings", schedule)
     live.keep_player_totals(store, deliveries, schedule).awaitTermination()
     return store["live_player_totals"].read()
 
@@ -51,7 +49,7 @@ def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_innings_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries into the scoreboard, and return it."""
     store, schedule = _catch_up(spark)
-    deliveries = _stream(spark, folder, "stg_match_innings")
+    deliveries = _stream(spark, folder, "stg_match_innings", schedule)
     live.keep_scoreboard(store, deliveries, schedule).awaitTermination()
     return store["live_scoreboard"].read()
 
@@ -59,8 +57,8 @@ def stream_innings_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
 def stream_event_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries and matches into each event's top three, and return those."""
     store, schedule = _catch_up(spark)
-    deliveries = _stream(spark, folder, "stg_match_innings")
-    matches = _stream(spark, folder, "stg_match_info")
+    deliveries = _stream(spark, folder, "stg_match_innings", schedule)
+    matches = _stream(spark, folder, "stg_match_info", schedule)
     live.keep_event_leaders(store, deliveries, matches, schedule).awaitTermination()
     return store["live_event_leaders"].read()
 
@@ -68,7 +66,7 @@ def stream_event_leaders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the uploads into the hourly feed monitor, and return it."""
     store, schedule = _catch_up(spark)
-    uploads = _stream(spark, folder, "landing_files")
+    uploads = _stream(spark, folder, "landing_files", schedule)
     live.keep_ingest_monitor(store, uploads, schedule).awaitTermination()
     return store["live_ingest_monitor"].read()
 
@@ -79,5 +77,5 @@ def _catch_up(spark: SparkSession) -> tuple[Store, Schedule]:
     return store, Schedule(store.path("progress"), interval=None, state_partitions=cores)
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return existing_table(spark, folder, name).stream_rows(FILES_PER_BATCH)
+def _stream(spark: SparkSession, folder: str, name: str, schedule: Schedule) -> DataFrame:
+    return committed_rows(existing_table(spark, folder, name), schedule)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebox.analytics.estimates import season_sketches
 from scorebox.ingest.staging import Staged
 from scorebox.operators.joins import lookup, mentioned, unseen
 from scorebox.operators.keys import assign_keys, highest
@@ -32,13 +33,19 @@ class Loaded(NamedTuple):
 def load_warehouse(
     store: Store, staged: Staged, drop_repeats: bool = True, label: str = ""
 ) -> Loaded:
-    """Run the four steps in dependency order, each seeing what the earlier ones wrote."""
-    return Loaded(
+    """Run the four steps in dependency order, each seeing what the earlier ones wrote.
+
+    If the store keeps `season_sketches`, those of the new deliveries are added.
+    """
+    loaded = Loaded(
         load_teams(store, staged.teams, label),
         merge_players(store, staged.players, label),
         load_matches(store, staged.matches, label),
         load_deliveries(store, staged.deliveries, drop_repeats, label),
     )
+    if (sketches := store["season_sketches"]).exists():
+        sketches.append(season_sketches(loaded.deliveries, store["dw_match_info"].read()), label)
+    return loaded
 
 
 def load_teams(store: Store, staged: DataFrame, label: str = "") -> DataFrame:

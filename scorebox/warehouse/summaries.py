@@ -1,6 +1,6 @@
 """What a load or repair did, in a form that can be checked against the files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import is_wicket, total
@@ -11,11 +11,7 @@ from scorebox.warehouse.loads import Loaded, team_list
 
 def with_match_totals(matches: DataFrame, deliveries: DataFrame, prefix: str = "") -> DataFrame:
     """Add each match's `deliveries`, `runs` and `wickets`; all 0 if it has no deliveries."""
-    measures = {
-        f"{prefix}deliveries": F.count("*"),
-        f"{prefix}runs": F.sum("runs_total"),
-        f"{prefix}wickets": F.count_if(is_wicket()),
-    }
+    measures = _match_measures(prefix)
     totals = deliveries.groupBy("match_id").agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
@@ -35,6 +31,14 @@ def match_summaries(store: Store) -> DataFrame:
     )
 
 
+def match_files(deliveries: DataFrame) -> DataFrame:
+    """The totals of each match in each `data_file` of a stored table."""
+    measures = _match_measures()
+    totals = deliveries.withColumn("data_file", F.input_file_name()).groupBy("match_id", "data_file")
+    totals = totals.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return totals.select("match_id", *measures, "data_file")
+
+
 def with_stored_id(rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
     """Add `stored_id`: the row's `key` if the table had it `before`, else null."""
     return rows.join(before.select(key, F.col(key).alias("stored_id")), key, "left")
@@ -81,6 +85,14 @@ def replacement_effects(store: Store, before: DataFrame, replacements: DataFrame
     )
 
 
+def _match_measures(prefix: str = "") -> dict[str, Column]:
+    return {
+        f"{prefix}deliveries": F.count("*"),
+        f"{prefix}runs": total("runs_total"),
+        f"{prefix}wickets": F.count_if(is_wicket()),
+    }
+
+
 def _flag(rows: DataFrame, chosen: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: whether the row's `key` is in `chosen`, where it must be unique."""
     marks = chosen.select(key, F.lit(True).alias(flag))

@@ -13,10 +13,10 @@ def crash_at(table: str) -> Iterator[None]:
     """Make the commit to `table` fail, and expect the block to end with that failure."""
     publish = FileSystem.publish
 
-    def failing(files: FileSystem, folder: str, name: str, text: str) -> None:
+    def failing(files: FileSystem, folder: str, name: str, content: str | bytes) -> bool:
         if folder.endswith(f"/{table}/commits"):
             raise OSError("made-up crash")
-        publish(files, folder, name, text)
+        return publish(files, folder, name, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
         patch.setattr(FileSystem, "publish", failing)

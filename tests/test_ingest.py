@@ -45,6 +45,44 @@ def test_bad_files_are_quarantined_and_nothing_is_loaded_twice(spark, store, tmp
     assert sorted_rows(quarantined, "filename", "content") == [("2.json", match()[:-9])]
 
 
+def test_every_delivered_file_is_either_loaded_or_quarantined(spark, store, tmp_path):
+    contents = {"_b.json": "{}", ".c.json": "{}", "_old/d.json": "{}", "x=1/_e=2.json": "{}"}
+    contents |= {"empty.json": "", "_old/empty.json": "", "_notes.txt": "rain"}
+    folder = deliver(tmp_path / "in", *(upload(*file) for file in contents.items()))
+
+    for _ in range(2):
+        raw.load_uploads(store, read_folder(spark, folder))
+
+    stored, quarantined = (
+        sorted_rows(rows, "filename", "content") for rows in store.read("raw_data", "quarantined_files")
+    )
+    assert stored == sorted(file for file in contents.items() if file[1] == "{}")
+    assert quarantined == sorted(file for file in contents.items() if file[1] != "{}")
+
+
+def test_the_last_of_a_repeated_key_counts_and_costs_no_delivery(spark):
+    def with_repeated_keys(*balls: dict) -> str:
+        text = match(innings("Owls", {0: balls}), venue="Oval")
+        return text.replace('{"info": {', '{"meta": {"a": 1, "a": 2}, "info": {"venue": "Old", ')
+
+    sound = with_repeated_keys(ball(), ball())
+    misshapen = with_repeated_keys(ball() | {"wickets": "none"}, ball())
+    bracketed = with_repeated_keys(ball("[sub] A"), ball())
+
+    read = documents(spark, sound, misshapen, bracketed)
+
+    assert rows_of(staging.matches(read), "venue") == [("Oval",)] * 3
+    assert staging.deliveries(read, standard_powerplays(spark)).count() == 6
+
+
+def test_a_margin_that_is_no_whole_number_is_no_margin(spark):
+    texts = (match(outcome={"by": {"runs": runs}}) for runs in ("lots", True, 2.5, "7"))
+
+    margins = sorted_rows(staging.matches(documents(spark, *texts)), "margin")
+
+    assert margins == [("7 runs",), *[("No Result",)] * 3]
+
+
 def test_the_rules_differ_on_extras_and_powerplays(spark):
     overs = {3: [ball(noballs=1, byes=4)], 7: [ball(byes=None) | {"powerplay_end": 7.2}]}
     one = documents(spark, match(innings("Owls", overs, powerplays=[{"from": 0.1, "to": 2.6}])))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from scorebox.cli import main
+from scorebox.plans.reports import define_views
 from scorebox.sources.store import Store
 from scorebox.warehouse.summaries import match_summaries
 from tests.support.crashes import crash_at
@@ -63,6 +64,7 @@ def built(spark, files, tmp_path_factory) -> Store:
 def test_building_twice_loads_each_sound_match_once(built, files, capsys):
     run(built, "build", "--files", files)
 
+    assert built["stg_match_innings"].version() == 1
     assert sorted_rows(match_summaries(built).drop("match_id")) == [
         ("final.json", "Owls", "Yaks", "Owls", "Owls", "Ann", 27, 109, 2),
         ("tour/1.json", "Owls", "Yaks", "Owls", None, None, 2, 2, 1),
@@ -165,6 +167,34 @@ def test_check_fails_until_the_fault_is_repaired(spark, built, store):
     assert run(store, "check") == 0
 
 
+def test_models_are_kept_in_the_store(built):
+    run(built, "train")
+
+    assert rows_of(built.report("chase_win_probability_error"), "matches") == [(1,)]
+    assert built.report("style_centres").columns[:2] == ["style", "batters"]
+
+
+def test_a_later_build_flattens_only_new_files_and_a_correction_can_follow(spark, store, tmp_path):
+    folder = deliver(tmp_path / "in", upload("1.json", match(runs=1, season="2025")))
+    run(store, "build", "--files", folder)
+    run(store, "sketch")
+    define_views(store)
+    newer = {"1.json": match(runs=4, season="2025"), "2.json": match(runs=2, season="2025")}
+    deliver(tmp_path / "in", *(upload(*file, minute=1) for file in newer.items()))
+
+    def runs_in_view() -> int:
+        return spark.sql("SELECT sum(total_runs) FROM player_statistics").first()[0]
+
+    run(store, "build", "--files", folder)
+    assert rows_of(store["stg_match_innings"].read(), "filename") == [("2.json",)]
+    assert rows_of(store["season_sketches"].read(), "deliveries") == [(1,), (1,)]
+    assert runs_in_view() == 1 + 2
+
+    run(store, "stage-resent")
+    run(store, "repair", "corrected-matches")
+    assert runs_in_view() == 4 + 2
+
+
 def test_a_missing_store_is_reported_as_a_usage_error(store, capsys):
     with pytest.raises(SystemExit):
         run(store, "repair", "repeated-teams")

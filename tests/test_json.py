@@ -44,6 +44,8 @@ def test_a_misshapen_value_is_null_and_spoils_nothing_else(spark):
         ({"name": {"first": "Ann"}}, {"name": None, "runs": None}),
         ({"name": "Ann", "runs": {"runs": 4}}, {"name": "Ann", "runs": None}),
         ({"name": "Ann", "runs": 10**12}, {"name": "Ann", "runs": None}),
+        ({"name": "Ann", "runs": True}, {"name": "Ann", "runs": None}),
+        ({"name": "Ann", "runs": 2.7}, {"name": "Ann", "runs": None}),
         ({"NAME": "Ann", "Runs": 4}, {"name": None, "runs": None}),
         (["Ann", 4], {"name": None, "runs": None}),
     ]

@@ -11,7 +11,7 @@ from scorebox.analytics import queries as analytics
 from scorebox.catalog import QUERIES
 from scorebox.ingest import raw, staging
 from scorebox.ingest.rules import standard_powerplays
-from scorebox.operators.joins import lookup, unseen
+from scorebox.operators.joins import fetch, lookup, unseen
 from scorebox.sources.store import read_table
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
@@ -66,6 +66,22 @@ def test_staging_the_matches_does_not_read_the_documents(spark, store, awkward):
     assert "content" not in columns
 
 
+def test_only_the_texts_of_resent_names_are_shuffled(store, sample):
+    documents = store["raw_data"].append(raw.documents(raw.landed_uploads(store.spark, sample)))
+
+    plan = plan_of(raw.stored_first_versions(documents))
+
+    assert plan.count(" Exchange ") == 1
+    assert re.search(r"LeftAnti.* Exchange hashpartitioning\(filename.*LeftSemi", plan, re.DOTALL)
+
+
+def test_a_batch_of_few_files_filters_the_scan_of_what_is_held(cluster, sample):
+    held = read_table(cluster, sample, "stg_match_innings")
+    batch = cluster.sql("SELECT '7.json' AS filename")
+
+    assert "EqualTo(filename,7.json)" in plan_of(fetch(held, batch, "filename"), "formatted")
+
+
 def test_filters_and_columns_reach_the_scan(cluster, sample):
     plan = plan_of(analytics.t20_death_over_sixes(cluster, sample), "formatted")
 

@@ -1,6 +1,7 @@
 """Batch boundaries, crashes and restarts change nothing in what the streams keep."""
 
 import contextlib
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from scorebox.ingest import raw
 from scorebox.sources.store import Store, read_table
 from scorebox.sources.uploads import stream_folder
 from scorebox.streaming import feeds, live, queries
-from scorebox.streaming.batches import Schedule
+from scorebox.streaming.batches import Schedule, committed_rows
 from tests.support.crashes import crash_at
 from tests.support.matches import deliver, match, upload
 from tests.support.tables import add_file, frame, run_sql, sorted_rows, stored_rows
@@ -23,23 +24,23 @@ def schedule(tmp_path) -> Schedule:
 
 
 @pytest.fixture
-def replay(spark, awkward, tmp_path):
+def replay(spark, awkward, schedule, tmp_path):
     """Feeds a job the awkward `tables` in three lots, restarting it for each.
 
     During the second lot, the job first crashes at each of the tables `crashes`.
     """
 
-    def run(job, tables: list[str], crashes: list[str], order=None) -> None:
+    def run(job, tables: list[str], crashes: list[str]) -> None:
         feed = Store(spark, str(tmp_path / "feed"))
         for lot in range(LOTS):
             for name in tables:
                 rows = stored_rows(awkward, name)
-                rows = sorted(rows, key=order) if order else rows
                 size = len(rows) // LOTS + 1
                 add_file(feed.root, name, rows[lot * size : (lot + 1) * size])
             for table in [*crashes, None] if lot == 1 else [None]:
                 with crash_at(table) if table else contextlib.nullcontext():
-                    job(*(feed[name].stream_rows() for name in tables)).awaitTermination()
+                    streams = (committed_rows(feed[name], schedule) for name in tables)
+                    job(*streams).awaitTermination()
 
     return run
 
@@ -78,19 +79,19 @@ def stated(query, folder: str, *columns: str) -> list[tuple]:
     ],
 )
 def test_live_tables(monkeypatch, replay, store, schedule, awkward, keep, query, sources, tables):
-    monkeypatch.setattr(live, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr("scorebox.sources.table.PARTS_PER_MERGE", 2)
 
     replay(lambda *streams: keep(store, *streams, schedule), sources, crashes=tables)
 
     assert sorted_rows(store[tables[-1]].read()) == stated(query, awkward)
+    assert any(Path(schedule.progress, "stream/state").rglob("*.changelog"))
 
 
-def test_the_raw_table_gets_the_first_version_of_each_file(replay, store, schedule, awkward):
+def test_the_raw_table_gets_each_first_version_in_any_order(replay, store, schedule, awkward):
     replay(
         lambda uploads: feeds.ingest_raw(store, uploads, schedule),
         ["landing_files"],
         crashes=["quarantined_files"],
-        order=lambda row: (row["arrived_at"], row["content"] or ""),
     )
 
     outline = store["raw_data"].read().select("filename", "arrived_at", raw.upload_size())
@@ -124,15 +125,18 @@ def test_each_batch_replaces_the_staged_deliveries(spark, replay, store, schedul
     assert sorted_rows(ever_staged) == stated(queries.stream_stage_deliveries, awkward)
 
 
-def test_a_stream_has_the_plain_table_and_later_writes(spark, store, schedule):
+def test_a_stream_has_the_plain_table_and_only_finished_writes(spark, store, schedule):
     table, seen = store["stg_teams"], []
 
     def run() -> None:
-        stream = schedule.start(table.stream_rows(), lambda rows, _: seen.append(sorted_rows(rows)))
-        stream.awaitTermination()
+        stream = committed_rows(table, schedule)
+        schedule.start(stream, lambda rows, _: seen.append(sorted_rows(rows))).awaitTermination()
 
     add_file(store.root, "stg_teams", [{"team_name": "Owls"}])
     run()
+    with crash_at("stg_teams"):
+        table.replace(frame(spark, "stg_teams", [{"team_name": "Abandoned"}]))
+    run()
     table.replace(frame(spark, "stg_teams", [{"team_name": "Yaks"}]))
     run()
 

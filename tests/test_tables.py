@@ -8,7 +8,11 @@ import pytest
 
 from scorebox.schemas import DW_PLAYERS
 from scorebox.sources import scratch
+from scorebox.sources.commits import ConcurrentWrite
 from scorebox.sources.store import Store, read_table
+from scorebox.sources.table import Table
+from scorebox.warehouse.compaction import compact_table
+from scorebox.warehouse.summaries import match_files
 from tests.support.crashes import crash_at
 from tests.support.tables import frame, sorted_rows, write_tables
 
@@ -22,11 +26,15 @@ def names(rows) -> list[str]:
     return [name for (name,) in sorted_rows(rows, "player_name")]
 
 
-def cluster_with(shared_folder: str | None) -> SimpleNamespace:
+def folders(rows) -> set[Path]:
+    return {Path(urlparse(file).path).parent for file in rows.inputFiles()}
+
+
+def cluster_with(spark, shared_folder: str | None) -> SimpleNamespace:
     """A stand-in for the session of a cluster."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
     settings = {scratch.SHARED_FOLDER_SETTING: shared_folder}
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
 def test_an_unwritten_table_is_empty_and_has_its_schema(store):
@@ -71,12 +79,100 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, store):
 
     assert names(repeated) == ["Ann"]
     assert names(table.read()) == ["Ann", "Bea"]
-    assert len(table.live_commits()) == 1
+    assert len(folders(table.read())) == 1
+
+
+def test_deleted_keys_are_gone_until_they_are_written_again(spark, store):
+    table = store["dw_players"]
+    table.append(players(spark, Ann=1, Bea=2, Cy=3))
+
+    table.delete(players(spark, Ann=1, Bea=2))
+    table.append(players(spark, Anne=1))
+
+    assert names(table.read()) == ["Anne", "Cy"]
+    assert names(table.read(version=1)) == ["Ann", "Bea", "Cy"]
+
+
+def test_loads_that_finish_during_a_compaction_are_kept(spark, store):
+    table = store["dw_players"]
+    table.append(players(spark, Ann=1, Bea=2))
+
+    def overtaken(rows):
+        table.append(players(spark, Cy=3))
+        table.upsert(players(spark, Anne=1))
+        return rows
+
+    table.compact(overtaken)
+
+    assert names(table.read()) == ["Anne", "Bea", "Cy"]
+
+
+def test_a_stale_compaction_is_refused(spark, store):
+    table = store["dw_players"]
+    table.append(players(spark, Ann=1))
+
+    def overtaken(rows):
+        table.replace(players(spark, Bea=2))
+        return rows
+
+    with pytest.raises(ConcurrentWrite):
+        table.compact(overtaken)
+
+    assert names(table.read()) == ["Bea"]
+
+
+def test_a_load_passes_a_compaction_but_not_another_load(spark, store, monkeypatch):
+    table = store["dw_players"]
+    table.append(players(spark, Ann=1))
+    table.compact()
+    # From here on, every write has begun before the compaction was committed.
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "version", lambda _: 1)
+        table.upsert(players(spark, Anne=1))
+        with pytest.raises(ConcurrentWrite):
+            table.upsert(players(spark, Annie=1))
+
+    assert names(table.read()) == ["Anne"]
+
+
+def test_the_folders_to_read_stay_few_over_two_hundred_batches(spark, store):
+    table, most = store["dw_teams"], 0
+    for batch in range(200):
+        table.append(spark.sql(f"SELECT {batch} team_id, '' team_name, '' team_type"), f"b{batch}")
+        most = max(most, len(table.commits[table.version()].live))
+
+    assert most < 20
+    assert len(folders(table.read())) == 2
+    assert sorted_rows(table.read(), "team_id") == [(batch,) for batch in range(200)]
+
+
+def test_compaction_keeps_each_match_in_one_file_of_about_the_target(spark, store):
+    sizes = {key: 1 + key % 9 for key in range(40)} | {7: 500, 8: 50}
+    rows = [{"match_id": key} for key, size in sizes.items() for _ in range(size)]
+    table = store["dw_match_innings"]
+    for lot in range(3):
+        table.append(frame(spark, "dw_match_innings", rows[lot::3]))
+
+    _, files_after = compact_table(table, rows_per_file=50)
+
+    found = sorted_rows(match_files(table.read()), "match_id", "deliveries", "data_file")
+    assert [row[:2] for row in found] == list(sizes.items())
+    by_file = [[size for _, size, own in found if own == file] for file in {row[2] for row in found}]
+    assert len(by_file) == files_after == 6
+    assert all(len(matches) == 1 or sum(matches) < 100 for matches in by_file)
+
+
+def test_a_view_follows_later_writes(spark, store):
+    store.define_view("short_names", lambda rows: rows.where("length(player_name) < 4"), ["dw_players"])
+
+    store["dw_players"].append(players(spark, Ann=1, Beatrice=2))
+
+    assert names(spark.sql("SELECT * FROM short_names")) == ["Ann"]
 
 
 def test_writes_that_cannot_work_are_refused(spark, store):
     with pytest.raises(ValueError, match="no key"):
-        store["dw_teams"].upsert(frame(spark, "dw_teams", []))
+        store["stg_teams"].upsert(frame(spark, "stg_teams", []))
     with pytest.raises(ValueError, match="label"):
         store["dw_players"].append(players(spark), label="../elsewhere")
 
@@ -108,20 +204,23 @@ def test_publishing_a_report_replaces_the_earlier_version(spark, store):
     assert sorted_rows(store.report("squad")) == [("Bea",)]
 
 
-def test_scratch_space_lies_in_the_folder_that_the_session_names():
-    folder = scratch.scratch_folder(cluster_with("hdfs:///shared/"), "x")
+def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
+    folder = scratch.scratch_folder(cluster_with(spark, f"file:{tmp_path}/shared/"), "x")
 
-    assert folder.startswith("hdfs:///shared/")
+    assert folder.startswith(f"file:{tmp_path}/shared/")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_without_a_shared_folder_is_refused(spark):
     with pytest.raises(ValueError, match=scratch.SHARED_FOLDER_SETTING):
-        scratch.scratch_folder(cluster_with(None), "x")
+        scratch.scratch_folder(cluster_with(spark, None), "x")
 
 
-def test_temporary_rows_are_removed_after_use(spark):
-    with scratch.temporarily_stored(spark, players(spark, Ann=1)) as rows:
-        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
-        assert names(rows) == ["Ann"]
+def test_superseded_passes_go_at_once_and_the_rest_after_use(spark):
+    with scratch.Workspace(spark) as work:
+        first = work.store(players(spark, Ann=1))
+        (superseded,) = folders(first)
+        second = work.replace(first, first.union(players(spark, Bea=2)))
+        (last,) = folders(second)
+        assert names(second) == ["Ann", "Bea"] and not superseded.exists()
 
-    assert files and not any(file.exists() for file in files)
+    assert not last.exists()
