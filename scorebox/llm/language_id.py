@@ -57,7 +57,7 @@ def train_language_model(
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     features, counts = (sample[name].combine_chunks() for name in ("features", "counts"))
-    counts = Counts(features.offsets.to_numpy(), features.values.to_numpy(), counts.values.to_numpy())
+    counts = Counts(*map(np.asarray, (features.offsets, features.values, counts.values)))
     cuts = counts.bounds[1:-1]
     examples = list(zip(np.split(counts.feature, cuts), np.split(counts.tf_idf(idf), cuts)))
     # The sample is sorted by language, so this holds back every fifth text of each.
@@ -89,7 +89,7 @@ def identify_languages(
         chances = softmax(known.logits(count_ngrams(texts)) / known.temperature)
         return [pa.array(known.languages).take(chances.argmax(axis=1)), chances.max(axis=1)]
 
-    marked = docs.select(*{*keep, "text"}, _has_letter().alias("_readable"))
+    marked = docs.select(*dict.fromkeys([*keep, "text"]), _has_letter().alias("_readable"))
     results = "lang_pred string, score double"
     scored = map_texts(marked, predict, results, [*keep, "_readable"], _SLICE_BYTES)
     determined = F.col("_readable") & (F.col("lang_pred") != UNDETERMINED)

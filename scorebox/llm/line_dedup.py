@@ -27,7 +27,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         lines = work.store(_hashed_lines(docs))
         repeated = lines.groupBy(*_LINE_HASH).count().where(F.col("count") > 1)
-        ids = work.store(repeated.select(*_LINE_HASH, F.monotonically_increasing_id().alias("rank")))
+        line_id = F.monotonically_increasing_id().alias("rank")
+        ids = work.store(repeated.select(*_LINE_HASH, line_id))
         symbols = _stretches(lookup(lines, ids, _LINE_HASH).drop(*_LINE_HASH), min_chars)
         suffixes, lcp = sort_suffixes(work, symbols, _STRETCH, "line_no")
         work.discard(lines, ids)
@@ -118,7 +119,7 @@ def _entries(suffixes: DataFrame, lcp: DataFrame) -> DataFrame:
 
 
 def _repeats(entries: DataFrame) -> DataFrame:
-    """Per `rank` and interval: the `run_length` that all of the interval share, and its `origin`."""
+    """Per `rank` and interval: the `run_length` that the interval shares, and its `origin`."""
     interval = ["interval", "depth"]
     shared = F.when(F.col("rank") != F.col("interval"), F.col("lcp")).otherwise(F.col("length"))
     repeats = entries.groupBy(*interval).agg(

@@ -6,7 +6,7 @@ a threshold per kind, calibrated on held-back examples, selects among them. Noth
 
 import bisect
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,7 +49,8 @@ class Detector:
             strict[row] += (_moved(span, offset) for span in strict_spans(line))
         for batch in itertools.batched(_candidates(lines), _SCORED_AT_ONCE):
             margins = self.trees.margins(np.array([described for _, _, described in batch]))
-            for (row, span, _), chance in zip(batch, sigmoid(self.slope * margins + self.intercept)):
+            chances = sigmoid(self.slope * margins + self.intercept)
+            for (row, span, _), chance in zip(batch, chances):
                 if chance >= self.thresholds[span.kind]:
                     accepted[row].append((chance, span))
         return [_selected(*spans) for spans in zip(strict, accepted)]
@@ -142,7 +143,7 @@ def _suspect_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
     return zip(rows[suspect].tolist(), offsets[suspect].tolist(), lines.filter(suspect).to_pylist())
 
 
-def _candidates(lines: Sequence[tuple[int, int, str]]) -> Iterator[tuple[int, Span, list[float]]]:
+def _candidates(lines: Iterable[tuple[int, int, str]]) -> Iterator[tuple[int, Span, list[float]]]:
     for row, offset, line in lines:
         for span in candidate_spans(line):
             yield row, _moved(span, offset), features(line, span)

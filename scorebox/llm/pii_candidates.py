@@ -100,7 +100,9 @@ def strict_spans(line: str) -> Iterator[Span]:
 def candidate_spans(line: str) -> list[Span]:
     """All that any generator proposes, in order."""
     matched = (
-        Span(kind, *found.span(1)) for kind, pattern in _GENERATORS for found in pattern.finditer(line)
+        Span(kind, *found.span(1))
+        for kind, pattern in _GENERATORS
+        for found in pattern.finditer(line)
     )
     return sorted({*matched, *_number_spans(line)})
 

@@ -45,9 +45,9 @@ _AMBIGUOUS = {
 _HARMLESS = (
     *("978-#-###-#####-#", "%.##.#", "%.#.####.###", "%#:##:##", "19##-20##", "% ### ### ###"),
     *("%## %# %### % %# %##", "19## 19## 20## 20##", "%.########", "16###########", "%###-##"),
-    *("1###############", "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^", "~_~_~_~", "~-~-~-~-20##", "~~~~"),
+    *("1###############", "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^", "~_~_~_~", "~-~-~-~-20##"),
     *("/~/~/~/~", "https://~.org/~/#####", "~: ~~", "~=~~", "key: ~~", "AB## #### #### ####"),
-    *("a::b", "abc::def"),
+    *("~~~~", "a::b", "abc::def"),
 )
 _LINKS = (" ", ": ", " is ", " no. ")
 _ASSIGNMENTS = ("=", ": ", ' = "', '="')
@@ -92,7 +92,9 @@ def _planted(draw: random.Random) -> tuple[str | None, str, str]:
     link = draw.choice(_ASSIGNMENTS if kind == "secret" else _LINKS)
     if draw.random() < 0.5:
         return kind, draw.choice((cue, cue.title(), cue.upper())) + link, _checked(kind, value)
-    return (kind, "", _checked(kind, value)) if formats is _TELLING else (None, harmless_lead, value)
+    if formats is _TELLING:
+        return kind, "", _checked(kind, value)
+    return None, harmless_lead, value
 
 
 def _checked(kind: str, value: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorebox.llm.documents import ROW_KEY, row_key, wrapped
 from scorebox.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from scorebox.operators.joins import lookup
-from scorebox.sources.scratch import materialize
+from scorebox.sources.scratch import Workspace, materialize
 
 # Each transformed statistic, with the deviation that is always taken to be harmless in it.
 STATISTICS = {
@@ -53,9 +53,8 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     the whole corpus is below `min_group`, the fixed limits alone decide and the distance is null.
     Every row gets a result, equal for equal rows; no rows give no rows.
     """
-    counted = docs.select(
-        "doc_id", *row_key(), _scope("lang", "source"), _scope("lang", name="language"), text_counts()
-    )
+    scopes = _scope("lang", "source"), _scope("lang", name="language")
+    counted = docs.select("doc_id", *row_key(), *scopes, text_counts())
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < max(limits.min_words, 1)) | repetitive
     x = F.when(~failed, F.array(*map(F.expr, STATISTICS)))
@@ -139,17 +138,19 @@ def _words_in_repeats(words: Column) -> Column:
 def _fits_by_group(rows: DataFrame, limits: Limits) -> DataFrame:
     """For each `group`, the estimate of the narrowest scope around it that has enough texts."""
     texts = rows.where(~F.col("base_failed")).select("group", "language", "text_key", "x")
-    texts = materialize(texts.distinct(), "distinct-statistics")
-    wider = F.posexplode(F.array("group", "language", F.lit(0).cast("long"))).alias("width", "scope")
-    members = texts.groupBy("group", "language").count().select("group", "count", wider)
-    sizes = members.groupBy("scope").agg(F.sum("count").alias("size"))
-    large = lookup(members, sizes.where(F.col("size") >= limits.min_group), "scope")
-    judges = F.col("width") == F.min("width").over(Window.partitionBy("group"))
-    scopes = materialize(large.select("group", "scope", judges.alias("judges")), "quality-scopes")
-
-    needed = lookup(scopes, scopes.where("judges").select("scope").distinct(), "scope")
-    points = materialize(lookup(texts, needed, "group").select("scope", "x"), "quality-points")
-    fits = fit_mcd(points, list(STATISTICS.values()), limits.support, limits.min_group)
+    corpus = F.lit(0).cast("long")
+    around = F.posexplode(F.array("group", "language", corpus)).alias("width", "scope")
+    with Workspace(rows.sparkSession) as work:
+        texts = work.store(texts.distinct())
+        members = texts.groupBy("group", "language").count().select("group", "count", around)
+        sizes = members.groupBy("scope").agg(F.sum("count").alias("size"))
+        large = lookup(members, sizes.where(F.col("size") >= limits.min_group), "scope")
+        judges = F.col("width") == F.min("width").over(Window.partitionBy("group"))
+        scopes = materialize(large.select("group", "scope", judges.alias("judges")), "scopes")
+
+        needed = lookup(scopes, scopes.where("judges").select("scope").distinct(), "scope")
+        points = work.replace(texts, lookup(texts, needed, "group").select("scope", "x"))
+        fits = fit_mcd(points, list(STATISTICS.values()), limits.support, limits.min_group)
     return lookup(scopes.where("judges"), fits, "scope").select("group", "center", "precision")
 
 

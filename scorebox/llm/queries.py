@@ -1,4 +1,4 @@
-"""The text operators with production settings. Each query takes a session and a folder of tables."""
+"""The text operators with production settings. A query takes a session and a table folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

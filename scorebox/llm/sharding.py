@@ -149,7 +149,7 @@ def _samples(
 
 
 def _splitters(sample: list[tuple[Key, int]], parts: int, one_text: bool) -> set[Key]:
-    """The weighted quantiles of `sample`, moved to the edges of their texts if there are several."""
+    """The weighted quantiles of `sample`, moved to the edges of texts if it has several."""
     keys, weights = zip(*sorted(sample))
     reach = list(itertools.accumulate(weights))
     quantiles = [keys[bisect.bisect_right(reach, reach[-1] * n // parts)] for n in range(1, parts)]

@@ -18,7 +18,8 @@ from scorebox.llm.bit_codes import Codes, Estimator, Quantizer
 from scorebox.sources.scratch import materialize
 from scorebox.sources.shipping import ship_library
 
-_ENTRY = "vec_id long, vector array<double>, bits binary, cell long, radius double, alignment double"
+_CODE = "bits binary, cell long, radius double, alignment double"
+_ENTRY = f"vec_id long, vector array<double>, {_CODE}"
 _FOUND = "query_id long, vec_id long, score double"
 _QUERIES_PER_PACK = 128
 _QUERIES_PER_LANE = 65_536

@@ -83,7 +83,8 @@ def test_any_text_is_coded_as_the_library_does(coders, texts):
 
 
 def test_odd_rows_and_an_endless_word_make_the_round_trip(spark):
-    path, rows = tokenizer_file(queries.WORD_TOKENIZER), [*odd_rows(), (1, "ha" * 50_000 + "a" * 999)]
+    path = tokenizer_file(queries.WORD_TOKENIZER)
+    rows = [*odd_rows(), (1, "ha" * 50_000 + "a" * 999)]
     tokenizer = Tokenizer.from_file(path)
 
     coded = bpe.decode(bpe.encode(documents(spark, rows), path), path, keep=["doc_id", "ids"])

@@ -40,8 +40,8 @@ def test_ngrams_are_counted_over_whole_texts_and_never_across_them(monkeypatch,
 
     for text, found in zip(sample, np.split(counts.count, counts.bounds[1:-1]), strict=True):
         padded = f" {text.lower()} "
-        by_hand = Counter(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
-        assert sorted(found) == sorted(by_hand.values())
+        ngrams = (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+        assert sorted(found) == sorted(Counter(ngrams).values())
 
 
 def test_unseen_texts_are_recognised_by_a_sparse_calibrated_model(spark, model):

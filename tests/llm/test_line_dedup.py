@@ -44,7 +44,8 @@ def test_suffixes_are_sorted_with_their_common_prefixes(sliced):
 
     with Workspace(sliced) as work:
         suffixes, lcp = sort_suffixes(work, symbols, ["n"], "at")
-        ranked = {(rank, *sequences[n][at:]) for n, at, rank in rows_of(suffixes, "n", "at", "rank")}
+        starts = rows_of(suffixes, "n", "at", "rank")
+        ranked = {(rank, *sequences[n][at:]) for n, at, rank in starts}
         common = [length for _, length in sorted_rows(lcp, "rank", "lcp")]
 
     in_order = sorted({tuple(sequences[n][at:]) for n, at, _ in rows})

@@ -22,7 +22,8 @@ def by_hand(text: str | None) -> tuple:
     repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    copied_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copied_lines, len(repeats), failed
 
 
 def test_counts_are_exact_and_too_few_texts_are_judged_by_fixed_limits_alone(spark):
@@ -44,8 +45,8 @@ def test_counts_are_exact_and_too_few_texts_are_judged_by_fixed_limits_alone(spa
 def test_a_fifth_of_outliers_does_not_move_the_estimate(cluster):
     generator = np.random.default_rng(1)
     covariance = np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
-    rows = []
-    for scope, center in enumerate([(0, 0, 0), (5, -5, 20)]):
+    centers, rows = [(0, 0, 0), (5, -5, 20)], []
+    for scope, center in enumerate(centers):
         points = generator.multivariate_normal(center, covariance, 4000)
         points[:800] += (4, -4, 0)
         rows += [(scope, point) for point in points.tolist()]
@@ -53,7 +54,7 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(cluster):
 
     fits = sorted_rows(fit_mcd(points, [0.01] * 3, support=0.75, min_points=10))
 
-    assert [fit[1] for fit in fits] == [pytest.approx(c, abs=0.15) for c in [(0, 0, 0), (5, -5, 20)]]
+    assert [fit[1] for fit in fits] == [pytest.approx(c, abs=0.15) for c in centers]
     for _, _, precision in fits:
         scatter = np.linalg.inv(np.reshape(precision, (3, 3)))
         assert scatter / scatter[0, 0] == pytest.approx(covariance, abs=0.5)
@@ -94,4 +95,5 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample):
 
     judged = rows_of(queries.document_quality(spark, sample), "doc_id", "base_failed", "kept")
 
-    assert np.mean([kept == good[key] for key, failed, kept in judged if key in good and not failed]) > 0.98
+    agrees = [kept == good[key] for key, failed, kept in judged if key in good and not failed]
+    assert np.mean(agrees) > 0.98

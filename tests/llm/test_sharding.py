@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from scorebox.llm import queries
+from scorebox.llm.__main__ import main
 from scorebox.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.tables import rows_of
@@ -75,8 +76,9 @@ def test_no_rows_give_no_rows(spark):
     assert assign_shards(documents(spark, []), 3).isEmpty()
 
 
-def test_the_sample_is_sharded_by_bytes(spark, sample):
-    placed = queries.document_shards(spark, sample).toArrow()
+def test_the_sample_is_sharded_by_bytes_from_the_command_line(spark, sample, tmp_path):
+    main(["document_shards", "--tables", sample, "--output", str(tmp_path / "placed")])
 
+    placed = spark.read.parquet(str(tmp_path / "placed")).toArrow()
     assert set(rows_of(placed, "law", "grown_shard")) == {("bytes", None)}
     assert_even_and_gapless(placed, queries.SHARDS)

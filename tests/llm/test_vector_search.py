@@ -24,14 +24,11 @@ def clustered(count: int, dimension: int) -> np.ndarray:
 
 
 def brute_force(rows: list[tuple], step: int, count: int = 10) -> list[tuple]:
-    return [
-        (query_id, rank, vec_id, score)
-        for query_id, query in sorted(rows)
-        if query_id % step == 0
-        for rank, (score, vec_id) in enumerate(
-            sorted((math.dist(query, other), key) for key, other in rows if key != query_id)[:count], 1
-        )
-    ]
+    nearest = []
+    for query_id, query in sorted(row for row in rows if row[0] % step == 0):
+        others = sorted((math.dist(query, other), key) for key, other in rows if key != query_id)
+        nearest += [(query_id, n, key, score) for n, (score, key) in enumerate(others[:count], 1)]
+    return nearest
 
 
 def recall(found: list[tuple], exact: list[tuple]) -> float:
@@ -61,8 +58,9 @@ def test_recall_is_high_across_blocks_with_a_third_of_the_vectors_equal(cluster)
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     table = vectors(cluster, rows)
+    index = build_index(table, sample_rows=300)
 
-    found = search(build_index(table, sample_rows=300), table.where("vec_id % 10 = 0"), block_rows=400)
+    found = search(index, table.where("vec_id % 10 = 0"), block_rows=400)
 
     assert recall(sorted_rows(found), brute_force(rows, step=10)) > 0.99
 
