@@ -13,8 +13,13 @@ from scorebox.schemas import INNINGS, POSITION
 
 def international_centurions(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """International centuries per player, match type and gender as stored, most first."""
+    return centurions_among(innings_scores(deliveries), matches)
+
+
+def centurions_among(scores: DataFrame, matches: DataFrame) -> DataFrame:
+    """`international_centurions` from the `runs` of each player's innings."""
     return (
-        _international_centuries(deliveries, matches)
+        _international_centuries(scores, matches)
         .groupBy("player_name", "match_type", "gender")
         .agg(F.count("*").alias("centuries"))
         .orderBy(F.desc("centuries"), "player_name", "match_type", "gender")
@@ -29,7 +34,7 @@ def all_format_centurions(deliveries: DataFrame, matches: DataFrame) -> DataFram
     }
     formats = sum((F.col(name) > 0).cast("int") for name in counts)
     return (
-        _international_centuries(deliveries.dropna(subset="batter"), matches)
+        _international_centuries(innings_scores(deliveries.dropna(subset="batter")), matches)
         .groupBy("player_name")
         .agg(
             *(count.alias(name) for name, count in counts.items()),
@@ -80,9 +85,8 @@ def fastest_centuries(deliveries: DataFrame, matches: DataFrame, places: int = 1
     return top_ranked(centuries, ["format"], F.asc("balls_to_century"), places, "speed_rank")
 
 
-def _international_centuries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def _international_centuries(scores: DataFrame, matches: DataFrame) -> DataFrame:
     internationals = matches.where(
         scoring.is_international() & scoring.is_format(*INTERNATIONAL_FORMATS)
     )
-    centuries = innings_scores(deliveries).where(F.col("runs") >= CENTURY)
-    return centuries.join(internationals, "match_id")
+    return scores.where(F.col("runs") >= CENTURY).join(internationals, "match_id")

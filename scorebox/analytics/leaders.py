@@ -1,12 +1,21 @@
 """Leader boards. Each covers the `matches` it is given, so filter those to narrow it."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebox.analytics.centuries import centurions_among
 from scorebox.analytics.players import as_batter, as_bowler, by_role
 from scorebox.functions import scoring
 from scorebox.functions.scoring import total
 from scorebox.operators.ranking import top_ranked
+from scorebox.schemas import INNINGS
+
+SHORT_LIST, LONG_LIST = 5, 10
+
+# A strike rate over fewer balls says too little.
+MIN_BALLS = 10
 
 
 def event_run_leaders(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
@@ -21,18 +30,22 @@ def event_wicket_leaders(deliveries: DataFrame, matches: DataFrame) -> DataFrame
     return _event_leaders(_wickets(deliveries, events, "event_name"), "total_wickets")
 
 
-def top_run_scorers(deliveries: DataFrame, matches: DataFrame, count: int = 5) -> DataFrame:
+def top_run_scorers(
+    deliveries: DataFrame, matches: DataFrame, count: int = SHORT_LIST
+) -> DataFrame:
     """The batters with the most runs."""
     return _top(_runs(deliveries, matches), "total_runs", count)
 
 
-def top_wicket_takers(deliveries: DataFrame, matches: DataFrame, count: int = 5) -> DataFrame:
+def top_wicket_takers(
+    deliveries: DataFrame, matches: DataFrame, count: int = SHORT_LIST
+) -> DataFrame:
     """The bowlers with the most wickets."""
     return _top(_wickets(deliveries, matches), "total_wickets", count)
 
 
 def powerplay_strike_rates(
-    deliveries: DataFrame, matches: DataFrame, min_balls: int = 10, count: int = 10
+    deliveries: DataFrame, matches: DataFrame, min_balls: int = MIN_BALLS, count: int = LONG_LIST
 ) -> DataFrame:
     """The fastest scorers in the powerplay, among batters who faced `min_balls` there."""
     totals = _player_totals(
@@ -42,17 +55,14 @@ def powerplay_strike_rates(
         powerplay_runs=total("runs_batter"),
         balls_faced=F.count_if(scoring.is_ball_faced()),
     )
-    rated = totals.where(F.col("balls_faced") >= min_balls).withColumn(
-        "strike_rate", scoring.strike_rate("powerplay_runs", "balls_faced")
-    )
-    return _top(rated, "strike_rate", count)
+    return _fastest(totals, min_balls, count)
 
 
 def six_hitters(
     deliveries: DataFrame,
     matches: DataFrame,
     overs: tuple[int, int] = scoring.T20_DEATH_OVERS,
-    count: int = 10,
+    count: int = LONG_LIST,
 ) -> DataFrame:
     """The batters with the most sixes from the first to the last of `overs`."""
     sixes = deliveries.where(F.col("over_no").between(*overs) & scoring.batter_scored(6))
@@ -90,6 +100,50 @@ def award_leaders(
     )
 
 
+def innings_figures(deliveries: DataFrame) -> DataFrame:
+    """Per innings and player, all that the `standard_boards` need, from one scan."""
+    runs, powerplay = F.col("runs_batter"), F.col("is_powerplay") == 1
+    at_the_death = F.col("over_no").between(*scoring.T20_DEATH_OVERS)
+    return (
+        by_role(deliveries)
+        .groupBy(*INNINGS, "player_name")
+        .agg(
+            (as_batter(F.lit(1)) > 0).alias("batted"),
+            as_batter(runs).alias("total_runs"),
+            as_batter(F.when(powerplay, runs)).alias("powerplay_runs"),
+            as_batter(powerplay & scoring.is_ball_faced()).alias("balls_faced"),
+            as_batter(at_the_death & scoring.batter_scored(6)).alias("sixes"),
+            as_bowler(scoring.is_bowler_wicket()).alias("total_wickets"),
+        )
+    )
+
+
+def standard_boards(figures: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
+    """The boards that are published after a load, by name, from stored `innings_figures`."""
+    batting, bowling = figures.where("batted"), figures.where("total_wickets > 0")
+    events = matches.dropna(subset="event_name")
+    t20 = matches.where(scoring.is_format("T20"))
+    womens_odi = matches.where(scoring.is_womens_odi())
+
+    def per_event(rows: DataFrame, measure: str) -> DataFrame:
+        return _event_leaders(_summed(rows, events, ["event_name"], [measure]), measure)
+
+    def best(rows: DataFrame, among: DataFrame, measure: str, count: int) -> DataFrame:
+        return _top(_summed(rows, among, [], [measure]), measure, count)
+
+    powerplays = _summed(batting, t20, [], ["powerplay_runs", "balls_faced"])
+    scores = batting.withColumnRenamed("total_runs", "runs")
+    return {
+        "event_run_leaders": per_event(batting, "total_runs"),
+        "event_wicket_leaders": per_event(bowling, "total_wickets"),
+        "t20_powerplay_strike_rate": _fastest(powerplays, MIN_BALLS, LONG_LIST),
+        "t20_death_over_sixes": best(batting.where("sixes > 0"), t20, "sixes", LONG_LIST),
+        "international_centurions": centurions_among(scores, matches),
+        "womens_odi_top_run_scorers": best(batting, womens_odi, "total_runs", SHORT_LIST),
+        "womens_odi_top_wicket_takers": best(bowling, womens_odi, "total_wickets", SHORT_LIST),
+    }
+
+
 def _runs(deliveries: DataFrame, matches: DataFrame, *by: str) -> DataFrame:
     return _player_totals(deliveries, matches, "batter", *by, total_runs=total("runs_batter"))
 
@@ -103,13 +157,19 @@ def _player_totals(
     deliveries: DataFrame, matches: DataFrame, role: str, *by: str, **sums: Column
 ) -> DataFrame:
     """The additive measures `sums` per player in `role` and match attributes `by`."""
-    # Spark moves a semi join ahead of the first aggregate if the matches are few enough.
+    by_match = deliveries.groupBy("match_id", F.col(role).alias("player_name"))
+    figures = by_match.agg(*(measure.alias(name) for name, measure in sums.items()))
+    return _summed(figures, matches, by, sums)
+
+
+def _summed(
+    figures: DataFrame, matches: DataFrame, by: Sequence[str], measures: Iterable[str]
+) -> DataFrame:
+    # Spark moves a semi join ahead of an aggregate beneath it if the matches are few enough.
     return (
-        deliveries.groupBy("match_id", F.col(role).alias("player_name"))
-        .agg(*(measure.alias(name) for name, measure in sums.items()))
-        .join(matches, "match_id", "inner" if by else "left_semi")
+        figures.join(matches, "match_id", "inner" if by else "left_semi")
         .groupBy(*by, "player_name")
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
@@ -118,5 +178,11 @@ def _event_leaders(totals: DataFrame, measure: str) -> DataFrame:
     return leaders.drop("place").orderBy("event_name", F.asc_nulls_last("player_name"))
 
 
+def _fastest(totals: DataFrame, min_balls: int, count: int) -> DataFrame:
+    rate = scoring.strike_rate("powerplay_runs", "balls_faced")
+    rated = totals.where(F.col("balls_faced") >= min_balls).withColumn("strike_rate", rate)
+    return _top(rated, "strike_rate", count)
+
+
 def _top(totals: DataFrame, measure: str, count: int) -> DataFrame:
     return totals.orderBy(F.desc(measure), F.asc_nulls_last("player_name")).limit(count)

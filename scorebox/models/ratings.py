@@ -35,8 +35,9 @@ def team_strengths(matches: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """
     results = sides(matches).where(F.col("won") | F.col("lost"))
     pairs = results.groupBy(F.col("team_id").alias("node"), F.col("opponent_id").alias("source"))
+    meetings = pairs.agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
     with Workspace(matches.sparkSession) as work:
-        meetings = work.store(pairs.agg(F.count("*").alias("games"), F.count_if("won").alias("wins")))
+        meetings = work.store(meetings)
         level = meetings.select("node", F.lit(0.0).alias("value")).distinct()
         fit = _StrengthFit.at(work, meetings, level)
         while fit.error > tolerance:

@@ -49,7 +49,7 @@ def _moves(edges: DataFrame, turn: int) -> DataFrame:
     """For each `origin`, the `target` that comes first among itself and its neighbours."""
     order = {end: F.xxhash64(end, F.lit(turn)) if turn % 2 else F.col(end) for end in ("a", "b")}
     first_end = F.least(
-        *(F.struct(place.alias("order"), F.col(end).alias("target")) for end, place in order.items())
+        *(F.struct(order[end].alias("order"), F.col(end).alias("target")) for end in order)
     )
     offers = edges.select(F.explode(F.array("a", "b")).alias("origin"), first_end.alias("offer"))
     return offers.groupBy("origin").agg(F.min_by("offer.target", "offer.order").alias("target"))

@@ -25,7 +25,7 @@ def conjugate_gradients(
     state, stored = nodes.withColumns(zeros | {"_residual": F.col("target")}), []
     first_size = last_size = length = None
     while True:
-        sent = links.join(state.select(F.col("node").alias("source"), scaled.alias("_sent")), "source")
+        sent = links.join(state.select("node", scaled).toDF("source", "_sent"), "source")
         received = sent.groupBy("node").agg(F.expr("sum(coefficient * _sent) AS _received"))
         image = residual - F.col("_received")
         state, (size, curvature) = work.measure(

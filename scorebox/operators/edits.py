@@ -29,7 +29,9 @@ def within_one_edit(rows: DataFrame, group: Sequence[str], name: str, text: str)
     )
     # Both sides are far larger than the rows that Spark would size a broadcast by.
     near = forms.join(probes.hint("merge"), ["rest", "gap", *group]).select(
-        *group, F.least(text, "other_text").alias(text), F.greatest(text, "other_text").alias("other")
+        *group,
+        F.least(text, "other_text").alias(text),
+        F.greatest(text, "other_text").alias("other"),
     )
     named = rows.select(*group, name, text)
     equal = F.col(text) == F.col("other")

@@ -4,11 +4,11 @@ import functools
 
 from pyspark.sql import DataFrame
 
-from scorebox.analytics import centuries, leaders, players
-from scorebox.functions.scoring import is_format, is_womens_odi
+from scorebox.analytics import leaders, players
 from scorebox.operators.parallel import run_together
 from scorebox.quality import counts
 from scorebox.schemas import TABLES
+from scorebox.sources.scratch import temporarily_stored
 from scorebox.sources.store import Store
 
 
@@ -25,17 +25,9 @@ def publish_reports(store: Store) -> dict[str, DataFrame]:
     documents, staged_matches, matches, deliveries = store.read(
         "raw_data", "stg_match_info", "dw_match_info", "dw_match_innings"
     )
-    t20, womens_odi = matches.where(is_format("T20")), matches.where(is_womens_odi())
     players.define_statistics_view(store)
     reports = {
         "top_player_statistics": players.top_player_statistics(deliveries, matches),
-        "event_run_leaders": leaders.event_run_leaders(deliveries, matches),
-        "event_wicket_leaders": leaders.event_wicket_leaders(deliveries, matches),
-        "t20_powerplay_strike_rate": leaders.powerplay_strike_rates(deliveries, t20),
-        "t20_death_over_sixes": leaders.six_hitters(deliveries, t20),
-        "international_centurions": centuries.international_centurions(deliveries, matches),
-        "womens_odi_top_run_scorers": leaders.top_run_scorers(deliveries, womens_odi),
-        "womens_odi_top_wicket_takers": leaders.top_wicket_takers(deliveries, womens_odi),
         "layer_reconciliation": counts.layer_reconciliation(
             documents, staged_matches, matches, deliveries
         ),
@@ -43,5 +35,15 @@ def publish_reports(store: Store) -> dict[str, DataFrame]:
         "dismissals_check": counts.dismissals(deliveries),
         "powerplay_check": counts.powerplay_flags(deliveries),
     }
+
+    def publish_boards() -> dict[str, DataFrame]:
+        with temporarily_stored(store.spark, leaders.innings_figures(deliveries)) as figures:
+            return _publish_all(store, leaders.standard_boards(figures, matches))
+
+    boards, others = run_together(store.spark, publish_boards, lambda: _publish_all(store, reports))
+    return boards | others
+
+
+def _publish_all(store: Store, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
     writes = (functools.partial(store.publish, name, rows) for name, rows in reports.items())
     return dict(zip(reports, run_together(store.spark, *writes)))

@@ -55,8 +55,9 @@ class Workspace(contextlib.AbstractContextManager):
     def measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
         """`store` the rows, and take `aggregates` of them on the way without another job."""
         seen = Observation()
-        named = {f"figure{at}": aggregate for at, aggregate in enumerate(aggregates)}
-        table = self.store(rows.observe(seen, *(value.alias(name) for name, value in named.items())))
+        named = [f"figure{at}" for at in range(len(aggregates))]
+        measured = rows.observe(seen, *(one.alias(name) for one, name in zip(aggregates, named)))
+        table = self.store(measured)
         figures = seen.get
         return table, [figures.get(name) for name in named]
 

@@ -102,7 +102,8 @@ class Table:
         """
         seen = self.commits[self.version()]
         rows = (arrange or self._clustered)(self.read(seen.number))
-        self._commit(seen, self._stored(rows, seen.number, REPLACE), instead_of=seen.live)
+        rank = max((part.rank for part in seen.live), default=0)
+        self._commit(seen, self._stored(rows, rank, REPLACE), instead_of=seen.live)
 
     def history(self) -> DataFrame:
         """All rows ever written, replaced ones too, each with its `commit_no`."""
@@ -160,7 +161,8 @@ class Table:
             newest = splittable(by_key.agg(F.max("commit_no").alias("commit_no")), self.key)
             same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in self.key]
             older = F.col("stored.commit_no") < F.col("newest.commit_no")
-            rows = rows.alias("stored").join(newest.alias("newest"), [*same_key, older], "left_anti")
+            stored = rows.alias("stored")
+            rows = stored.join(newest.alias("newest"), [*same_key, older], "left_anti")
         return rows.drop("commit_no")
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
@@ -211,7 +213,7 @@ class Table:
             commit = Commit(last.number + 1, label, written, tuple(live))
             if self.commits.add(commit):
                 log.debug("Committed %s to %s", part, self.path)
-                views.table_changed(self.path)
+                views.table_changed(self.spark, self.path)
                 return commit
             # A load and a compaction can pass each other. Two of a kind cannot.
             last = self.commits[commit.number]

@@ -25,7 +25,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file under `folder` whose name matches the glob `pattern`, empty and hidden ones too."""
+    """Every file under `folder` whose name fits the glob `pattern`, even if empty or hidden."""
     ordinary = _load(spark.read, folder, pattern)
     if not listing.can_list(spark, folder):
         log.warning("Empty and hidden files in %s cannot be seen on this kind of storage", folder)

@@ -23,9 +23,9 @@ def define_view(
         return spark.table(name)
 
 
-def table_changed(path: str) -> None:
+def table_changed(spark: SparkSession, path: str) -> None:
     """Bind all views over the table at `path` to its present rows."""
     with _binding:
-        for (_, name), (paths, rows) in _views.items():
-            if path in paths:
+        for (session, name), (paths, rows) in _views.items():
+            if path in paths and session.sparkContext is spark.sparkContext:
                 rows().createOrReplaceTempView(name)

@@ -78,7 +78,7 @@ def _sides(deliveries: DataFrame, matches: DataFrame, first_keys: DataFrame) ->
 
 
 def _mentions(deliveries: DataFrame, sides: DataFrame) -> DataFrame:
-    """The aliases that take part while each side bats: whether each `bats`, and on how many `balls`."""
+    """The aliases on the field while each side bats: whether each `bats`, and their `balls`."""
     names = F.array(
         *(
             F.struct(F.col(role).alias("player_name"), F.lit(team == "batting_id").alias("bats"))
@@ -136,7 +136,8 @@ def _rekeyed(deliveries: DataFrame, mentions: DataFrame, aliases: DataFrame) ->
     """The deliveries with a person key per role, from one join with the people of each side."""
 
     def people(which: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(which, F.struct("player_name", "person_id"))))
+        entry = F.when(which, F.struct("player_name", "person_id"))
+        return F.map_from_entries(F.collect_list(entry))
 
     on_field = lookup(mentions, aliases, ALIAS).groupBy(*SIDE)
     on_field = on_field.agg(

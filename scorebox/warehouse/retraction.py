@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.ingest import staging
-from scorebox.operators.joins import lookup, mentioned, unseen
+from scorebox.operators.joins import mentioned, unseen
 from scorebox.schemas import TEAM_REFERENCES
 from scorebox.sources.scratch import temporarily_stored
 from scorebox.sources.store import Store
@@ -44,7 +44,8 @@ def _retract_players(
         changed = store["dw_players"].upsert(reduced, f"{label}_teams")
     awarded = matches.select(F.col("pom_id").alias("player_id"))
     needed = awarded.union(established.players.select("player_id"))
-    store["dw_players"].delete(unseen(changed.where("size(teams) = 0"), needed, ["player_id"]), label)
+    teamless = changed.where("size(teams) = 0")
+    store["dw_players"].delete(unseen(teamless, needed, ["player_id"]), label)
 
 
 def _retract_teams(

@@ -34,7 +34,7 @@ def match_summaries(store: Store) -> DataFrame:
 def match_files(deliveries: DataFrame) -> DataFrame:
     """The totals of each match in each `data_file` of a stored table."""
     measures = _match_measures()
-    totals = deliveries.withColumn("data_file", F.input_file_name()).groupBy("match_id", "data_file")
+    totals = deliveries.groupBy("match_id", F.input_file_name().alias("data_file"))
     totals = totals.agg(*(measure.alias(name) for name, measure in measures.items()))
     return totals.select("match_id", *measures, "data_file")
 

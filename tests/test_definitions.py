@@ -5,8 +5,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
+from scorebox.analytics import leaders
 from scorebox.catalog import QUERIES
 from scorebox.definitions import sql_file, sql_of
+from scorebox.sources.store import read_tables
 from tests.support.tables import assert_same_rows, rows_of, run_sql, sorted_rows
 
 DEFINED = [name for name, query in QUERIES.items() if sql_file(query).exists()]
@@ -58,5 +60,14 @@ def test_query_matches_its_statement(request, name, results, tables):
     assert_same_rows(arranged(actual), arranged(expected))
 
 
+def test_the_boards_from_shared_figures_match_the_same_statements(spark, awkward):
+    deliveries, matches = read_tables(spark, awkward, "dw_match_innings", "dw_match_info")
+
+    boards = leaders.standard_boards(leaders.innings_figures(deliveries), matches)
+
+    for board, rows in boards.items():
+        assert_same_rows(rows_of(rows), rows_of(run_sql(awkward, sql_of(QUERIES[board]))))
+
+
 def columns_of(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]

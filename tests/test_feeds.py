@@ -16,6 +16,7 @@ from tests.support.matches import deliver, innings, match, upload
 from tests.support.tables import add_file, frame, rows_of, sorted_rows
 
 SQUADS = {"Owls": ["Ann"], "Emus": ["Eve"]}
+CLUB_MATCH = match(teams=("Emus", "Yaks"), team_type="club", players={"Emus": ["Ida"]})
 
 # Of two texts sent at the same minute the smaller counts, and `"match_type": "A"` makes it so.
 LOTS = [
@@ -27,7 +28,7 @@ LOTS = [
         upload("stored.json", match(runs=3)),
     ],
     [
-        upload("later.json", match(teams=("Emus", "Yaks"), team_type="club", players={"Emus": ["Ida"]})),
+        upload("later.json", CLUB_MATCH),
         upload("tie.json", match(runs=6, match_type="A")),
     ],
     [
@@ -106,7 +107,8 @@ def test_empty_hidden_and_repaired_files_all_arrive(store, command, tmp_path):
 
 def test_an_unfinished_batch_is_still_backlog(spark, command, tmp_path, capsys):
     def status() -> tuple:
-        row = supervision.folder_status(spark, str(tmp_path / "in"), Schedule(str(tmp_path / "done")))
+        schedule = Schedule(str(tmp_path / "done"))
+        row = supervision.folder_status(spark, str(tmp_path / "in"), schedule)
         return rows_of(row.drop("last_arrived_at", "backlog_since"))[0]
 
     deliver(tmp_path / "in", upload("1.json", "{}"), upload("2.json", "[]"), upload("1.txt", "{}"))

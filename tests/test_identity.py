@@ -111,7 +111,7 @@ def test_known_people_are_recovered_from_a_dirty_warehouse(spark, tmp_path):
         squads[team + 2] += squads[team][:3]
     matches, deliveries, truth = [], [], {}
     for key, sides in enumerate([*itertools.permutations(teams, 2)] * 2):
-        matches.append({"match_id": key, "gender": "male", "team1_id": sides[0], "team2_id": sides[1]})
+        matches.append(dict(match_id=key, gender="male", team1_id=sides[0], team2_id=sides[1]))
         spelled = [draw.choices([name, name.upper(), name[:-1]], [18, 1, 1])[0] for name in names]
         batters, bowlers = (
             [person for person in squads[own] if person not in squads[other]]
@@ -135,6 +135,6 @@ def test_known_people_are_recovered_from_a_dirty_warehouse(spark, tmp_path):
         for role, person in truth[row["match_id"], row["over_no"]].items()
     ]
     both, true, told = (
-        sum(count**2 for count in Counter(labels).values()) for labels in (mentions, *zip(*mentions))
+        sum(n**2 for n in Counter(labels).values()) for labels in (mentions, *zip(*mentions))
     )
     assert both / told > 0.97 and both / true > 0.97

@@ -54,7 +54,8 @@ def test_every_delivered_file_is_either_loaded_or_quarantined(spark, store, tmp_
         raw.load_uploads(store, read_folder(spark, folder))
 
     stored, quarantined = (
-        sorted_rows(rows, "filename", "content") for rows in store.read("raw_data", "quarantined_files")
+        sorted_rows(rows, "filename", "content")
+        for rows in store.read("raw_data", "quarantined_files")
     )
     assert stored == sorted(file for file in contents.items() if file[1] == "{}")
     assert quarantined == sorted(file for file in contents.items() if file[1] != "{}")

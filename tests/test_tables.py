@@ -121,11 +121,12 @@ def test_a_stale_compaction_is_refused(spark, store):
     assert names(table.read()) == ["Bea"]
 
 
-def test_a_load_passes_a_compaction_but_not_another_load(spark, store, monkeypatch):
+def test_a_load_passes_compactions_but_not_another_load(spark, store, monkeypatch):
     table = store["dw_players"]
     table.append(players(spark, Ann=1))
     table.compact()
-    # From here on, every write has begun before the compaction was committed.
+    table.compact()
+    # From here on, every write has begun before the compactions were committed.
     with monkeypatch.context() as patch:
         patch.setattr(Table, "version", lambda _: 1)
         table.upsert(players(spark, Anne=1))
@@ -157,17 +158,18 @@ def test_compaction_keeps_each_match_in_one_file_of_about_the_target(spark, stor
 
     found = sorted_rows(match_files(table.read()), "match_id", "deliveries", "data_file")
     assert [row[:2] for row in found] == list(sizes.items())
-    by_file = [[size for _, size, own in found if own == file] for file in {row[2] for row in found}]
+    files = {file for _, _, file in found}
+    by_file = [[size for _, size, own in found if own == file] for file in files]
     assert len(by_file) == files_after == 6
     assert all(len(matches) == 1 or sum(matches) < 100 for matches in by_file)
 
 
 def test_a_view_follows_later_writes(spark, store):
-    store.define_view("short_names", lambda rows: rows.where("length(player_name) < 4"), ["dw_players"])
+    store.define_view("openers", lambda rows: rows.where("player_id = 1"), ["dw_players"])
 
-    store["dw_players"].append(players(spark, Ann=1, Beatrice=2))
+    store["dw_players"].append(players(spark, Ann=1, Bea=2))
 
-    assert names(spark.sql("SELECT * FROM short_names")) == ["Ann"]
+    assert names(spark.sql("SELECT * FROM openers")) == ["Ann"]
 
 
 def test_writes_that_cannot_work_are_refused(spark, store):
