@@ -57,7 +57,8 @@ def jaccard_groups(
         rows = work.replace(hopeless, _sets_of_rows(keyed, hopeless, width))
         sets = work.store(_distinct_sets(rows))
         ordered = work.store(_in_global_order(sets, percent))
-        load = F.greatest("size", F.lit(math.ceil(block_shingles / block_sets)))
+        least_load = F.lit(math.ceil(block_shingles / block_sets))
+        load = F.least(F.greatest("size", least_load), F.lit(block_shingles))
         cores = work.store(_cores(work, ordered.withColumn("load", load), percent, block_shingles))
         members = ordered.join(cores.drop("copies"), "set_id", "left").withColumn("load", load)
         tiles = _tiles(members, block_shingles).groupBy("anchor", "low", "high")
