@@ -2,12 +2,15 @@
 
 A suffix's rank among the first `2h` symbols follows from two ranks among the first `h`: its own
 and that of the suffix `h` further on. Only distinct pairs of ranks are ever sorted, so a sequence
-that occurs a million times takes up one place in the array.
+that occurs a million times takes up one place in the array. A sequence leaves the rounds once it
+is no longer than `h`, so a few very long ones cost little. Each suffix keeps the "path" of its
+ranks so far, by which all are put in one order at the end.
 
 Ranks keep the order but have gaps: their high bits are the number of the sorted partition, the
 "slice", and their low bits count within it. That spares a global numbering in every round.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,28 +34,38 @@ def sort_suffixes(
     (equal only for equal suffixes), and for each distinct `rank` its `lcp`: how many symbols it
     shares with the one before it in the array.
     """
-    along = Window.partitionBy(*sequence).orderBy(position)
+    whole = Window.partitionBy(*sequence)
 
     def looking_ahead(rows: DataFrame, distance: int) -> DataFrame:
-        return rows.withColumn("ahead", F.lead("rank", distance, _END).over(along))
+        ahead = F.lead("rank", distance, _END).over(whole.orderBy(position))
+        return rows.withColumns({"ahead": ahead, "going_on": F.count("*").over(whole) > distance})
 
-    suffixes = work.store(looking_ahead(symbols, 1))
-    levels, distinct = [], suffixes.select("rank").distinct().count()
+    def extended(rank: Column) -> Column:
+        longer = F.when(F.col("ahead") != _END, F.array_append("path", rank))
+        return longer.otherwise(F.col("path"))
+
+    rounds, levels = [work.store(looking_ahead(symbols.withColumn("path", F.array("rank")), 1))], []
     while True:
-        pairs = suffixes.select("rank", "ahead").distinct().orderBy("rank", "ahead")
+        active = rounds[-1].where("going_on")
+        pairs = active.select("rank", "ahead").distinct().orderBy("rank", "ahead")
         level = work.store(pairs.withColumn("doubled", F.monotonically_increasing_id()))
         # Once doubling tells no more suffixes apart, no further doubling will.
-        before, distinct = distinct, level.count()
-        if distinct == before:
+        if level.agg(F.count("*") == F.count_distinct("rank")).first()[0]:
             break
         levels.append(level)
-        renamed = lookup(suffixes, level, ["rank", "ahead"]).drop("rank", "ahead")
-        renamed = renamed.withColumnRenamed("doubled", "rank")
-        suffixes = work.replace(suffixes, looking_ahead(renamed, 2 ** len(levels)))
+        doubled = {"rank": F.col("doubled"), "path": extended(F.col("doubled"))}
+        renamed = lookup(active, level, ["rank", "ahead"]).withColumns(doubled).drop("doubled")
+        rounds.append(work.store(looking_ahead(renamed, 2 ** len(levels))))
 
-    lcp = work.store(_common_prefixes(level.select("rank"), levels))
-    work.discard(level, *levels)
-    return suffixes.drop("ahead"), lcp
+    finished = [rows.where("NOT going_on") for rows in rounds[:-1]]
+    finished.append(rounds[-1].withColumn("path", extended(F.col("rank"))))
+    suffixes = functools.reduce(DataFrame.unionByName, finished).drop("rank", "ahead", "going_on")
+    in_order = suffixes.select("path").distinct().orderBy("path")
+    array = work.store(in_order.withColumn("rank", F.monotonically_increasing_id()))
+    suffixes = work.store(lookup(suffixes, array, "path").drop("path"))
+    lcp = _common_prefixes(work, array, levels)
+    work.discard(array, level, *levels, *rounds)
+    return suffixes, lcp
 
 
 def lcp_intervals(entries: DataFrame) -> DataFrame:
@@ -64,22 +77,40 @@ def lcp_intervals(entries: DataFrame) -> DataFrame:
     return _latest(entries, F.when(F.col("lcp") < F.col("depth"), F.col("rank")), "interval", 0)
 
 
-def _common_prefixes(ranks: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Compare neighbours by halving: if their first halves are equal, go on with the second."""
-    pairs = _latest(ranks.withColumn("depth", F.lit(0)), F.col("rank"), "a", -1)
-    pairs = pairs.select("rank", "a", F.col("rank").alias("b"), F.lit(0).alias("lcp"))
-    for height, level in reversed(list(enumerate(levels))):
+def _common_prefixes(work: Workspace, array: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Compare neighbours by halving: if their first halves are equal, go on with the second.
+
+    That begins at the `height` where their paths part. Most part so low that it tells the answer.
+    """
+    neighbours = _latest(array.withColumn("depth", F.lit(0)), F.col("path"), "before", -1)
+    alike = F.zip_with("before", "path", lambda one, other: one.eqNullSafe(other))
+    height = F.coalesce(F.array_position(alike, False).cast("int") - 1, F.lit(0))
+    parted = neighbours.withColumn("height", height).selectExpr(
+        "rank", "height", "get(before, height) AS a", "get(path, height) AS b"
+    )
+    # A path that simply ends belongs to a suffix that fills its last round exactly.
+    told = (F.col("height") <= 1) | F.isnull("a")
+    parted, (top,) = work.measure(parted, F.max(F.when(~told, F.col("height"))))
+
+    def entering(height: int) -> DataFrame:
+        rows = parted.where(~told & (F.col("height") == height))
+        return rows.select("rank", "a", "b", F.lit(0).alias("lcp"))
+
+    pairs = entering(0).limit(0)
+    for height in range(top or 0, 0, -1):
+        pairs = pairs.union(entering(height))
         for side in ("a", "b"):
-            halves = level.selectExpr(f"doubled {side}", f"rank {side}1", f"ahead {side}2")
-            pairs = pairs.join(halves, side, "left")
+            halves = (f"doubled AS {side}", f"rank AS {side}1", f"ahead AS {side}2")
+            pairs = pairs.join(levels[height - 1].selectExpr(*halves), side, "left")
         same = F.col("a1") == F.col("b1")
         pairs = pairs.select(
             "rank",
             F.when(same, F.col("a2")).otherwise(F.col("a1")).alias("a"),
             F.when(same, F.col("b2")).otherwise(F.col("b1")).alias("b"),
-            (F.col("lcp") + F.when(same, 2**height).otherwise(0)).alias("lcp"),
+            (F.col("lcp") + F.when(same, 2 ** (height - 1)).otherwise(0)).alias("lcp"),
         )
-    return pairs.select("rank", "lcp")
+    known = parted.where(told).selectExpr("rank", "int(pow(2, height - 1)) AS lcp")
+    return work.replace(parted, known.union(pairs.select("rank", "lcp")))
 
 
 def _latest(entries: DataFrame, value: Column, name: str, up_to: int) -> DataFrame:

@@ -38,7 +38,8 @@ def by_search(texts: list[str], min_chars: int) -> list[str]:
 
 def test_suffixes_are_sorted_with_their_common_prefixes(sliced):
     draw = random.Random(1)
-    sequences = [draw.choices([3, 5], k=draw.randint(1, 14)) for _ in range(12)] + [[3] * 11] * 2
+    sequences = [draw.choices([3, 5], k=draw.randint(1, 14)) for _ in range(20)]
+    sequences += [[3] * 11, [3] * 11, [3] * 8, [*range(40)], [*range(16)], [*range(39), 3]]
     rows = [(n, at, symbol) for n, own in enumerate(sequences) for at, symbol in enumerate(own)]
     symbols = sliced.createDataFrame(rows, "n int, at int, rank long")
 
