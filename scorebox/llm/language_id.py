@@ -44,7 +44,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows of `docs` (`text`, `lang`) that have a language and a letter.
 
-    The driver receives the n-gram counts of at most `sample_rows` distinct texts. The model's size
+    The n-gram counts of at most `sample_rows` distinct texts are collected. The model's size
     depends on the number of languages alone. Without any usable row it knows only `UNDETERMINED`.
     """
     labelled = docs.select("text", F.col("lang").cast("string"))

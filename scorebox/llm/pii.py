@@ -61,7 +61,7 @@ def train_detector(
 ) -> Detector:
     """Fit a detector to `examples`: `text` with all its true `spans` (`kind`, `start`, `end`).
 
-    The driver receives the features of at most `sample_candidates` candidates, chosen by a hash.
+    The features of at most `sample_candidates` candidates, chosen by a hash, are collected.
     A quarter of the texts is held back. On those, the scores are calibrated and each kind gets the
     lowest threshold, from one half up, at which its accepted candidates reach `precision`.
     """

@@ -3,7 +3,7 @@
 Documents are ordered by a hash of their text, so equal texts lie side by side. A size-weighted
 sample of those keys gives quantile splitters. The ranges between them are then weighed exactly,
 and overfull ones are sampled and split again, until consecutive ranges add up to even shards.
-All work on rows is done by built-in functions; the driver holds only samples and splitters.
+All work on rows is done by built-in functions; only samples and totals per range are collected.
 """
 
 import bisect

@@ -2,12 +2,12 @@
 
 A suffix's rank among the first `2h` symbols follows from two ranks among the first `h`: its own
 and that of the suffix `h` further on. Only distinct pairs of ranks are ever sorted, so a sequence
-that occurs a million times takes up one place in the array. A sequence leaves the rounds once it
+that occurs a million times takes up one place in the array. A sequence leaves the passes once it
 is no longer than `h`, so a few very long ones cost little. Each suffix keeps the "path" of its
 ranks so far, by which all are put in one order at the end.
 
 Ranks keep the order but have gaps: their high bits are the number of the sorted partition, the
-"slice", and their low bits count within it. That spares a global numbering in every round.
+"slice", and their low bits count within it. That spares a global numbering in every pass.
 """
 
 import functools
@@ -44,9 +44,9 @@ def sort_suffixes(
         longer = F.when(F.col("ahead") != _END, F.array_append("path", rank))
         return longer.otherwise(F.col("path"))
 
-    rounds, levels = [work.store(looking_ahead(symbols.withColumn("path", F.array("rank")), 1))], []
+    passes, levels = [work.store(looking_ahead(symbols.withColumn("path", F.array("rank")), 1))], []
     while True:
-        active = rounds[-1].where("going_on")
+        active = passes[-1].where("going_on")
         pairs = active.select("rank", "ahead").distinct().orderBy("rank", "ahead")
         level = work.store(pairs.withColumn("doubled", F.monotonically_increasing_id()))
         # Once doubling tells no more suffixes apart, no further doubling will.
@@ -55,16 +55,16 @@ def sort_suffixes(
         levels.append(level)
         doubled = {"rank": F.col("doubled"), "path": extended(F.col("doubled"))}
         renamed = lookup(active, level, ["rank", "ahead"]).withColumns(doubled).drop("doubled")
-        rounds.append(work.store(looking_ahead(renamed, 2 ** len(levels))))
+        passes.append(work.store(looking_ahead(renamed, 2 ** len(levels))))
 
-    finished = [rows.where("NOT going_on") for rows in rounds[:-1]]
-    finished.append(rounds[-1].withColumn("path", extended(F.col("rank"))))
+    finished = [rows.where("NOT going_on") for rows in passes[:-1]]
+    finished.append(passes[-1].withColumn("path", extended(F.col("rank"))))
     suffixes = functools.reduce(DataFrame.unionByName, finished).drop("rank", "ahead", "going_on")
     in_order = suffixes.select("path").distinct().orderBy("path")
     array = work.store(in_order.withColumn("rank", F.monotonically_increasing_id()))
     suffixes = work.store(lookup(suffixes, array, "path").drop("path"))
     lcp = _common_prefixes(work, array, levels)
-    work.discard(array, level, *levels, *rounds)
+    work.discard(array, level, *levels, *passes)
     return suffixes, lcp
 
 
@@ -88,7 +88,7 @@ def _common_prefixes(work: Workspace, array: DataFrame, levels: list[DataFrame])
     parted = neighbours.withColumn("height", height).selectExpr(
         "rank", "height", "get(before, height) AS a", "get(path, height) AS b"
     )
-    # A path that simply ends belongs to a suffix that fills its last round exactly.
+    # A path that simply ends belongs to a suffix that fills its last pass exactly.
     told = (F.col("height") <= 1) | F.isnull("a")
     parted, (top,) = work.measure(parted, F.max(F.when(~told, F.col("height"))))
 
