@@ -1,6 +1,6 @@
 """Solving a sparse symmetric system with one unknown per node, all vectors kept in Spark.
 
-This is the form of conjugate gradients by Chronopoulos and Gear (1989), which needs one round of
+This is the form of conjugate gradients by Chronopoulos and Gear (1989), which needs one set of
 inner products per step, so that each step is a single job. The diagonal is the preconditioner.
 """
 
