@@ -30,7 +30,8 @@ def encode(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id"
     """The columns `keep` of each row, with the `ids` of its whole `text`.
 
     Special tokens in a text are recognised and none is added. A null or empty text has no ids.
-    Every row gets a result, whatever its id; no rows give no rows.
+    Every row gets a result, also if its id is null or the row is repeated; no rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     codec = on_workers(docs.sparkSession, tokenizer_path, BpeCodec)
     return map_texts(docs, lambda texts: [codec().encode(texts)], "ids binary", keep)

@@ -47,7 +47,7 @@ def jaccard_groups(
 
     A null or wordless text links with nothing. Repeated rows link with each other. Rows that
     share an id are judged apart, by their texts. A null id names a group only if it has no other.
-    No rows give no rows.
+    No rows give no rows. Texts of any length are read whole, and other columns are ignored.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent between 1 and 100")

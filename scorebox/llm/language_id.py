@@ -80,7 +80,7 @@ def identify_languages(
 
     The score is the calibrated probability; a tie goes to the first language by name. A text that
     is null or has no letter is `UNDETERMINED` with score 0. Every row gets a result, whatever its
-    id; no rows give no rows.
+    id, and repeated rows get equal ones; no rows give no rows. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -45,6 +45,7 @@ def delete_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Rows
     with the same id and text are one document and get the same result. Rows that share only an id
     are ordered by a hash of their texts, and null ids come last. No rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     rows = _with_runs(docs.select("doc_id", "text"), min_chars)
     deleted = F.aggregate("runs", F.lit(0), lambda total, run: total + run.end - run.start)

@@ -39,7 +39,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     Returns `doc_id`, `piece` (from 0), `start`, `length` and the binary `ids`. Only a document's
     first piece can be shorter than `capacity`. A null or empty text is one piece of `end_id`.
-    Every row is a document of its own, whatever its id.
+    Every row is a document of its own, also if its id is null or the row is repeated.
+    Texts of any length are read whole, and other columns are ignored.
     """
     encoder = on_workers(docs.sparkSession, tokenizer_path, library_encoder)
     end, stride = np.array(end_id, TOKEN_ID).tobytes(), capacity * TOKEN_ID.itemsize

@@ -103,7 +103,8 @@ def find_personal_data(
 
     A span has a `kind`, code points `start` up to `end`, and `strict`. Spans of a strict format are
     all there, even if they overlap. Of overlapping candidates, the likeliest is chosen, then the
-    longest. A null or empty text has no spans. Every row gets a result; no rows give no rows.
+    longest. A null or empty text has no spans. Every row gets a result, also if its id is null
+    or the row is repeated; no rows give no rows. Other columns are ignored.
     """
     span_lists = pa.list_(pa.struct([*_SPAN, ("strict", pa.bool_())]))
 

@@ -52,6 +52,7 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     A null text has no words and fails. A null language or source is a value like any other. If
     the whole corpus is below `min_group`, the fixed limits alone decide and the distance is null.
     Every row gets a result, equal for equal rows; no rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     scopes = _scope("lang", "source"), _scope("lang", name="language")
     counted = docs.select("doc_id", *row_key(), *scopes, text_counts())

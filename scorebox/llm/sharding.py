@@ -52,6 +52,7 @@ def assign_shards(
 
     A null text counts as empty. Rows with null or repeated ids, and repeated rows, each get a
     slot of their own. With fewer rows than shards, some shards stay empty; no rows give no rows.
+    A text larger than a shard is not cut. Other columns are ignored.
     """
     records = materialize(_records(docs, "doc_id", _checksum()), "shard-records")
     placed = _placed(records, _even_ranges(records, shards, tolerance, range_rows), shards)

@@ -59,7 +59,8 @@ def judge_urls(
     wholly blocked host without links has a distrust of `1 - damping`.
 
     A null URL, or one without `://`, has an empty host and path, takes no part in the graph and
-    is allowed. Null HTML has no links. Every row gets a result; no rows give no rows.
+    is allowed. Null HTML has no links. Every row gets a result, also if its id is null or the
+    row is repeated; no rows give no rows. Pages are read whole, and other columns are ignored.
     """
     located = pages.select(
         "page_id",

@@ -82,7 +82,8 @@ def search(
     vectors and one pack of queries at a time.
 
     Queries that `build_index` would leave out get no rows. Rows that share an id count as one
-    item with several vectors, of which the nearest decides.
+    item with several vectors, of which the nearest decides. An empty index or no queries give no
+    rows, and other columns are ignored.
     """
     quantizer = index.quantizer
     queries = _usable(queries).where(F.size("vector") == quantizer.dimension).distinct()
