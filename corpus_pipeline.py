@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns of `docs`, extra ones included, with `n_chars` following a changed text.
-No rows give no rows; the operators' docstrings say what becomes of nulls, ties and repeats.
+Extra columns may have any name, texts are read whole however long, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,39 @@ from scorebox.sources.scratch import Workspace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or outliers of their language and source."""
+    """Drop texts that are null, short, repetitive, or outliers of their language and source.
+
+    A null id, language or source is a value like any other. Repeated rows stay or go together.
+    """
     return keep_good(on_all_cores(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that consisted of them."""
+    """Delete later copies of runs of lines, and drop the documents that consisted of them.
+
+    Null and empty texts stay. Null ids count as the latest, and repeated rows as one document.
+    """
     return without_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words link with nothing. A null id loses to any other. Of repeated rows one stays.
+    """
     return drop_near_duplicates(on_all_cores(docs), width=5, percent=75)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks of its kind. Every row stays."""
+    """Replace personal data by marks of its kind. Every row stays, and a null text stays null."""
     return redact(on_all_cores(docs), train_detector(made_up_examples(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as empty, and place its pieces in training sequences."""
+    """Tokenize every row, a null text as empty, and place its pieces in training sequences.
+
+    Rows with a null id and repeated rows are packed like any other.
+    """
     return sequence_layout(on_all_cores(docs))
 
 
