@@ -1,6 +1,7 @@
 """Making this library importable in the Python workers of a cluster that has not installed it."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -13,19 +14,25 @@ _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-shipped.zip"
 
 _supplied: set[str] = set()
+_supplying = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to all executors, present and future, once per application."""
     context = spark.sparkContext
-    # Where the package is not a folder, it came in an archive that was submitted with the job.
-    if context.applicationId in _supplied or not _PACKAGE.is_dir():
-        return
+    with _supplying:
+        # Where the package is no folder, it came in an archive that was submitted with the job.
+        if context.applicationId in _supplied or not _PACKAGE.is_dir():
+            return
+        folder = scratch_folder(spark, "library")
+        FileSystem(spark, folder).publish(folder, _ARCHIVE, _zipped())
+        context.addPyFile(f"{folder}/{_ARCHIVE}")
+        _supplied.add(context.applicationId)
+
+
+def _zipped() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, "library")
-    FileSystem(spark, folder).publish(folder, _ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
-    _supplied.add(context.applicationId)
+    return content.getvalue()

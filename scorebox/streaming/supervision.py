@@ -110,7 +110,7 @@ def _sweep(spark: SparkSession, folder: str, schedule: Schedule) -> None:
     with Workspace(spark) as work:
         listed = listing.list_folder(spark, folder, uploads.MATCH_FILES, work.store)
         read = feeds.receipts(spark, schedule).read().select("filename", F.lit(True).alias("read"))
-        waiting = lookup(_never_handed_over(listed, schedule), read.distinct(), "filename", "left")
+        waiting = _never_handed_over(listed, schedule).join(read.distinct(), "filename", "left")
         missed = work.store(waiting.where(F.col("read") | listing.is_passed_over()))
         if not missed.isEmpty():
             feeds.offers(spark, schedule).put(uploads.read_listed(missed, folder))

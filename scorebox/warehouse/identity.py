@@ -44,7 +44,7 @@ def resolve_players(store: Store) -> DataFrame:
     groups = connected_components(nodes, same_person_links(aliases, mentions))
     grouped = aliases.join(groups.withColumnRenamed("node", "alias_id"), "alias_id")
     grouped = materialize(grouped, "grouped-aliases")
-    resolved = lookup(grouped, _people(grouped, players), "component")
+    resolved = grouped.join(_people(grouped, players), "component")
     resolved = store.publish(
         "player_aliases", resolved.select(*ALIAS, "person_id", "person_name", "matches")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorebox.analytics.estimates import season_sketches
 from scorebox.ingest.staging import Staged
-from scorebox.operators.joins import lookup, mentioned, unseen
+from scorebox.operators.joins import mentioned, unseen
 from scorebox.operators.keys import assign_keys, highest
 from scorebox.operators.ranking import first_of_each
 from scorebox.schemas import DW_MATCH_INFO, DW_MATCH_INNINGS, DW_PLAYERS, DW_TEAMS, STG_MATCH_INFO
@@ -101,7 +101,7 @@ def merged_players(staged: DataFrame, teams: DataFrame, players: DataFrame) -> D
         .agg(F.collect_set("team_id").alias("staged_teams"))
     )
     stored = mentioned(players, staged, ["player_name"])
-    updated = lookup(stored, squads, "player_name").withColumn(
+    updated = stored.join(squads, "player_name").withColumn(
         "teams", team_list(F.concat("teams", "staged_teams"))
     )
     newcomers = squads.join(stored.select("player_name").distinct(), "player_name", "left_anti")
