@@ -6,7 +6,9 @@ Each application makes a folder of its own in there, which goes when the applica
 import contextlib
 import functools
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +17,11 @@ from scorebox.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: dict[tuple[str, str], str] = {}
+_writes_under_way: Counter[SparkSession] = Counter()
+_counting_writes = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -84,10 +90,33 @@ def temporarily_stored(spark: SparkSession, rows: DataFrame) -> Iterator[DataFra
 
 
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, unless the session says otherwise.
+
+    They would stay until some later garbage collection, and pile up over the steps of a job.
+    """
+    with _counting_writes:
+        ours = spark in _writes_under_way or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _counting_writes:
+            if ours and _writes_under_way[spark] > 1:
+                _writes_under_way[spark] -= 1
+            elif ours:
+                del _writes_under_way[spark]
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)

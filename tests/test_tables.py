@@ -1,5 +1,6 @@
 """Writes to a table are all or nothing, safe to repeat, and leave its base alone."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -226,3 +227,21 @@ def test_superseded_passes_go_at_once_and_the_rest_after_use(spark):
         assert names(second) == ["Ann", "Bea"] and not superseded.exists()
 
     assert not last.exists()
+
+
+def test_storing_rows_frees_their_shuffle_files_and_leaves_the_settings_alone(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    local_folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local_folders for file in folder.rglob("shuffle_*.data")}
+
+    earlier, settings = shuffle_files(), spark.conf.getAll
+
+    scratch.materialize(spark.range(1000).selectExpr("id % 7 AS key").distinct(), "keys")
+
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier
+    assert spark.conf.getAll == settings
