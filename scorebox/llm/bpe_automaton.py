@@ -89,7 +89,7 @@ def compile_merges(symbols: Mapping[int, str], merges: Sequence[Merge]) -> Token
 
     # States with equal rows behave alike, so they become one.
     states = {start_row.tobytes(): START}
-    target, row_start, closed = [START] * tokens, [0, 0], array(typecode)
+    target, row_start, closed = [START] * tokens, [0, len(start_row)], start_row[:]
     for token, row in row_after.items():
         target[token] = states.setdefault(row.tobytes(), len(states))
         if len(row_start) == len(states):
