@@ -11,7 +11,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scorebox.sources.filesystem import FileSystem
 
@@ -59,13 +59,11 @@ class Workspace(contextlib.AbstractContextManager):
         return table
 
     def measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-        """`store` the rows, and take `aggregates` of them on the way without another job."""
-        seen = Observation()
-        named = [f"figure{at}" for at in range(len(aggregates))]
-        measured = rows.observe(seen, *(one.alias(name) for one, name in zip(aggregates, named)))
-        table = self.store(measured)
-        figures = seen.get
-        return table, [figures.get(name) for name in named]
+        """`store` the rows, and return the values of `aggregates` over them as well."""
+        # An Observation would save this job, but after one the session can no longer be
+        # serialized, and fitted spark.ml models, which refer to it, fail.
+        table = self.store(rows)
+        return table, list(table.agg(*aggregates).first())
 
     def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         """Store `rows`, the next pass of a loop, and discard the `table` of the last one."""
