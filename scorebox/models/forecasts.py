@@ -39,7 +39,8 @@ def chase_states(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     decided = matches.select("match_id", "match_date", "match_winner_id").dropna()
 
     def so_far(figure: str) -> Column:
-        return F.sum(F.when(chasing, F.col(figure))).over(match.orderBy("over_no"))
+        by_over = match.orderBy(F.asc_nulls_last("over_no"))
+        return F.sum(F.when(chasing, F.col(figure))).over(by_over)
 
     def needed(runs: str) -> Column:
         return F.sum(F.when(~chasing, F.col(runs))).over(match) + 1 - so_far(runs)
