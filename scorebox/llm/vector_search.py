@@ -1,9 +1,11 @@
 """Approximate nearest neighbours over one-bit codes, with exact reranking.
 
-The index is dealt into blocks of equal size, and the queries stream past each block in packs.
-Codes rule out most of a block; only vectors whose error bound leaves them a chance are measured.
+The queries are dealt into lanes and the index into shelves. For each pair of those, a "tile", a
+task holds the lane and streams the shelf past it in blocks. Only vectors whose error bound leaves
+them a chance against a query's nearest so far are measured, and those get fewer with every block.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,12 +24,12 @@ _CODE = "bits binary, cell long, radius double, alignment double"
 _ENTRY = f"vec_id long, vector array<double>, {_CODE}"
 _FOUND = "query_id long, vec_id long, score double"
 _QUERIES_PER_PACK = 128
-_QUERIES_PER_LANE = 65_536
+_BLOCK_ROWS = 2048
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `entries` (id, vector, code and scalars) of `size` vectors, and what coded them."""
+    """The distinct `entries` (id, vector, code, scalars) of `size` rows, and what coded them."""
 
     quantizer: Quantizer
     entries: DataFrame
@@ -63,7 +65,7 @@ def build_index(
             yield pa.RecordBatch.from_arrays([*batch.columns, packed, *scalars], names)
 
     ship_library(vectors.sparkSession)
-    entries = materialize(usable.mapInArrow(encode, _ENTRY), "vector-index")
+    entries = materialize(usable.distinct().mapInArrow(encode, _ENTRY), "vector-index")
     return VectorIndex(quantizer, entries, size)
 
 
@@ -72,100 +74,149 @@ def search(
     queries: DataFrame,
     neighbours: int = 10,
     confidence: float = 3.0,
-    block_rows: int = 8192,
+    lane_rows: int = 32_768,
+    shelf_rows: int = 524_288,
 ) -> DataFrame:
     """The nearest `neighbours` of each of `queries` (`vec_id`, `embedding`), itself aside.
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the exact Euclidean distance; ties
     go to the smaller id. A vector is passed over only if its estimate lies more than `confidence`
-    standard errors beyond the neighbours already measured. A task holds about `block_rows`
-    vectors and one pack of queries at a time.
+    standard errors beyond the neighbours already measured. A task holds about `lane_rows` queries
+    at most, and reads up to about `shelf_rows` vectors for them, one block at a time.
 
     Queries that `build_index` would leave out get no rows. Rows that share an id count as one
     item with several vectors, of which the nearest decides. An empty index or no queries give no
     rows, and other columns are ignored.
     """
+    if min(neighbours, lane_rows, shelf_rows) < 1:
+        raise ValueError("neighbours, lane_rows and shelf_rows must be at least 1")
     quantizer = index.quantizer
     queries = _usable(queries).where(F.size("vector") == quantizer.dimension).distinct()
-    queries = materialize(queries, "search-queries")
-    packs = max(1, math.ceil(queries.count() / _QUERIES_PER_PACK))
-    blocks = max(1, math.ceil(index.size / block_rows))
-    # Very many queries are divided into lanes, each with its own copy of every block.
-    lanes = math.ceil(packs * _QUERIES_PER_PACK / _QUERIES_PER_LANE)
-
-    held = (
-        _bundled(index.entries.dropDuplicates(["vec_id", "vector"]), blocks)
-        .select(F.col("bundle").alias("block"), F.col("rows").alias("entries"))
-        .withColumn("lane", _each_of(lanes))
-    )
-    passing = (
-        _bundled(queries, packs)
-        .select((F.col("bundle") % lanes).alias("lane"), F.col("rows").alias("queries"))
-        .withColumn("block", _each_of(blocks))
-    )
-    stream = (
-        held.unionByName(passing, allowMissingColumns=True)
-        .repartition("block", "lane")
-        .sortWithinPartitions("block", "lane", F.col("entries").isNull())
-    )
+    tiles = _tiles(index, materialize(queries, "search-queries"), lane_rows, shelf_rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, number = None, None
-        for batch in batches:
-            for at, entries, pack in zip(batch["block"], batch["entries"], batch["queries"]):
-                if entries.is_valid:
-                    block, number = _Block(quantizer, entries.values), at.as_py()
-                elif at.as_py() == number:
-                    yield block.nearest(pack.values, neighbours, confidence)
-
-    found = stream.mapInArrow(scan, _FOUND)
+        for _, tile in itertools.groupby(_blocks(batches), lambda rows: rows["tile"][0].as_py()):
+            packs: list[_Pack] = []
+            for rows in tile:
+                if rows["is_entry"][0].as_py():
+                    block = _Block(quantizer, rows, neighbours)
+                    for pack in packs:
+                        pack.visit(block, confidence)
+                else:
+                    for start in range(0, len(rows), _QUERIES_PER_PACK):
+                        asked = rows.slice(start, _QUERIES_PER_PACK)
+                        packs.append(_Pack(asked, quantizer.dimension, neighbours))
+            yield from (pack.found() for pack in packs)
+
+    found = tiles.mapInArrow(scan, _FOUND)
     pairs = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= neighbours)
 
 
+def _tiles(index: VectorIndex, queries: DataFrame, lane_rows: int, shelf_rows: int) -> DataFrame:
+    """Queries and entries, once for each `tile` of theirs, with a tile's queries coming first."""
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    lanes = max(1, math.ceil(queries.count() / lane_rows))
+    shelves = max(math.ceil(index.size / shelf_rows), math.ceil(cores / lanes))
+    asked = queries.withColumns({"lane": _one_of(lanes), "shelf": _each_of(shelves)})
+    entries = index.entries.withColumns({"lane": _each_of(lanes), "shelf": _one_of(shelves)})
+    place = {"tile": F.col("lane") * shelves + F.col("shelf"), "is_entry": F.isnotnull("bits")}
+    # Tiles are much work for their bytes, so Spark must not merge their partitions by size.
+    tasks = min(lanes * shelves, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return (
+        entries.unionByName(asked, allowMissingColumns=True)
+        .withColumns(place)
+        .drop("lane", "shelf")
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions(*place)
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows into bounded runs, each of one tile and of either queries or entries."""
+    for batch in batches:
+        run = 2 * batch["tile"].to_numpy() + batch["is_entry"].to_numpy(zero_copy_only=False)
+        for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(run)) + 1, len(run)]):
+            for at in range(start, end, _BLOCK_ROWS):
+                yield batch.slice(at, min(_BLOCK_ROWS, end - at))
+
+
 class _Block:
-    """One block of the index, unpacked in a task."""
-
-    def __init__(self, quantizer: Quantizer, entries: pa.StructArray):
-        bits, _ = flat_bytes(entries.field("bits"))
-        scalars = (entries.field(name).to_numpy() for name in Codes._fields[1:])
-        self._estimator = Estimator(quantizer, Codes(bits.reshape(len(entries), -1), *scalars))
-        self._ids = entries.field("vec_id").to_numpy()
-        self._vectors = _matrix(entries.field("vector"), quantizer.dimension)
-
-    def nearest(self, pack: pa.StructArray, count: int, confidence: float) -> pa.RecordBatch:
-        """The `count` nearest entries for each query of `pack`."""
-        query_ids = pack.field("vec_id").to_numpy()
-        queries = _matrix(pack.field("vector"), self._vectors.shape[1])
-        estimates, errors = self._estimator.estimate(queries)
-        # The last term allows for rounding where the estimate has no error of its own.
-        floors = estimates - confidence * errors - 1e-9 * np.abs(estimates).max(axis=1)[:, None]
-        found = []
-        for query_id, query, estimate, floor in zip(query_ids, queries, estimates, floors):
-            rows = np.flatnonzero(self._ids != query_id)
-            if len(rows) > 4 * count:
-                likeliest = rows[np.argpartition(estimate[rows], 4 * count)[: 4 * count]]
-                _, scores = self._measured(query, likeliest, count)
-                if len(scores) == count:
-                    floor[likeliest] = 0
-                    rows = rows[floor[rows] <= scores[-1] ** 2]
-            ids, scores = self._measured(query, rows, count)
-            found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(column) for column in zip(*found)]
+    """Entries of the index, unpacked in a task.
+
+    Equal vectors tie, so only their `count` smallest ids besides a query's own can be found.
+    """
+
+    def __init__(self, quantizer: Quantizer, entries: pa.RecordBatch, count: int):
+        ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"], quantizer.dimension)
+        _, copy_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+        rows = _leading(copy_of, ids, np.zeros(len(ids)), count + 1)
+        bits = flat_bytes(entries["bits"])[0].reshape(len(ids), -1)
+        scalars = (entries[name].to_numpy()[rows] for name in Codes._fields[1:])
+        self.estimator = Estimator(quantizer, Codes(bits[rows], *scalars))
+        self.ids, self.vectors = ids[rows], vectors[rows]
+
+
+class _Pack:
+    """Queries that are estimated together, each with the `count` nearest entries so far."""
+
+    def __init__(self, queries: pa.RecordBatch, dimension: int, count: int):
+        self._query_ids = queries["vec_id"].to_numpy()
+        self._queries, self._count = _matrix(queries["vector"], dimension), count
+        self._nearest = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        # The distance of a query's last neighbour, once it has them all.
+        self._reach = np.full(len(queries), np.inf)
+
+    def visit(self, block: _Block, confidence: float) -> None:
+        """Measure the entries of `block` that their codes do not rule out."""
+        estimates, errors = block.estimator.estimate(self._queries)
+        first = 4 * self._count
+        if np.isinf(self._reach).any() and len(block.ids) > first:
+            likeliest = np.argpartition(estimates, first, axis=1)[:, :first]
+            self._rerank(block, np.arange(len(likeliest)).repeat(first), likeliest.ravel())
+        # This allows for rounding where the estimate has no error of its own.
+        limits = self._reach**2 + 1e-9 * np.abs(estimates).max(axis=1)
+        self._rerank(block, *np.nonzero(estimates - confidence * errors <= limits[:, None]))
+
+    def found(self) -> pa.RecordBatch:
+        """The nearest entries of all blocks visited."""
+        owners, ids, scores = self._nearest
+        columns = [self._query_ids[owners], ids, scores]
         return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
-    def _measured(
-        self, query: np.ndarray, rows: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact distances of the `count` nearest different ids among `rows`."""
-        ids = self._ids[rows]
-        scores = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
-        order = np.lexsort((ids, scores))
-        _, firsts = np.unique(ids[order], return_index=True)
-        best = order[np.sort(firsts)[:count]]
-        return ids[best], scores[best]
+    def _rerank(self, block: _Block, owners: np.ndarray, rows: np.ndarray) -> None:
+        """Measure each of the queries `owners` against its entry among `rows`."""
+        scores = np.empty(len(rows))
+        for start in range(0, len(rows), _BLOCK_ROWS):
+            part = slice(start, start + _BLOCK_ROWS)
+            offsets = block.vectors[rows[part]] - self._queries[owners[part]]
+            scores[part] = np.sqrt(np.square(offsets).sum(axis=1))
+        ids = block.ids[rows]
+        close = (scores <= self._reach[owners]) & (ids != self._query_ids[owners])
+        measured = (owners[close], ids[close], scores[close])
+        owners, ids, scores = map(np.append, self._nearest, measured)
+        best = _leading(owners, ids, scores, self._count)
+        self._nearest = (owners[best], ids[best], scores[best])
+        last = best[_places(owners[best]) == self._count - 1]
+        self._reach[owners[last]] = scores[last]
+
+
+def _leading(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Where each owner's `count` best different ids are, in order of owner, score and id."""
+    order = np.lexsort((scores, ids, owners))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (np.diff(owners[order]) != 0) | (np.diff(ids[order]) != 0)
+    order = order[fresh]
+    order = order[np.lexsort((scores[order], owners[order]))]
+    return order[_places(owners[order]) < count]
+
+
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """How many equal values come before each."""
+    return np.arange(len(ascending)) - ascending.searchsorted(ascending)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -176,10 +227,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
 
-def _bundled(rows: DataFrame, bundles: int) -> DataFrame:
-    """Deal distinct `rows` by a hash into `bundles` arrays, even where many vectors are equal."""
-    bundle = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(bundles)).alias("bundle")
-    return rows.groupBy(bundle).agg(F.collect_list(F.struct(*rows.columns)).alias("rows"))
+def _one_of(count: int) -> Column:
+    """Deals distinct rows evenly, even where many share their vector or their id."""
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count))
 
 
 def _each_of(count: int) -> Column:

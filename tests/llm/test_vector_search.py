@@ -53,18 +53,37 @@ def test_estimates_are_unbiased_and_within_their_bounds_and_rule_out_most():
     assert np.mean(estimates - 3 * errors <= np.sort(exact)[:, [9]]) < 0.1
 
 
-def test_recall_is_high_across_blocks_with_a_third_of_the_vectors_equal(cluster):
+def test_recall_is_high_across_tiles_with_a_third_of_the_vectors_equal(cluster):
     points = clustered(1500, 24)
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     table = vectors(cluster, rows)
     index = build_index(table, sample_rows=300)
 
-    found = search(index, table.where("vec_id % 10 = 0"), block_rows=400)
+    found = search(index, table.where("vec_id % 10 = 0"), lane_rows=40, shelf_rows=400)
 
     assert recall(sorted_rows(found), brute_force(rows, step=10)) > 0.99
 
 
+def test_neighbours_are_carried_through_the_blocks_of_a_long_shelf(spark):
+    points = clustered(7000, 16)
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    table = vectors(spark, rows)
+
+    found = search(build_index(table), table.where("vec_id % 100 = 0"), lane_rows=4)
+
+    assert recall(sorted_rows(found), brute_force(rows, step=100)) > 0.99
+
+
+def test_an_id_with_several_vectors_is_found_once_by_its_nearest(spark):
+    table = vectors(spark, [(0, [1.0]), *((1, [2.0 + n]) for n in range(60)), (2, [100.0])])
+
+    found = search(build_index(table), table.where("vec_id = 0"), neighbours=2)
+
+    assert sorted_rows(found) == [(0, 1, 1, 1.0), (0, 2, 2, 99.0)]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, -1.0]), (-4, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
