@@ -5,7 +5,8 @@
 3. Two linked sets share a shingle near the start of both. Each shingle names an anchor, the first
    set that holds it, and a set goes to the few distinct anchors of its start.
 4. In a crowd of near copies, those close enough to its typical set provably all link with each
-   other. This "core" is counted and never compared with itself.
+   other. This "core" is counted and never compared with itself. Where links need not be counted,
+   the core is wider: it takes in every set that links with the crowd's most typical one.
 5. The sets of an anchor are cut into blocks of bounded size. For each remaining pair of blocks, a
    "tile", one is stored in a `PrefixTree` and probed with the other.
 6. A tile reports counts of links and a spanning forest, never pairs. The forests are merged.
@@ -37,6 +38,7 @@ def jaccard_groups(
     percent: int = 75,
     block_sets: int = 1024,
     block_shingles: int = 1_000_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row, the group of documents that it is connected with by near-duplicate links.
 
@@ -44,6 +46,7 @@ def jaccard_groups(
     Returns `doc_id`, `n_shingles`, `component_id` (the smallest id in the group), `n_links` (the
     rows that link with this one), `is_first` and the `ROW_KEY`. A task holds two blocks, each of
     about `block_sets` sets and `block_shingles` shingles at most; neither changes the result.
+    Without `count_links` there is no `n_links`, and the same groups take fewer comparisons.
 
     A null or wordless text links with nothing. Repeated rows link with each other. Rows that
     share an id are judged apart, by their texts. A null id names a group only if it has no other.
@@ -59,7 +62,8 @@ def jaccard_groups(
         ordered = work.store(_in_global_order(sets, percent))
         least_load = F.lit(math.ceil(block_shingles / block_sets))
         load = F.least(F.greatest("size", least_load), F.lit(block_shingles))
-        cores = work.store(_cores(work, ordered.withColumn("load", load), percent, block_shingles))
+        crowded = _crowded(work, ordered.withColumn("load", load), block_shingles)
+        cores = work.store((_cliques if count_links else _stars)(crowded, percent))
         members = ordered.join(cores.drop("copies"), "set_id", "left").withColumn("load", load)
         tiles = _tiles(members, block_shingles).groupBy("anchor", "low", "high")
         found = tiles.applyInArrow(lambda tile: _join_tile(tile, percent), _TILE_REPORT)
@@ -74,7 +78,7 @@ def jaccard_groups(
             (first == corpus_order()).alias("is_first"),
             *ROW_KEY,
         )
-        return materialize(result, "jaccard-groups")
+        return materialize(result if count_links else result.drop("n_links"), "jaccard-groups")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -82,7 +86,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     Of several rows with that id and the same text, any one stays.
     """
-    firsts = jaccard_groups(docs, width, percent).where("is_first").select(*ROW_KEY)
+    groups = jaccard_groups(docs, width, percent, count_links=False)
+    firsts = groups.where("is_first").select(*ROW_KEY)
     rows = wrapped(docs, *row_key()).dropDuplicates(list(ROW_KEY))
     return rows.join(firsts.distinct(), list(ROW_KEY)).select("doc.*")
 
@@ -160,26 +165,50 @@ def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _cores(work: Workspace, ordered: DataFrame, percent: int, block_load: int) -> DataFrame:
-    """The `set_id` and `copies` of the sets in a `core`, which is named by its crowded anchor.
-
-    A crowd's typical set holds the shingles that most of its sets do. Two sets that have `x` and
-    `y` of those `t` shingles share at least `x + y - t`. A set is in the core if it brings its half
-    of what a link needs by that bound.
-    """
+def _crowded(work: Workspace, ordered: DataFrame, block_load: int) -> DataFrame:
+    """The sets of anchors that overfill a block, each with the fullest as its would-be `core`."""
     members = ordered.select("set_id", "load", F.explode("anchors").alias("core"))
     crowds = members.groupBy("core").agg(F.count("*").alias("crowd"), F.sum("load").alias("total"))
     largest = F.max(F.struct("crowd", "core")).alias("home")
     homes = lookup(members, crowds.where(F.col("total") > block_load), "core").groupBy("set_id")
-    homes = work.store(homes.agg(largest).select("set_id", "home.*"))
-    crowded = ordered.join(homes, "set_id")
+    return ordered.join(work.store(homes.agg(largest).select("set_id", "home.*")), "set_id")
 
+
+def _with_typical(crowded: DataFrame) -> DataFrame:
+    """Add the crowd's `typical` set, which holds the shingles that most of its sets do."""
     postings = crowded.select("core", "crowd", F.explode("shingles").alias("shingle"))
     common = postings.groupBy(postings.columns).count().where(2 * F.col("count") > F.col("crowd"))
     typical = common.groupBy("core").agg(F.collect_list("shingle").alias("typical"))
-    assured = 2 * F.size(F.array_intersect("shingles", "typical")).cast("long") - F.size("typical")
+    return lookup(crowded, typical, "core")
+
+
+def _cliques(crowded: DataFrame, percent: int) -> DataFrame:
+    """The `set_id`, `copies` and `core` of sets that all link with each other.
+
+    Two sets that have `x` and `y` of the `t` typical shingles share at least `x + y - t`. A set is
+    in the core if it brings its half of what a link needs by that bound.
+    """
+    assured = 2 * _overlap("typical") - F.size("typical")
     close = (100 + percent) * assured >= 2 * percent * F.col("size")
-    return lookup(crowded, typical, "core").where(close).select("set_id", "copies", "core")
+    return _with_typical(crowded).where(close).select("set_id", "copies", "core")
+
+
+def _stars(crowded: DataFrame, percent: int) -> DataFrame:
+    """The `set_id`, `copies` and `core` of each crowd's hub and of the sets that link with it.
+
+    The hub is the set most like the typical one. A link between two others adds nothing to a group.
+    """
+    likeness = _overlap("typical") / (F.col("size") + F.size("typical"))
+    hub = F.max(F.struct(likeness.alias("likeness"), "set_id", "size", "shingles")).alias("hub")
+    members = lookup(crowded, _with_typical(crowded).groupBy("core").agg(hub), "core")
+    sizes = F.col("size") + F.col("hub.size")
+    linked = (100 + percent) * _overlap("hub.shingles") >= percent * sizes
+    is_hub = F.col("set_id") == F.col("hub.set_id")
+    return members.where(linked | is_hub).select("set_id", "copies", "core")
+
+
+def _overlap(other: str) -> Column:
+    return F.size(F.array_intersect("shingles", other)).cast("long")
 
 
 def _tiles(sets: DataFrame, block_load: int) -> DataFrame:

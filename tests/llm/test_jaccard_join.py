@@ -94,20 +94,54 @@ def test_crowds_of_near_copies_lose_no_link_when_cut_into_blocks(cluster, width,
     assert sorted_rows(groups, *RESULT) == every_pair(rows, width, percent)
 
 
-def test_the_work_on_a_close_crowd_grows_with_its_size_and_not_its_square(spark, monkeypatch):
-    draw, tiles, sizes = random.Random(4), jaccard_join._tiles, []
-    template = prose(draw, 80)
-    rows = [(n, f"{template} page {n}") for n in range(600)] + [(600, edited(draw, template, 2))]
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """For each join that runs, how many rows it sends to its tiles."""
+    tiles, counts = jaccard_join._tiles, []
 
     def counting(*arguments):
-        sizes.append(tiles(*arguments).count())
+        counts.append(tiles(*arguments).count())
         return tiles(*arguments)
 
     monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    return counts
+
+
+def test_the_work_on_a_close_crowd_grows_with_its_size_and_not_its_square(spark, tile_rows):
+    draw = random.Random(4)
+    template = prose(draw, 80)
+    rows = [(n, f"{template} page {n}") for n in range(600)] + [(600, edited(draw, template, 2))]
+
     groups = jaccard_groups(documents(spark, rows), block_sets=10)
 
     assert sorted_rows(groups, *RESULT) == every_pair(rows)
-    assert sizes[0] < 2 * len(rows)
+    assert tile_rows[0] < 2 * len(rows)
+
+
+def test_without_counts_so_does_the_work_on_copies_that_link_only_with_their_original(
+    spark, tile_rows
+):
+    draw = random.Random(5)
+    original = prose(draw, 150)
+    rows = list(enumerate([*(edited(draw, original, 4) for _ in range(400)), original]))
+
+    groups = jaccard_groups(documents(spark, rows), block_sets=10, count_links=False)
+
+    assert "n_links" not in groups.columns
+    assert sorted_rows(groups, *RESULT[:3]) == [row[:3] for row in every_pair(rows)]
+    assert tile_rows[0] < 2 * len(rows)
+
+
+def test_without_counts_the_groups_are_the_same_around_and_between_crowds(spark):
+    draw = random.Random(6)
+    one = prose(draw, 200)
+    originals = [one, edited(draw, one, 7), edited(draw, one, 16)]
+    copies = [edited(draw, draw.choice(originals), draw.randrange(10)) for _ in range(200)]
+    rows = families(seed=3) + list(enumerate(copies, 1000)) + odd_rows(1_000)
+
+    groups = jaccard_groups(documents(spark, rows), block_sets=16, count_links=False)
+
+    assert sorted_rows(groups, *RESULT[:3]) == [row[:3] for row in every_pair(rows)]
 
 
 def test_a_similarity_of_exactly_the_threshold_keeps_one_of_the_two(spark):
