@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from scorebox.sources.shipping import ship_library
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Work = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -48,10 +49,22 @@ def map_slices(
                 *kept, values = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *work(values)], names)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return source.mapInArrow(run, schema.toNullable())
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and have texts sent to Python in small batches.
+
+    A batch is held several times over on its way, outside the heap, and both sides keep that
+    memory for later tasks. A size that the session names itself is left as it is.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # Spark ends a batch once it has passed the size, so this leaves room for its last text.
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array end to end, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.batches import map_texts
+from scorebox.llm.batches import map_texts, prepare_workers
 from scorebox.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from scorebox.llm.documents import with_text, wrapped
 from scorebox.llm.pii_candidates import (
@@ -26,7 +26,6 @@ from scorebox.llm.pii_candidates import (
     features,
     strict_spans,
 )
-from scorebox.sources.shipping import ship_library
 
 _SPAN = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 _SCORED_AT_ONCE = 8192
@@ -127,7 +126,7 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
         found = zip(texts, detector.find(texts))
         return pa.array([_masked(text.as_py(), own) if own else None for text, own in found], "str")
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.col("doc.text")
     changed = redacted(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
     return with_text(wrapped(docs), F.coalesce(changed, text))
