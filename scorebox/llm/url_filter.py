@@ -125,7 +125,7 @@ def personalised_pagerank(
         restarts = work.store(restarts.hint("rebalance"))
         scores, stored = restarts, []
         for step in range(1, steps + 1):
-            passed = edges.join(scores, node).select(
+            passed = lookup(edges, scores, node).select(
                 "walk", "target", F.col("score") * F.col("share")
             )
             scores = restarts.union(passed).groupBy(*node).agg(F.sum("score").alias("score"))

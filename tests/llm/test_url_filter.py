@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from scorebox.llm import url_filter
 from scorebox.llm.queries import URL_RULES
 from scorebox.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, personalised_pagerank
 from tests.llm.corpora import in_order, with_clashes
@@ -85,6 +86,22 @@ def test_scores_are_within_the_tolerance_of_the_exact_ones(cluster):
     assert np.abs(scores - exact).sum() <= 0.01 * seeds.sum()
 
 
+def test_the_edges_of_a_hot_host_are_split_between_tasks(cluster, monkeypatch, capsys):
+    def explained(rows, _):
+        rows.toArrow()
+        rows.explain()
+
+    monkeypatch.setattr(url_filter, "materialize", explained)
+    hosts = cluster.range(0, 90_000, 1, 8)
+    edges = hosts.selectExpr("1 AS walk", "if(id % 3 = 0, 0, id) AS host", "xxhash64(id) AS target")
+    seeds = hosts.selectExpr("1 AS walk", "id AS host", "1d AS score")
+
+    personalised_pagerank(edges, seeds, damping=0.5, tolerance=0.2)
+
+    final_plan = capsys.readouterr().out.split("\n+- == Initial Plan")[0]
+    assert final_plan.count("skew=true") == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_urls(pages(spark, []), URL_RULES).isEmpty()
 
