@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from scorebox.llm.batches import bounds_of, cut_bytes, flat_bytes
 
@@ -25,6 +27,8 @@ _ASCII_SPACE = b" \t\n\v\f\r"
 # The first bytes of all other white space in UTF-8.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PROBE = "It's  two, or 12.\n\n  Élan! x\ty; (z)?"
+# Latin letters after at most one space, which a byte-level tokenizer takes as one word.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]*")
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
@@ -52,12 +56,28 @@ def library_encoder(definition: str) -> "WordwiseEncoder":
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+    spelling, merged = _plain_spelling(tokenizer, added), tokenizer.model.tokenize
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    def encode(word: str) -> list[int]:
+        if spelling and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in merged(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
-    added = [token["content"] for token in json.loads(definition)["added_tokens"]]
-    return WordwiseEncoder(encode, added)
+    return WordwiseEncoder(lambda words: map(encode, words), added)
+
+
+def _plain_spelling(tokenizer: Tokenizer, added_tokens: Sequence[str]) -> list[str] | None:
+    """By code point, how the model spells the characters of a plain word.
+
+    With that, such a word can go straight to the model, which spares the tracking of offsets.
+    There is none if `tokenizer` does more to a plain word than respell it.
+    """
+    splitter = tokenizer.pre_tokenizer
+    only_respells = isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    if tokenizer.normalizer or not only_respells or any(map(_PLAIN_WORD.fullmatch, added_tokens)):
+        return None
+    return [splitter.pre_tokenize_str(chr(point))[0][0] for point in range(ord("ɏ") + 1)]
 
 
 class WordwiseEncoder:
