@@ -1,10 +1,11 @@
 """Deleting runs of lines that have occurred before, found with a suffix array over line ids.
 
-A line is deleted exactly if it lies in a run of consecutive lines that has at least `min_chars`
-characters, line breaks included, and that also starts at an earlier place: in a document with a
-smaller id or further up in the same one. So the first copy of everything stays, and a short line
-such as a lone bracket goes only as part of a longer repeat. Lines are split at `\\n` and compared
-exactly, by a 128-bit hash. Everything here is a DataFrame operation.
+A line is deleted exactly if it lies in a run of consecutive lines that also starts at an earlier
+place, in a document with a smaller id or further up in the same one, and that holds a word (a
+letter or digit of any script) or has at least `min_chars` characters, line breaks included. So the
+first copy of everything stays and every later copy of a line with a word goes, however short. A
+blank line or a lone bracket is layout, and goes only as part of such a repeat. Lines are split at
+`\\n` and compared exactly, by a 128-bit hash. Everything here is a DataFrame operation.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from scorebox.operators.joins import lookup
 from scorebox.sources.scratch import Workspace, materialize
 
 _LINE_HASH = ("high", "low")
+_WORD = r"[\p{L}\p{N}]"
 # A line that occurs once ends every repeat, so only the stretches between such lines are sorted.
 _STRETCH = (*ROW_KEY, "stretch")
 
@@ -25,7 +27,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     if min_chars < 1:
         raise ValueError("min_chars must be at least 1")
     with Workspace(docs.sparkSession) as work:
-        lines = work.store(_hashed_lines(docs))
+        lines = work.store(_hashed_lines(docs, min_chars))
         repeated = lines.groupBy(*_LINE_HASH).count().where(F.col("count") > 1)
         line_id = F.monotonically_increasing_id().alias("rank")
         ids = work.store(repeated.select(*_LINE_HASH, line_id))
@@ -67,15 +69,18 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     return with_text(rows.where(worth_keeping), F.col("remaining"))
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each line's hash and `weight`: its characters, or `min_chars` if it is enough by itself."""
     # The keys are exploded with the lines' document, or they would be hashed anew for every line.
     keyed = docs.select("doc_id", "text", F.inline(F.array(F.struct(*row_key()))))
     lines = keyed.select("doc_id", *ROW_KEY, F.posexplode(F.split("text", "\n")))
+    chars = F.length("col") + 1
+    enough = (chars >= min_chars) | F.col("col").rlike(_WORD)
     return lines.select(
         "doc_id",
         *ROW_KEY,
         F.col("pos").alias("line_no"),
-        (F.length("col") + 1).alias("chars"),
+        F.when(enough, min_chars).otherwise(chars).alias("weight"),
         F.xxhash64("col").alias("high"),
         F.xxhash64(F.lit(1), "col").alias("low"),
     )
@@ -84,30 +89,30 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
     """Add each line's `stretch`, and the depths at which its suffix has to be compared.
 
-    Any run to delete is covered by its shortest parts of `min_chars`: the one that starts at each
-    line, and the one that ends at each. Those starting here are `least` to `most` lines long.
+    Any run to delete is covered by its shortest parts that weigh `min_chars`: the one that starts
+    at each line, and the one that ends at each. Those starting here have `least` to `most` lines.
     """
     lines = lines.distinct()
     in_document = Window.partitionBy(*ROW_KEY).orderBy("line_no")
     lines = lines.withColumns(
         {
             "stretch": F.col("line_no") - F.row_number().over(in_document),
-            "offset": F.sum("chars").over(in_document) - F.col("chars"),
+            "offset": F.sum("weight").over(in_document) - F.col("weight"),
         }
     )
     whole = Window.partitionBy(*_STRETCH)
     along = whole.orderBy("offset")
-    chars_left = F.max(F.col("offset") + F.col("chars")).over(whole) - F.col("offset")
+    weight_left = F.max(F.col("offset") + F.col("weight")).over(whole) - F.col("offset")
     lines = lines.withColumns(
         {
             "length": F.max("line_no").over(whole) - F.col("line_no") + 1,
-            "long_enough": chars_left >= min_chars,
+            "long_enough": weight_left >= min_chars,
             "least": F.count("*").over(along.rangeBetween(0, min_chars - 1)).cast("int"),
         }
     )
     reach = F.when(F.lead("long_enough").over(along), F.lead("least").over(along))
     most = F.greatest("least", reach.otherwise(F.col("length")))
-    return lines.withColumn("most", most).drop("chars", "offset")
+    return lines.withColumn("most", most).drop("weight", "offset")
 
 
 def _entries(suffixes: DataFrame, lcp: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def by_search(texts: list[str], min_chars: int) -> list[str]:
         for start in range(len(lines)):
             runs = (os.path.commonprefix([lines[start:], other]) for other in earlier)
             run = max(runs, key=len, default=[])
-            if sum(len(line) + 1 for line in run) >= min_chars:
+            has_word = any(map(str.isalnum, "".join(run)))
+            if has_word or sum(len(line) + 1 for line in run) >= min_chars:
                 deleted.update(range(start, start + len(run)))
             earlier.append(lines[start:])
         left.append("\n".join(line for at, line in enumerate(lines) if at not in deleted))
@@ -54,9 +55,16 @@ def test_suffixes_are_sorted_with_their_common_prefixes(sliced):
     assert common == [len(os.path.commonprefix(pair)) for pair in zip([(), *in_order], in_order)]
 
 
-def test_exactly_the_long_runs_that_occurred_before_are_deleted(sliced):
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ["", "}", "ab", "née", "a longer one", "a line long enough by itself"],
+        ["", "}", "];", "«—»", "-" * 12, "=" * 28],
+    ],
+    ids=["words", "marks"],
+)
+def test_exactly_the_long_or_worded_runs_that_occurred_before_are_deleted(sliced, lines):
     draw = random.Random(2)
-    lines = ["", "}", "ab", "née", "a longer one", "a line long enough by itself"]
     texts = [
         "\n".join(
             draw.choices([*lines, f"only here {n}.{at}"], [4, 4, 4, 3, 2, 1, 1])[0]
@@ -64,13 +72,24 @@ def test_exactly_the_long_runs_that_occurred_before_are_deleted(sliced):
         )
         for n in range(40)
     ]
-    texts += [texts[3], "\n".join(["ab"] * 15), f"new\n{texts[5]}\nnewer"]
+    texts += [texts[3], "\n".join([lines[2]] * 15), f"new\n{texts[5]}\nnewer"]
 
     left = delete_repeated_lines(documents(sliced, enumerate(texts)), min_chars=18)
 
     assert sorted_rows(left, "doc_id", "text") == list(enumerate(by_search(texts, 18)))
 
 
+def test_short_lines_stay_only_where_they_first_occur(spark):
+    pages = [f"page {n}\n\nbody {n}\n}}\nend {n}" for n in range(30)]
+    texts = [f"{page}\nAll rights reserved." for page in pages]
+    texts += ["首页\nfirst\n7", "7\nsecond\n首页"]
+    docs = documents(spark, enumerate(texts))
+    expected = list(enumerate([texts[0], *pages[1:], texts[30], "second"]))
+
+    assert sorted_rows(delete_repeated_lines(docs), "doc_id", "text") == expected
+    assert sorted_rows(without_repeated_lines(docs), "doc_id", "text") == expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     many_lines = "\n".join(f"line {n}" for n in range(30_000))
     rows = [*odd_rows(), (1, many_lines), (2, f"{many_lines}\nthe end")]
@@ -96,7 +115,7 @@ def test_documents_keep_their_columns_and_go_if_nothing_is_left(spark):
     assert kept.dtypes == docs.dtypes
     assert [(*row[:2], row[-1]) for row in sorted_rows(kept) if row[4:-1] == CLASHING] == [
         (0, texts[0], -1),
-        (1, "two\none", 7),
+        (1, "two", 3),
         (3, None, -1),
         (4, "", -1),
     ]
