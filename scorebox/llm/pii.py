@@ -104,6 +104,7 @@ def find_personal_data(
     all there, even if they overlap. Of overlapping candidates, the likeliest is chosen, then the
     longest. A null or empty text has no spans. Every row gets a result, also if its id is null
     or the row is repeated; no rows give no rows. Other columns are ignored.
+    A secret may have any length, and one that is accepted whole goes before its parts.
     """
     span_lists = pa.list_(pa.struct([*_SPAN, ("strict", pa.bool_())]))
 
@@ -158,6 +159,7 @@ def _selected(strict: list[Span], accepted: list[tuple[float, Span]]) -> list[tu
     strict = sorted(strict, key=lambda span: span.start)
     reach = [0, *itertools.accumulate((span.end for span in strict), max)]
     added: list[Span] = []
+    accepted = _favouring_whole_secrets(accepted)
     for _, span in sorted(accepted, key=lambda one: (-one[0], one[1].start - one[1].end, one[1])):
         covered = reach[bisect.bisect_right(strict, span.start, key=lambda other: other.start)]
         at = bisect.bisect_left(added, span.end, key=lambda other: other.start)
@@ -167,6 +169,17 @@ def _selected(strict: list[Span], accepted: list[tuple[float, Span]]) -> list[tu
     return sorted(spans, key=lambda one: (one[0].start, KINDS.index(one[0].kind), one[0].end))
 
 
+def _favouring_whole_secrets(accepted: list[tuple[float, Span]]) -> list[tuple[float, Span]]:
+    """Make a secret as likely as the best one inside it, or a part could win and leave the rest."""
+    chances, whole = {span: chance for chance, span in accepted}, None
+    secrets = (span for span in chances if span.kind == "secret")
+    for span in sorted(secrets, key=lambda span: (span.start, -span.end)):
+        if whole is None or span.end > whole.end:
+            whole = span
+        chances[whole] = max(chances[whole], chances[span])
+    return [(chance, span) for span, chance in chances.items()]
+
+
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
     for threshold in np.arange(0.5, 1, 0.01):
         accepted = labels[chances >= threshold]

@@ -55,8 +55,10 @@ _GENERATORS = [
         ("email", rf"(?<![\w.+-])([\w.+-]++(?:{_AT}| ?@ ?)[\w-]++(?:(?:\.|{_DOT})[\w-]++){{1,4}})"),
         ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+        ("secret", r"""[=:](?<=[\w"' ].) ?["']?([^\s"']{5,}[^\s"'.,;])(?![^\s"'.,;])"""),
+        # A long value, such as a link, is proposed whole above and may hold assignments of its own.
         ("secret", r"""[=:](?<=[\w"' ].) ?["']?([^\s"']{5,127}[^\s"'.,;])(?![^\s"'.,;])"""),
-        ("secret", r"(?<![\w+/-])([A-Za-z0-9_+/-]{20,256}+)(?![\w+/-])"),
+        ("secret", r"(?<![\w+/-])([A-Za-z0-9_+/-]{20,}+)(?![\w+/-])"),
     )
 ]
 _CUE_KIND = {word: kind for kind, words in (*CUES.items(), ("", HARMLESS_CUES)) for word in words}

@@ -40,7 +40,10 @@ _AMBIGUOUS = {
     "phone": ("%#########", "0%# #######", "%## ## ## ##", "%##-####", "0%###/######"),
     "ssn": ("%########", "%## ## ####"),
     "birthdate": ("19##-0%-1#", "2%.0%.19##", "%/1#/200#"),
-    "secret": ("^" * 18, "^" * 32, "^" * 40, "*" * 12, "*" * 24, "~##!", "~####"),
+    "secret": (
+        *("^" * 18, "^" * 32, "^" * 40, "*" * 12, "*" * 24, "~##!", "~####"),
+        *("^" * 320, ".".join(("*" * 36, "*" * 280, "*" * 43))),
+    ),
 }
 _HARMLESS = (
     *("978-#-###-#####-#", "%.##.#", "%.#.####.###", "%#:##:##", "19##-20##", "% ### ### ###"),

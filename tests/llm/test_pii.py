@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scorebox.llm import queries
 from scorebox.llm.boosting import BoostedTrees, platt_scaling, sigmoid
 from scorebox.llm.pii import find_personal_data, redact, train_detector
+from scorebox.llm.pii_candidates import Span, candidate_spans
 from scorebox.llm.pii_examples import made_up_examples
 from tests.llm.corpora import CLASHING, documents, odd_rows
 from tests.support.tables import rows_of, stored_rows
@@ -100,6 +101,34 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert [text for _, text in sorted(rows_of(redacted, "doc_id", "text"))] == [*expected.values()]
 
 
+@pytest.mark.parametrize("length", [128, 129, 256, 257, 100_000])
+def test_secrets_of_any_length_are_proposed_whole(length):
+    for lead, piece in (("use ", "aB3"), ("password=", "a!B#3")):
+        line = lead + (piece * length)[:length]
+
+        assert Span("secret", len(lead), len(line)) in candidate_spans(f"{line}, then")
+
+
+def test_a_value_at_the_end_of_a_long_link_is_proposed_by_itself():
+    lead = f"https://example.org/{'page/' * 40}?password="
+
+    assert Span("secret", len(lead), len(lead) + 7) in candidate_spans(f"{lead}bodu42!")
+
+
+def test_long_keys_are_redacted_and_long_checksums_are_not(spark, detector):
+    keys = [hashlib.shake_128(b"made up").hexdigest(size) for size in (150, 512, 50_000)]
+    expected = {f'token = "{key}"': 'token = "<SECRET>"' for key in keys}
+    expected |= {f"use secret={key[:99]}.{key} here": "use secret=<SECRET> here" for key in keys}
+    checksums = [f"checksum {key}" for key in keys]
+
+    redacted = redact(documents(spark, enumerate(expected)), detector)
+    found = detector.find(pa.array(checksums))
+
+    assert [text for _, text in sorted(rows_of(redacted, "doc_id", "text"))] == [*expected.values()]
+    # So many random digits hold a few valid card numbers by chance.
+    assert [[span for span, _ in own] for own in found] == [*map(by_plain_patterns, checksums)]
+
+
 def test_odd_rows_and_endless_runs_pass_through(spark, detector):
     runs = ["a" * 200_000 + "@", "1" * 200_000, "+1" + " " * 200_000, "a=" * 20_000]
     rows = [*odd_rows(), *enumerate(runs)]
