@@ -5,16 +5,17 @@ from the mix of the last few results that would have moved least (Anderson accel
 and Ni, 2011). Choosing the mix takes only a handful of inner products.
 """
 
+import contextlib
 import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import lookup
-from scorebox.sources.scratch import Workspace, materialize
+from scorebox.sources.scratch import Workspace, materialize, temporarily_stored
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +27,15 @@ _SETBACK = 10.0
 # Changes below this share of a value are rounding noise, whatever error they would imply.
 _RESOLUTION = 1e-12
 
-# Values that take up to this much room, with their nodes, are broadcast to the links.
+# The most that the values broadcast for one solution take up, with their nodes, over all sweeps.
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_BYTES = 48
 
+# For fewer passes than this it does not pay to lay the links out for broadcasts.
+_FEW_PASSES = 8
+
+_TERMS_PER_TASK = 1_000_000
+
 
 def fixed_point(
     nodes: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float
@@ -82,38 +88,96 @@ def solve_linear(
     the error of the whole solution is at most the largest product of a node's last change and its
     sensitivity. Each pass applies the equation `sweeps` times.
 
-    If the values fit in `broadcast_bytes`, which also bounds the links of any one node, the links
-    stay in place. Otherwise every sweep is a shuffled join in which hot nodes are split.
+    A broadcast gathers its rows in one place, so all sweeps together broadcast at most
+    `broadcast_bytes` of values. The others shuffle the values to the links, which stay in place.
     """
+    count, size = nodes.selectExpr("count(*)", "sum(octet_length(string(node)))").first()
+    pass_bytes = sweeps * ((size or 0) + count * _ROW_BYTES)
+    broadcast_passes = broadcast_bytes // max(pass_bytes, 1)
+    if not count or broadcast_passes >= _FEW_PASSES:
+        return _solved(nodes, links, tolerance, sweeps, broadcast_passes)
+
+    # Numbers take much less room in a shuffle than names.
+    with Workspace(nodes.sparkSession) as work:
+        numbered = work.store(
+            nodes.withColumns({"_name": F.col("node"), "node": F.monotonically_increasing_id()})
+        )
+        for end in ("node", "source"):
+            numbers = numbered.select("_name", "node").toDF(end, "_number").hint("shuffle_hash")
+            links = lookup(links, numbers, end).drop(end).withColumnRenamed("_number", end)
+        solved = _solved(numbered, links, tolerance, sweeps, broadcast_passes=0)
+        return solved.withColumn("node", F.col("_name")).drop("_name")
+
+
+def _solved(
+    nodes: DataFrame, links: DataFrame, tolerance: float, sweeps: int, broadcast_passes: int
+) -> DataFrame:
+    """`solve_linear`, with the values broadcast in the first `broadcast_passes` only."""
     # A link from each node to itself brings in its constant and shows its previous value.
     terms = links.selectExpr("node", "source", "coefficient", "0D AS constant", "false AS own")
     own_terms = nodes.selectExpr("node", "node", "0D", "constant", "true")
-    terms = materialize(terms.union(own_terms), "terms")
-    (size,) = nodes.selectExpr(f"sum(octet_length(string(node)) + {_ROW_BYTES})").first()
-    is_small = (size or 0) <= broadcast_bytes
-    if is_small:
-        terms = terms.repartition(terms.rdd.getNumPartitions() or 1, "node").persist()
-    sums = [
+    error = _beyond_rounding(F.expr("next - previous"), F.col("next")) * F.col("sensitivity")
+
+    with (
+        temporarily_stored(nodes.sparkSession, terms.union(own_terms)) as terms,
+        contextlib.closing(_sweep_of_each_pass(terms, broadcast_passes)) as passes,
+    ):
+
+        def step(state: DataFrame) -> DataFrame:
+            sweep, swept = next(passes), state.selectExpr("node", "value AS next")
+            for _ in range(sweeps):
+                swept = sweep(swept.selectExpr("node AS source", "next AS value"))
+            stepped = swept.hint("shuffle_hash").join(state, "node")
+            return stepped.withColumn("error", error).drop("previous")
+
+        return fixed_point(nodes.withColumn("value", F.col("constant")), step, tolerance)
+
+
+def _sweep_of_each_pass(
+    terms: DataFrame, broadcast_passes: int
+) -> Generator[Callable[[DataFrame], DataFrame]]:
+    """For pass after pass, the function that applies the stored `terms` to the sources' values."""
+    if broadcast_passes:
+        with _cached(terms.repartition(terms.rdd.getNumPartitions() or 1, "node")) as by_node:
+            for _ in range(broadcast_passes):
+                yield lambda values: _summed(by_node.join(F.broadcast(values), "source"))
+
+    count = terms.count()
+    parts = max(terms.sparkSession.sparkContext.defaultParallelism, count // _TERMS_PER_TASK)
+    # The terms of a hot source are dealt over lanes, each of which is sent its value. A lane is
+    # at most a quarter of a part, so there are fewer than four such sources per part.
+    lanes = F.ceil(F.count("*") / (count // (4 * parts) + 1)).alias("lanes")
+    hot = terms.groupBy("source").agg(lanes).where("lanes > 1")
+    hot_sources, most_lanes = hot.agg(F.collect_list("source"), F.max("lanes")).first()
+    lanes = F.when(F.col("source").isin(hot_sources), most_lanes or 1).otherwise(1)
+    keys = ["source", "lane"]
+    dealt = terms.withColumn("lane", F.pmod(F.hash("node"), lanes)).repartition(parts, *keys)
+    with _cached(dealt) as by_source:
+
+        def shuffled(values: DataFrame) -> DataFrame:
+            sent = values.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            sent = sent.repartition(parts, *keys).hint("shuffle_hash")
+            return _summed(by_source.join(sent, keys))
+
+        # Spark relies on the partitioning of a cache only once it is filled.
+        by_source.count()
+        yield from itertools.repeat(shuffled)
+
+
+def _summed(received: DataFrame) -> DataFrame:
+    """The `next` and `previous` value of each node, from its terms and their sources' values."""
+    return received.groupBy("node").agg(
         F.expr("sum(constant + coefficient * value) AS next"),
         F.expr("sum(value) FILTER (WHERE own) AS previous"),
-    ]
-    error = _beyond_rounding(F.expr("next - previous"), F.col("next")) * F.col("sensitivity")
+    )
 
-    def step(state: DataFrame) -> DataFrame:
-        swept = state.selectExpr("node", "value AS next")
-        for _ in range(sweeps):
-            values = swept.selectExpr("node AS source", "next AS value")
-            if is_small:
-                received = terms.join(F.broadcast(values), "source")
-            else:
-                received = lookup(terms, values, "source")
-            swept = received.groupBy("node").agg(*sums)
-        return swept.join(state, "node").withColumn("error", error).drop("previous")
 
+@contextlib.contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
-        return fixed_point(nodes.withColumn("value", F.col("constant")), step, tolerance)
+        yield rows.persist()
     finally:
-        terms.unpersist()
+        rows.unpersist()
 
 
 def _beyond_rounding(change: Column, value: Column) -> Column:

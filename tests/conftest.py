@@ -2,8 +2,10 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebox.session import start_session
 from scorebox.sources.store import Store
@@ -69,3 +71,10 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """Tables without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def broadcasts(monkeypatch) -> Mock:
+    """Records every broadcast that the code asks for."""
+    monkeypatch.setattr(F, "broadcast", Mock(wraps=F.broadcast))
+    return F.broadcast

@@ -159,6 +159,20 @@ def test_linear_equations_are_solved_within_the_tolerance(spark, broadcast_bytes
     assert values == pytest.approx(exact, abs=1e-5)
 
 
+def test_the_broadcast_allowance_holds_for_all_sweeps_together(spark, broadcasts):
+    size, allowance = 10, 4_000
+    nodes = spark.range(size).selectExpr("id node", "1D constant", "1D weight", "10D sensitivity")
+    chain = spark.range(1, size).selectExpr("id node", "id - 1 source", "0.9D coefficient")
+
+    solved = solve_linear(nodes, chain, tolerance=0.1, sweeps=1, broadcast_bytes=allowance)
+
+    exact = [10 * (1 - 0.9 ** (node + 1)) for node in range(size)]
+    values = [value for _, value in sorted_rows(solved, "node", "value")]
+    assert values == pytest.approx(exact, abs=0.1)
+    # A value with its node counts as 49 bytes.
+    assert broadcasts.call_count == allowance // (49 * size)
+
+
 def test_null_keys_match_only_when_asked_to(spark):
     rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "key string")
     summary = spark.createDataFrame([("a", 1), (None, 2)], "key string, n int")
