@@ -107,8 +107,11 @@ def _monitor(store: Store, args: Namespace) -> None:
 def _live(store: Store, args: Namespace) -> None:
     """Keep a live table current from the rows that reach the staging tables."""
     job, sources = LIVE_JOBS[args.job]
-    streams = (committed_rows(store[name], _schedule(args)) for name in sources)
-    _wait_for(store, job(store, *streams, _schedule(args)), args)
+    tables, schedule = [store[name] for name in sources], _schedule(args)
+    if not args.state_partitions:
+        schedule = schedule.sized_for(*tables)
+    streams = (committed_rows(table, schedule) for table in tables)
+    _wait_for(store, job(store, *streams, schedule), args)
 
 
 def _load_staged(store: Store, args: Namespace) -> None:
@@ -299,7 +302,7 @@ def _schedule_options(parser: argparse.ArgumentParser) -> None:
     _progress_option(parser)
     parser.add_argument("--interval", default=Schedule.interval, help="default: %(default)s")
     parser.add_argument("--once", action="store_true", help="catch up, then end")
-    parser.add_argument("--state-partitions", type=int, help="for live figures; about one per core")
+    parser.add_argument("--state-partitions", type=int, help="for live figures; default: by size")
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """Running a stream batch by batch, so that every batch takes effect exactly once."""
 
 import contextlib
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -30,6 +31,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task holds the distinct rows of its share of a batch in memory, several times over. Its share
+# is a part of the state or, before the shuffle, of the files, where a delivery is about 4 bytes.
+ROWS_PER_STATE_PARTITION = 400_000
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "4m"}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -46,6 +52,13 @@ class Schedule:
     interval: str | None = "1 minute"
     state_partitions: int | None = None
 
+    def sized_for(self, first: Table, *others: Table) -> "Schedule":
+        """This schedule, with more parts of state if the rows now in the tables need them."""
+        least = self.state_partitions or int(first.spark.conf.get("spark.sql.shuffle.partitions"))
+        backlog = sum(table.read().count() for table in (first, *others))
+        needed = math.ceil(backlog / ROWS_PER_STATE_PARTITION)
+        return replace(self, state_partitions=max(least, needed))
+
     def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call `handle(rows, label)` for each batch of new rows.
 
@@ -64,7 +77,10 @@ class Schedule:
             with temporarily_stored(spark, changed) as rows:
                 handle(rows, label)
 
-        settings = dict(_STATE_ON_DISK)
+        settings = _STATE_ON_DISK | _SMALL_SCANS
+        if not self.interval:
+            # Every open part of the state has write buffers, and a backlog may need many parts.
+            settings["spark.sql.streaming.stateStore.unloadOnCommit"] = "true"
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings as it starts.

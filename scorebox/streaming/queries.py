@@ -56,7 +56,7 @@ def stream_innings_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_event_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries and matches into each event's top three, and return those."""
-    store, schedule = _catch_up(spark)
+    store, schedule = _catch_up_with_state(spark, folder, "stg_match_innings", "stg_match_info")
     deliveries = _stream(spark, folder, "stg_match_innings", schedule)
     matches = _stream(spark, folder, "stg_match_info", schedule)
     live.keep_event_leaders(store, deliveries, matches, schedule).awaitTermination()
@@ -77,5 +77,11 @@ def _catch_up(spark: SparkSession) -> tuple[Store, Schedule]:
     return store, Schedule(store.path("progress"), interval=None, state_partitions=cores)
 
 
+def _catch_up_with_state(spark: SparkSession, folder: str, *names: str) -> tuple[Store, Schedule]:
+    """`_catch_up` for a job that remembers the rows of the tables `names`."""
+    store, schedule = _catch_up(spark)
+    return store, schedule.sized_for(*(existing_table(spark, folder, name) for name in names))
+
+
 def _stream(spark: SparkSession, folder: str, name: str, schedule: Schedule) -> DataFrame:
     return committed_rows(existing_table(spark, folder, name), schedule)

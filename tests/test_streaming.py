@@ -1,6 +1,7 @@
 """Batch boundaries, crashes and restarts change nothing in what the streams keep."""
 
 import contextlib
+import math
 from pathlib import Path
 
 import pytest
@@ -87,6 +88,25 @@ def test_live_tables(monkeypatch, replay, store, schedule, awkward, keep, query,
     assert any(Path(schedule.progress, "stream/state").rglob("*.changelog"))
 
 
+@pytest.mark.parametrize(
+    "query, sources",
+    [
+        (queries.stream_event_leaders, ["stg_match_innings", "stg_match_info"]),
+    ],
+)
+def test_a_larger_backlog_gets_more_parts_of_state(monkeypatch, store, awkward, query, sources):
+    backlog = sum(len(stored_rows(awkward, name)) for name in sources)
+    share = backlog // (store.spark.sparkContext.defaultParallelism + 2)
+    monkeypatch.setattr("scorebox.streaming.batches.ROWS_PER_STATE_PARTITION", share)
+    monkeypatch.setattr(Store, "scratch", lambda _: store)
+
+    result = query(store.spark, awkward)
+
+    parts = list(Path(store.path("progress"), "stream/state/0").glob("[0-9]*"))
+    assert len(parts) == math.ceil(backlog / share)
+    assert sorted_rows(result) == stated(query, awkward)
+
+
 def test_the_raw_table_gets_each_first_version_in_any_order(replay, store, schedule, awkward):
     replay(
         lambda uploads: feeds.ingest_raw(store, uploads, schedule),
