@@ -1,5 +1,7 @@
 """The warehouse in the shapes that others want: one wide table, or one document per match."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from scorebox.schemas import BALL_DETAILS, INNINGS, POSITION, SIDE
 from scorebox.sources.scratch import materialize
 from scorebox.warehouse.dimensions import with_team_names
 
+# As text, this many deliveries take about 30 MB.
+DELIVERIES_PER_TASK = 250_000
+
 # An exported line is `{"match_id":7,"document":{...}}`.
 _LINE_START, _LINE_MIDDLE, _LINE_END = '{"match_id":', ',"document":', "}"
 
@@ -40,30 +45,45 @@ def delivery_mart(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -
 def match_documents(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """One JSON `document` per match, laid out like the files that the loads read.
 
-    Balls and overs become text wherever they lie, so the task that finishes a match only joins
-    texts. A document is still one value: it must fit in that task.
+    The deliveries are shuffled once, into parts small enough to be nested in memory, and their
+    text is never shuffled. A document is one value: it must fit in a task.
     """
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(deliveries.count() / DELIVERIES_PER_TASK))
     ball = F.struct("ball_in_over", F.to_json(_delivery()).alias("json"))
     over_number = (F.col("over_no").cast("long") - 1).alias("over")
-    overs = deliveries.groupBy(*INNINGS, "over_no").agg(
-        _json_object(over_number, "deliveries", _in_order(ball)).alias("json")
+    played = (
+        deliveries.repartition(parts, "match_id")
+        .groupBy(*INNINGS, "over_no")
+        .agg(_json_object(over_number, "deliveries", _in_order(ball)).alias("json"))
+        .groupBy(*INNINGS)
+        .agg(_in_order(F.struct(F.isnull("over_no"), "over_no", "json")).alias("overs"))
+        .groupBy("match_id")
+        .agg(_by_innings("overs"))
     )
     batting = deliveries.groupBy(*INNINGS).agg(F.min("batting_team_id").alias("team_id"))
-    over = F.struct(F.isnull("over_no"), "over_no", "json")
-    played = (
-        overs.unionByName(with_team_names(batting, teams, team="team_id"), allowMissingColumns=True)
-        .repartition("match_id")
+    batting = (
+        with_team_names(batting, teams, team="team_id")
+        .repartition(parts, "match_id")
         .groupBy(*INNINGS)
-        .agg(_json_object(F.max("team").alias("team"), "overs", _in_order(over)).alias("json"))
+        .agg(F.max("team").alias("batting_teams"))
         .groupBy("match_id")
-        .agg(_in_order(F.struct("inning_id", "json")).alias("innings"))
+        .agg(_by_innings("batting_teams"))
+    )
+    innings = F.zip_with(
+        "batting_teams",
+        "overs",
+        lambda team, overs: _json_object(team.alias("team"), "overs", overs),
     )
     named = with_team_names(matches, teams, team1="team1_id", team2="team2_id")
     info = F.struct("match_type", "gender", F.array("team1", "team2").alias("teams")).alias("info")
-    document = _json_object(info, "innings", F.coalesce("innings", F.lit("")))
+    document = _json_object(info, "innings", F.concat_ws(",", innings))
     # The texts are hundreds of times the size of the Parquet files that Spark judges them by.
-    return named.join(played.hint("merge"), "match_id", "left").select(
-        "match_id", document.alias("document")
+    return (
+        named.repartition(parts, "match_id")
+        .join(batting.hint("merge"), "match_id", "left")
+        .join(played.hint("merge"), "match_id", "left")
+        .select("match_id", document.alias("document"))
     )
 
 
@@ -107,6 +127,11 @@ def _in_order(item: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_list(item))["json"], ",")
 
 
+def _by_innings(name: str) -> Column:
+    """Aggregate the column `name` to a list, in the order of the innings."""
+    return F.sort_array(F.collect_list(F.struct("inning_id", name)))[name].alias(name)
+
+
 def _json_object(first: Column, name: str, items: Column) -> Column:
     """A JSON object with the field `first`, and under `name` a list of `items`, already JSON."""
     shell = F.to_json(F.struct(first, F.array().alias(name)))

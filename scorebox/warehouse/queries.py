@@ -86,7 +86,8 @@ def export_match_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = exports.match_documents(
         *store.read("dw_match_innings", "dw_match_info", "dw_teams")
     )
-    exports.write_documents(documents, store.path("export"))
+    # Every delivery repeats its field names, so plain JSON is thirty times the size of the tables.
+    exports.write_documents(documents, store.path("export"), compression="gzip")
     return exports.with_document_totals(exports.read_documents(spark, store.path("export")))
 
 

@@ -1,7 +1,10 @@
 """Exported documents hold exactly what the warehouse does."""
 
+import gzip
 import json
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +74,14 @@ def test_documents_are_nested_in_playing_order(spark, tmp_path):
         {"match_id": 1, "document": {"info": info, "innings": played}},
         {"match_id": 2, "document": {"info": info, "innings": []}},
     ]
+
+
+def test_the_exported_folder_holds_compressed_json_lines(spark, awkward):
+    exported = queries.export_match_documents(spark, awkward)
+
+    files = [Path(urlparse(file).path).read_bytes() for file in exported.inputFiles()]
+    lines = [json.loads(line) for file in files for line in gzip.decompress(file).splitlines()]
+    assert lines
+    assert {line["match_id"]: line["document"] for line in lines} == {
+        key: json.loads(document) for key, document in rows_of(exported, "match_id", "document")
+    }

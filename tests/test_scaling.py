@@ -12,7 +12,8 @@ from scorebox.catalog import QUERIES
 from scorebox.ingest import raw, staging
 from scorebox.ingest.rules import standard_powerplays
 from scorebox.operators.joins import fetch, lookup, unseen
-from scorebox.sources.store import read_table
+from scorebox.sources.store import read_table, read_tables
+from scorebox.warehouse.exports import match_documents
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
 
@@ -100,3 +101,13 @@ def test_groups_are_cut_down_before_they_are_ranked(cluster, sample):
     plan = plan_of(analytics.event_run_leaders(cluster, sample))
 
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_the_text_of_exported_documents_is_never_shuffled(cluster, awkward):
+    tables = read_tables(cluster, awkward, "dw_match_innings", "dw_match_info", "dw_teams")
+
+    plan = plan_of(match_documents(*tables), "formatted")
+
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("batter#" in columns for columns in shuffled) == 1
+    assert not re.search(r"\b(json|buf|overs|document)#", "".join(shuffled))
