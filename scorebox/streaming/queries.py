@@ -40,7 +40,7 @@ def stream_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries into every player's totals, and return those."""
-    store, schedule = _catch_up(spark)
+    store, schedule = _catch_up_with_state(spark, folder, "stg_match_innings")
     deliveries = _stream(spark, folder, "stg_match_innings", schedule)
     live.keep_player_totals(store, deliveries, schedule).awaitTermination()
     return store["live_player_totals"].read()
@@ -48,7 +48,7 @@ def stream_player_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_innings_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged deliveries into the scoreboard, and return it."""
-    store, schedule = _catch_up(spark)
+    store, schedule = _catch_up_with_state(spark, folder, "stg_match_innings")
     deliveries = _stream(spark, folder, "stg_match_innings", schedule)
     live.keep_scoreboard(store, deliveries, schedule).awaitTermination()
     return store["live_scoreboard"].read()

@@ -92,6 +92,8 @@ def test_live_tables(monkeypatch, replay, store, schedule, awkward, keep, query,
     "query, sources",
     [
         (queries.stream_event_leaders, ["stg_match_innings", "stg_match_info"]),
+        (queries.stream_player_totals, ["stg_match_innings"]),
+        (queries.stream_innings_scoreboard, ["stg_match_innings"]),
     ],
 )
 def test_a_larger_backlog_gets_more_parts_of_state(monkeypatch, store, awkward, query, sources):
