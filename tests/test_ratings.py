@@ -8,7 +8,7 @@ import pytest
 
 from scorebox.functions.scoring import UNCREDITED_DISMISSALS
 from scorebox.models import elo, queries
-from scorebox.models.ratings import team_strengths
+from scorebox.models.ratings import duel_ranks, team_strengths
 from tests.support.tables import frame, rows_of, run_sql, sorted_rows
 
 GAMES = """
@@ -117,6 +117,20 @@ def test_duel_ranks_are_within_a_thousandth_of_pagerank(spark, folder):
     }
 
 
+def test_the_scores_of_many_duellists_are_not_broadcast(spark, broadcasts):
+    bowlers = 20_000
+    deliveries = spark.range(bowlers).selectExpr(
+        "concat('Bowler ', id) AS bowler", "'Ann' AS out_player", "'bowled' AS dismissal_kind"
+    )
+
+    scores = dict(rows_of(duel_ranks(deliveries), "player_name", "score"))
+
+    base = 1 / (bowlers + 1.85)
+    assert scores.pop("Ann") == pytest.approx(base)
+    assert list(scores.values()) == pytest.approx([base * (1 + 0.85 / bowlers)] * bowlers)
+    broadcasts.assert_not_called()
+
+
 def test_adjusted_ratings_are_within_half_a_percent_of_ridge_regression(spark, folder):
     balls = rows_of(run_sql(folder, T20_BALLS))
     mean = np.mean([runs for *_, runs in balls])
