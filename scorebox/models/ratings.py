@@ -10,6 +10,7 @@ from scorebox.analytics.teams import sides
 from scorebox.functions import scoring
 from scorebox.operators.conjugate_gradients import conjugate_gradients
 from scorebox.operators.fixed_point import solve_linear
+from scorebox.operators.joins import lookup
 from scorebox.sources.scratch import Workspace, materialize
 
 # Every team is credited with this many wins and as many losses against a team of strength 1.
@@ -122,8 +123,9 @@ def duel_ranks(deliveries: DataFrame, tolerance: float = 0.0009) -> DataFrame:
         ),
         "duellists",
     )
-    outs = players.select(F.col("node").alias("source"), "times_out")
-    links = duels.join(outs, "source").select(
+    # Stored names pack so well that Spark would gather hundreds of thousands for a broadcast.
+    outs = players.select(F.col("node").alias("source"), "times_out").hint("shuffle_hash")
+    links = lookup(duels, outs, "source").select(
         "node", "source", (DAMPING * F.col("count") / F.col("times_out")).alias("coefficient")
     )
     solved = solve_linear(players, links, tolerance, sweeps=6)

@@ -9,6 +9,7 @@ import pytest
 from scorebox.functions.scoring import UNCREDITED_DISMISSALS
 from scorebox.models import elo, queries
 from scorebox.models.ratings import duel_ranks, team_strengths
+from scorebox.sources import scratch
 from tests.support.tables import frame, rows_of, run_sql, sorted_rows
 
 GAMES = """
@@ -131,6 +132,28 @@ def test_the_scores_of_many_duellists_are_not_broadcast(spark, broadcasts):
     broadcasts.assert_not_called()
 
 
+def test_spark_does_not_choose_to_broadcast_many_duellists(spark, monkeypatch, capsys):
+    players, written = 20_000, scratch._written
+    ring = spark.range(players).selectExpr(
+        "concat('Player ', id) AS bowler",
+        f"concat('Player ', (id + 1) % {players}) AS out_player",
+        "'bowled' AS dismissal_kind",
+    )
+
+    def explained_and_written(session, rows, path):
+        rows.explain()
+        return written(session, rows, path)
+
+    monkeypatch.setattr(scratch, "_written", explained_and_written)
+
+    scores = [score for (score,) in rows_of(duel_ranks(ring), "score")]
+
+    plans = capsys.readouterr().out
+    assert scores == pytest.approx([1 / players] * players)
+    assert "Join" in plans
+    assert plans.count("BroadcastExchange") == 0
+
+
 def test_adjusted_ratings_are_within_half_a_percent_of_ridge_regression(spark, folder):
     balls = rows_of(run_sql(folder, T20_BALLS))
     mean = np.mean([runs for *_, runs in balls])
